@@ -1,0 +1,269 @@
+"""Families of plans whose hospital networks are nearly the same.
+
+Two plans are linked if the Jaccard index of their networks reaches a threshold, and a family is a
+connected set of plans. The result is exact, and is found without comparing all plans:
+
+1. Plans with equal networks are reduced to one by a 128-bit fingerprint.
+2. The hospitals of a network are hashed into parts, and each part's content is a signature. Linked
+   networks differ in few hospitals and hence in few parts, so they share one of their rarest
+   signatures (Arasu, Ganti and Kaushik, VLDB 2006; Deng et al., VLDB 2015).
+3. A family needs a spanning tree, not every link. Where many networks share a signature, they are
+   first compared with a few pivots only; networks that are connected then are never compared.
+4. The remaining pairs are screened by size and by a 64-bit sketch, and verified on the hospitals.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from fractions import Fraction
+from itertools import count
+from math import inf
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from vidalens.functions.bitmaps import bit_of
+from vidalens.operators.components import connected_components, priority, relabel
+from vidalens.operators.lookups import lookup
+from vidalens.scratch import as_table
+
+MIN_PARTS = 8
+
+# A network is only ever sorted or listed in shards of this many parts, about 2,000 hospitals.
+PARTS_PER_SHARD = 1024
+
+# Pivots are tried while they spare more than this many comparisons per signature entry.
+PAIRS_PER_ENTRY = 16
+PIVOTS = 4
+
+# The networks of one signature are compared in tiles of this side, spread over the tasks.
+TILE = 2048
+
+_FINGERPRINT = ("size", "hash_1", "hash_2")
+_ENTRY = ("network", "family", "size", "sketch")
+
+
+@dataclass(frozen=True)
+class _Threshold:
+    """What a least Jaccard index implies, in exact integer arithmetic."""
+
+    share: Fraction
+
+    def largest_partner(self, size: Column) -> Column:
+        return F.call_function("div", size * self.share.denominator, F.lit(self.share.numerator))
+
+    def most_differences(self, size: Column) -> Column:
+        """In how many hospitals a network can differ from one that it is linked to."""
+        return self.largest_partner(size) - size
+
+    def allows(self, differences: Column) -> Column:
+        """Whether networks of ``size_a`` and ``size_b`` that differ so much are linked."""
+        low, high = self.share.numerator, self.share.denominator
+        return differences * (high + low) <= (F.col("size_a") + F.col("size_b")) * (high - low)
+
+
+def _part_count(size: Column) -> Column:
+    """A power of two that leaves one or two hospitals to a part."""
+    return F.greatest(F.pow(2.0, F.floor(F.log2(size))), F.lit(MIN_PARTS)).cast("bigint")
+
+
+def _describe(links: DataFrame) -> DataFrame:
+    """Each plan's fingerprint and its sketch, in which every hospital flips one bit."""
+    hashes = [F.xxhash64(F.lit(seed), "hospital") for seed in range(3)]
+    return links.groupBy("id_plano").agg(
+        F.count("*").alias("size"),
+        F.bit_xor(hashes[0]).alias("hash_1"),
+        F.bit_xor(hashes[1]).alias("hash_2"),
+        F.bit_xor(bit_of(hashes[2])).alias("sketch"),
+    )
+
+
+def _shards(links: DataFrame, networks: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The ``hospitals`` of each network that is large enough to have an unequal partner.
+
+    A pair is compared under the part count of its larger network, so a network just below a power
+    of two is listed under the next count as well.
+    """
+    size = F.col("size")
+    linkable = networks.where(threshold.most_differences(size) > 0)
+    counts = F.array(_part_count(size), _part_count(threshold.largest_partner(size)))
+    return (
+        lookup(
+            links.withColumnRenamed("id_plano", "network"),
+            linkable.select("network", "size", "sketch", F.array_distinct(counts).alias("counts")),
+            ["network"],
+        )
+        .withColumn("n_parts", F.explode("counts"))
+        .withColumn("shard", F.floor(F.pmod(F.xxhash64("hospital"), "n_parts") / PARTS_PER_SHARD))
+        .groupBy("network", "size", "sketch", "n_parts", "shard")
+        .agg(F.collect_list("hospital").alias("hospitals"))
+    )
+
+
+def _signatures(shards: DataFrame) -> DataFrame:
+    """A hash of each part that has hospitals, and one of no hospitals for every shard.
+
+    The latter is the most common signature of all, and so is used only by a network that is
+    crowded into too few parts to be sure of sharing another one with its partners.
+    """
+    keys = ("network", "size", "sketch", "n_parts", "shard")
+    token = F.when(F.col("hospital").isNotNull(), F.xxhash64("hospital"))
+    return (
+        shards.select(*keys, F.explode(F.array_append("hospitals", F.lit(None))).alias("hospital"))
+        .groupBy(*keys, F.pmod(token, "n_parts").alias("part"))
+        .agg(F.bit_xor(token).alias("content"))
+        .select(*keys, F.xxhash64("n_parts", "content").alias("signature"))
+    )
+
+
+def _rarest(signatures: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Of each network's rarest signatures, one more than it may lose, those that another shares."""
+    shared = signatures.groupBy("signature").agg(F.count("*").alias("holders")).where("holders > 1")
+    by_rarity = Window.partitionBy("network", "n_parts", "shard").orderBy(
+        F.asc_nulls_first("holders"), "signature"
+    )
+    return (
+        lookup(signatures, as_table(shared), ["signature"], "left")
+        .withColumn("rank", F.row_number().over(by_rarity))
+        .where(F.col("holders").isNotNull())
+        .where(F.col("rank") <= threshold.most_differences(F.col("size")) + 1)
+        .withColumn("family", F.col("network"))
+        .select("signature", "n_parts", *_ENTRY)
+    )
+
+
+def _open_buckets(entries: DataFrame) -> DataFrame:
+    """The signatures held by several families: their entries, largest family and open pairs."""
+    n = F.col("n")
+    return (
+        entries.groupBy("signature", "family")
+        .agg(F.count("*").alias("n"))
+        .groupBy("signature")
+        .agg(
+            F.sum(n).alias("entries"),
+            F.max_by("family", F.struct(n, "family")).alias("largest"),
+            (F.sum(n) - F.max(n)).alias("outsiders"),
+            ((F.sum(n) ** 2 - F.sum(n**2)) / 2).alias("open_pairs"),
+        )
+        .where(F.col("outsiders") > 0)
+    )
+
+
+def _side(entries: DataFrame, side: str, *keys: str) -> DataFrame:
+    return entries.select(*keys, *(F.col(name).alias(f"{name}_{side}") for name in _ENTRY))
+
+
+def _pivot_pairs(entries: DataFrame, seed: int) -> DataFrame:
+    """Every entry with a few pivots of its signature, drawn from the families smallest there."""
+    rank = priority("family", seed)
+    pivots = (
+        entries.groupBy("signature", "family")
+        .agg(F.count("*").alias("n"), F.min(F.struct(*_ENTRY)).alias("pivot"))
+        .groupBy("signature", F.pmod(rank, F.lit(PIVOTS)))
+        .agg(F.min_by("pivot", F.struct("n", rank)).alias("pivot"))
+        .select("signature", "pivot.*")
+    )
+    members = _side(entries, "a", "signature", "n_parts")
+    return lookup(members, as_table(_side(pivots, "b", "signature")), ["signature"])
+
+
+def _open_pairs(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Every two entries of a signature of which at least one is outside its largest family."""
+    placed = lookup(entries, buckets, ["signature"]).withColumn(
+        "inside", F.col("family") == F.col("largest")
+    )
+
+    def own_tile(n: str) -> Column:
+        return F.pmod(F.xxhash64("network"), F.ceil(F.col(n) / TILE))
+
+    def every_tile(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(n) / TILE) - 1))
+
+    tile = ["signature", "row", "column"]
+    outsiders = (
+        placed.where(~F.col("inside"))
+        .withColumn("row", own_tile("outsiders"))
+        .withColumn("column", every_tile("entries"))
+    )
+    everyone = placed.withColumn("column", own_tile("entries")).withColumn(
+        "row", every_tile("outsiders")
+    )
+    return (
+        _side(outsiders, "a", *tile, "n_parts")
+        .join(_side(everyone, "b", *tile, "inside").hint("merge"), tile)
+        .where(F.col("inside") | (F.col("network_a") < F.col("network_b")))
+    )
+
+
+def _verified_edges(pairs: DataFrame, shards: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The families ``a`` and ``b`` of those pairs that are really linked."""
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    flipped_bits = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b")))
+    pair = ("network_a", "network_b", "family_a", "family_b", "size_a", "size_b", "n_parts")
+    candidates = (
+        pairs.where(F.col("family_a") != F.col("family_b"))
+        .where(threshold.allows(F.greatest(flipped_bits, F.abs(size_a - size_b))))
+        .where(F.col("n_parts") == _part_count(F.greatest(size_a, size_b)))
+        .select(*pair)
+        .distinct()
+    )
+    listed = shards.select("n_parts", "shard", "network", "hospitals")
+    first = listed.toDF("n_parts", "shard", "network_a", "hospitals_a")
+    second = listed.toDF("n_parts", "shard", "network_b", "hospitals_b")
+    return (
+        candidates.join(first, ["network_a", "n_parts"])
+        .join(second, ["network_b", "n_parts", "shard"])
+        .groupBy(*pair)
+        .agg(F.sum(F.size(F.array_intersect("hospitals_a", "hospitals_b"))).alias("shared"))
+        .where(threshold.allows(size_a + size_b - 2 * F.col("shared")))
+        .select(F.col("family_a").alias("a"), F.col("family_b").alias("b"))
+    )
+
+
+def _family_merges(shards: DataFrame, threshold: _Threshold) -> list[DataFrame]:
+    """Relabellings that, applied in order, turn every network into its family."""
+    entries = as_table(_rarest(as_table(_signatures(shards)), threshold))
+    merges, open_before = [], inf
+    for seed in count():
+        buckets = as_table(_open_buckets(entries))
+        n_entries, open_now = buckets.agg(F.sum("entries"), F.sum("open_pairs")).first()
+        if not n_entries:
+            break
+        last_pass = min(open_now, open_before - open_now) <= PAIRS_PER_ENTRY * n_entries
+        pairs = _open_pairs(entries, buckets) if last_pass else _pivot_pairs(entries, seed)
+        edges = as_table(_verified_edges(pairs, shards, threshold))
+        merges.append(connected_components(edges, seed))
+        if last_pass:
+            break
+        entries, open_before = as_table(relabel(entries, "family", merges[-1])), open_now
+    return merges
+
+
+def network_families(plans: DataFrame, min_shared: Fraction = Fraction(4, 5)) -> DataFrame:
+    """Every plan that has hospitals, with ``n_hospitals``, ``family_id`` and ``family_size``.
+
+    Plans are linked if the hospitals in both networks are at least ``min_shared`` of those in
+    either. A family is named by its lowest plan.
+    """
+    if not Fraction(3, 4) <= min_shared <= 1:
+        raise ValueError("min_shared must be from 3/4 to 1; below, signatures stop being selective")
+    threshold = _Threshold(min_shared)
+    links = as_table(
+        plans.select("id_plano", F.col("id_estabelecimento").alias("hospital")).dropna().distinct()
+    )
+    described = as_table(_describe(links))
+    networks = as_table(
+        described.groupBy(*_FINGERPRINT, "sketch").agg(
+            F.min("id_plano").alias("network"), F.count("*").alias("copies")
+        )
+    )
+    labelled = networks.withColumn("family", F.col("network"))
+    for labels in _family_merges(as_table(_shards(links, networks, threshold)), threshold):
+        labelled = as_table(relabel(labelled, "family", labels))
+    families = labelled.groupBy("family").agg(
+        F.min("network").alias("family_id"), F.sum("copies").alias("family_size")
+    )
+    members = lookup(described, labelled.select(*_FINGERPRINT, "family"), _FINGERPRINT)
+    return lookup(members, as_table(families), ["family"]).select(
+        "id_plano", F.col("size").alias("n_hospitals"), "family_id", "family_size"
+    )

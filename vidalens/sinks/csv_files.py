@@ -1,0 +1,39 @@
+"""Small CSV files under names that people can use, instead of Spark's part files.
+
+Executors write into a hidden folder; each finished file is then renamed into place, so a reader
+sees the old file or the new one.
+"""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
+
+from vidalens.files import Files
+
+
+def _staging_folder(files: Files, folder: str) -> str:
+    staging = f"{folder}/_staging-{uuid4().hex}"
+    files.make_temporary_folder(staging)
+    return staging
+
+
+def write_csv_file(rows: DataFrame, folder: str, name: str, sep: str = ",") -> str:
+    """Write a short table, in its order, as the one file ``<folder>/<name>``; returns its path."""
+    files = Files(rows.sparkSession, folder)
+    staging = _staging_folder(files, folder)
+    rows.coalesce(1).write.csv(staging, mode="append", sep=sep, header=True, emptyValue="")
+    (part,) = files.glob(f"{staging}/part-*")
+    files.move(part, f"{folder}/{name}")
+    return f"{folder}/{name}"
+
+
+def write_record_files(records: DataFrame, folder: str, stem: Column, *columns: Column) -> None:
+    """Write ``columns`` of each record, with a header, to the UTF-8 file ``<stem>.csv``."""
+    files = Files(records.sparkSession, folder)
+    staging = _staging_folder(files, folder)
+    by_file = records.select(stem.alias("stem"), *columns).repartition("stem")
+    by_file.write.partitionBy("stem").csv(staging, mode="append", header=True, encoding="UTF-8")
+    for part in files.glob(f"{staging}/stem=*/part-*"):
+        files.move(part, f"{folder}/{part.split('/')[-2].removeprefix('stem=')}.csv")
