@@ -13,8 +13,9 @@ from vidalens.rules import Rules
 from vidalens.sinks.csv_files import write_record_files
 from vidalens.sinks.versions import publish
 from vidalens.sources.delivery import read_delivery
+from vidalens.sources.lines import RawDelivery
 from vidalens.sources.operator_list import at_position, operator_list
-from vidalens.sources.schemas import BENEFICIARY_FILES, PLAN_FILES, ddl
+from vidalens.sources.schemas import BENEFICIARY_FILES, PLAN_FILES, Source, ddl
 
 # The columns of an exported record, in their order: name, label in the file and type.
 RECORD_COLUMNS = (
@@ -46,14 +47,19 @@ class DeliveryFolders:
     beneficiary_encoding: str = BENEFICIARY_FILES.encoding
     plan_encoding: str = PLAN_FILES.encoding
 
-    def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        """The typed beneficiary rows and plan rows."""
-        people = BENEFICIARY_FILES.encoded_as(self.beneficiary_encoding)
-        plans = PLAN_FILES.encoded_as(self.plan_encoding)
-        return (
-            read_delivery(spark, self.beneficiaries, people),
-            read_delivery(spark, self.plans, plans),
-        )
+    def _sources(self) -> list[tuple[str, Source]]:
+        return [
+            (self.beneficiaries, BENEFICIARY_FILES.encoded_as(self.beneficiary_encoding)),
+            (self.plans, PLAN_FILES.encoded_as(self.plan_encoding)),
+        ]
+
+    def read(self, spark: SparkSession) -> list[DataFrame]:
+        """The typed beneficiary rows and the typed plan rows."""
+        return [read_delivery(spark, *delivered) for delivered in self._sources()]
+
+    def read_raw(self, spark: SparkSession) -> list[RawDelivery]:
+        """The unparsed lines of both sources."""
+        return [RawDelivery.from_folder(spark, *delivered) for delivered in self._sources()]
 
 
 def write_records(records: DataFrame, folder: str) -> None:

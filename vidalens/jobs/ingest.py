@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidalens.operators.delivery_checks import audit_files, check_lines
+from vidalens.operators.delivery_checks import audit_files, check_lines, infer_types
 from vidalens.sinks.versions import publish
 from vidalens.sources.delivery import read_delivery
 from vidalens.sources.lines import RawDelivery
@@ -28,6 +28,11 @@ def audit(deliveries: Sequence[RawDelivery], output: str) -> DataFrame:
     return publish(reduce(DataFrame.unionByName, map(audit_files, deliveries)), output)
 
 
+def column_types(deliveries: Sequence[RawDelivery]) -> DataFrame:
+    """The narrowest type that fits each column of the deliveries."""
+    return reduce(DataFrame.unionByName, map(infer_types, deliveries))
+
+
 @dataclass(frozen=True)
 class Screening:
     """What ``screen`` saved.

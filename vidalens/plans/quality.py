@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from vidalens.jobs import ingest
-from vidalens.operators import delivery_checks, quality
+from vidalens.operators import quality
 from vidalens.plans.extract import EXTRACT_RULES
 from vidalens.plans.sql_parts import DATA_LINES, DELIVERED_LINES, PLANS, field_sql, integer_sql
 from vidalens.rules import Rules
@@ -75,8 +73,7 @@ FROM {DATA_LINES} WHERE reason IS NOT NULL
 
 def source_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type that fits each delivered column, to compare with the declared one."""
-    types = map(delivery_checks.infer_types, _archived_deliveries(spark, data_dir))
-    return reduce(DataFrame.unionByName, types)
+    return ingest.column_types(_archived_deliveries(spark, data_dir))
 
 
 SOURCE_TYPE_INFERENCE_SQL = f"""

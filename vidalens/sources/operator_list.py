@@ -4,19 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidalens.functions.delimited import SEPARATOR
 from vidalens.sources.schemas import OPERATOR_LIST, ddl
 
-
-def operator_list(spark: SparkSession, codes: Sequence[int]) -> DataFrame:
+# Registration codes of the fifteen large operators that are exported when no list is given.
+STANDARD_OPERATORS = (
+    368253,
+    359017,
+    5711,
+    326305,
+    6246,
+    339679,
+    343889,
+    701,
+    393321,
+    352501,
+    304701,
+    346659,
+    348520,
+    302147,
+    335690,
+)
+
+
+def operator_list(spark: SparkSession, codes: Sequence[int] = STANDARD_OPERATORS) -> DataFrame:
     """A work list of the given codes, in their order."""
-    entries = F.posexplode(F.lit(list(codes)).cast("array<bigint>")).alias(*OPERATOR_LIST)
-    return spark.range(1, numPartitions=1).select(entries).withColumn(
-        "pos", F.col("pos").cast("bigint")
-    )
+    entries = pa.table({"pos": range(len(codes)), "cd_operadora": codes})
+    return spark.createDataFrame(entries, ddl(OPERATOR_LIST))
 
 
 def read_operator_list(spark: SparkSession, path: str, first: int | None = None) -> DataFrame:

@@ -64,8 +64,9 @@ class Source:
     required: tuple[str, ...]
     encoding: str
 
-    def encoded_as(self, encoding: str) -> Source:
-        return replace(self, encoding=encoding)
+    def encoded_as(self, encoding: str | None) -> Source:
+        """This source in another character set, or in its usual one for None."""
+        return replace(self, encoding=encoding or self.encoding)
 
 
 BENEFICIARY_FILES = Source(
