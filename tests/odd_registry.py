@@ -59,7 +59,7 @@ PLAN_VALUES = {
     + ["1e1", "\t1", "N/D", "", " ", "9" * 25, None],
     "contratacao": ["Empresarial", "Adesão", "", None],
     "de_tipo_contratacao": LABELS * 3
-    + ["Coletivo por adesao ", "COLETIVO POR ADESÃO", "COLETIVO POR ADES�O"]
+    + ["Coletivo por adesao ", "COLETIVO POR ADESÃO", "COLETIVO POR ADES\ufffdO"]
     + ["colétivo empresarial", "COLETIVO  EMPRESARIAL", "COLETIVO EMPRESARIAL", "", None],
     "sg_uf": STATES,
     "id_estabelecimento": [1, 2, 63, 64, -1, -64, 2**50, None],

@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from vidalens.sinks.versions import VersionedTable
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -52,6 +56,22 @@ def file_states(folder: Path) -> dict[Path, tuple[int, int]]:
     return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in files}
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at(table_name: str, version: int | None = None) -> AbstractContextManager:
+    """While this is entered, a job stops just before it writes that table, or that version of it."""
+    write = VersionedTable.write
+
+    def write_or_stop(table, content, number=None, **options):
+        if table.root.endswith(f"/{table_name}") and version in (None, number):
+            raise Stopped(table.root)
+        return write(table, content, number, **options)
+
+    return patch.object(VersionedTable, "write", write_or_stop)
+
+
 def ordered(records: Iterable[Sequence]) -> list[tuple]:
     """The records sorted by their exact values first, so rounding cannot change the order."""
     records = [tuple(record) for record in records]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -55,15 +57,15 @@ class Files:
         elif not self._fs.rename(origin, destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def first_line(self, path: str) -> bytes | None:
-        """The first line that is not blank, without its line break; None if there is none."""
-        reader = self._hadoop("util.LineReader")(self._fs.open(self._path(path)))
-        try:
-            text = self._hadoop("io.Text")()
-            while reader.readLine(text):
-                line = bytes(text.copyBytes())
-                if line.strip():
-                    return line
+    def first_lines(self, paths: Iterable[str]) -> dict[str, bytes | None]:
+        """Each file's first line that is not blank, without its line break; None if it has none."""
+        line_reader, text = self._hadoop("util.LineReader"), self._hadoop("io.Text")()
+
+        def first_line(path: str) -> bytes | None:
+            with closing(line_reader(self._fs.open(self._path(path)))) as reader:
+                while reader.readLine(text):
+                    if (line := bytes(text.copyBytes())).strip():
+                        return line
             return None
-        finally:
-            reader.close()
+
+        return {path: first_line(path) for path in paths}

@@ -5,38 +5,51 @@ from pyspark.sql import functions as F
 
 SEPARATOR = ";"
 
-# Possessive quantifiers keep both patterns linear and off the stack on very long lines.
-_FIELD = r'((?:[^;"]++|"[^"]*+"|")*+);'
-_QUOTED_SEPARATOR = r'\A(?:[^"]*+"[^";]*+")*+[^"]*+"'
+# Possessive quantifiers keep these patterns linear and off the stack on very long lines.
+_QUOTED = r'"[^"]*+"'
+_FIELD = rf'((?:[^;"]++|{_QUOTED}|")*+);'
+_ONLY_PLAIN_QUOTING = r'\A(?:[^"]*+(?<![^;])"[^";]*+"(?![^;]))*+[^"]*+\z'
 
 
 def is_blank(line: Column) -> Column:
-    return ~line.rlike(r"[^\x00-\x20]")
+    """True for nothing but white space; the comparison spares nearly all lines the pattern."""
+    return (line < "!") & ~line.rlike(r"[^\x00-\x20]")
 
 
-def split_fields(line: Column) -> Column:
-    """The fields between the semicolons that stand outside double quotes, quotes still on.
-
-    Few lines hold a semicolon inside quotes, and only those pay for the slower pattern.
-    """
-    return F.when(
-        line.contains('"') & line.rlike(_QUOTED_SEPARATOR),
-        F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD)),
-    ).otherwise(F.split(line, SEPARATOR))
+def _without(text: Column, character: str) -> Column:
+    return F.replace(text, F.lit(character), F.lit(""))
 
 
-def unquoted(field: Column) -> Column:
-    """A field without its enclosing quotes; a doubled quote inside them stands for one."""
+def _unquoted(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
     return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
-    """The text that a field holds; null if it is empty."""
-    return F.when(~field.isin("", '""'), unquoted(field))
+def split_fields(line: Column) -> Column:
+    """The texts between the semicolons that stand outside double quotes.
+
+    Enclosing quotes are dropped, and a doubled quote inside them stands for one. Few lines have a
+    semicolon or a quote within a field, and only those are taken apart by the slower pattern.
+    """
+    fields = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD))
+    return (
+        F.when(~line.contains('"'), F.split(line, SEPARATOR))
+        .when(line.rlike(_ONLY_PLAIN_QUOTING), F.split(_without(line, '"'), SEPARATOR))
+        .otherwise(F.transform(fields, _unquoted))
+    )
+
+
+def count_fields(line: Column) -> Column:
+    """The size of ``split_fields``, without making the fields."""
+
+    def separators(text: Column) -> Column:
+        return F.octet_length(text) - F.octet_length(_without(text, SEPARATOR))
+
+    unquoted = F.regexp_replace(line, rf'(?:{_QUOTED}|[^;"]++|")++', "")
+    return F.when(line.contains('"'), F.octet_length(unquoted)).otherwise(separators(line)) + 1
 
 
 def column_names(header: Column) -> Column:
     """The names in a header line; none if there is no header."""
-    return F.coalesce(F.transform(split_fields(header), unquoted), F.array().cast("array<string>"))
+    return F.coalesce(split_fields(header), F.array().cast("array<string>"))

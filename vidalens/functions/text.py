@@ -31,9 +31,9 @@ def to_date(text: Column) -> Column:
 
 
 def to_type(text: Column, data_type: str) -> Column:
-    """Text as a value of the given SQL type; null where it is no such value."""
+    """Text as a value of the given SQL type; null where it is empty or no such value."""
     if data_type == "string":
-        return text
+        return F.when(text != "", text)
     if data_type in ("int", "bigint"):
         return to_integer(text, data_type)
     if data_type == "date":

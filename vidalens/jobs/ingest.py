@@ -55,6 +55,7 @@ def screen(deliveries: Sequence[RawDelivery], output: str) -> Screening:
     lands in exactly one of them. The counts are saved as the table ``report``.
     """
     failed, outcome = F.col("reason").isNotNull(), F.col("outcome")
+    base_name = F.substring_index("file_name", "/", -1).alias("file_name")
     passed, quarantined, reports = {}, [], []
     for delivery in deliveries:
         name = delivery.source.name
@@ -66,7 +67,7 @@ def screen(deliveries: Sequence[RawDelivery], output: str) -> Screening:
         )
         saved = publish(lines, f"{output}/{name}", partition_by=["outcome"])
         source = F.lit(name).alias("source")
-        passed[name] = saved.where(outcome == PASSED).select("file_name", *delivery.source.columns)
+        passed[name] = saved.where(outcome == PASSED).select(base_name, *delivery.source.columns)
         quarantined.append(
             saved.where(outcome == QUARANTINED).select(source, "file_name", "line_text", "reason")
         )

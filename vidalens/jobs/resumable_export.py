@@ -39,7 +39,7 @@ class ResumableExport:
 
     def read(self) -> DataFrame:
         """The finished records, each with the number of the run that saved it."""
-        saved = self._spark.read.csv(
+        saved = self._spark.read.option("ignoreCorruptFiles", "true").csv(
             self.folder,
             schema=ddl({**_COLUMNS, "checksum": "string"}),
             header=True,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidalens.functions.delimited import field_value, split_fields
+from vidalens.functions.delimited import count_fields, split_fields
 from vidalens.functions.text import to_date, to_type
 from vidalens.operators.lookups import lookup
 from vidalens.scratch import checkpointed
@@ -22,7 +22,7 @@ def audit_files(delivery: RawDelivery) -> DataFrame:
     a handful of rows in the join.
     """
     widths = delivery.lines.groupBy(
-        "file_name", F.size(split_fields(F.col("line_text"))).alias("n_fields")
+        "file_name", count_fields(F.col("line_text")).alias("n_fields")
     ).agg(F.count("*").alias("n_lines"))
     missing = F.array_except(F.lit(list(delivery.source.required)), "columns")
     headers = delivery.files.select(
@@ -65,17 +65,16 @@ def check_lines(delivery: RawDelivery) -> DataFrame:
         F.struct(*(at.cast("int").alias(name) for name, at in positions.items())).alias("at"),
     )
     texts = (
-        lookup(delivery.lines, checkpointed(layouts), ["file_name"])
+        lookup(delivery.lines, checkpointed(layouts), ["file_name"], "left")
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumns({name: F.get("fields", F.col("at")[name]) for name in declared})
-        .withColumns({name: field_value(F.col(name)) for name in declared})
     )
     typed = {name: to_type(F.col(name), data_type) for name, data_type in declared.items()}
     reason = F.when(F.size("fields") != F.col("n_columns"), "field_count").when(
         typed["cd_operadora"].isNull(), "operator_code"
     )
     if "dt_nascimento" in declared:
-        unreadable = F.col("dt_nascimento").isNotNull() & typed["dt_nascimento"].isNull()
+        unreadable = (F.col("dt_nascimento") != "") & typed["dt_nascimento"].isNull()
         reason = reason.when(unreadable, "birth_year")
     return texts.select(
         "file_name",
@@ -106,9 +105,9 @@ def infer_types(delivery: RawDelivery) -> DataFrame:
     """Per header name: the files that have it, its values, and the narrowest type fitting all."""
     by_position = (
         delivery.lines.select(
-            "file_name", F.posexplode(split_fields(F.col("line_text"))).alias("position", "field")
+            "file_name", F.posexplode(split_fields(F.col("line_text"))).alias("position", "value")
         )
-        .withColumn("value", field_value(F.col("field")))
+        .where(F.col("value") != "")
         .groupBy("file_name", "position")
         .agg(
             F.count("value").alias("n_values"),

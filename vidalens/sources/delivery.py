@@ -9,6 +9,7 @@ files are split over tasks, and only the fields that a query uses are parsed.
 from __future__ import annotations
 
 import csv
+from codecs import BOM_UTF8
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -32,12 +33,17 @@ SERIAL_HEADER_LIMIT = 256
 _WHOLE_FILE_BYTES = 2**42
 
 
+def _plain_path(uri: str) -> str:
+    """One spelling for a file, which Spark lists as ``file:///a%20b`` and scans as ``file:/a%20b``."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str = DATA_SUFFIX) -> list[str]:
     """The files with that suffix in and below ``folder``, which may be a glob pattern."""
     paths = []
     if Files(spark, folder).glob(folder):
         listing = spark.read.text(folder, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-        paths = sorted(unquote(uri) for uri in listing.inputFiles())
+        paths = sorted(map(_plain_path, listing.inputFiles()))
     if not paths:
         raise FileNotFoundError(f"no *{suffix} files in {folder}")
     return paths
@@ -46,19 +52,16 @@ def list_files(spark: SparkSession, folder: str, suffix: str = DATA_SUFFIX) -> l
 def read_headers(spark: SparkSession, paths: Sequence[str], encoding: str) -> dict[str, str | None]:
     """Each file's header, which is its first line that is not blank; None for an empty file."""
     if len(paths) <= SERIAL_HEADER_LIMIT:
-        files = Files(spark, paths[0])
-        first_lines = {path: files.first_line(path) for path in paths}
+        first_lines = Files(spark, paths[0]).first_lines(paths)
     else:
         first_lines = _first_lines_in_parallel(spark, paths)
-    headers = {
-        path: line.decode(encoding, errors="replace").removeprefix("﻿")
+    return {
+        path: line and line.removeprefix(BOM_UTF8).decode(encoding, errors="replace")
         for path, line in first_lines.items()
-        if line is not None
     }
-    return {path: headers.get(path) for path in paths}
 
 
-def _first_lines_in_parallel(spark: SparkSession, paths: Sequence[str]) -> dict[str, bytes]:
+def _first_lines_in_parallel(spark: SparkSession, paths: Sequence[str]) -> dict[str, bytes | None]:
     """Give every file a task of its own that stops after one line."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
@@ -67,13 +70,12 @@ def _first_lines_in_parallel(spark: SparkSession, paths: Sequence[str]) -> dict[
     session.conf.set("spark.sql.files.maxPartitionBytes", _WHOLE_FILE_BYTES)
     session.conf.set("spark.sql.files.openCostInBytes", _WHOLE_FILE_BYTES)
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    lines = (
-        session.read.text([escape_glob(path) for path in paths])
-        .where(~is_blank(F.col("value")))
-        .select("_metadata.file_path", F.col("value").cast("binary"))
-    )
+    files = session.read.text([escape_glob(path) for path in paths])
+    text = F.col("value")
+    lines = files.where(~is_blank(text)).select("_metadata.file_path", text.cast("binary"))
     first_lines = lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()
-    return {unquote(uri).replace(":///", ":/", 1): bytes(line) for uri, line in first_lines}
+    empty = dict.fromkeys(map(_plain_path, files.inputFiles()))
+    return empty | {_plain_path(uri): bytes(line) for uri, line in first_lines}
 
 
 def decoded_path(encoded: Column) -> Column:
