@@ -94,6 +94,28 @@ def test_loading_twice_adds_no_rows(spark, tmp_path):
     assert rows(read_published(spark, str(tmp_path / "out")), "cd_operadora") == [(1,), (1,)]
 
 
+def test_inferred_types_keep_every_delivered_column_and_value(spark, tmp_path):
+    files = {
+        "a.csv": ["CD_OPERADORA;VL.FEE;DT_NASCIMENTO;FILE_NAME", "005711;10.5;1950;x"],
+        "b.csv": ["DT_NASCIMENTO;Start;vl fee;VL.FEE", "N/I;2020-02-29;9876543210;3"],
+    }
+    folder = write_files(tmp_path / "in", files)
+    table = ingest(spark, folder, BENEFICIARY_FILES, str(tmp_path / "out"), infer=True)
+    assert table.dtypes == [
+        ("file_name", "string"),
+        ("cd_operadora", "int"),
+        ("dt_nascimento", "string"),
+        ("file_name_", "string"),
+        ("start", "date"),
+        ("vl_fee", "double"),
+        ("vl_fee_", "bigint"),
+    ]
+    assert rows(table) == [
+        ("a.csv", 5711, "1950", "x", None, 10.5, None),
+        ("b.csv", None, "N/I", None, date(2020, 2, 29), 3.0, 9876543210),
+    ]
+
+
 def test_checks_of_a_folder_equal_those_of_its_archive(spark, tmp_path):
     folder = write_files(tmp_path / "in", ODD_FILES)
     archived = frame(spark, odd_registry.ARCHIVE, odd_registry.archive(ODD_FILES))

@@ -1,11 +1,12 @@
 """The jobs that save records as files or tables."""
 
 import csv
+import json
 from pathlib import Path
 
 import pytest
 
-from tests.support import file_states, rows, write_files
+from tests.support import file_states, ordered, rows, write_files
 from vidalens import Rules
 from vidalens.jobs.indicators import (
     DeliveryFolders,
@@ -64,15 +65,18 @@ def test_a_second_export_replaces_its_records_and_nothing_else(spark, tmp_path,
     export_indicators(spark, delivery, operator_list(spark, [5711, 8]), output, RULES)
     saved = export_indicators(spark, delivery, operator_list(spark, [5711]), output, Rules(2025))
     assert rows(saved, "cd_operadora", "p15", "p60") == [(5711, 0, 2)]
-    assert len(list(Path(output).glob("*.csv"))) == 3
+    left = sorted(path.name for path in Path(output).glob("[!.]*"))
+    assert left == ["notes.csv", "operadora_5711.csv", "operadora_8.csv"]
 
 
 def test_the_dashboard_takes_a_code_or_a_list_position(spark, tmp_path, delivery):
     output, operators = str(tmp_path / "out"), operator_list(spark, [8, 5711])
     by_code = rows(feed_dashboard(spark, delivery, output, RULES, code=5711))
-    feed_dashboard(spark, delivery, output, RULES, position=1, operators=operators)
+    by_position = feed_dashboard(spark, delivery, output, RULES, position=1, operators=operators)
     assert len(by_code) == 8
-    assert rows(read_published(spark, output)) == by_code
+    assert rows(by_position) == by_code
+    saved = Path(output, "cards.jsonl").read_text(encoding="utf-8").splitlines()
+    assert ordered(json.loads(line).values() for line in saved) == by_code
     assert feed_dashboard(spark, delivery, output, RULES, position=7, operators=operators).isEmpty()
     with pytest.raises(ValueError, match="either"):
         feed_dashboard(spark, delivery, output, RULES)

@@ -103,12 +103,13 @@ def test_a_loose_threshold_is_refused(spark):
         network_families(frame(spark, LINKS, []), Fraction(1, 2))
 
 
-def test_components_of_a_random_graph_with_a_hub_and_a_loop(spark):
+@pytest.mark.parametrize("task_edges", [0, 100, 1000])
+def test_components_of_a_random_graph_with_a_hub_and_a_loop(spark, task_edges):
     random = Random(4)
     edges = [(random.randrange(900), random.randrange(900)) for _ in range(450)]
     edges += [(-1, leaf) for leaf in range(1000, 1200)] + [(5000, 5000)]
     table = frame(spark, {"a": "bigint", "b": "bigint"}, [{"a": a, "b": b} for a, b in edges])
-    labels = dict(rows(connected_components(table)))
+    labels = dict(rows(connected_components(table, task_edges=task_edges)))
     expected = lowest_connected({vertex for edge in edges for vertex in edge}, edges)
     assert {vertex: expected[label] for vertex, label in labels.items()} == expected
     assert len(set(labels.values())) == len(set(expected.values()))

@@ -36,6 +36,19 @@ def test_a_failed_write_leaves_the_published_table_as_it_was(spark, tmp_path):
     assert rows(publish(spark.range(1), root)) == rows(read_published(spark, root)) == [(0,)]
 
 
+def test_a_plain_read_of_a_published_table_cannot_count_a_rerun_twice(spark, tmp_path):
+    for _ in range(2):
+        publish(spark.range(2), str(tmp_path))
+    with pytest.raises(PySparkException):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_a_table_can_lie_in_a_folder_named_like_a_pattern(spark, tmp_path):
+    root = str(tmp_path / "run [1] {a,b}")
+    publish(spark.range(1), root)
+    assert rows(read_published(spark, root)) == [(0,)]
+
+
 def test_a_finished_version_is_never_rewritten(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.write(spark.range(1), 10)
@@ -74,13 +87,17 @@ def test_an_upsert_can_fail_and_be_repeated(spark, tmp_path, odd_tables):
 def test_a_reload_replaces_exactly_the_delivered_states(spark, tmp_path):
     states = ["SP", "SP", "sp", "SP ", "RJ", "", None]
     store = StateStore(spark, str(tmp_path / "store"))
-    store.create(frame(spark, ENROLMENT, [{"cd_operadora": 1, "sg_uf": uf} for uf in states]))
+    extract = frame(spark, ENROLMENT, [{"cd_operadora": 1, "sg_uf": uf} for uf in states])
+    with pytest.raises(PySparkException, match="disk lost"):
+        store.create(failing(extract.repartition(2), "dt_nascimento"))
+    store.create(extract)
     others = {
         path: state for path, state in file_states(tmp_path).items() if "state=RJ" in path.parts
     }
     folder = write_files(tmp_path / "in", {"a.csv": ["CD_OPERADORA;SG_UF", "2;SP", "2;BA", "3;"]})
     for _ in range(2):
         store.reload(folder)
+        store.create(extract)
         assert rows(store.read(), "sg_uf", "cd_operadora", "reloaded") == [
             (None, 1, False),
             ("", 1, False),
@@ -110,7 +127,8 @@ def test_the_registry_does_not_depend_on_batches_or_their_order(
         store.create(registry.beneficiaries)
         store.merge(batch)
         if number == compact_after:
-            store.compact()
+            assert not store.compact(min_share=1)
+            assert store.compact(min_share=0)
     stored = store.read().select("id_beneficiario", *REPORTED_COLUMNS, "id_movimento")
     assert_matches_sql(stored, BENEFICIARY_UPSERT_SQL, odd_tables)
 

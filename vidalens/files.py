@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,22 +29,41 @@ class Files:
         return getattr(self._gateway.jvm, f"org.apache.hadoop.{class_name}")
 
     def glob(self, pattern: str) -> list[str]:
+        """The full paths that match the pattern, sorted."""
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in matches)
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at exactly this path."""
+        return self._fs.exists(self._path(path))
+
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless it exists."""
         self._fs.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a folder that is removed when the application ends. It must not exist yet."""
-        folder = self._path(path)
-        if self._fs.exists(folder):
+    def _make_new_folder(self, path: str) -> None:
+        if self.exists(path):
             raise FileExistsError(path)
-        self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
+        self.make_folder(path)
 
-    def remove(self, path: str) -> None:
-        self._fs.delete(self._path(path), True)
+    def make_temporary_folder(self, path: str) -> None:
+        """Create a folder that is removed when the application ends. It must not exist yet."""
+        self._make_new_folder(path)
+        self._fs.deleteOnExit(self._path(path))
+
+    @contextmanager
+    def staging_folder(self, parent: str) -> Iterator[str]:
+        """A new folder in ``parent`` that Spark's readers skip, for the length of the block."""
+        folder = f"{parent}/_staging-{uuid4().hex}"
+        self._make_new_folder(folder)
+        try:
+            yield folder
+        finally:
+            self.remove(folder)
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder that the caller has made itself."""
+        self._fs.delete(self._path(folder), True)
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source``; a file at ``target`` is replaced in the same step."""

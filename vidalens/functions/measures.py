@@ -30,6 +30,7 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, for a ``select``."""
     return [column.alias(name) for name, column in columns.items()]
 
 
@@ -38,6 +39,11 @@ def summed(measures: Mapping[str, Column]) -> list[Column]:
     return [F.sum(measure).alias(name) for name, measure in measures.items()]
 
 
+def counts_where(conditions: Mapping[str, Column], weight: Column) -> list[Column]:
+    """Aggregates that add up ``weight`` over the rows that meet each condition."""
+    return summed({name: F.when(holds, weight).otherwise(0) for name, holds in conditions.items()})
+
+
 def totals(*names: str) -> list[Column]:
     """Aggregates that add up existing count columns, with 0 where there is nothing to add."""
     zero = F.lit(0)
@@ -50,6 +56,7 @@ def is_active() -> Column:
 
 
 def has_operator() -> Column:
+    """True for a row with an operator code."""
     return F.col("cd_operadora").isNotNull()
 
 
@@ -81,6 +88,7 @@ def beneficiary_measures(rules: Rules, weight: Column | int = 1) -> dict[str, Co
 
 
 def mean_age() -> Column:
+    """The mean of the known ages, from ``AGE_SUMS``; null if there are none."""
     return F.try_divide("age_sum", "known_ages")
 
 
@@ -124,4 +132,5 @@ def contract_ratios() -> dict[str, Column]:
 
 
 def collective_share() -> Column:
+    """``pct_coletivo`` alone, from ``CONTRACT_COUNTS``."""
     return contract_ratios()["pct_coletivo"].alias("pct_coletivo")

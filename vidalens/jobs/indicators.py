@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidalens.files import escape_glob
 from vidalens.operators.cards import dashboard_figures
 from vidalens.operators.indicators import indicator_table
 from vidalens.rules import Rules
-from vidalens.sinks.csv_files import write_record_files
+from vidalens.sinks.named_files import write_file, write_record_files
 from vidalens.sinks.versions import publish
 from vidalens.sources.delivery import read_delivery
 from vidalens.sources.lines import RawDelivery
@@ -36,6 +37,7 @@ RECORD_COLUMNS = (
     ("media_anos", "IDADE MÉDIA", "double"),
 )
 RECORD_PREFIX = "operadora_"
+DASHBOARD_FILE = "cards.jsonl"
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ def write_records(records: DataFrame, folder: str) -> None:
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records that ``write_records`` saved, with the operator code from the file name."""
     saved = spark.read.csv(
-        folder,
+        escape_glob(folder),
         schema=ddl({label: data_type for _, label, data_type in RECORD_COLUMNS}),
         header=True,
         enforceSchema=False,
@@ -118,6 +120,8 @@ def feed_dashboard(
     """From the delivered files to the saved figures of one operator's six cards.
 
     The operator is given by its ``code``, or by its ``position`` on the list of ``operators``.
+    The figures replace the file ``cards.jsonl``, one JSON object a line, which a dashboard can
+    load without Spark. Returns them as they were read back.
     """
     if code is not None and position is None:
         operator = operator_list(spark, [code])
@@ -127,7 +131,9 @@ def feed_dashboard(
         raise ValueError("give either an operator code, or a position and an operator list")
     rules = rules or Rules()
     record = indicator_table(*delivery.read(spark), rules, operator)
-    return publish(dashboard_figures(record, rules.labels), output)
+    figures, path = dashboard_figures(record, rules.labels), f"{output}/{DASHBOARD_FILE}"
+    write_file(figures, path, "json", ignoreNullFields=False)
+    return spark.read.json(escape_glob(path), figures.schema, mode="FAILFAST")
 
 
 def save_indicator_table(

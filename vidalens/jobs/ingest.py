@@ -9,7 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidalens.operators.delivery_checks import audit_files, check_lines, infer_types
+from vidalens.operators.delivery_checks import (
+    audit_files,
+    check_lines,
+    infer_types,
+    inferred_source,
+)
 from vidalens.sinks.versions import publish
 from vidalens.sources.delivery import read_delivery
 from vidalens.sources.lines import RawDelivery
@@ -18,8 +23,16 @@ from vidalens.sources.schemas import Source
 PASSED, QUARANTINED = "passed", "quarantined"
 
 
-def ingest(spark: SparkSession, folder: str, source: Source, output: str) -> DataFrame:
-    """Load a folder of delivered files as a typed table, which replaces that of an earlier run."""
+def ingest(
+    spark: SparkSession, folder: str, source: Source, output: str, infer: bool = False
+) -> DataFrame:
+    """Load a folder of delivered files as a typed table, which replaces that of an earlier run.
+
+    The table has the source's declared columns. With ``infer`` it has all delivered ones instead,
+    typed as their values are, at the price of a second pass over the files.
+    """
+    if infer:
+        source = inferred_source(RawDelivery.from_folder(spark, folder, source))
     return publish(read_delivery(spark, folder, source), output)
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidalens.functions.delimited import SEPARATOR
 from vidalens.operators.market import operator_codes
-from vidalens.sinks.csv_files import write_csv_file
+from vidalens.sinks.named_files import write_file
 
 LIST_FILE = "operadoras.csv"
 
@@ -18,4 +19,6 @@ def save_operator_list(beneficiaries: DataFrame, folder: str) -> str:
     """
     codes = operator_codes(beneficiaries).repartition(1).sortWithinPartitions("cd_operadora")
     numbered = codes.select(F.monotonically_increasing_id().alias(""), "cd_operadora")
-    return write_csv_file(numbered, folder, LIST_FILE, sep=";")
+    path = f"{folder}/{LIST_FILE}"
+    write_file(numbered, path, "csv", sep=SEPARATOR, header=True, emptyValue="")
+    return path

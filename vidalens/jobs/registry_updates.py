@@ -6,7 +6,7 @@ movements that win over everything applied before, and the rest is derived from
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from vidalens.functions.measures import (
 )
 from vidalens.operators.demographics import age_tallies, with_ratios
 from vidalens.operators.lookups import lookup
-from vidalens.operators.movements import apply_movements, is_deletion, newer_than, newest
+from vidalens.operators.movements import MOVEMENT_ORDER, apply_movements, is_deletion, superseding
 from vidalens.rules import Rules
 from vidalens.scratch import as_table
 from vidalens.sinks.versions import VersionedTable
@@ -29,6 +29,12 @@ from vidalens.sinks.versions import VersionedTable
 # The version of a registry to which no batch has been applied. Batches count from 1.
 EXTRACT = 0
 
+# Rewriting the registry pays off once the log holds this many movements per stored row.
+COMPACTION_SHARE = 0.25
+
+# What decides how an enrolment counts in the demographic figures.
+_COUNTED = ("cd_operadora", "dt_nascimento", "cd_bene_motiv_cancelamento")
+
 
 def monthly_batches(movements: DataFrame) -> Iterator[DataFrame]:
     """The movements of each month of arrival, oldest first. The feed is scanned once."""
@@ -41,26 +47,28 @@ def monthly_batches(movements: DataFrame) -> Iterator[DataFrame]:
 class MovementLog:
     """For each batch, the movements that became the newest of their enrolment.
 
+    Each comes with the ``remembered`` columns of the one that it replaced, as ``previous``.
     Deletions stay in the log, which is what keeps a late older movement from reviving an id.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, remembered: Sequence[str] = ()) -> None:
         self._table = VersionedTable(spark, root)
+        self._remembered = remembered
 
     def version(self) -> int:
+        """The number of the last batch."""
         return self._table.latest() or EXTRACT
 
-    def between(self, since: int, until: int) -> DataFrame | None:
-        """The movements logged after version ``since`` and up to ``until``; None without a batch."""
-        versions = [version for version in self._table.versions() if since < version <= until]
-        return self._table.read(versions) if versions else None
+    def since(self, version: int) -> DataFrame | None:
+        """The movements logged after that version; None if no batch has come since."""
+        later = [logged for logged in self._table.versions() if logged > version]
+        return self._table.read(later) if later else None
 
     def merge(self, movements: DataFrame) -> None:
         """Log a batch. Copies, outdated movements and a repeated batch add nothing."""
-        version = self.version()
-        applied = self.between(EXTRACT, version)
-        winners = newest(movements) if applied is None else newer_than(newest(movements), applied)
-        self._table.write(winners, version + 1)
+        logged = self.since(EXTRACT)
+        applied = movements.limit(0) if logged is None else logged
+        self._table.write(superseding(movements, applied, self._remembered), self.version() + 1)
 
 
 class RegistryStore:
@@ -82,15 +90,31 @@ class RegistryStore:
         """Apply a batch; ``read`` shows its effect as soon as this returns."""
         self._log.merge(movements)
 
-    def read(self) -> DataFrame:
+    def merge_by_month(self, movements: DataFrame) -> None:
+        """Apply a feed as one batch per month of arrival, then ``compact`` if that is due."""
+        for batch in monthly_batches(movements):
+            self.merge(batch)
+        self.compact()
+
+    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
         snapshot = self._snapshots.versions()[-1:]
-        rows = self._snapshots.read(snapshot)
-        pending = self._log.between(snapshot[0], self._log.version())
+        return self._snapshots.read(snapshot), self._log.since(snapshot[0])
+
+    def read(self) -> DataFrame:
+        """The registry with every merged batch applied."""
+        rows, pending = self._parts()
         return rows if pending is None else apply_movements(rows, pending)
 
-    def compact(self) -> None:
-        """Rewrite the registry once for all batches since the last time, so reads need no join."""
-        self._snapshots.write(self.read(), self._log.version())
+    def compact(self, min_share: float = COMPACTION_SHARE) -> bool:
+        """Write a new snapshot, so that reads need no join; returns whether one was written.
+
+        Nothing is done while the logged movements are fewer than ``min_share`` of the stored rows.
+        """
+        rows, pending = self._parts()
+        due = pending is not None and pending.count() >= min_share * rows.count()
+        if due:
+            self._snapshots.write(apply_movements(rows, pending), self._log.version())
+        return due
 
 
 class DemographicsView:
@@ -102,13 +126,12 @@ class DemographicsView:
     """
 
     def __init__(self, extract: DataFrame, root: str, rules: Rules) -> None:
-        self._extract = extract.select(
-            "id_beneficiario", "cd_operadora", "dt_nascimento", "cd_bene_motiv_cancelamento"
-        )
+        self._extract = extract.select("id_beneficiario", *_COUNTED)
         self._rules = rules
-        self._initial = VersionedTable(extract.sparkSession, f"{root}/extract_figures")
-        self._current = VersionedTable(extract.sparkSession, f"{root}/figures")
-        self._log = MovementLog(extract.sparkSession, f"{root}/movements")
+        spark = extract.sparkSession
+        self._initial = VersionedTable(spark, f"{root}/extract_figures")
+        self._current = VersionedTable(spark, f"{root}/figures")
+        self._log = MovementLog(spark, f"{root}/movements", ("tp_movimento", *_COUNTED))
 
     def create(self) -> None:
         """Count the extract, unless that has been done."""
@@ -118,16 +141,16 @@ class DemographicsView:
     def refresh(self, movements: DataFrame, keep_snapshots: int = 10) -> None:
         """Apply a batch of movements to the saved figures."""
         since, saved = self._current.latest() or EXTRACT, self.read()
-        self._log.merge(movements)
-        until = self._log.version()
+        self._log.merge(movements.select(*self._extract.columns, *MOVEMENT_ORDER, "tp_movimento"))
         measures = beneficiary_measures(self._rules, weight=F.col("sign"))
-        corrections = self._signed_changes(since, until).select("cd_operadora", *named(measures))
+        changes = self._signed_changes(self._log.since(since))
+        corrections = changes.select("cd_operadora", *named(measures))
         tallies = (
             saved.unionByName(corrections, allowMissingColumns=True)
             .groupBy("cd_operadora")
             .agg(*totals(*BAND_COUNTS))
         )
-        self._current.write(self._figures(tallies), until)
+        self._current.write(self._figures(tallies), self._log.version())
         self._current.retire(keep_snapshots)
 
     def read(self) -> DataFrame:
@@ -159,16 +182,18 @@ class DemographicsView:
     def _figures(tallies: DataFrame) -> DataFrame:
         return with_ratios(tallies.where(has_operator() & (F.col("total") > 0)), "cd_operadora")
 
-    def _signed_changes(self, since: int, until: int) -> DataFrame:
-        """The rows that left the registry between two versions (``sign`` -1) or entered it (1)."""
-        moved = self._log.between(since, until)
-        ids = moved.select("id_beneficiario")
-        replaced = lookup(self._extract, ids, ["id_beneficiario"], "left_semi")
-        earlier = self._log.between(EXTRACT, since)
-        if earlier is not None:
-            moved_again = as_table(lookup(earlier, ids, ["id_beneficiario"], "left_semi"))
-            replaced = apply_movements(replaced, moved_again)
-        entered = newest(moved).where(~is_deletion()).select(*self._extract.columns)
-        return replaced.withColumn("sign", F.lit(-1)).unionByName(
-            entered.withColumn("sign", F.lit(1))
-        )
+    def _signed_changes(self, logged: DataFrame) -> DataFrame:
+        """The rows that logged movements took out of the registry (``sign`` -1) or put in (1).
+
+        An enrolment's first movement takes out its rows of the extract, each later one the
+        movement before it.
+        """
+        first_moved = logged.where(F.col("previous").isNull()).select("id_beneficiario")
+        extracted = lookup(self._extract, first_moved, ["id_beneficiario"], "left_semi")
+        superseded = logged.select("previous.*").where(~is_deletion())
+        entered = logged.where(~is_deletion())
+
+        def signed(rows: DataFrame, sign: int) -> DataFrame:
+            return rows.select(*_COUNTED, F.lit(sign).alias("sign"))
+
+        return signed(extracted, -1).union(signed(superseded, -1)).union(signed(entered, 1))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidalens.files import Files
+from vidalens.files import Files, escape_glob
 from vidalens.functions.measures import BAND_COUNTS, CONTRACT_COUNTS
 from vidalens.operators.indicators import operator_tallies
 from vidalens.rules import Rules
 from vidalens.scratch import checkpointed
-from vidalens.sinks.csv_files import write_record_files
+from vidalens.sinks.named_files import write_record_files
 from vidalens.sources.schemas import OPERATOR_LIST, ddl
 
 _COUNTS = (*BAND_COUNTS, *CONTRACT_COUNTS)
@@ -35,12 +35,13 @@ class ResumableExport:
         Files(spark, folder).make_folder(folder)
 
     def path(self, position: int) -> str:
+        """The file of the entry at that position."""
         return f"{self.folder}/{_PREFIX}{position}.csv"
 
     def read(self) -> DataFrame:
         """The finished records, each with the number of the run that saved it."""
         saved = self._spark.read.option("ignoreCorruptFiles", "true").csv(
-            self.folder,
+            escape_glob(self.folder),
             schema=ddl({**_COLUMNS, "checksum": "string"}),
             header=True,
             pathGlobFilter=f"{_PREFIX}*.csv",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidalens.files import Files, escape_glob
 from vidalens.functions.measures import BAND_COUNTS, has_operator
 from vidalens.operators.demographics import age_tallies
 from vidalens.rules import Rules
@@ -34,9 +35,11 @@ class StateStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self.table = f"{root.rstrip('/')}/registry"
+        self._table = f"{root.rstrip('/')}/registry"
+        self._marker = f"{root.rstrip('/')}/_created"
+        self._files = Files(spark, root)
 
-    def _write(self, rows: DataFrame, reloaded: bool, mode: str) -> None:
+    def _write(self, rows: DataFrame, reloaded: bool) -> None:
         """The rebalance gathers a small state into one file and splits a large one over tasks."""
         placed = rows.select(
             *(F.col(name).cast(data_type) for name, data_type in ENROLMENT.items()),
@@ -44,15 +47,17 @@ class StateStore:
             _folder_key(_SET_ASIDE if reloaded else _NO_STATE).alias("state"),
         )
         writer = placed.hint("rebalance", "state").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.table, mode=mode, partitionBy="state")
+        writer.parquet(self._table, mode="overwrite", partitionBy="state")
+        self._files.make_folder(self._marker)
 
     def _stored(self) -> DataFrame:
         schema = ddl({**ENROLMENT, "reloaded": "boolean", "state": "string"})
-        return self._spark.read.schema(schema).parquet(self.table)
+        return self._spark.read.schema(schema).parquet(escape_glob(self._table))
 
     def create(self, beneficiaries: DataFrame) -> None:
-        """Store the first extract. Fails if the store exists."""
-        self._write(beneficiaries, reloaded=False, mode="errorifexists")
+        """Store the first extract, unless something has been stored completely before."""
+        if not self._files.exists(self._marker):
+            self._write(beneficiaries, reloaded=False)
 
     def reload(self, folder: str, source: Source = BENEFICIARY_FILES) -> None:
         """Replace every state that occurs in the delivered files; others are not even read.
@@ -60,7 +65,7 @@ class StateStore:
         Rows without a state replace nothing and are set aside. After a stop, load the same
         delivery again.
         """
-        self._write(read_delivery(self._spark, folder, source), reloaded=True, mode="overwrite")
+        self._write(read_delivery(self._spark, folder, source), reloaded=True)
 
     def read(self) -> DataFrame:
         """The registry, with ``reloaded`` true on the rows that came from a delivery."""

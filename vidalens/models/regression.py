@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +69,23 @@ class Regression:
         )
 
 
+def _solve(
+    cells: DataFrame, features: Sequence[Column], family: str, n_rows: int
+) -> GeneralizedLinearRegressionModel:
+    """Run the solver on the cells, spread over the cores and cached for its iterations."""
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    training = cells.repartition(cores, *cells.columns).select(
+        "label", "n", array_to_vector(F.array(*features)).alias("features")
+    )
+    solver = GeneralizedLinearRegression(
+        family=family, weightCol="n", regParam=RIDGE_ROWS / n_rows, tol=1e-4
+    )
+    try:
+        return solver.fit(training.persist())
+    finally:
+        training.unpersist()
+
+
 def fit(rows: DataFrame, target: Column, design: Design, default: float) -> Regression:
     """Learn ``target`` from the rows; without any rows, the model always answers ``default``."""
     cells = checkpointed(
@@ -90,13 +107,7 @@ def fit(rows: DataFrame, target: Column, design: Design, default: float) -> Regr
         return Regression(design, effects, F.lit(float(mean)))
 
     features = design.numeric_features()
-    training = lookup(cells, effects, ["cd_operadora"], "left").select(
-        "label", "n", array_to_vector(F.array(*features)).alias("features")
-    )
-    solver = GeneralizedLinearRegression(
-        family=design.family, weightCol="n", regParam=RIDGE_ROWS / n, tol=1e-4
-    )
-    model = solver.fit(training)
+    model = _solve(lookup(cells, effects, ["cd_operadora"], "left"), features, design.family, n)
     score = sum(
         (feature * float(weight) for feature, weight in zip(features, model.coefficients)),
         F.lit(model.intercept),

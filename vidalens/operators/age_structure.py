@@ -10,28 +10,23 @@ from vidalens.functions.text import sex_code
 from vidalens.operators.demographics import birth_cohorts
 from vidalens.rules import Rules
 
-# Brackets are configuration that every task holds; this is more than all ranges of real ages.
-MAX_BRACKETS = 10_000
-
 
 def bracket_counts(beneficiaries: DataFrame, brackets: DataFrame, rules: Rules) -> DataFrame:
     """Every operator's ``members`` in every bracket, and their ``pct`` of all its rows.
 
     Brackets may overlap, and a null limit is open. They are tested against birth cohorts, not
-    against people, so their number does not multiply the large table.
+    against people, so their number does not multiply the large table. They are hashed into as many
+    slots as there are brackets, which makes the join one that Spark can also shuffle.
     """
-    if brackets.count() > MAX_BRACKETS:
-        raise ValueError(f"more than {MAX_BRACKETS} age brackets are configured")
-    configured = brackets.agg(
-        F.collect_list(F.struct("bracket_id", "scheme", "label", "min_age", "max_age"))
-    )
+    slots = max(brackets.count(), 1)
+    slotted = brackets.withColumn("slot", F.pmod(F.hash("bracket_id"), F.lit(slots)))
     age = age_in(rules.year)
     fits = age.between(F.coalesce("min_age", age), F.coalesce("max_age", age))
     members = F.sum(F.when(fits, F.col("people")).otherwise(0))
     return (
         birth_cohorts(beneficiaries, rules)
-        .withColumn("brackets", configured.scalar())
-        .select("cd_operadora", "dt_nascimento", "people", F.inline("brackets"))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+        .join(slotted, "slot")
         .groupBy("cd_operadora", "bracket_id", "scheme", "label")
         .agg(members.alias("members"), percent(members, F.sum("people")).alias("pct"))
     )

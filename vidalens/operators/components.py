@@ -2,19 +2,25 @@
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every
 vertex merges into the neighbour with the lowest hash, which shrinks the graph by a constant factor
-per step. So a chain of any length takes a logarithmic number of steps, on ever fewer edges.
+per step. So a chain of any length takes a logarithmic number of steps, on ever fewer edges. Once
+the edges are counted to be few, a single task does the remaining steps in memory.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidalens.operators.lookups import lookup
 from vidalens.scratch import as_table
 
+# This many edges are 16 MB, and take one task about a second.
+TASK_EDGES = 1_000_000
+
 
 def priority(vertex: Column | str, seed: int) -> Column:
     """The hash by which vertices merge in the step with that seed; the lowest wins."""
@@ -50,18 +56,36 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+def _label_in_one_task(edges: DataFrame) -> DataFrame:
+    """Label a small graph by hooking each root to its lowest neighbouring root until none is left."""
+
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = [np.column_stack(batch.columns) for batch in batches]
+        if not chunks:
+            return
+        vertices, ends = np.unique(np.concatenate(chunks).ravel(), return_inverse=True)
+        root, a, b = np.arange(len(vertices)), ends[0::2], ends[1::2]
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch({"vertex": vertices, "label": vertices[root]})
+
+    return edges.select("a", "b").coalesce(1).mapInArrow(label, "vertex bigint, label bigint")
+
+
+def connected_components(
+    edges: DataFrame, seed: int = 0, task_edges: int = TASK_EDGES
+) -> DataFrame:
     """Every ``vertex`` of the stored edges ``a``-``b`` with its component's ``label``.
 
     The label is one of the component's vertices.
     """
     steps = []
-    for step_seed in count(seed):
-        steps.append(as_table(_choose_labels(edges, step_seed)))
+    while edges.count() > task_edges:
+        steps.append(as_table(_choose_labels(edges, seed + len(steps))))
         edges = as_table(_contract(edges, steps[-1]))
-        if edges.isEmpty():
-            break
-    labels = steps.pop()
+    labels = as_table(_label_in_one_task(edges))
     while steps:
         labels = as_table(relabel(steps.pop(), "label", labels))
     return labels

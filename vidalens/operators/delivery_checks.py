@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from vidalens.functions.text import to_date, to_type
 from vidalens.operators.lookups import lookup
 from vidalens.scratch import checkpointed
 from vidalens.sources.lines import RawDelivery, is_data_file
+from vidalens.sources.schemas import Source
 
 # One bit for each type that a value can be read as, narrowest first. Anything is a string.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
@@ -57,8 +61,8 @@ def check_lines(delivery: RawDelivery) -> DataFrame:
     The reason is the first of: ``field_count`` (not as many fields as the header),
     ``operator_code`` (missing or no integer) and ``birth_year`` (given, but no integer).
     """
-    declared = delivery.source.columns
-    positions = {name: F.array_position("columns", name.upper()) - 1 for name in declared}
+    declared, header_of = delivery.source.columns, delivery.source.header_of
+    positions = {name: F.array_position("columns", header_of(name)) - 1 for name in declared}
     layouts = delivery.files.where(is_data_file()).select(
         "file_name",
         F.size("columns").alias("n_columns"),
@@ -129,3 +133,19 @@ def infer_types(delivery: RawDelivery) -> DataFrame:
         )
         .select(F.lit(delivery.source.name).alias("source"), "*")
     )
+
+
+def inferred_source(delivery: RawDelivery) -> Source:
+    """The source as it was delivered: every column of any header, with its ``infer_types`` type.
+
+    Columns are named by their headers in lower case, with underscores for other characters and
+    at the end of a name that is taken.
+    """
+    columns, headers = {}, {}
+    found = infer_types(delivery).select("column_name", "inferred_type").collect()
+    for header, data_type in sorted(found):
+        name = re.sub(r"\W", "_", header.lower())
+        while name in ("", "file_name", *columns):
+            name += "_"
+        columns[name], headers[name] = data_type, header
+    return replace(delivery.source, columns=columns, headers=headers)

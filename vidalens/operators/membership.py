@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vidalens.functions.measures import (
     AGE_SUMS,
     age_in,
+    counts_where,
     has_operator,
     is_active,
     mean_age,
@@ -20,6 +21,14 @@ from vidalens.functions.months import month_end, month_number, month_of
 from vidalens.rules import Rules
 
 
+def _dated(beneficiaries: DataFrame) -> DataFrame:
+    """The enrolments that have an operator and a start, and do not end before they start."""
+    began, ended = F.col("dt_contratacao"), F.col("dt_cancelamento")
+    return beneficiaries.where(
+        has_operator() & began.isNotNull() & (ended.isNull() | (ended >= began))
+    )
+
+
 def _event(month: Column, joined: int, exited: int, elderly: Column) -> Column:
     return F.struct(
         month.cast("bigint").alias("month"),
@@ -35,16 +44,12 @@ def monthly_changes(beneficiaries: DataFrame, rules: Rules, until: date) -> Data
     An enrolment is three events at most, however long it lasts: its start, the January in which
     the member becomes elderly, and its end. Enrolments that end before they start are left out.
     """
-    began, ended = F.col("dt_contratacao"), F.col("dt_cancelamento")
-    spells = beneficiaries.where(
-        has_operator() & began.isNotNull() & (ended.isNull() | (ended >= began))
-    ).select(
+    elderly_year = F.col("dt_nascimento").cast("bigint") + rules.applied_bands.elderly_min
+    spells = _dated(beneficiaries).select(
         "cd_operadora",
-        month_number(began).alias("start"),
-        month_number(ended).alias("end"),
-        ((F.col("dt_nascimento").cast("bigint") + rules.applied_bands.elderly_min) * 12).alias(
-            "old_from"
-        ),
+        month_number(F.col("dt_contratacao")).alias("start"),
+        month_number(F.col("dt_cancelamento")).alias("end"),
+        (elderly_year * 12).alias("old_from"),
     )
     start, end, old_from = F.col("start"), F.col("end"), F.col("old_from")
     ages_as_member = (old_from > start) & (end.isNull() | (old_from <= end))
@@ -92,6 +97,69 @@ def monthly_membership(beneficiaries: DataFrame, rules: Rules, until: date) -> D
     )
 
 
+def yearly_turnover(beneficiaries: DataFrame, until: date) -> DataFrame:
+    """Per operator and calendar year in which it had enrolments: stock, flows and their rates.
+
+    The rates are percentages of the ``opening`` members. ``pct_lost`` counts only exits of those
+    very members, so unlike ``pct_exited`` it is not swollen by people who come and go within the
+    year. The last year ends at ``until``.
+    """
+    began, ended, year = F.col("dt_contratacao"), F.col("dt_cancelamento"), F.col("data_ano")
+    opening, exited = F.col("first_year") < year, F.col("last_year").eqNullSafe(year)
+    counted = {
+        "opening": opening,
+        "joined": ~opening,
+        "exited": exited,
+        "closing": ~exited,
+        "lost": opening & exited,
+    }
+    rates = {f"pct_{flow}": percent(flow, "opening") for flow in ("joined", "exited", "lost")}
+    years = F.sequence("first_year", F.coalesce("last_year", F.lit(until.year)))
+    return (
+        _dated(beneficiaries)
+        .where(began <= until)
+        .groupBy(
+            "cd_operadora",
+            F.year(began).alias("first_year"),
+            F.when(ended <= until, F.year(ended)).alias("last_year"),
+        )
+        .agg(F.count("*").alias("people"))
+        .withColumn("data_ano", F.explode(years))
+        .groupBy("cd_operadora", "data_ano")
+        .agg(*counts_where(counted, F.col("people")))
+        .withColumns(rates)
+    )
+
+
+def retention(beneficiaries: DataFrame, until: date) -> DataFrame:
+    """Each operator's retention curve: the share of members that stay beyond so many ``months``.
+
+    This is the Kaplan-Meier estimate. An enrolment that still runs at ``until`` counts as
+    ``at_risk`` for as long as it has been seen, so a fast-growing operator does not look faithful
+    just because its members are new. A stay is counted in calendar months, and the curve has a row
+    for each length at which somebody left.
+    """
+    began, ended = F.col("dt_contratacao"), F.col("dt_cancelamento")
+    stay = month_number(F.least(ended, F.lit(until))) - month_number(began)
+    operator = Window.partitionBy("cd_operadora")
+    staying = 1 - F.col("exited") / F.col("at_risk")
+    return (
+        _dated(beneficiaries)
+        .where(began <= until)
+        .groupBy("cd_operadora", stay.alias("months"))
+        .agg(F.count("*").alias("people"), F.count_if(ended <= until).alias("exited"))
+        .withColumn("at_risk", F.sum("people").over(operator.orderBy(F.desc("months"))))
+        .where(F.col("exited") > 0)
+        .select(
+            "cd_operadora",
+            "months",
+            "at_risk",
+            "exited",
+            (F.product(staying).over(operator.orderBy("months")) * 100).alias("pct_retained"),
+        )
+    )
+
+
 def cancellation_reasons(beneficiaries: DataFrame, year: int) -> DataFrame:
     """Per operator and reason: how many left, their mean age and their median stay in days.
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidalens.functions.measures import age_in, is_active
+from vidalens.operators.beneficiaries import latest_reports
 from vidalens.operators.lookups import lookup
-from vidalens.rules import MAX_PLAUSIBLE_AGE
+from vidalens.rules import MAX_PLAUSIBLE_AGE, Rules
+from vidalens.scratch import as_table
 
 DELETION = "EXCLUSAO"
 CANCELLATION = "CANCELAMENTO"
@@ -21,6 +25,7 @@ DAILY_COUNTS = ("movements", "late")
 
 
 def is_deletion() -> Column:
+    """True for a movement that removes its enrolment from the registry."""
     return F.col("tp_movimento") == DELETION
 
 
@@ -35,15 +40,25 @@ def newest(movements: DataFrame) -> DataFrame:
     )
 
 
-def newer_than(movements: DataFrame, applied: DataFrame) -> DataFrame:
-    """The movements that are newer than all applied ones of their enrolment."""
-    seen = applied.select(
-        F.col("id_beneficiario").alias("seen_id"), F.struct(*MOVEMENT_ORDER).alias("seen_order")
+def superseding(
+    movements: DataFrame, applied: DataFrame, remembered: Sequence[str] = ()
+) -> DataFrame:
+    """Each enrolment's newest movement, if that is newer than all of its ``applied`` ones.
+
+    The struct ``previous`` has the order and the ``remembered`` columns of the movement that it
+    replaces, and is null for an enrolment's first. Only the moved enrolments' part of the applied
+    movements is aggregated, so a small batch does not shuffle a long history.
+    """
+    candidates = newest(movements)
+    previous = (
+        applied.join(candidates, "id_beneficiario", "left_semi")
+        .groupBy("id_beneficiario")
+        .agg(F.max(F.struct(*MOVEMENT_ORDER, *remembered)).alias("previous"))
     )
-    outdated = (F.col("id_beneficiario") == F.col("seen_id")) & (
-        F.struct(*MOVEMENT_ORDER) <= F.col("seen_order")
+    newer = F.struct(*MOVEMENT_ORDER) > F.struct(*(f"previous.{name}" for name in MOVEMENT_ORDER))
+    return candidates.join(previous, "id_beneficiario", "left").where(
+        F.col("previous").isNull() | newer
     )
-    return movements.join(seen, outdated, "left_anti")
 
 
 def apply_movements(registry: DataFrame, movements: DataFrame) -> DataFrame:
@@ -59,6 +74,30 @@ def apply_movements(registry: DataFrame, movements: DataFrame) -> DataFrame:
     return untouched.select(*registry.columns).unionByName(replacements.select(*registry.columns))
 
 
+def transfers(extract: DataFrame, movements: DataFrame, rules: Rules) -> DataFrame:
+    """How many ``enrolments``, and elderly ones, went ``from_operator`` ``to_operator``.
+
+    An enrolment's latest row in the extract is compared with its newest movement; the age is the
+    movement's. Only the moved part of the extract is reduced to latest rows.
+    """
+    needed = ("id_beneficiario", *MOVEMENT_ORDER, "tp_movimento", "cd_operadora", "dt_nascimento")
+    arrivals = as_table(
+        newest(movements.select(*needed))
+        .where(~is_deletion())
+        .select("id_beneficiario", F.col("cd_operadora").alias("to_operator"), "dt_nascimento")
+    )
+    moved = lookup(extract, arrivals, ["id_beneficiario"], "left_semi")
+    elderly = age_in(rules.year) >= rules.applied_bands.elderly_min
+    return (
+        latest_reports(moved)
+        .select("id_beneficiario", F.col("cd_operadora").alias("from_operator"))
+        .join(arrivals, "id_beneficiario")
+        .where(F.col("from_operator") != F.col("to_operator"))
+        .groupBy("from_operator", "to_operator")
+        .agg(F.count("*").alias("enrolments"), F.count_if(elderly).alias("p60"))
+    )
+
+
 def with_verdict(movements: DataFrame, register: DataFrame) -> DataFrame:
     """Add each movement's ``verdict``: ``ok``, or the first rule that it breaks.
 

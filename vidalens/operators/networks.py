@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidalens.functions.bitmaps import bit_of, block_of
-from vidalens.functions.measures import age_in, has_operator, is_active, percent, summed, totals
+from vidalens.functions.measures import (
+    age_in,
+    counts_where,
+    has_operator,
+    is_active,
+    percent,
+    totals,
+)
 from vidalens.functions.text import state_code
 from vidalens.operators.contracts import with_operator_code
 from vidalens.operators.lookups import lookup
@@ -64,7 +71,7 @@ def network_gaps(beneficiaries: DataFrame, plans: DataFrame) -> DataFrame:
         return members.join(served, list(keys), "left")
 
     def served(people: Column) -> Column:
-        return F.when(F.col("served"), people).otherwise(0)
+        return F.sum(F.when(F.col("served"), people).otherwise(0))
 
     members, in_town, in_state = F.col("members"), F.col("in_town"), F.col("in_state")
     by_town = (
@@ -75,21 +82,18 @@ def network_gaps(beneficiaries: DataFrame, plans: DataFrame) -> DataFrame:
     by_state = (
         match(by_town, "id_plano", "cd_municipio")
         .groupBy("cd_operadora", "id_plano", "sg_uf")
-        .agg(*totals("members"), *summed({"in_town": served(members)}))
+        .agg(*totals("members"), served(members).alias("in_town"))
     )
     by_plan = (
         match(by_state, "id_plano", "sg_uf")
         .groupBy("cd_operadora", "id_plano")
-        .agg(*totals("members", "in_town"), *summed({"in_state": served(members - in_town)}))
+        .agg(*totals("members", "in_town"), served(members - in_town).alias("in_state"))
     )
     further_away = members - in_town - in_state
     return (
         match(by_plan, "id_plano")
         .groupBy("cd_operadora")
-        .agg(
-            *totals("members", "in_town", "in_state"),
-            *summed({"elsewhere": served(further_away)}),
-        )
+        .agg(*totals("members", "in_town", "in_state"), served(further_away).alias("elsewhere"))
         .withColumn("no_hospital", further_away - F.col("elsewhere"))
     )
 
@@ -149,6 +153,38 @@ def operator_overlap(plans: DataFrame) -> DataFrame:
     )
 
 
+def network_history(plans: DataFrame, last_year: int, years: int = 10) -> DataFrame:
+    """Each operator's hospitals at the end of each of the last years, and those it won and lost.
+
+    A link holds from its start to the day before its end; one without a start has always held.
+    The year ends that a link covers are bits of a word, so the many overlapping links of one
+    hospital merge with an OR before the shuffle, and are never sorted or repeated per year.
+    """
+    if not 1 <= years <= 60:
+        raise ValueError("the history must be from 1 to 60 years long")
+    year_before = last_year - years
+
+    def bit_from(day: str, if_missing: int) -> Column:
+        place = F.coalesce(F.year(day) - year_before, F.lit(if_missing))
+        return bit_of(F.greatest(F.lit(0), F.least(place, F.lit(years + 1))))
+
+    covered = bit_from("dt_vinculo_fim", years + 1) - bit_from("dt_vinculo_inicio", 0)
+    place = F.col("data_ano") - year_before
+    now, before = (F.getbit("held", at) == 1 for at in (place, place - 1))
+    counted = {"n_hospitals": now, "added": now & ~before, "dropped": before & ~now}
+    return (
+        with_operator_code(plans.where(F.col("id_estabelecimento").isNotNull()))
+        .groupBy("cd_operadora", "id_estabelecimento")
+        .agg(F.bit_or(F.greatest(covered, F.lit(0))).alias("held"))
+        .where(has_operator())
+        .groupBy("cd_operadora", "held")
+        .agg(F.count("*").alias("hospitals"))
+        .withColumn("data_ano", F.explode(F.sequence(F.lit(year_before + 1), F.lit(last_year))))
+        .groupBy("cd_operadora", "data_ano")
+        .agg(*counts_where(counted, F.col("hospitals")))
+    )
+
+
 def approx_network_size(plans: DataFrame) -> DataFrame:
     """Estimated distinct plans and hospitals per operator and state, per operator, and overall.
 

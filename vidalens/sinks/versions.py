@@ -1,32 +1,38 @@
 """Parquet tables that change one numbered folder at a time.
 
-A folder counts from the moment Spark has put its ``_SUCCESS`` marker there. A job that stops
-halfway therefore leaves the earlier folders readable, and repeating it is safe. Each table takes
-one writer at a time.
+Every write goes to a new folder, which counts from the moment Spark has put its ``_SUCCESS``
+marker there. A job that stops halfway therefore leaves the table as it was, and repeating it is
+safe. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vidalens.files import Files
+from vidalens.files import Files, escape_glob
+
+_MARKER = re.compile(r"(?P<folder>.*/v(?P<version>[0-9]+)-[0-9a-f]+)/_SUCCESS")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(0).select(*nulls).limit(0)
 
 
 class VersionedTable:
-    """The folders ``<root>/version=<n>``.
+    """The folders ``<root>/v<number>-<attempt>``.
 
     A table of snapshots is read with ``read_latest``, a table of appended batches with
-    ``read_all``. Before its first version a table is empty if its schema is given, and otherwise
-    cannot be read.
+    ``read_all``. The folders are not named like partitions, so that a plain read of the root fails
+    instead of adding up all snapshots. Before its first version a table is empty if its schema is
+    given, and otherwise cannot be read.
     """
 
     def __init__(
@@ -36,58 +42,63 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self._files = Files(spark, self.root)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._written: list[int] = []
+        self._written: list[str] = []
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/version={version}"
+    def _folders(self) -> dict[int, str]:
+        markers = self._files.glob(f"{escape_glob(self.root)}/v*/_SUCCESS")
+        finished = filter(None, map(_MARKER.fullmatch, markers))
+        return {int(match["version"]): match["folder"] for match in finished}
 
     def versions(self) -> list[int]:
         """The finished versions, ascending."""
-        markers = self._files.glob(f"{self.root}/version=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
+        return sorted(self._folders())
 
     def has(self, version: int) -> bool:
-        return bool(self._files.glob(f"{self.path(version)}/_SUCCESS"))
+        """Whether that version is finished."""
+        return version in self._folders()
 
     def latest(self) -> int | None:
-        return max(self.versions(), default=None)
+        """The highest finished version; None if there is none."""
+        return max(self._folders(), default=None)
 
     def write(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> int:
         """Write a version, by default the next one. A finished version is left as it is."""
+        finished = self._folders()
         if version is None:
-            version = max(self.versions(), default=-1) + 1
-        elif self.has(version):
-            return version
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.path(version), mode="overwrite", partitionBy=list(partition_by) or None)
-        self._schema = rows.schema
-        self._written.append(version)
+            version = max(finished, default=-1) + 1
+        if version not in finished:
+            folder = f"{self.root}/v{version:06}-{uuid4().hex[:8]}"
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(folder, partitionBy=list(partition_by) or None)
+            self._schema = rows.schema
+            self._written.append(folder)
         return version
 
     def retire(self, keep: int) -> None:
         """Remove the snapshots that this very object wrote, except for the newest ``keep``."""
         while len(self._written) > max(keep, 1):
-            self._files.remove(self.path(self._written.pop(0)))
+            self._files.remove(self._written.pop(0))
 
     def read(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of the given finished versions."""
         if not versions:
             if self._schema is None:
                 raise FileNotFoundError(f"no finished table in {self.root}")
             return no_rows(self._spark, self._schema)
+        folders = self._folders()
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*map(self.path, versions))
+        return reader.parquet(*(escape_glob(folders[version]) for version in versions))
 
     def read_latest(self) -> DataFrame:
+        """The newest snapshot."""
         return self.read(self.versions()[-1:])
 
     def read_all(self) -> DataFrame:
+        """All appended batches."""
         return self.read(self.versions())
 
-    def read_before(self, version: int) -> DataFrame:
-        return self.read([earlier for earlier in self.versions() if earlier < version])
-
 
 def publish(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``root`` whole and in one step; returns the rows as they were saved."""

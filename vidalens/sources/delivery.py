@@ -34,7 +34,7 @@ _WHOLE_FILE_BYTES = 2**42
 
 
 def _plain_path(uri: str) -> str:
-    """One spelling for a file, which Spark lists as ``file:///a%20b`` and scans as ``file:/a%20b``."""
+    """One spelling for what Spark lists as ``file:///a%20b`` and scans as ``file:/a%20b``."""
     return unquote(uri).replace(":///", ":/", 1)
 
 
@@ -86,7 +86,7 @@ def decoded_path(encoded: Column) -> Column:
 
 def _layout(header: str | None, source: Source) -> tuple[str, ...]:
     """A name for every field of a file: its declared column, or a placeholder if it has none."""
-    wanted = {column.upper(): column for column in source.columns}
+    wanted = {source.header_of(column): column for column in source.columns}
     names = next(csv.reader([header or SEPARATOR], delimiter=SEPARATOR))
     return tuple(wanted.pop(name, f"_unused{position}") for position, name in enumerate(names))
 

@@ -18,6 +18,7 @@ _NO_SEPARATOR = "\x1c\x1d\x1e\x1f"
 
 
 def is_data_file() -> Column:
+    """False for the notes and broken downloads that lie among the delivered files."""
     return F.col("file_name").endswith(DATA_SUFFIX)
 
 
@@ -46,7 +47,7 @@ class RawDelivery:
             text = F.decode(text, source.encoding)
         headers = archive.where(F.col("line_no") == 0).select("file_name", text.alias("header"))
         files = archive.select("file_name").distinct().join(headers, "file_name", "left")
-        lines = archive.where(is_data_file() & (F.col("line_no") > 0) & ~is_blank(text))
+        lines = _spread(archive).where(is_data_file() & (F.col("line_no") > 0) & ~is_blank(text))
         return cls(source, _with_columns(files), lines.select("file_name", text.alias("line_text")))
 
     @classmethod
@@ -69,5 +70,16 @@ class RawDelivery:
         return cls(source, _with_columns(files), lines)
 
 
+def _spread(archive: DataFrame) -> DataFrame:
+    """Deal a small archive out to all cores, as its few row groups would keep only a few busy.
+
+    One that takes more than a wave of tasks to scan is parsed where it is read.
+    """
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    if archive.rdd.getNumPartitions() > cores:
+        return archive
+    return archive.repartition(cores, "file_name", "line_no")
+
+
 def _with_columns(files: DataFrame) -> DataFrame:
     return files.select("file_name", column_names(F.col("header")).alias("columns"))

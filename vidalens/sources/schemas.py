@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 ENROLMENT = {
     "id_beneficiario": "bigint",
@@ -50,19 +50,25 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Source:
-    """A family of delivered files. Their headers name the columns in upper case.
+    """A family of delivered files.
 
     Attributes:
         name: how reports call the source.
         columns: the columns of the typed table, with their SQL types.
         required: header names without which a file distorts the indicators.
         encoding: character set of the files.
+        headers: the header name of each column for which that is not its name in upper case.
     """
 
     name: str
     columns: Mapping[str, str]
     required: tuple[str, ...]
     encoding: str
+    headers: Mapping[str, str] = field(default_factory=dict)
+
+    def header_of(self, column: str) -> str:
+        """What the files call a column."""
+        return self.headers.get(column, column.upper())
 
     def encoded_as(self, encoding: str | None) -> Source:
         """This source in another character set, or in its usual one for None."""

@@ -32,6 +32,7 @@ class IndicatorStream(StreamJob):
             raise ValueError("distinct plans do not add up over batches; use the batch job")
         super().__init__(beneficiaries.sparkSession, root)
         self._beneficiaries, self._plans, self._rules = beneficiaries, plans, rules
+        self._tallies = VersionedTable(self.spark, f"{self.root}/tallies")
         self._table = VersionedTable(self.spark, f"{self.root}/indicators")
 
     def stream(self) -> DataFrame:
@@ -47,14 +48,13 @@ class IndicatorStream(StreamJob):
         return combined_tallies(people, contracts)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        tallies = batch.persist()
-        try:
-            # Spark saves a batch's state only when all of it is read, even if its table exists.
-            tallies.count()
-            self._table.write(indicator_records(tallies, self._rules), batch_id)
-            self._table.retire(KEPT_SNAPSHOTS)
-        finally:
-            tallies.unpersist()
+        if self._tallies.has(batch_id):
+            # Spark saves a batch's state only when all of it is read, also on a repeat.
+            batch.count()
+        self._tallies.write(batch.hint("rebalance"), batch_id)
+        self._table.write(indicator_records(self._tallies.read([batch_id]), self._rules), batch_id)
+        self._tallies.retire(keep=1)
+        self._table.retire(KEPT_SNAPSHOTS)
 
     def read(self) -> DataFrame:
         if self._table.latest() is None:

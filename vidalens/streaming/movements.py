@@ -7,8 +7,9 @@ executors for ever. The ids are looked up in the tables already written instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidalens.functions.measures import totals
@@ -23,19 +24,22 @@ from vidalens.sinks.versions import VersionedTable
 from vidalens.streaming.base import KEPT_SNAPSHOTS, StreamJob
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, stored: Sequence[VersionedTable]) -> DataFrame:
-    """The batch's movements, once each, that no earlier batch has put in one of the tables.
+def id_range(batch: DataFrame) -> Column:
+    """A condition that all of the batch's ids meet.
 
-    Movements are numbered on arrival, so the batch's range of ids lets Parquet skip old files.
+    Movements are numbered on arrival, so it lets Parquet skip the files of long ago.
     """
     movement = F.col("id_movimento")
-    unseen = batch.distinct()
-    earlier = [table.read_before(batch_id).select(movement) for table in stored]
-    if batch_id > 0:
-        in_range = movement.between(*batch.agg(F.min(movement), F.max(movement)).first())
-        for ids in earlier:
-            unseen = unseen.join(ids.where(in_range), "id_movimento", "left_anti")
-    return unseen.select(*batch.columns)
+    return movement.between(*batch.agg(F.min(movement), F.max(movement)).first())
+
+
+def first_deliveries(
+    movements: DataFrame, stored: Sequence[VersionedTable], in_range: Column
+) -> DataFrame:
+    """The movements, once each, that are in none of the tables."""
+    ids = reduce(DataFrame.unionByName, (t.read_all().select("id_movimento") for t in stored))
+    unseen = movements.distinct().join(ids.where(in_range), "id_movimento", "left_anti")
+    return unseen.select(*movements.columns)
 
 
 class DailyMovements(StreamJob):
@@ -53,7 +57,7 @@ class DailyMovements(StreamJob):
         return self._movements
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._counted.write(first_deliveries(batch, batch_id, [self._counted]), batch_id)
+        self._counted.write(first_deliveries(batch, [self._counted], id_range(batch)), batch_id)
         days = self.read().unionByName(daily_counts(self._counted.read([batch_id])))
         self._days.write(days.groupBy(*DAILY_KEYS).agg(*totals(*DAILY_COUNTS)), batch_id)
         self._days.retire(KEPT_SNAPSHOTS)
@@ -78,22 +82,20 @@ class MovementValidation(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """What is not in the written quarantine is accepted.
 
-        So a movement lands in one table even if the register changes between a stop and a restart.
+        So a movement lands in one table even if the register changes before a restart.
         """
-        unseen = first_deliveries(batch, batch_id, [self._accepted, self._quarantine]).persist()
-        try:
-            failing = with_verdict(unseen, self._register).where(F.col("verdict") != ACCEPTED)
-            self._quarantine.write(failing, batch_id)
-            passing = unseen.join(self._quarantine.read([batch_id]), "id_movimento", "left_anti")
-            accepted = passing.select(*batch.columns, F.lit(ACCEPTED).alias("verdict"))
-            self._accepted.write(accepted, batch_id)
-        finally:
-            unseen.unpersist()
+        tables, in_range = [self._accepted, self._quarantine], id_range(batch)
+        failing = with_verdict(batch, self._register).where(F.col("verdict") != ACCEPTED)
+        self._quarantine.write(first_deliveries(failing, tables, in_range), batch_id)
+        others = first_deliveries(batch, tables, in_range)
+        self._accepted.write(others.withColumn("verdict", F.lit(ACCEPTED)), batch_id)
 
     def accepted(self) -> DataFrame:
+        """The movements that broke no rule."""
         return self._accepted.read_all()
 
     def quarantined(self) -> DataFrame:
+        """The other movements, each with the first rule that it broke as ``verdict``."""
         return self._quarantine.read_all()
 
     def read(self) -> DataFrame:
