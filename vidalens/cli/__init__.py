@@ -14,6 +14,7 @@ from vidalens.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
     parser = argparse.ArgumentParser("vidalens", description="Health-plan indicators on Spark.")
     subparsers = parser.add_subparsers(metavar="command", required=True)
     for command in COMMANDS:

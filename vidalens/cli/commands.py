@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import inspect
 from argparse import Namespace
 from collections.abc import Callable
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +16,11 @@ from vidalens.cli.options import (
     given_list,
     list_from,
     list_options,
+    movements_from,
+    movements_option,
     option,
+    report_options,
+    report_settings,
     rule_options,
     rules_from,
     stream_options,
@@ -27,11 +29,14 @@ from vidalens.cli.options import (
 from vidalens.jobs import ingest as intake
 from vidalens.jobs.indicator_store import IndicatorStore
 from vidalens.jobs.indicators import export_indicators, feed_dashboard, save_indicator_table
+from vidalens.jobs.operator_list import save_operator_list
+from vidalens.jobs.registry_updates import DemographicsView, RegistryStore
 from vidalens.jobs.resumable_export import ResumableExport
 from vidalens.jobs.state_store import StateStore
 from vidalens.plans.catalog import REPORTS
 from vidalens.sinks.versions import publish
 from vidalens.sources import schemas
+from vidalens.sources.operator_list import read_operator_list
 from vidalens.sources.tables import Registry
 from vidalens.streaming.base import StreamJob, read_landing
 from vidalens.streaming.file_ingest import FileIngest
@@ -44,6 +49,8 @@ SOURCES = {source.name: source for source in (schemas.BENEFICIARY_FILES, schemas
 
 
 class Command(NamedTuple):
+    """A subcommand: its name, the function that runs it, and its groups of options."""
+
     name: str
     run: Run
     options: tuple[Options, ...]
@@ -53,6 +60,8 @@ COMMANDS: list[Command] = []
 
 
 def command(*options: Options) -> Callable[[Run], Run]:
+    """Offer the decorated function as a subcommand of its name, with these options."""
+
     def register(run: Run) -> Run:
         COMMANDS.append(Command(run.__name__.replace("_", "-"), run, options))
         return run
@@ -116,15 +125,42 @@ def update_store(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.read()
 
 
+@command(tables_option)
+def list_operators(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save all operator codes as the file operadoras.csv, which --operator-file takes."""
+    path = save_operator_list(Registry(spark, args.tables).beneficiaries, args.output)
+    return read_operator_list(spark, path)
+
+
+@command(tables_option, movements_option)
+def merge_movements(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge movements into the stored registry, which the first run creates from the extract."""
+    store = RegistryStore(spark, args.output)
+    store.create(Registry(spark, args.tables).beneficiaries)
+    store.merge_by_month(movements_from(spark, args))
+    return store.read()
+
+
+@command(tables_option, movements_option, rule_options)
+def refresh_counts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply movements to the saved counts per operator, without recounting the extract."""
+    extract = Registry(spark, args.tables).beneficiaries
+    view = DemographicsView(extract, args.output, rules_from(args))
+    view.create()
+    view.refresh(movements_from(spark, args))
+    return view.drift()
+
+
 @command(
     option("--source", required=True, choices=SOURCES),
     option("--folder", required=True, help="folder of the delivered files"),
+    option("--infer-types", action="store_true", help="load all columns, typed as they are found"),
     encoding_option,
 )
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load one source's delivered files as a typed table."""
     source = SOURCES[args.source].encoded_as(args.encoding)
-    return intake.ingest(spark, args.folder, source, args.output)
+    return intake.ingest(spark, args.folder, source, args.output, args.infer_types)
 
 
 @command(delivery_options)
@@ -160,22 +196,10 @@ def reload_states(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.band_counts(rules_from(args))
 
 
-@command(
-    option("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s"),
-    tables_option,
-    option("--until", type=date.fromisoformat, help="date of the extract (default: today)"),
-    rule_options,
-)
+@command(report_options, tables_option, rule_options)
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save a named report on the parsed tables as the table <output>/result."""
-    build = REPORTS[args.name]
-    settings = {
-        "rules": rules_from(args),
-        "until": args.until or date.today(),
-        "output": f"{args.output}/store",
-    }
-    taken = settings.keys() & inspect.signature(build).parameters
-    result = build(spark, args.tables, **{name: settings[name] for name in taken})
+    result = REPORTS[args.name](spark, args.tables, **report_settings(args))
     return publish(result, f"{args.output}/result")
 
 

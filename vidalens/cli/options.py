@@ -2,29 +2,44 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+import inspect
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from dataclasses import astuple
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vidalens.jobs.indicators import DeliveryFolders
+from vidalens.operators.beneficiaries import with_birth_year
+from vidalens.plans.catalog import REPORTS
 from vidalens.rules import CORRECTIONS, AgeBands, ContractLabels, Rules
 from vidalens.sources.operator_list import STANDARD_OPERATORS, operator_list, read_operator_list
 from vidalens.sources.schemas import BENEFICIARY_FILES, PLAN_FILES
+from vidalens.sources.tables import Registry
 
 Options = Callable[[ArgumentParser], object]
 
 
 def option(flag: str, **settings: object) -> Options:
+    """A single option, given as to ``add_argument``."""
     return lambda parser: parser.add_argument(flag, **settings)
 
 
 tables_option = option("--tables", required=True, help="folder of the registry's Parquet tables")
 encoding_option = option("--encoding", help="character set of the files, if not the usual one")
+movements_option = option("--movements", help="Parquet movements, if not those among the tables")
+
+
+def movements_from(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The movements that the options name."""
+    if args.movements:
+        return with_birth_year(spark.read.parquet(args.movements))
+    return Registry(spark, args.tables).movements
 
 
 def rule_options(parser: ArgumentParser) -> None:
+    """Year, age bands, contract labels and corrections."""
     group = parser.add_argument_group("rules")
     group.add_argument("--year", type=int, help="year in which ages are taken (default: this year)")
     group.add_argument(
@@ -48,6 +63,7 @@ def rule_options(parser: ArgumentParser) -> None:
 
 
 def rules_from(args: Namespace) -> Rules:
+    """The rules that the options describe."""
     return Rules(
         year=Rules().year if args.year is None else args.year,
         bands=AgeBands(*args.bands),
@@ -57,6 +73,7 @@ def rules_from(args: Namespace) -> Rules:
 
 
 def delivery_options(parser: ArgumentParser) -> None:
+    """The folders of both sources, and their encodings."""
     group = parser.add_argument_group("delivery")
     group.add_argument("--beneficiaries", required=True, help="folder of beneficiary files")
     group.add_argument("--plans", required=True, help="folder of plan and hospital files")
@@ -67,12 +84,14 @@ def delivery_options(parser: ArgumentParser) -> None:
 
 
 def delivery_from(args: Namespace) -> DeliveryFolders:
+    """The delivery that the options describe."""
     return DeliveryFolders(
         args.beneficiaries, args.plans, args.beneficiary_encoding, args.plan_encoding
     )
 
 
 def list_options(parser: ArgumentParser) -> None:
+    """A work list, as codes or as a file."""
     group = parser.add_argument_group("work list")
     choice = group.add_mutually_exclusive_group()
     choice.add_argument("--operators", type=int, nargs="+", metavar="CODE", help="operator codes")
@@ -94,7 +113,49 @@ def list_from(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def stream_options(parser: ArgumentParser) -> None:
+    """The landing folder, the size of a batch and how long to run."""
     group = parser.add_argument_group("stream")
     group.add_argument("--landing", required=True, help="folder in which new files arrive")
     group.add_argument("--files-per-batch", type=int, default=1000, help="default: %(default)s")
     group.add_argument("--every", help="keep running, e.g. '1 minute' (default: until caught up)")
+
+
+def setting(text: str) -> tuple[str, int]:
+    """A ``name=number`` pair."""
+    name, _, number = text.partition("=")
+    return name, int(number)
+
+
+def _numeric_settings(name: str) -> dict[str, int]:
+    parameters = inspect.signature(REPORTS[name]).parameters.values()
+    return {each.name: each.default for each in parameters if isinstance(each.default, int)}
+
+
+def _report_help(name: str) -> str:
+    defaults = "".join(f" [{key}={value}]" for key, value in _numeric_settings(name).items())
+    return f"  {name}{defaults}\n      {inspect.getdoc(REPORTS[name]).splitlines()[0]}"
+
+
+def report_options(parser: ArgumentParser) -> None:
+    """The name of a report and its own settings; the help lists all of them."""
+    parser.add_argument("name", choices=REPORTS, metavar="NAME", help="one of the reports below")
+    parser.add_argument("--until", type=date.fromisoformat, help="extract date (default: today)")
+    parser.add_argument(
+        "--set", type=setting, nargs="+", default=(), metavar="KEY=N", help="the report's settings"
+    )
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(["reports, with their settings:", *map(_report_help, REPORTS)])
+
+
+def report_settings(args: Namespace) -> dict[str, object]:
+    """The keyword arguments of the named report."""
+    chosen = dict(args.set)
+    if unknown := chosen.keys() - _numeric_settings(args.name).keys():
+        raise ValueError(f"{args.name} has no setting {', '.join(sorted(unknown))}")
+    common = {
+        "rules": rules_from(args),
+        "until": args.until or date.today(),
+        "output": f"{args.output}/store",
+    }
+    taken = inspect.signature(REPORTS[args.name]).parameters
+    return chosen | {name: value for name, value in common.items() if name in taken}

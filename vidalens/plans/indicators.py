@@ -35,6 +35,19 @@ def indicator_table(
 INDICATOR_TABLE_SQL = records_sql("beneficiaries", PLANS, ALL_OPERATORS)
 
 
+def selected_indicators(
+    spark: SparkSession, data_dir: str, rules: Rules = EXTRACT_RULES
+) -> DataFrame:
+    """The indicator record of each entry of the analyst's work list, from the parsed tables."""
+    registry = Registry(spark, data_dir)
+    return indicators.indicator_table(
+        registry.beneficiaries, registry.plan_hospitals, rules, registry.selected_operators
+    )
+
+
+SELECTED_INDICATORS_SQL = records_sql("beneficiaries", PLANS, "selected_operators")
+
+
 def indicator_table_corrected(
     spark: SparkSession, data_dir: str, rules: Rules = EXTRACT_RULES
 ) -> DataFrame:

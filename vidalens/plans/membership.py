@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidalens.operators import membership
+from vidalens.operators import membership, movements
 from vidalens.plans.extract import EXTRACT_DATE, EXTRACT_RULES
-from vidalens.plans.sql_parts import AGE
+from vidalens.plans.sql_parts import AGE, UPDATED_REGISTRY
 from vidalens.rules import Rules
 from vidalens.sources.tables import Registry
 
@@ -52,3 +52,69 @@ SELECT cd_operadora, cd_bene_motiv_cancelamento, count(*) AS cancelled,
 FROM beneficiaries WHERE cd_operadora IS NOT NULL AND cd_bene_motiv_cancelamento IS NOT NULL
 GROUP BY cd_operadora, cd_bene_motiv_cancelamento
 """
+
+
+def membership_turnover(
+    spark: SparkSession, data_dir: str, until: date = EXTRACT_DATE
+) -> DataFrame:
+    """Each operator's yearly entry, exit and loss rates, with its opening and closing members."""
+    return membership.yearly_turnover(Registry(spark, data_dir).beneficiaries, until)
+
+
+_SPELLS = """(
+    SELECT cd_operadora, dt_contratacao AS began,
+           if(dt_cancelamento <= DATE '2024-06-30', dt_cancelamento, DATE '9999-12-31') AS ended
+    FROM beneficiaries
+    WHERE cd_operadora IS NOT NULL AND began <= DATE '2024-06-30' AND ended >= began)"""
+
+MEMBERSHIP_TURNOVER_SQL = f"""
+SELECT cd_operadora, year::INT AS data_ano, count(*) FILTER (year(began) < year) AS opening,
+       count(*) FILTER (year(began) = year) AS joined,
+       count(*) FILTER (year(ended) = year) AS exited, opening + joined - exited AS closing,
+       count(*) FILTER (year(began) < year AND year(ended) = year) AS lost,
+       joined / nullif(opening, 0) * 100 AS pct_joined,
+       exited / nullif(opening, 0) * 100 AS pct_exited, lost / nullif(opening, 0) * 100 AS pct_lost
+FROM {_SPELLS} JOIN range(2025) AS years(year) ON year BETWEEN year(began) AND year(ended)
+GROUP BY cd_operadora, year
+"""
+
+
+def member_retention(spark: SparkSession, data_dir: str, until: date = EXTRACT_DATE) -> DataFrame:
+    """Each operator's retention curve: the share of members that stay beyond so many months."""
+    return membership.retention(Registry(spark, data_dir).beneficiaries, until)
+
+
+MEMBER_RETENTION_SQL = f"""
+WITH stays AS (
+    SELECT cd_operadora, date_diff('month', began, least(ended, DATE '2024-06-30')) AS stay,
+           year(ended) < 9999 AS gone
+    FROM {_SPELLS}),
+steps AS (
+    SELECT cd_operadora, months, count(*) FILTER (stay >= months) AS at_risk,
+           count(*) FILTER (gone AND stay = months) AS exited
+    FROM (SELECT DISTINCT cd_operadora, stay::INT AS months FROM stays WHERE gone)
+    JOIN stays USING (cd_operadora) GROUP BY cd_operadora, months)
+SELECT *, product(1 - exited / at_risk) OVER (PARTITION BY cd_operadora ORDER BY months) * 100
+          AS pct_retained
+FROM steps
+"""
+
+
+def operator_transfers(
+    spark: SparkSession, data_dir: str, rules: Rules = EXTRACT_RULES
+) -> DataFrame:
+    """Which operators have taken over whose enrolments since the extract, and how many elderly."""
+    registry = Registry(spark, data_dir)
+    return movements.transfers(registry.beneficiaries, registry.movements, rules)
+
+
+OPERATOR_TRANSFERS_SQL = f"""
+WITH extracted AS (
+    SELECT id_beneficiario,
+           first(cd_operadora ORDER BY dt_carga DESC, cd_operadora DESC NULLS LAST) AS from_operator
+    FROM beneficiaries GROUP BY id_beneficiario)
+SELECT from_operator, cd_operadora AS to_operator, count(*) AS enrolments,
+       count(*) FILTER ({AGE} >= 60) AS p60
+FROM extracted JOIN {UPDATED_REGISTRY} USING (id_beneficiario)
+WHERE id_movimento IS NOT NULL AND from_operator <> cd_operadora GROUP BY ALL
+"""

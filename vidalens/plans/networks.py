@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vidalens.operators import families, networks
-from vidalens.plans.extract import EXTRACT_RULES
+from vidalens.plans.extract import EXTRACT_DATE, EXTRACT_RULES
 from vidalens.plans.sql_parts import ACTIVE, AGE, PLANS, STATE
 from vidalens.rules import Rules
 from vidalens.sources.tables import Registry
@@ -111,3 +113,27 @@ reached(id_plano, size, relative) AS (
 SELECT id_plano, size AS n_hospitals, min(relative) AS family_id, count(*) AS family_size
 FROM reached GROUP BY id_plano, size
 """
+
+
+def network_history(
+    spark: SparkSession, data_dir: str, until: date = EXTRACT_DATE, years: int = 10
+) -> DataFrame:
+    """How each operator's hospital network grew and shrank over the last whole years."""
+    return networks.network_history(Registry(spark, data_dir).plan_hospitals, until.year - 1, years)
+
+
+NETWORK_HISTORY_SQL = f"""
+WITH held AS (
+    SELECT cd_operadora, id_estabelecimento, year::INT AS data_ano,
+           bool_or(coalesce(dt_vinculo_inicio <= make_date(year, 12, 31), true)
+                   AND coalesce(dt_vinculo_fim > make_date(year, 12, 31), true)) AS linked
+    FROM {PLANS}, range(2013, 2024) AS years(year)
+    WHERE cd_operadora IS NOT NULL AND id_estabelecimento IS NOT NULL GROUP BY ALL)
+SELECT cd_operadora, data_ano, count(*) FILTER (linked) AS n_hospitals,
+       count(*) FILTER (linked AND NOT was) AS added,
+       count(*) FILTER (was AND NOT linked) AS dropped
+FROM (
+    SELECT *, lag(linked) OVER (PARTITION BY cd_operadora, id_estabelecimento ORDER BY data_ano) was
+    FROM held)
+WHERE data_ano > 2013 GROUP BY cd_operadora, data_ano
+"""

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from vidalens.jobs.indicator_store import IndicatorStore
-from vidalens.jobs.registry_updates import DemographicsView, RegistryStore, monthly_batches
+from vidalens.jobs.registry_updates import DemographicsView, RegistryStore
 from vidalens.operators.beneficiaries import REPORTED_COLUMNS
 from vidalens.plans.extract import EXTRACT_RULES
 from vidalens.plans.sql_parts import BANDS, RATIOS, UPDATED_REGISTRY
@@ -47,9 +47,7 @@ def beneficiary_upsert(spark: SparkSession, data_dir: str, output: str | None =
     registry = Registry(spark, data_dir)
     store = RegistryStore(spark, output or new_folder(spark, "registry"))
     store.create(registry.beneficiaries)
-    for batch in monthly_batches(registry.movements):
-        store.merge(batch)
-    store.compact()
+    store.merge_by_month(registry.movements)
     return store.read().select("id_beneficiario", *REPORTED_COLUMNS, "id_movimento")
 
 
