@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -13,6 +14,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from vidalens.plans.catalog import REPORTS
 from vidalens.sinks.versions import VersionedTable
 
 ARROW_TYPES = {
@@ -27,6 +29,13 @@ ARROW_TYPES = {
 
 DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
+# The SQL statement that stands beside a report, by the report's name.
+STATEMENTS = {
+    name: statement
+    for name, report in REPORTS.items()
+    if (statement := getattr(inspect.getmodule(report), f"{name.upper()}_SQL", None))
+}
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

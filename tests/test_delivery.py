@@ -122,7 +122,7 @@ def test_checks_of_a_folder_equal_those_of_its_archive(spark, tmp_path):
 
     def findings(raw, output):
         base_name = F.substring_index("file_name", "/", -1)
-        reports = (audit([raw], f"{output}/audit"), screen([raw], output).quarantined)
+        reports = (audit([raw], f"{output}/audit"), screen([raw], output).quarantined())
         by_file = [rows(report.withColumn("file_name", base_name)) for report in reports]
         return by_file, rows(column_types([raw]))
 
@@ -137,6 +137,7 @@ def test_screening_sends_every_line_one_way_and_types_it_like_the_reader(spark,
     mixed = write_files(tmp_path / "mixed", {"a.csv": [header, *good, "", *bad]})
     clean = write_files(tmp_path / "clean", {"a.csv": [header, *good]})
     result = screen([RawDelivery.from_folder(spark, mixed, BENEFICIARY_FILES)], f"{tmp_path}/out")
-    assert dict(rows(result.quarantined, "line_text", "reason")) == bad
-    assert rows(result.passed["beneficiaries"]) == rows(read_delivery(spark, clean, BENEFICIARY_FILES))
-    assert rows(result.report) == [("beneficiaries", 6, 3, 3)]
+    assert dict(rows(result.quarantined(), "line_text", "reason")) == bad
+    typed = read_delivery(spark, clean, BENEFICIARY_FILES)
+    assert rows(result.passed(BENEFICIARY_FILES)) == rows(typed)
+    assert rows(read_published(spark, f"{tmp_path}/out/report")) == [("beneficiaries", 6, 3, 3)]

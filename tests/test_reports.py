@@ -1,17 +1,10 @@
 """Every named report against the SQL statement beside it, on regular, odd and empty tables."""
 
-import inspect
-
 import pytest
 
-from tests.support import assert_matches_sql, data_dir
+from tests.support import STATEMENTS, assert_matches_sql, data_dir
 from vidalens.plans.catalog import REPORTS
 
-STATEMENTS = {
-    name: statement
-    for name, report in REPORTS.items()
-    if (statement := getattr(inspect.getmodule(report), f"{name.upper()}_SQL", None))
-}
 ESTIMATES = sorted(REPORTS.keys() - STATEMENTS.keys())
 
 

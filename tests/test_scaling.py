@@ -4,15 +4,18 @@ import io
 import re
 from contextlib import redirect_stdout
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, rows
+from tests.support import STATEMENTS, assert_matches_sql, data_dir, rows
 from vidalens import Rules
+from vidalens.operators import lookups
 from vidalens.operators.indicators import indicator_table, operator_tallies
 from vidalens.operators.lookups import lookup
 from vidalens.plans.beneficiaries import operator_members
+from vidalens.plans.catalog import REPORTS
 from vidalens.scratch import as_table, new_folder, shared_folder
 from vidalens.sources.tables import Registry
 
@@ -54,22 +57,63 @@ def table(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("broadcast_rows", [0, 12_000])
-def test_a_lookup_is_a_join(skewed, table, how, broadcast_rows):
-    looked_up = lookup(skewed, table, ["key"], how, broadcast_rows)
-    assert rows(looked_up) == rows(skewed.join(table, "key", how))
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {},
+        {"BROADCAST_ROWS": 0},
+        {"BROADCAST_ROWS": 0, "FILTER_WORDS": 3},
+        {"BROADCAST_ROWS": 0, "FILTER_KEYS": 0},
+    ],
+    ids=["broadcast", "filtered", "crowded filter", "no filter"],
+)
+def test_a_lookup_is_a_join(monkeypatch, skewed, table, how, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(lookups, name, limit)
+    assert rows(lookup(skewed, table, ["key"], how)) == rows(skewed.join(table, "key", how))
 
 
-def test_a_large_table_is_not_broadcast_and_hot_keys_are_spread(configure, skewed, table):
+@pytest.fixture
+def too_large_to_broadcast(configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", -1)
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_a_large_table_is_not_broadcast_and_hot_keys_are_spread(configure, skewed, table):
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.shuffle.partitions", "64")
-    joined = lookup(skewed, table, ["key"], "left", broadcast_rows=11_999)
+    joined = lookup(skewed, table, ["key"], "left")
     assert "Broadcast" not in plan_of(joined)
     (largest,) = max(rows(joined.groupBy(F.spark_partition_id()).count(), "count"))
     assert largest < 24_000 / 6
 
 
+@pytest.mark.usefixtures("too_large_to_broadcast")
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_rows_without_a_partner_are_hardly_ever_shuffled(spark, table, how):
+    with patch.object(lookups, "_salted_join", wraps=lookups._salted_join) as shuffle:
+        lookup(spark.range(500_000).toDF("key"), table, ["key"], how)
+    assert 12_000 <= shuffle.call_args.args[0].count() < 12_000 + 500_000 / 100
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "age_bracket_counts",
+        "beneficiary_upsert",
+        "demographics_incremental_refresh",
+        "hospital_reach",
+        "operator_transfers",
+        "plan_network_families",
+        "source_line_quarantine",
+    ],
+)
+def test_reports_are_the_same_when_no_table_is_broadcast(spark, odd_tables, name):
+    assert_matches_sql(REPORTS[name](spark, odd_tables), STATEMENTS[name], odd_tables)
+
+
 def test_intermediate_tables_lie_in_the_configured_shared_folder(spark):
     assert new_folder(spark, "x") != new_folder(spark, "x")
     assert all(shared_folder(spark) in path for path in as_table(spark.range(3)).inputFiles())

@@ -157,3 +157,11 @@ def test_counts_catch_up_after_a_stop_between_log_and_figures(spark, tmp_path, o
     assert_matches_sql(restarted.drift(), DEMOGRAPHICS_INCREMENTAL_REFRESH_SQL, odd_tables)
     restarted.refresh(registry.movements)
     assert_matches_sql(restarted.drift(), DEMOGRAPHICS_INCREMENTAL_REFRESH_SQL, odd_tables)
+
+
+def test_saved_counts_refuse_other_rules(spark, tmp_path, odd_tables):
+    extract = Registry(spark, odd_tables).beneficiaries
+    for _ in range(2):
+        DemographicsView(extract, str(tmp_path), RULES)
+    with pytest.raises(ValueError, match="year=2024, active_only=False;"):
+        DemographicsView(extract, str(tmp_path), Rules(2025, active_only=True))

@@ -45,7 +45,7 @@ from vidalens.streaming.movements import DailyMovements, MovementValidation
 
 Run = Callable[[SparkSession, Namespace], DataFrame]
 
-SOURCES = {source.name: source for source in (schemas.BENEFICIARY_FILES, schemas.PLAN_FILES)}
+SOURCES = {source.name: source for source in schemas.SOURCES}
 
 
 class Command(NamedTuple):
@@ -172,7 +172,7 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(delivery_options)
 def screen(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split a delivery into typed tables and a quarantine of faulty lines."""
-    return intake.screen(delivery_from(args).read_raw(spark), args.output).report
+    return intake.screen(delivery_from(args).read_raw(spark), args.output).report()
 
 
 @command(delivery_options)

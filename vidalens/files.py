@@ -77,6 +77,11 @@ class Files:
         elif not self._fs.rename(origin, destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def write_line(self, path: str, line: bytes) -> None:
+        """Create a file of one line. It must not exist yet."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(line + b"\n")
+
     def first_lines(self, paths: Iterable[str]) -> dict[str, bytes | None]:
         """Each file's first line that is not blank, without its line break; None if it has none."""
         line_reader, text = self._hadoop("util.LineReader"), self._hadoop("io.Text")()

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 SEPARATOR = ";"
 
 # Possessive quantifiers keep these patterns linear and off the stack on very long lines.
-_QUOTED = r'"[^"]*+"'
-_FIELD = rf'((?:[^;"]++|{_QUOTED}|")*+);'
+_FIELD_PIECE = r'(?:[^;"]++|"[^"]*+"|")'
+_ENCLOSED_OR_BARE_FIELD = rf';(?:"((?:[^"]++|"")*+)"(?![^;])|({_FIELD_PIECE}*+))'
 _ONLY_PLAIN_QUOTING = r'\A(?:[^"]*+(?<![^;])"[^";]*+"(?![^;]))*+[^"]*+\z'
 
 
@@ -20,34 +20,29 @@ def _without(text: Column, character: str) -> Column:
     return F.replace(text, F.lit(character), F.lit(""))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def split_fields(line: Column) -> Column:
     """The texts between the semicolons that stand outside double quotes.
 
-    Enclosing quotes are dropped, and a doubled quote inside them stands for one. Few lines have a
-    semicolon or a quote within a field, and only those are taken apart by the slower pattern.
+    Enclosing quotes are dropped, and a doubled quote stands for one. Few lines have a semicolon or
+    a quote within a field. Only those go through the slower pattern, which separates their fields
+    by the one character that a line cannot hold.
     """
-    fields = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD))
+    after_breaks = F.regexp_replace(
+        F.concat(F.lit(SEPARATOR), line), _ENCLOSED_OR_BARE_FIELD, "\n$1$2"
+    )
+    one_per_line = F.replace(F.substr(after_breaks, F.lit(2)), F.lit('""'), F.lit('"'))
     return (
         F.when(~line.contains('"'), F.split(line, SEPARATOR))
         .when(line.rlike(_ONLY_PLAIN_QUOTING), F.split(_without(line, '"'), SEPARATOR))
-        .otherwise(F.transform(fields, _unquoted))
+        .otherwise(F.split(one_per_line, "\n"))
     )
 
 
 def count_fields(line: Column) -> Column:
     """The size of ``split_fields``, without making the fields."""
-
-    def separators(text: Column) -> Column:
-        return F.octet_length(text) - F.octet_length(_without(text, SEPARATOR))
-
-    unquoted = F.regexp_replace(line, rf'(?:{_QUOTED}|[^;"]++|")++', "")
-    return F.when(line.contains('"'), F.octet_length(unquoted)).otherwise(separators(line)) + 1
+    separators = F.octet_length(line) - F.octet_length(_without(line, SEPARATOR))
+    outside_quotes = F.octet_length(F.regexp_replace(line, f"{_FIELD_PIECE}++", ""))
+    return F.when(line.contains('"'), outside_quotes).otherwise(separators) + 1
 
 
 def column_names(header: Column) -> Column:

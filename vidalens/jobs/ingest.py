@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +14,18 @@ from vidalens.operators.delivery_checks import (
     infer_types,
     inferred_source,
 )
-from vidalens.sinks.versions import publish
+from vidalens.sinks.versions import VersionedTable, publish
 from vidalens.sources.delivery import read_delivery
 from vidalens.sources.lines import RawDelivery
-from vidalens.sources.schemas import Source
+from vidalens.sources.schemas import SOURCES, Source, ddl
 
 PASSED, QUARANTINED = "passed", "quarantined"
 
 
+def _united(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
 def ingest(
     spark: SparkSession, folder: str, source: Source, output: str, infer: bool = False
 ) -> DataFrame:
@@ -38,59 +41,68 @@ def ingest(
 
 def audit(deliveries: Sequence[RawDelivery], output: str) -> DataFrame:
     """Save and return the file-by-file report on the deliveries."""
-    return publish(reduce(DataFrame.unionByName, map(audit_files, deliveries)), output)
+    return publish(_united(map(audit_files, deliveries)), output)
 
 
 def column_types(deliveries: Sequence[RawDelivery]) -> DataFrame:
     """The narrowest type that fits each column of the deliveries."""
-    return reduce(DataFrame.unionByName, map(infer_types, deliveries))
+    return _united(map(infer_types, deliveries))
 
 
-@dataclass(frozen=True)
 class Screening:
-    """What ``screen`` saved.
-
-    Attributes:
-        passed: the typed table of each source, by its name.
-        quarantined: ``source``, ``file_name``, ``line_text`` and ``reason`` of the failing lines.
-        report: ``lines_read``, ``lines_passed`` and ``lines_quarantined`` per ``source``.
-    """
-
-    passed: dict[str, DataFrame]
-    quarantined: DataFrame
-    report: DataFrame
-
-
-def screen(deliveries: Sequence[RawDelivery], output: str) -> Screening:
-    """Send every data line either to its source's typed table or to the quarantine.
+    """A folder in which every data line is either in its source's typed table or in quarantine.
 
-    They are the two ``outcome`` folders of one table per source, so each line is parsed once and
+    Those are the two ``outcome`` folders of one table per source, so each line is parsed once and
     lands in exactly one of them. The counts are saved as the table ``report``.
     """
-    failed, outcome = F.col("reason").isNotNull(), F.col("outcome")
-    base_name = F.substring_index("file_name", "/", -1).alias("file_name")
-    passed, quarantined, reports = {}, [], []
-    for delivery in deliveries:
-        name = delivery.source.name
-        lines = check_lines(delivery).withColumns(
-            {
-                "line_text": F.when(failed, F.col("line_text")),
-                "outcome": F.when(failed, QUARANTINED).otherwise(PASSED),
-            }
-        )
-        saved = publish(lines, f"{output}/{name}", partition_by=["outcome"])
-        source = F.lit(name).alias("source")
-        passed[name] = saved.where(outcome == PASSED).select(base_name, *delivery.source.columns)
-        quarantined.append(
-            saved.where(outcome == QUARANTINED).select(source, "file_name", "line_text", "reason")
+
+    def __init__(self, spark: SparkSession, root: str, sources: Sequence[Source] = SOURCES) -> None:
+        self._spark, self._root, self._sources = spark, root, sources
+
+    def _lines(self, source: Source) -> DataFrame:
+        texts = dict.fromkeys(("file_name", "line_text", "reason", "outcome"), "string")
+        schema = ddl({**source.columns, **texts})
+        return VersionedTable(self._spark, f"{self._root}/{source.name}", schema).read_latest()
+
+    def passed(self, source: Source) -> DataFrame:
+        """The good lines of a source, typed as ``ingest`` would load them."""
+        base_name = F.substring_index("file_name", "/", -1).alias("file_name")
+        lines = self._lines(source).where(F.col("outcome") == PASSED)
+        return lines.select(base_name, *source.columns)
+
+    def quarantined(self) -> DataFrame:
+        """``source``, ``file_name``, ``line_text`` and ``reason`` of the failing lines."""
+        return _united(
+            self._lines(source)
+            .where(F.col("outcome") == QUARANTINED)
+            .select(F.lit(source.name).alias("source"), "file_name", "line_text", "reason")
+            for source in self._sources
         )
-        reports.append(
-            saved.agg(
-                source,
+
+    def report(self) -> DataFrame:
+        """``lines_read``, ``lines_passed`` and ``lines_quarantined`` per ``source``."""
+        return _united(
+            self._lines(source).agg(
+                F.lit(source.name).alias("source"),
                 F.count("*").alias("lines_read"),
-                F.count_if(outcome == PASSED).alias("lines_passed"),
-                F.count_if(outcome == QUARANTINED).alias("lines_quarantined"),
+                F.count_if(F.col("outcome") == PASSED).alias("lines_passed"),
+                F.count_if(F.col("outcome") == QUARANTINED).alias("lines_quarantined"),
             )
+            for source in self._sources
         )
-    report = publish(reduce(DataFrame.unionByName, reports), f"{output}/report")
-    return Screening(passed, reduce(DataFrame.unionByName, quarantined), report)
+
+
+def screen(deliveries: Sequence[RawDelivery], output: str) -> Screening:
+    """Check every data line and save the ``Screening``, which replaces that of an earlier run."""
+    failed = F.col("reason").isNotNull()
+    routing = {
+        "line_text": F.when(failed, F.col("line_text")),
+        "outcome": F.when(failed, QUARANTINED).otherwise(PASSED),
+    }
+    for delivery in deliveries:
+        lines = check_lines(delivery).withColumns(routing)
+        publish(lines, f"{output}/{delivery.source.name}", partition_by=["outcome"])
+    spark = deliveries[0].lines.sparkSession
+    screening = Screening(spark, output, [delivery.source for delivery in deliveries])
+    publish(screening.report(), f"{output}/report")
+    return screening

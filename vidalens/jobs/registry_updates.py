@@ -24,6 +24,7 @@ from vidalens.operators.lookups import lookup
 from vidalens.operators.movements import MOVEMENT_ORDER, apply_movements, is_deletion, superseding
 from vidalens.rules import Rules
 from vidalens.scratch import as_table
+from vidalens.sinks.pinned_rules import pin_rules
 from vidalens.sinks.versions import VersionedTable
 
 # The version of a registry to which no batch has been applied. Batches count from 1.
@@ -122,13 +123,14 @@ class DemographicsView:
 
     A refresh subtracts what the moved enrolments counted for and adds what they count for now.
     Each snapshot bears the version of the log that it includes, so a refresh that stopped after
-    logging its batch is completed by the next one. Use the same rules every time.
+    logging its batch is completed by the next one.
     """
 
     def __init__(self, extract: DataFrame, root: str, rules: Rules) -> None:
         self._extract = extract.select("id_beneficiario", *_COUNTED)
         self._rules = rules
         spark = extract.sparkSession
+        pin_rules(spark, root, rules)
         self._initial = VersionedTable(spark, f"{root}/extract_figures")
         self._current = VersionedTable(spark, f"{root}/figures")
         self._log = MovementLog(spark, f"{root}/movements", ("tp_movimento", *_COUNTED))

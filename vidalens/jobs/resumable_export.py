@@ -11,6 +11,7 @@ from vidalens.operators.indicators import operator_tallies
 from vidalens.rules import Rules
 from vidalens.scratch import checkpointed
 from vidalens.sinks.named_files import write_record_files
+from vidalens.sinks.pinned_rules import pin_rules
 from vidalens.sources.schemas import OPERATOR_LIST, ddl
 
 _COUNTS = (*BAND_COUNTS, *CONTRACT_COUNTS)
@@ -58,8 +59,11 @@ class ResumableExport:
     ) -> int:
         """Save the entries that have no finished record, and return how many those were.
 
-        If there are none, the registry is not even read. Runs are numbered from 1 by default.
+        If there are none, the registry is not even read. Runs are numbered from 1 by default, and
+        all of them must use the same rules.
         """
+        rules = rules or Rules()
+        pin_rules(self._spark, self.folder, rules)
         finished = self.read()
         entries = operators.select(*OPERATOR_LIST)
         pending = checkpointed(entries.join(finished, list(OPERATOR_LIST), "left_anti"))
@@ -68,7 +72,7 @@ class ResumableExport:
             return 0
         if run_number is None:
             run_number = (finished.agg(F.max("saved_by_run")).first()[0] or 0) + 1
-        tallies = operator_tallies(beneficiaries, plans, rules or Rules())
+        tallies = operator_tallies(beneficiaries, plans, rules)
         records = (
             pending.join(tallies, "cd_operadora", "left")
             .fillna(0, _COUNTS)

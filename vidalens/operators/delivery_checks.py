@@ -89,7 +89,10 @@ def check_lines(delivery: RawDelivery) -> DataFrame:
 
 
 def _fitting_types(value: Column) -> Column:
-    """The ``_TYPE_BITS`` of all types that the value fits as it stands; null for no value."""
+    """The ``_TYPE_BITS`` of all types that a value fits as it stands.
+
+    Cheap comparisons decide which pattern could match, so a value meets one at most.
+    """
     fits = _TYPE_BITS
     whole = value.try_cast("bigint")
     as_digits = (
@@ -97,11 +100,11 @@ def _fitting_types(value: Column) -> Column:
         .when(whole.isNotNull(), fits["bigint"] | fits["double"])
         .otherwise(fits["double"])
     )
-    return (
-        F.when(value.rlike(r"\A-?[0-9]++\z"), as_digits)
-        .when(value.rlike(r"\A-?[0-9]++\.[0-9]++\z"), fits["double"])
-        .when(to_date(value).isNotNull(), fits["date"])
-        .when(value.isNotNull(), 0)
+    return F.zeroifnull(
+        F.when(~value.between("-", ":"), 0)
+        .when(F.instr(value, "-") > 1, F.when(to_date(value).isNotNull(), fits["date"]))
+        .when(value.contains("."), F.when(value.rlike(r"\A-?[0-9]++\.[0-9]++\z"), fits["double"]))
+        .when(value.rlike(r"\A-?[0-9]++\z"), as_digits)
     )
 
 

@@ -1,43 +1,73 @@
-"""Joining many rows to a table with one row per key, whatever its size and their skew."""
+"""Joining many rows to a narrow table with few rows per key, whatever its size and their skew."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vidalens.functions.bitmaps import bit_of
+
 # A million rows of a few numbers or a file name stay far below what an executor can hold.
 BROADCAST_ROWS = 1_000_000
 
+# A Bloom filter has at most this many 64-bit words, and rules out few rows beyond so many keys.
+FILTER_WORDS = 4_000_000
+FILTER_KEYS = 16 * FILTER_WORDS
+
 # A key with this share of the rows is hot, so there are never more than a thousand of them.
 HOT_KEY_SHARE = 0.001
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
+def _is_hot(rows: DataFrame, key_hash: Column) -> Column:
+    """A condition that all hot keys of the rows meet, found in a pass over the keys alone."""
+    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE)
+    return key_hash.isin(frequent.first()[0])
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Column, how: str
 ) -> DataFrame:
-    """``rows.join(table, keys, how)`` for an inner, left, semi or anti join to a narrow table.
+    """A shuffle join in which a hot key's rows go to all partitions, and its table rows follow."""
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The task's number as salt is the same again when a lost task is repeated.
+    salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
+    repeated = table.withColumn("_salt", F.explode(every_salt))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
 
-    The table is counted and broadcast if it is small. Otherwise both sides are shuffled, with the
-    rows of hot keys salted over all partitions and only those keys' table rows repeated. Either
-    side may be read twice, so pass stored data rather than the result of a long computation.
+def _sift(
+    rows: DataFrame, table: DataFrame, key_hash: Column, n_keys: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the table, and those whose key surely is not.
+
+    A broadcast Bloom filter decides, in which each key sets four bits of one word.
     """
-    if table.count() <= broadcast_rows:
-        return rows.join(F.broadcast(table), list(keys), how)
+    word = F.pmod(F.shiftright(key_hash, 24), F.lit(min(n_keys // 4 + 1, FILTER_WORDS)))
+    bits = reduce(Column.bitwiseOR, (bit_of(F.shiftright(key_hash, by)) for by in (0, 6, 12, 18)))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    maybe = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(maybe).select(*rows.columns), probed.where(~maybe).select(*rows.columns)
 
-    def key_hash(side: DataFrame):
-        return F.xxhash64(*(side[key].cast(table.schema[key].dataType) for key in keys))
 
-    hashes = rows.select(key_hash(rows).alias("key"))
-    hot_keys = hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The task's number as salt is the same again when a lost task is repeated.
-    row_salt = F.when(key_hash(rows).isin(hot_keys), F.spark_partition_id() % salts).otherwise(0)
-    last_salt = F.when(key_hash(table).isin(hot_keys), salts - 1).otherwise(0)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn("_salt", row_salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(table, keys, how)`` for an inner, left, semi or anti join.
+
+    The table is counted and broadcast if it is small. Otherwise both sides are shuffled, with hot
+    keys salted; a semi or anti join shuffles only the rows that a Bloom filter cannot decide.
+    Either side may be read more than once, so pass stored data rather than a long computation.
+    """
+    n_keys = table.count()
+    if n_keys <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    key_hash = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
+    hot = _is_hot(rows, key_hash)
+    if how not in ("left_semi", "left_anti") or n_keys > FILTER_KEYS:
+        return _salted_join(rows, table, keys, hot, how)
+    undecided, absent = _sift(rows, table, key_hash, n_keys)
+    joined = _salted_join(undecided, table, keys, hot, how)
+    return joined if how == "left_semi" else joined.unionByName(absent)

@@ -57,7 +57,7 @@ def source_line_quarantine(
 ) -> DataFrame:
     """Split the delivery into typed tables and a quarantine, and return the quarantined lines."""
     output = output or new_folder(spark, "screening")
-    return ingest.screen(_archived_deliveries(spark, data_dir), output).quarantined
+    return ingest.screen(_archived_deliveries(spark, data_dir), output).quarantined()
 
 
 SOURCE_LINE_QUARANTINE_SQL = f"""

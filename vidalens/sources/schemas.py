@@ -88,3 +88,5 @@ PLAN_FILES = Source(
     required=("ID_PLANO", "CD_OPERADORA", "CONTRATACAO", "DE_TIPO_CONTRATACAO", "SG_UF"),
     encoding="ISO-8859-1",
 )
+
+SOURCES = (BENEFICIARY_FILES, PLAN_FILES)

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from vidalens.functions.measures import BAND_COUNTS, has_operator, totals
 from vidalens.operators.demographics import age_tallies
 from vidalens.rules import Rules
+from vidalens.sinks.pinned_rules import pin_rules
 from vidalens.sinks.versions import VersionedTable
 from vidalens.sources.delivery import DATA_SUFFIX, read_files
 from vidalens.sources.schemas import BENEFICIARY_FILES, Source, ddl
 from vidalens.streaming.base import StreamJob, landing_reader
 
 _KEYS = {"file_name": "string", "cd_operadora": "bigint"}
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 class FileIngest(StreamJob):
@@ -32,6 +34,7 @@ class FileIngest(StreamJob):
         files_per_batch: int = 1000,
     ) -> None:
         super().__init__(spark, root)
+        pin_rules(spark, self.root, rules)
         self._landing, self._files_per_batch = landing, files_per_batch
         self._rules, self._source = rules, source
         self._rows = VersionedTable(
@@ -42,9 +45,9 @@ class FileIngest(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        reader = landing_reader(self.spark, self._files_per_batch).format("binaryFile")
-        files = reader.schema("path string, modificationTime timestamp, length long, content binary")
-        return files.load(self._landing, pathGlobFilter=f"*{DATA_SUFFIX}").select("path")
+        reader = landing_reader(self.spark, self._files_per_batch).schema(_BINARY_FILE)
+        files = reader.load(self._landing, "binaryFile", pathGlobFilter=f"*{DATA_SUFFIX}")
+        return files.select("path")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         paths = [row.path for row in batch.collect()]

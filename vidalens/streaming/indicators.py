@@ -15,6 +15,7 @@ from vidalens.jobs.registry_updates import DemographicsView
 from vidalens.operators.contracts import with_operator_code
 from vidalens.operators.indicators import combined_tallies, indicator_records
 from vidalens.rules import Rules
+from vidalens.sinks.pinned_rules import pin_rules
 from vidalens.sinks.versions import VersionedTable, no_rows
 from vidalens.streaming.base import KEPT_SNAPSHOTS, StreamJob
 
@@ -31,6 +32,7 @@ class IndicatorStream(StreamJob):
         if rules.distinct_plans:
             raise ValueError("distinct plans do not add up over batches; use the batch job")
         super().__init__(beneficiaries.sparkSession, root)
+        pin_rules(self.spark, self.root, rules)
         self._beneficiaries, self._plans, self._rules = beneficiaries, plans, rules
         self._tallies = VersionedTable(self.spark, f"{self.root}/tallies")
         self._table = VersionedTable(self.spark, f"{self.root}/indicators")
