@@ -3,14 +3,14 @@
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from math import inf
 from random import Random
 
 import pytest
 
 from tests.support import frame, rows
-from vidalens.operators import families
 from vidalens.operators.components import connected_components
-from vidalens.operators.families import network_families
+from vidalens.operators.families import buckets, network_families, pairs, search
 
 LINKS = {"id_plano": "bigint", "id_estabelecimento": "bigint"}
 
@@ -73,31 +73,65 @@ def test_exactly_four_fifths_link_and_chains_of_any_length_connect(spark):
 
 
 def test_networks_crowded_into_one_part_still_find_each_other(spark):
-    same_part = spark.range(500).where(f"pmod(xxhash64(id), {families.MIN_PARTS}) = 0")
+    same_part = spark.range(500).where(f"pmod(xxhash64(id), {buckets.MIN_PARTS}) = 0")
     hospitals = [hospital for (hospital,) in same_part.take(5)]
     assert check(spark, [hospitals[:4], hospitals])[0][-1] == 2
 
 
 def test_shards_and_tiles_lose_no_pair(spark, monkeypatch):
-    monkeypatch.setattr(families, "PARTS_PER_SHARD", 4)
-    monkeypatch.setattr(families, "TILE", 3)
+    monkeypatch.setattr(buckets, "PARTS_PER_SHARD", 4)
+    monkeypatch.setattr(pairs, "TILE", 3)
     check(spark, mutated_networks(seed=9))
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, verify = [], families._verified_edges
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs of networks each pass has looked at."""
+    counts, verify = [], pairs.verified_edges
 
-    def counting_verify(pairs, *rest):
-        compared.append(pairs.select("network_a", "network_b").distinct().count())
-        return verify(pairs, *rest)
+    def counting_verify(candidates, *rest):
+        counts.append(candidates.select("network_a", "network_b").distinct().count())
+        return verify(candidates, *rest)
 
-    monkeypatch.setattr(families, "_verified_edges", counting_verify)
+    monkeypatch.setattr(pairs, "verified_edges", counting_verify)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, compared):
     near_copies = [{*range(20), 1000 + n} for n in range(700)]
     cousins = [{*range(14), *range(50, 56), 2000 + n} for n in range(300)]
     check(spark, [*near_copies, *cousins, range(10, 30)])
     assert sum(compared) < 30 * 1000
 
 
+def test_nor_is_a_large_group_that_falls_just_short_of_the_threshold(spark, compared):
+    short = [{*range(10), 1000 + n, 2000 + n // 2} for n in range(600)]
+    shorter = [{*range(10), 3000 + n, 4000 + n} - {n % 20} for n in range(900)]
+    linked = [{*range(10), 5000 + n} for n in range(100)]
+    check(spark, [*short, *shorter, *linked, {*range(10), 3015}])
+    assert sum(compared) < 50 * 1600
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_representatives_connect_what_all_pairs_would(spark, monkeypatch, seed):
+    through_representatives = search._crowd_pairs
+    monkeypatch.setattr(search, "PAIRS_PER_ENTRY", 0)
+    monkeypatch.setattr(search, "CROWDED_PAIRS_PER_ENTRY", 0)
+    monkeypatch.setattr(search, "PIVOT_YIELD", 1e-9)
+    monkeypatch.setattr(pairs, "PIVOTS", 1)
+    monkeypatch.setattr(pairs, "TILE", 7)
+    monkeypatch.setattr(
+        search, "_crowd_pairs", lambda placed, _, *rest: through_representatives(placed, inf, *rest)
+    )
+    random = Random(seed)
+    around_a_core = [
+        {*random.sample(range(100, 112), random.randint(9, 12))}
+        | {*random.sample(range(200, 400), random.choice([1, 2, 2, 2, 3, 3]))}
+        for _ in range(300)
+    ]
+    check(spark, [*mutated_networks(seed), *around_a_core])
+
+
 def test_a_loose_threshold_is_refused(spark):
     with pytest.raises(ValueError, match="min_shared"):
         network_families(frame(spark, LINKS, []), Fraction(1, 2))

@@ -57,7 +57,7 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    """Label a small graph by hooking each root to its lowest neighbouring root until none is left."""
+    """Label a small graph by hooking roots to their lowest neighbours until all edges agree."""
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = [np.column_stack(batch.columns) for batch in batches]
@@ -74,16 +74,14 @@ def _label_in_one_task(edges: DataFrame) -> DataFrame:
     return edges.select("a", "b").coalesce(1).mapInArrow(label, "vertex bigint, label bigint")
 
 
-def connected_components(
-    edges: DataFrame, seed: int = 0, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Every ``vertex`` of the stored edges ``a``-``b`` with its component's ``label``.
 
     The label is one of the component's vertices.
     """
     steps = []
     while edges.count() > task_edges:
-        steps.append(as_table(_choose_labels(edges, seed + len(steps))))
+        steps.append(as_table(_choose_labels(edges, seed=len(steps))))
         edges = as_table(_contract(edges, steps[-1]))
     labels = as_table(_label_in_one_task(edges))
     while steps:
