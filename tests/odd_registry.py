@@ -182,7 +182,11 @@ def write_registry(folder: Path, size: int = 600, seed: int = 1) -> str:
         ),
     }
     register = [(code, f"Op; {code}", ["A", "B", None][code % 3], "SP") for code in range(1, 22)]
-    towns = [(1, "Um", "SP", "Sudeste"), (2, "Dois", "RJ", "Sudeste"), (3, "Três", "BA", "Nordeste")]
+    towns = [
+        (1, "Um", "SP", "Sudeste"),
+        (2, "Dois", "RJ", "Sudeste"),
+        (3, "Três", "BA", "Nordeste"),
+    ]
     limits = [(None, 15), (15, 59), (60, None), (None, None), (40, 30), (300, 900), (15, 15)]
     fixed = {
         "selected_operators": (

@@ -70,7 +70,7 @@ class Stopped(Exception):
 
 
 def stop_at(table_name: str, version: int | None = None) -> AbstractContextManager:
-    """While this is entered, a job stops just before it writes that table, or that version of it."""
+    """Within this block, a job stops just before it writes that table, or that version of it."""
     write = VersionedTable.write
 
     def write_or_stop(table, content, number=None, **options):
@@ -84,7 +84,7 @@ def stop_at(table_name: str, version: int | None = None) -> AbstractContextManag
 def ordered(records: Iterable[Sequence]) -> list[tuple]:
     """The records sorted by their exact values first, so rounding cannot change the order."""
     records = [tuple(record) for record in records]
-    inexact = {i for record in records for i, value in enumerate(record) if isinstance(value, float)}
+    inexact = {i for row in records for i, value in enumerate(row) if isinstance(value, float)}
 
     def key(record: tuple) -> list[tuple]:
         places = sorted(range(len(record)), key=inexact.__contains__)

@@ -173,7 +173,11 @@ def test_stream_indicators(spark, run, output, odd_tables, landing):
 
 @pytest.mark.parametrize(
     ("name", "table"),
-    [("stream-demographics", "figures"), ("stream-daily", "days"), ("stream-validation", "accepted")],
+    [
+        ("stream-demographics", "figures"),
+        ("stream-daily", "days"),
+        ("stream-validation", "accepted"),
+    ],
 )
 def test_movement_streams(spark, run, output, odd_tables, landing, name, table):
     tables = [] if name == "stream-daily" else ["--tables", odd_tables]

@@ -50,7 +50,7 @@ def test_a_sample_has_the_exact_size_and_only_rows_of_the_table(spark, folder):
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_partitioning_or_margin(spark):
-    table = spark.range(5000).withColumn("cd_operadora", F.col("id") % 3).withColumn("row", F.lit(0))
+    table = spark.range(5000).withColumns({"cd_operadora": F.col("id") % 3, "row": F.lit(0)})
     drawn = rows(sample_per_operator(table, "row", 50, seed=1))
     assert rows(sample_per_operator(table.repartition(7), "row", 50, seed=1, margin=0.1)) == drawn
     assert rows(sample_per_operator(table, "row", 50, seed=2)) != drawn
@@ -160,8 +160,10 @@ def test_imputation_returns_the_unusable_and_the_held_out_rows(spark, folder):
 
 
 def test_imputation_beats_the_mean_without_seeing_the_answers(sample):
-    held_out, plausible = F.col("id_beneficiario") % 5 == 0, F.col("dt_nascimento").between(1914, 2024)
-    mean = 2024 - sample.beneficiaries.where(plausible & ~held_out).agg(F.avg("dt_nascimento")).first()[0]
+    held_out = F.col("id_beneficiario") % 5 == 0
+    plausible = F.col("dt_nascimento").between(1914, 2024)
+    training = sample.beneficiaries.where(plausible & ~held_out)
+    mean = 2024 - training.agg(F.avg("dt_nascimento")).first()[0]
     result = impute_ages(sample.beneficiaries, 2024)
     checks = result.where("row_role = 'check'").toPandas()
     error = math.dist(checks.anos, checks.estimated_age)
@@ -189,7 +191,8 @@ def test_the_backtest_covers_every_operator_with_members_and_counts_them_right(s
 
 def test_the_forecast_beats_standing_still_without_seeing_the_future(sample):
     began, ended = F.col("dt_contratacao"), F.col("dt_cancelamento")
-    past = changed(sample.beneficiaries.where(began <= ORIGIN), ended > ORIGIN, dt_cancelamento=None)
+    started = sample.beneficiaries.where(began <= ORIGIN)
+    past = changed(started, ended > ORIGIN, dt_cancelamento=None)
     at_origin = dict(rows(past.where(ended.isNull()).groupBy("cd_operadora").count()))
     result = backtest(sample.beneficiaries, UNTIL)
     table = result.toPandas()

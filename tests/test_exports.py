@@ -37,7 +37,8 @@ def delivery(tmp_path):
 def test_export_saves_one_labelled_file_per_operator(spark, tmp_path, delivery):
     output, operators = tmp_path / "out", operator_list(spark, [5711, 99, 5711])
     saved = export_indicators(spark, delivery, operators, str(output), RULES)
-    assert {path.name for path in output.glob("*.csv")} == {"operadora_5711.csv", "operadora_99.csv"}
+    names = {path.name for path in output.glob("*.csv")}
+    assert names == {"operadora_5711.csv", "operadora_99.csv"}
     with (output / "operadora_5711.csv").open(encoding="utf-8") as file:
         (record,) = csv.DictReader(file)
     assert list(record.items()) == [
@@ -109,12 +110,14 @@ def test_a_stopped_export_is_finished_without_touching_its_records(
     spark, tmp_path, odd_tables, kept_bytes
 ):
     registry = Registry(spark, odd_tables)
-    tables, operators = (registry.beneficiaries, registry.plan_hospitals), registry.selected_operators
+    tables = (registry.beneficiaries, registry.plan_hospitals)
+    operators = registry.selected_operators
     export = ResumableExport(spark, str(tmp_path))
     assert export.run(*tables, operators.where("pos <= 2"), RULES) == 3
     torn = Path(export.path(2))
     torn.write_bytes(torn.read_bytes()[:kept_bytes])
-    finished = {path: state for path, state in file_states(tmp_path).items() if "_2" not in path.name}
+    stopped = file_states(tmp_path)
+    finished = {path: state for path, state in stopped.items() if "_2" not in path.name}
 
     assert ResumableExport(spark, str(tmp_path)).run(*tables, operators, RULES) == 5
     assert finished.items() <= file_states(tmp_path).items()

@@ -81,7 +81,9 @@ def test_a_known_record_is_rebuilt_from_its_people_at_full_size(spark):
     n = F.col("id")
     age = F.when(n < aged_15, 15).when(n < young, 10).when(n < young + old, 70).otherwise(30)
     record = indicator_table(
-        spark.range(total).select(F.lit(7).alias("cd_operadora"), (2024 - age).alias("dt_nascimento")),
+        spark.range(total).select(
+            F.lit(7).alias("cd_operadora"), (2024 - age).alias("dt_nascimento")
+        ),
         spark.range(corporate + individual).select(
             F.lit("000007").alias("cd_operadora"),
             F.when(n < corporate, CORPORATE).otherwise(INDIVIDUAL).alias("de_tipo_contratacao"),
@@ -128,15 +130,17 @@ def test_each_correction_changes_only_its_own_figures(spark, correction, changes
 
 
 def test_other_types_count_as_plan_rows_but_not_as_contracts(spark):
-    links = plans(spark, ("1", AFFINITY), ("1", INDIVIDUAL), ("1", "OUTRO"), ("1", None), ("x", None))
+    others = [("1", "OUTRO"), ("1", None), ("x", None)]
+    links = plans(spark, ("1", AFFINITY), ("1", INDIVIDUAL), *others)
     record = indicator_table(people(spark), links, RULES)
     columns = ("total_plans", "coletivo", "total_contratos", "pct_coletivo", "media_anos")
     assert rows(record, *columns) == [(5, 1, 2, 50.0, None)]
 
 
 def test_contract_labels_are_configurable(spark):
-    rules = Rules(2024, labels=ContractLabels(coletivo_adesao="COLETIVO POR ADESAO"))
-    links = plans(spark, ("1", AFFINITY), ("1", "COLETIVO POR ADESAO"), ("1", "COLETIVO POR ADESAO"))
+    unaccented = "COLETIVO POR ADESAO"
+    rules = Rules(2024, labels=ContractLabels(coletivo_adesao=unaccented))
+    links = plans(spark, ("1", AFFINITY), ("1", unaccented), ("1", unaccented))
     assert rows(indicator_table(people(spark), links, rules), "coletivo_adesao") == [(2,)]
 
 

@@ -6,7 +6,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_matches_sql, file_states, frame, rows, stop_at, write_files
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    file_states,
+    frame,
+    rows,
+    stop_at,
+    write_files,
+)
 from vidalens import Rules
 from vidalens.jobs.indicator_store import IndicatorStore
 from vidalens.jobs.registry_updates import DemographicsView, RegistryStore, monthly_batches
@@ -84,9 +92,10 @@ def test_an_upsert_can_fail_and_be_repeated(spark, tmp_path, odd_tables):
     assert rows(store.read()) == after
 
 
-def test_a_reload_replaces_exactly_the_delivered_states(spark, tmp_path):
+@pytest.mark.parametrize("regroup", [False, True])
+def test_a_reload_replaces_exactly_the_delivered_states(spark, tmp_path, regroup):
     states = ["SP", "SP", "sp", "SP ", "RJ", "", None]
-    store = StateStore(spark, str(tmp_path / "store"))
+    store = StateStore(spark, str(tmp_path / "store"), regroup)
     extract = frame(spark, ENROLMENT, [{"cd_operadora": 1, "sg_uf": uf} for uf in states])
     with pytest.raises(PySparkException, match="disk lost"):
         store.create(failing(extract.repartition(2), "dt_nascimento"))

@@ -3,7 +3,6 @@
 import os
 from collections import Counter
 from datetime import timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -113,7 +112,9 @@ def test_active_demographics_equal_a_recount(spark, tmp_path, odd_tables, moveme
 
 
 @pytest.mark.parametrize("before_table", ["days", None])
-def test_each_movement_counts_once_on_its_day(tmp_path, movements, distinct_movements, before_table):
+def test_each_movement_counts_once_on_its_day(
+    tmp_path, movements, distinct_movements, before_table
+):
     stop_during_second_batch(DailyMovements(movements, str(tmp_path / "out")), before_table)
     counted, late = Counter(), Counter()
     for row in distinct_movements:
@@ -168,7 +169,8 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     query = job.start(every="100 milliseconds")
     try:
         assert job.read().isEmpty()
-        Path(write_files(tmp_path, {"a.csv": ["CD_OPERADORA", "1"]}), "a.csv").rename(landing / "a.csv")
+        write_files(tmp_path, {"a.csv": ["CD_OPERADORA", "1"]})
+        (tmp_path / "a.csv").rename(landing / "a.csv")
         query.processAllAvailable()
     finally:
         query.stop()

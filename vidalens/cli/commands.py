@@ -184,12 +184,13 @@ def infer_types(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(
     option("--folder", required=True, help="folder of the delivered beneficiary files"),
     option("--tables", help="folder of Parquet tables from which to create the store first"),
+    option("--regroup", action="store_true", help="shuffle input whose states are mixed"),
     encoding_option,
     rule_options,
 )
 def reload_states(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the delivered states in the stored registry."""
-    store = StateStore(spark, args.output)
+    store = StateStore(spark, args.output, args.regroup)
     if args.tables:
         store.create(Registry(spark, args.tables).beneficiaries)
     store.reload(args.folder, schemas.BENEFICIARY_FILES.encoded_as(args.encoding))

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidalens.files import Files, escape_glob
 from vidalens.functions.measures import BAND_COUNTS, has_operator
 from vidalens.operators.demographics import age_tallies
 from vidalens.rules import Rules
+from vidalens.sinks.versions import VersionedTable
 from vidalens.sources.delivery import read_delivery
 from vidalens.sources.schemas import BENEFICIARY_FILES, ENROLMENT, Source, ddl
 
-_NO_STATE = "none"
-_SET_ASIDE = "set-aside"
+# The version that holds the first extract. Deliveries count from 1.
+_EXTRACT = 0
 
 
-def _folder_key(without_state: str) -> Column:
+def _folder_key() -> Column:
     """The folder of a row's exact ``sg_uf``.
 
     Odd spellings are hashed: as folder names, an empty state would be mistaken for a missing one
@@ -24,56 +24,56 @@ def _folder_key(without_state: str) -> Column:
     """
     state = F.col("sg_uf")
     return (
-        F.when(state.isNull(), without_state)
+        F.when(state.isNull(), "none")
         .when(state.rlike(r"\A[A-Z]{2}\z"), state)
         .otherwise(F.concat(F.lit("odd-"), F.md5(state)))
     )
 
 
+def _is_set_aside() -> Column:
+    return F.col("reloaded") & F.col("sg_uf").isNull()
+
+
 class StateStore:
-    """The registry as a Parquet table with one ``state`` folder for each spelling of ``sg_uf``."""
+    """The registry as one folder for each spelling of ``sg_uf``, from the last load that had it.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
-        self._table = f"{root.rstrip('/')}/registry"
-        self._marker = f"{root.rstrip('/')}/_created"
-        self._files = Files(spark, root)
+    Extracts and deliveries come state after state, so rows are written where they are read,
+    without a shuffle. For input whose states are mixed, ``regroup`` spends one to avoid many small
+    files; it still splits a large state over many tasks.
+    """
 
-    def _write(self, rows: DataFrame, reloaded: bool) -> None:
-        """The rebalance gathers a small state into one file and splits a large one over tasks."""
+    def __init__(self, spark: SparkSession, root: str, regroup: bool = False) -> None:
+        self._spark, self._regroup = spark, regroup
+        self._table = VersionedTable(spark, root, ddl({**ENROLMENT, "reloaded": "boolean"}))
+
+    def _write(self, rows: DataFrame, version: int) -> None:
         placed = rows.select(
             *(F.col(name).cast(data_type) for name, data_type in ENROLMENT.items()),
-            F.lit(reloaded).alias("reloaded"),
-            _folder_key(_SET_ASIDE if reloaded else _NO_STATE).alias("state"),
-        )
-        writer = placed.hint("rebalance", "state").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._table, mode="overwrite", partitionBy="state")
-        self._files.make_folder(self._marker)
-
-    def _stored(self) -> DataFrame:
-        schema = ddl({**ENROLMENT, "reloaded": "boolean", "state": "string"})
-        return self._spark.read.schema(schema).parquet(escape_glob(self._table))
+            F.lit(version != _EXTRACT).alias("reloaded"),
+        ).withColumn("state", F.when(_is_set_aside(), "set-aside").otherwise(_folder_key()))
+        if self._regroup:
+            placed = placed.hint("rebalance", "state")
+        self._table.write(placed, version, partition_by=["state"])
 
     def create(self, beneficiaries: DataFrame) -> None:
-        """Store the first extract, unless something has been stored completely before."""
-        if not self._files.exists(self._marker):
-            self._write(beneficiaries, reloaded=False)
+        """Store the first extract, unless that has been done."""
+        self._write(beneficiaries, _EXTRACT)
 
     def reload(self, folder: str, source: Source = BENEFICIARY_FILES) -> None:
-        """Replace every state that occurs in the delivered files; others are not even read.
+        """Replace every state that occurs in the delivered files, all in one step.
 
-        Rows without a state replace nothing and are set aside. After a stop, load the same
-        delivery again.
+        Other states are not even read. Rows without a state replace nothing and are set aside.
         """
-        self._write(read_delivery(self._spark, folder, source), reloaded=True)
+        version = (self._table.latest() or _EXTRACT) + 1
+        self._write(read_delivery(self._spark, folder, source), version)
 
     def read(self) -> DataFrame:
         """The registry, with ``reloaded`` true on the rows that came from a delivery."""
-        return self._stored().where(F.col("state") != _SET_ASIDE).drop("state")
+        return self._table.read_latest_partitions().where(~_is_set_aside())
 
     def set_aside(self) -> DataFrame:
         """The rows without a state, of the last delivery that had any."""
-        return self._stored().where(F.col("state") == _SET_ASIDE).select(*ENROLMENT)
+        return self._table.read_latest_partitions().where(_is_set_aside()).select(*ENROLMENT)
 
     def band_counts(self, rules: Rules) -> DataFrame:
         """The age bands per state and operator."""

@@ -59,7 +59,7 @@ def cancellation_risk(
 
 
 def held_out_risk(beneficiaries: DataFrame, plans: DataFrame, as_of: date) -> DataFrame:
-    """Learn from four fifths of the enrolments; score the rest, beside whether it is ``cancelled``."""
+    """Learn from four fifths of the enrolments, and score the rest beside ``cancelled``."""
     held_out = regression.is_held_out()
     scored = cancellation_risk(
         beneficiaries.where(~held_out), beneficiaries.where(held_out), plans, as_of

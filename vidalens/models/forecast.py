@@ -76,7 +76,7 @@ def forecast_members(history: DataFrame, origin: date, months: int = 12) -> Data
 
 
 def backtest(beneficiaries: DataFrame, until: date) -> DataFrame:
-    """Forecast the twelve months up to ``until`` from the time before, beside the ``actual`` count."""
+    """Forecast the year up to ``until`` from the time before, beside the ``actual`` count."""
     history = checkpointed(monthly_membership(beneficiaries, Rules(until.year), until))
     forecasts = forecast_members(history, origin=date(until.year - 1, until.month, 1))
     return forecasts.join(history, ["cd_operadora", "month_end"]).select(

@@ -90,7 +90,8 @@ def contract_distribution(plans: DataFrame, rules: Rules) -> DataFrame:
     return (
         contract_mix(plans, rules)
         .select("cd_operadora", "total_contratos", F.inline(F.array(*slices)))
-        .select("cd_operadora", "label", "value", percent("value", "total_contratos").alias("share"))
+        .withColumn("share", percent("value", "total_contratos"))
+        .drop("total_contratos")
     )
 
 

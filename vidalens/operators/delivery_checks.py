@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidalens.functions.delimited import count_fields, split_fields
+from vidalens.functions.measures import counts_where, totals
 from vidalens.functions.text import to_date, to_type
 from vidalens.operators.lookups import lookup
 from vidalens.scratch import checkpointed
@@ -27,14 +28,14 @@ def audit_files(delivery: RawDelivery) -> DataFrame:
     """
     widths = delivery.lines.groupBy(
         "file_name", count_fields(F.col("line_text")).alias("n_fields")
-    ).agg(F.count("*").alias("n_lines"))
+    ).agg(F.count("*").alias("data_lines"))
     missing = F.array_except(F.lit(list(delivery.source.required)), "columns")
     headers = delivery.files.select(
         "file_name",
         F.size("columns").alias("n_columns"),
         F.array_join(missing, ",").alias("missing_columns"),
     )
-    ragged = F.when(F.col("n_fields") != F.col("n_columns"), F.col("n_lines")).otherwise(0)
+    ragged = F.col("n_fields") != F.col("n_columns")
     status = (
         F.when(~is_data_file(), "ignored")
         .when(F.col("missing_columns") != "", "missing_columns")
@@ -45,7 +46,7 @@ def audit_files(delivery: RawDelivery) -> DataFrame:
     return (
         headers.join(widths, "file_name", "left")
         .groupBy(*headers.columns)
-        .agg(F.sum(F.zeroifnull("n_lines")).alias("data_lines"), F.sum(ragged).alias("ragged_lines"))
+        .agg(*totals("data_lines"), *counts_where({"ragged_lines": ragged}, F.col("data_lines")))
         .select(
             F.lit(delivery.source.name).alias("source"),
             "file_name",
@@ -131,7 +132,7 @@ def infer_types(delivery: RawDelivery) -> DataFrame:
         .groupBy("column_name")
         .agg(
             F.count_distinct("file_name").alias("n_files"),
-            F.sum(F.zeroifnull("n_values")).alias("n_values"),
+            *totals("n_values"),
             F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"),
         )
         .select(F.lit(delivery.source.name).alias("source"), "*")

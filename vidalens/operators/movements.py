@@ -120,8 +120,9 @@ def with_verdict(movements: DataFrame, register: DataFrame) -> DataFrame:
 def daily_counts(movements: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Movements per day of occurrence, operator and kind, and how many of them arrived ``late``."""
     deadline = F.col("dt_movimento") + F.make_dt_interval(hours=F.lit(late_after_hours))
+    late = F.col("dt_carga") > deadline
     return (
         movements.withColumn("movement_day", F.to_date("dt_movimento"))
         .groupBy(*DAILY_KEYS)
-        .agg(F.count("*").alias("movements"), F.count_if(F.col("dt_carga") > deadline).alias("late"))
+        .agg(F.count("*").alias("movements"), F.count_if(late).alias("late"))
     )

@@ -46,7 +46,8 @@ NETWORK_GAPS_SQL = f"""
 WITH links AS (FROM {_CURRENT_LINKS}),
 classed AS (
     SELECT cd_operadora, CASE
-        WHEN EXISTS (FROM links WHERE id_plano = b.id_plano AND cd_municipio = b.cd_municipio) THEN 1
+        WHEN EXISTS (FROM links WHERE id_plano = b.id_plano AND cd_municipio = b.cd_municipio)
+            THEN 1
         WHEN EXISTS (FROM links WHERE id_plano = b.id_plano AND sg_uf = b.sg_uf) THEN 2
         WHEN EXISTS (FROM links WHERE id_plano = b.id_plano) THEN 3 ELSE 4 END AS nearest
     FROM beneficiaries AS b WHERE {ACTIVE} AND cd_operadora IS NOT NULL)

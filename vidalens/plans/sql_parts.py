@@ -79,7 +79,8 @@ UPDATED_REGISTRY = """(
 # Every line of both archived deliveries as text, with its fields. Latin-1 bytes are code points.
 DELIVERED_LINES = """(
     SELECT *, [regexp_replace(field, '^"(.*)"$', '\\1')
-               FOR field IN regexp_extract_all(line_text || ';', '((?:"[^"]*"|[^;])*);', 1)] AS fields
+               FOR field IN regexp_extract_all(line_text || ';', '((?:"[^"]*"|[^;])*);', 1)]
+              AS fields
     FROM (
         SELECT 'beneficiaries' AS source, file_name, line_no, raw_line AS line_text
         FROM beneficiary_lines

@@ -8,7 +8,7 @@ safe. Each table takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +29,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class VersionedTable:
     """The folders ``<root>/v<number>-<attempt>``.
 
-    A table of snapshots is read with ``read_latest``, a table of appended batches with
-    ``read_all``. The folders are not named like partitions, so that a plain read of the root fails
-    instead of adding up all snapshots. Before its first version a table is empty if its schema is
-    given, and otherwise cannot be read.
+    A table of snapshots is read with ``read_latest``, one of appended batches with ``read_all``,
+    and one whose versions replace single partitions with ``read_latest_partitions``. The folders
+    are not named like partitions, so that a plain read of the root fails instead of adding up all
+    snapshots. Before its first version a table is empty if its schema is given, and otherwise
+    cannot be read.
     """
 
     def __init__(
@@ -81,15 +82,18 @@ class VersionedTable:
         while len(self._written) > max(keep, 1):
             self._files.remove(self._written.pop(0))
 
-    def read(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of the given finished versions."""
-        if not versions:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
             if self._schema is None:
                 raise FileNotFoundError(f"no finished table in {self.root}")
             return no_rows(self._spark, self._schema)
-        folders = self._folders()
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(escape_glob(folders[version]) for version in versions))
+        return reader.parquet(*map(escape_glob, folders))
+
+    def read(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of the given finished versions."""
+        folders = self._folders()
+        return self._scan([folders[version] for version in versions])
 
     def read_latest(self) -> DataFrame:
         """The newest snapshot."""
@@ -97,7 +101,16 @@ class VersionedTable:
 
     def read_all(self) -> DataFrame:
         """All appended batches."""
-        return self.read(self.versions())
+        return self._scan(self._folders().values())
+
+    def read_latest_partitions(self) -> DataFrame:
+        """Each partition as of the newest version that has it, without the partition column."""
+        newest = {
+            partition.rpartition("/")[2]: partition
+            for _, folder in sorted(self._folders().items())
+            for partition in self._files.glob(f"{escape_glob(folder)}/*=*")
+        }
+        return self._scan(newest.values())
 
 
 def publish(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -57,7 +57,7 @@ class StreamJob(ABC):
         """The job's stored result as it stands."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Go on from the last batch, at an interval such as ``1 minute`` or else until caught up."""
+        """Go on from the last batch: at an interval such as ``1 minute``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream()
