@@ -75,6 +75,14 @@ def test_accents_survive_in_the_declared_encoding(spark, tmp_path, encoding):
     assert rows(table, "contratacao") == [("Adesão",)]
 
 
+def test_a_file_without_a_required_column_is_named_in_a_warning(spark, tmp_path, caplog):
+    complete = ";".join(BENEFICIARY_FILES.required)
+    files = {"a.csv": [complete], "b.csv": [complete.replace("DT_NASCIMENTO", "NASCIMENTO")]}
+    read_delivery(spark, write_files(tmp_path, files), BENEFICIARY_FILES)
+    (warning,) = caplog.messages
+    assert warning.startswith("DT_NASCIMENTO read as null") and warning.endswith("/b.csv")
+
+
 def test_a_glob_pattern_picks_files(spark, tmp_path):
     write_files(tmp_path, {"x_SP.csv": ["SG_UF", "SP"], "x_RJ.csv": ["SG_UF", "RJ"]})
     assert rows(read_delivery(spark, f"{tmp_path}/*_SP*", BENEFICIARY_FILES), "sg_uf") == [("SP",)]

@@ -74,7 +74,7 @@ SELECT cd_operadora, year::INT AS data_ano, count(*) FILTER (year(began) < year)
        count(*) FILTER (year(began) < year AND year(ended) = year) AS lost,
        joined / nullif(opening, 0) * 100 AS pct_joined,
        exited / nullif(opening, 0) * 100 AS pct_exited, lost / nullif(opening, 0) * 100 AS pct_lost
-FROM {_SPELLS} JOIN range(2025) AS years(year) ON year BETWEEN year(began) AND year(ended)
+FROM (SELECT *, unnest(range(year(began), least(year(ended), 2024) + 1)) AS year FROM {_SPELLS})
 GROUP BY cd_operadora, year
 """
 

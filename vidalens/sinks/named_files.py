@@ -6,10 +6,14 @@ sees the old file or the new one.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 
 from vidalens.files import Files, escape_glob
 
+logger = logging.getLogger(__name__)
+
 
 def write_file(rows: DataFrame, path: str, file_format: str, **options: str | bool) -> None:
     """Write a short table, in its order, as the one file ``path``."""
@@ -18,6 +22,7 @@ def write_file(rows: DataFrame, path: str, file_format: str, **options: str | bo
         rows.coalesce(1).write.save(staging, file_format, mode="append", **options)
         (part,) = files.glob(f"{escape_glob(staging)}/part-*")
         files.move(part, path)
+    logger.info("saved %s", path)
 
 
 def write_record_files(records: DataFrame, folder: str, stem: Column, *columns: Column) -> None:
@@ -26,5 +31,7 @@ def write_record_files(records: DataFrame, folder: str, stem: Column, *columns:
     by_file = records.select(stem.alias("stem"), *columns).repartition("stem")
     with files.staging_folder(folder) as staging:
         by_file.write.partitionBy("stem").csv(staging, mode="append", header=True, encoding="UTF-8")
-        for part in files.glob(f"{escape_glob(staging)}/stem=*/part-*"):
+        parts = files.glob(f"{escape_glob(staging)}/stem=*/part-*")
+        for part in parts:
             files.move(part, f"{folder}/{part.split('/')[-2].removeprefix('stem=')}.csv")
+    logger.info("saved %d records in %s", len(parts), folder)

@@ -7,6 +7,7 @@ safe. Each table takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Collection, Sequence
 from uuid import uuid4
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from vidalens.files import Files, escape_glob
 
+logger = logging.getLogger(__name__)
+
 _MARKER = re.compile(r"(?P<folder>.*/v(?P<version>[0-9]+)-[0-9a-f]+)/_SUCCESS")
 
 
@@ -75,6 +78,7 @@ class VersionedTable:
             writer.parquet(folder, partitionBy=list(partition_by) or None)
             self._schema = rows.schema
             self._written.append(folder)
+            logger.info("saved %s", folder)
         return version
 
     def retire(self, keep: int) -> None:

@@ -9,6 +9,7 @@ files are split over tasks, and only the fields that a query uses are parsed.
 from __future__ import annotations
 
 import csv
+import logging
 from codecs import BOM_UTF8
 from collections import defaultdict
 from collections.abc import Sequence
@@ -24,6 +25,8 @@ from vidalens.functions.delimited import SEPARATOR, is_blank
 from vidalens.functions.text import to_type
 from vidalens.sources.schemas import Source, ddl
 
+logger = logging.getLogger(__name__)
+
 DATA_SUFFIX = ".csv"
 
 # Up to this many files, opening them one by one is quicker than starting a job.
@@ -91,10 +94,17 @@ def _layout(header: str | None, source: Source) -> tuple[str, ...]:
     return tuple(wanted.pop(name, f"_unused{position}") for position, name in enumerate(names))
 
 
+def _warn_of_missing_columns(paths: Sequence[str], layout: Sequence[str], source: Source) -> None:
+    present = set(map(source.header_of, layout))
+    if missing := ", ".join(name for name in source.required if name not in present):
+        logger.warning("%s read as null in %d file(s), such as %s", missing, len(paths), paths[0])
+
+
 def _scan(
     spark: SparkSession, paths: Sequence[str], layout: Sequence[str], source: Source
 ) -> DataFrame:
     """The declared columns of files that share a layout, as text."""
+    _warn_of_missing_columns(paths, layout, source)
     fields = spark.read.csv(
         [escape_glob(path) for path in paths],
         schema=ddl(dict.fromkeys(layout, "string")),

@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidalens.functions.measures import totals
+from vidalens.operators.lookups import lookup
 from vidalens.operators.movements import (
     ACCEPTED,
     DAILY_COUNTS,
@@ -24,21 +25,24 @@ from vidalens.sinks.versions import VersionedTable
 from vidalens.streaming.base import KEPT_SNAPSHOTS, StreamJob
 
 
-def id_range(batch: DataFrame) -> Column:
-    """A condition that all of the batch's ids meet.
+def redelivered(batch: DataFrame, stored: Sequence[VersionedTable]) -> DataFrame:
+    """The ids of the batch that one of the tables holds already.
 
-    Movements are numbered on arrival, so it lets Parquet skip the files of long ago.
+    Movements are numbered on arrival, so the batch's range of ids lets Parquet skip the files of
+    long ago. The other stored ids are scanned for the batch's, and not shuffled.
     """
     movement = F.col("id_movimento")
-    return movement.between(*batch.agg(F.min(movement), F.max(movement)).first())
+    ids = batch.select(movement)
+    earlier = [table.read_all().select(movement) for table in stored if table.versions()]
+    if not earlier:
+        return ids.limit(0)
+    in_range = movement.between(*ids.agg(F.min(movement), F.max(movement)).first())
+    recent = reduce(DataFrame.union, earlier).where(in_range)
+    return lookup(recent, ids.distinct(), ["id_movimento"], "left_semi")
 
 
-def first_deliveries(
-    movements: DataFrame, stored: Sequence[VersionedTable], in_range: Column
-) -> DataFrame:
-    """The movements, once each, that are in none of the tables."""
-    ids = reduce(DataFrame.unionByName, (t.read_all().select("id_movimento") for t in stored))
-    unseen = movements.distinct().join(ids.where(in_range), "id_movimento", "left_anti")
+def _once_each(movements: DataFrame, without: DataFrame) -> DataFrame:
+    unseen = movements.distinct().join(without, "id_movimento", "left_anti")
     return unseen.select(*movements.columns)
 
 
@@ -57,7 +61,7 @@ class DailyMovements(StreamJob):
         return self._movements
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._counted.write(first_deliveries(batch, [self._counted], id_range(batch)), batch_id)
+        self._counted.write(_once_each(batch, redelivered(batch, [self._counted])), batch_id)
         days = self.read().unionByName(daily_counts(self._counted.read([batch_id])))
         self._days.write(days.groupBy(*DAILY_KEYS).agg(*totals(*DAILY_COUNTS)), batch_id)
         self._days.retire(KEPT_SNAPSHOTS)
@@ -84,10 +88,11 @@ class MovementValidation(StreamJob):
 
         So a movement lands in one table even if the register changes before a restart.
         """
-        tables, in_range = [self._accepted, self._quarantine], id_range(batch)
+        seen = redelivered(batch, [self._accepted, self._quarantine])
         failing = with_verdict(batch, self._register).where(F.col("verdict") != ACCEPTED)
-        self._quarantine.write(first_deliveries(failing, tables, in_range), batch_id)
-        others = first_deliveries(batch, tables, in_range)
+        self._quarantine.write(_once_each(failing, seen), batch_id)
+        refused = self._quarantine.read([batch_id]).select("id_movimento")
+        others = _once_each(batch, seen.union(refused))
         self._accepted.write(others.withColumn("verdict", F.lit(ACCEPTED)), batch_id)
 
     def accepted(self) -> DataFrame:
