@@ -133,6 +133,24 @@ def test_ingest(spark, run, output, people, options, codes):
     assert [code for (code,) in rows(read_published(spark, output), "cd_operadora")] == codes
 
 
+def test_ingested_tables_serve_as_a_registry(spark, run, output, tmp_path, delivery, landing):
+    registry, (_, people, _, plans) = str(tmp_path / "registry"), delivery
+    for source, folder, table in (
+        ("beneficiaries", people, "beneficiaries"),
+        ("plans", plans, "plan_hospitals"),
+    ):
+        arguments = ["--source", source, "--folder", folder, "--output", f"{registry}/{table}"]
+        assert main(["ingest", *arguments], spark) == 0
+
+    run("report", "indicator_table", "--tables", registry)
+    records = read_published(spark, f"{output}/result")
+    assert rows(records, "cd_operadora", "total", "coletivo_adesao") == [(5711, 2, 1)]
+    run("report", "beneficiary_dedup", "--tables", registry)
+    run("report", "beneficiary_sample", "--tables", registry)
+    run("merge-movements", "--tables", registry, "--movements", landing("beneficiary_updates"))
+    run("report", "operator_coverage", "--tables", registry, status=1)
+
+
 @pytest.mark.parametrize(
     ("name", "table", "columns", "finding"),
     [

@@ -1,12 +1,14 @@
 """Reading and checking folders of delivered files."""
 
+import csv
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_registry
-from tests.support import frame, rows, write_files
+from tests.support import frame, ordered, rows, write_files
 from vidalens.jobs.ingest import audit, column_types, ingest, screen
 from vidalens.sinks.versions import read_published
 from vidalens.sources import delivery
@@ -75,6 +77,27 @@ def test_accents_survive_in_the_declared_encoding(spark, tmp_path, encoding):
     assert rows(table, "contratacao") == [("Adesão",)]
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_the_reader_undoes_a_csv_writer(spark, tmp_path, quoting):
+    random, columns = Random(0), ("tp_sexo", "sg_uf", "cd_bene_motiv_cancelamento")
+    # Made-up fields of the characters that parsers trip over.
+    records = [
+        ["".join(random.choices(' ;"\\#\t,\'aÃ\x85\u2028', k=random.randrange(4))) for _ in columns]
+        for _ in range(5000)
+    ]
+    with (tmp_path / "a.csv").open("w", encoding="utf-8", newline="") as file:
+        header = [name.upper() for name in columns]
+        csv.writer(file, delimiter=";", quoting=quoting).writerows([header, *records])
+    table = read_delivery(spark, str(tmp_path), BENEFICIARY_FILES)
+    assert rows(table, *columns) == ordered([text or None for text in each] for each in records)
+
+
+def test_a_folder_of_stray_files_can_be_audited(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.zip": ["PK"]})
+    report = audit([RawDelivery.from_folder(spark, folder, PLAN_FILES)], str(tmp_path / "out"))
+    assert rows(report, "status", "data_lines") == [("ignored", None)]
+
+
 def test_a_file_without_a_required_column_is_named_in_a_warning(spark, tmp_path, caplog):
     complete = ";".join(BENEFICIARY_FILES.required)
     files = {"a.csv": [complete], "b.csv": [complete.replace("DT_NASCIMENTO", "NASCIMENTO")]}

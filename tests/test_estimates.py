@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, data_dir, frame, rows, run_sql
 from vidalens import Rules
 from vidalens.models.cancellation import held_out_risk
-from vidalens.models.forecast import backtest
+from vidalens.models.forecast import backtest, outlook
 from vidalens.models.imputation import impute_ages
 from vidalens.models.segments import operator_segments
 from vidalens.operators.networks import approx_network_size
@@ -201,3 +201,9 @@ def test_the_forecast_beats_standing_still_without_seeing_the_future(sample):
 
     columns = ("cd_operadora", "month_end", "forecast")
     assert rows(backtest(past, UNTIL), *columns) == rows(result, *columns)
+
+
+@pytest.mark.parametrize("extracted", [ORIGIN, date(2023, 7, 12)])
+def test_last_years_outlook_is_the_forecast_that_the_backtest_measures(sample, extracted):
+    tested = rows(backtest(sample.beneficiaries, UNTIL), "cd_operadora", "month_end", "forecast")
+    assert_same_rows(outlook(sample.beneficiaries, extracted).collect(), tested)

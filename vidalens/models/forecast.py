@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,9 +75,19 @@ def forecast_members(history: DataFrame, origin: date, months: int = 12) -> Data
     )
 
 
+def _history(beneficiaries: DataFrame, until: date) -> DataFrame:
+    return checkpointed(monthly_membership(beneficiaries, Rules(until.year), until))
+
+
+def outlook(beneficiaries: DataFrame, until: date, months: int = 12) -> DataFrame:
+    """Forecast the months that follow the last whole month up to ``until``."""
+    origin = (until + timedelta(days=1)).replace(day=1) - timedelta(days=1)
+    return forecast_members(_history(beneficiaries, origin), origin, months)
+
+
 def backtest(beneficiaries: DataFrame, until: date) -> DataFrame:
     """Forecast the year up to ``until`` from the time before, beside the ``actual`` count."""
-    history = checkpointed(monthly_membership(beneficiaries, Rules(until.year), until))
+    history = _history(beneficiaries, until)
     forecasts = forecast_members(history, origin=date(until.year - 1, until.month, 1))
     return forecasts.join(history, ["cd_operadora", "month_end"]).select(
         "cd_operadora", "month_end", F.col("members").alias("actual"), "forecast"

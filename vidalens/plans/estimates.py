@@ -35,3 +35,10 @@ def membership_forecast(
 ) -> DataFrame:
     """Each operator's members in the last twelve months, as forecast from the time before."""
     return forecast.backtest(Registry(spark, data_dir).beneficiaries, until)
+
+
+def membership_outlook(
+    spark: SparkSession, data_dir: str, until: date = EXTRACT_DATE, months: int = 12
+) -> DataFrame:
+    """Each operator's expected members in the months after the extract."""
+    return forecast.outlook(Registry(spark, data_dir).beneficiaries, until, months)

@@ -54,6 +54,8 @@ def list_files(spark: SparkSession, folder: str, suffix: str = DATA_SUFFIX) -> l
 
 def read_headers(spark: SparkSession, paths: Sequence[str], encoding: str) -> dict[str, str | None]:
     """Each file's header, which is its first line that is not blank; None for an empty file."""
+    if not paths:
+        return {}
     if len(paths) <= SERIAL_HEADER_LIMIT:
         first_lines = Files(spark, paths[0]).first_lines(paths)
     else:

@@ -52,8 +52,13 @@ class RawDelivery:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, source: Source) -> RawDelivery:
-        """From the files in and below a folder, named by their full paths."""
-        headers = read_headers(spark, list_files(spark, folder, suffix=""), source.encoding)
+        """From the files in and below a folder, named by their full paths.
+
+        Stray files are listed, but not opened.
+        """
+        paths = list_files(spark, folder, suffix="")
+        data_files = [path for path in paths if path.endswith(DATA_SUFFIX)]
+        headers = dict.fromkeys(paths) | read_headers(spark, data_files, source.encoding)
         files = spark.createDataFrame(
             pa.table({"file_name": list(headers), "header": pa.array(headers.values(), "string")})
         )

@@ -5,24 +5,43 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vidalens.files import Files, escape_glob
 from vidalens.operators.beneficiaries import with_birth_year
+from vidalens.sinks.versions import read_published
+from vidalens.sources.schemas import BENEFICIARIES
 
 
 class Registry:
-    """The tables ``<folder>/<name>.parquet``, each opened when it is first used."""
+    """The tables of a folder, each opened when it is first used.
+
+    A table is either plain Parquet, ``<name>.parquet``, or what ``ingest`` has saved as ``<name>``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = str(folder).rstrip("/")
 
     def _table(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(f"{self._folder}/{name}.parquet")
+        saved, plain = f"{self._folder}/{name}", f"{self._folder}/{name}.parquet"
+        files = Files(self._spark, self._folder)
+        if files.exists(plain):
+            return self._spark.read.parquet(escape_glob(plain))
+        if files.exists(saved):
+            return read_published(self._spark, saved)
+        raise FileNotFoundError(f"no table {name} in {self._folder}")
 
     @cached_property
     def beneficiaries(self) -> DataFrame:
-        """One row per reported enrolment, cancelled ones included."""
-        return with_birth_year(self._table("beneficiaries"))
+        """One row per reported enrolment, cancelled ones included.
+
+        Delivered files do not tell when a row was loaded, so their ``dt_carga`` is null.
+        """
+        rows = with_birth_year(self._table("beneficiaries")).drop("file_name")
+        if "dt_carga" in rows.columns:
+            return rows
+        return rows.withColumn("dt_carga", F.lit(None).cast(BENEFICIARIES["dt_carga"]))
 
     @cached_property
     def movements(self) -> DataFrame:
