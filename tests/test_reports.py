@@ -1,11 +1,20 @@
 """Every named report against the SQL statement beside it, on regular, odd and empty tables."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support import STATEMENTS, assert_matches_sql, data_dir
 from vidalens.plans.catalog import REPORTS
 
 ESTIMATES = sorted(REPORTS.keys() - STATEMENTS.keys())
+GUIDE = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+
+
+def documented_columns(name):
+    listed = re.search(rf"### `{name}`.*?Columns: ([^#]*)", GUIDE, re.DOTALL)[1]
+    return re.findall(r"\w+", listed)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -21,11 +30,14 @@ def test_report_on_odd_tables(spark, odd_tables, name):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_report_on_empty_tables(spark, empty_tables, name):
-    assert_matches_sql(REPORTS[name](spark, empty_tables), STATEMENTS[name], empty_tables)
+    result = REPORTS[name](spark, empty_tables)
+    assert_matches_sql(result, STATEMENTS[name], empty_tables)
+    assert result.columns == documented_columns(name)
 
 
 @pytest.mark.parametrize("name", ESTIMATES)
 def test_estimate_keeps_its_columns_on_odd_and_empty_tables(spark, odd_tables, empty_tables, name):
     odd, empty = REPORTS[name](spark, odd_tables), REPORTS[name](spark, empty_tables)
     assert odd.dtypes == empty.dtypes
+    assert odd.columns == documented_columns(name)
     assert len(odd.collect()) > len(empty.collect())

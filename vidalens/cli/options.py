@@ -158,4 +158,6 @@ def report_settings(args: Namespace) -> dict[str, object]:
         "output": f"{args.output}/store",
     }
     taken = inspect.signature(REPORTS[args.name]).parameters
+    if args.correct and "rules" not in taken:
+        raise ValueError(f"{args.name} takes no corrections")
     return chosen | {name: value for name, value in common.items() if name in taken}

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidalens.functions.measures import age_in, has_operator, is_active, percent
+from vidalens.functions.measures import age_in, has_operator, percent
 from vidalens.functions.text import sex_code
+from vidalens.operators.beneficiaries import counted
 from vidalens.operators.demographics import birth_cohorts
 from vidalens.rules import Rules
 
@@ -37,10 +38,10 @@ def age_pyramid(
 ) -> DataFrame:
     """Members per operator, sex and age group, leaving out unknown and negative ages."""
     age = age_in(rules.year)
-    counted = beneficiaries.where(is_active()) if rules.active_only else beneficiaries
     operator_members = F.sum("members").over(Window.partitionBy("cd_operadora"))
     return (
-        counted.where(has_operator() & (F.col("dt_nascimento") <= rules.year))
+        counted(beneficiaries, rules)
+        .where(has_operator() & (F.col("dt_nascimento") <= rules.year))
         .groupBy(
             "cd_operadora",
             sex_code(F.col("tp_sexo")).alias("sexo"),

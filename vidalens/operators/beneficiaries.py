@@ -41,6 +41,11 @@ def active(beneficiaries: DataFrame) -> DataFrame:
     return beneficiaries.where(is_active())
 
 
+def counted(beneficiaries: DataFrame, rules: Rules) -> DataFrame:
+    """The rows that count under the rules: all of them, or only the active ones."""
+    return active(beneficiaries) if rules.active_only else beneficiaries
+
+
 def members_in_band(
     beneficiaries: DataFrame, operator: DataFrame, year: int, min_age: int, max_age: int
 ) -> DataFrame:

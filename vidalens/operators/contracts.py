@@ -19,6 +19,7 @@ from vidalens.functions.measures import (
     totals,
 )
 from vidalens.functions.text import state_code, to_integer
+from vidalens.operators.beneficiaries import counted
 from vidalens.rules import Rules
 
 WORKING_COLUMNS = ("id_plano", "cd_operadora", "contratacao", "de_tipo_contratacao", "sg_uf")
@@ -46,23 +47,23 @@ def spelling_counts(plans: DataFrame, *keys: str) -> DataFrame:
     return with_operator_code(counts)
 
 
-def contract_parts(plans: DataFrame, rules: Rules) -> DataFrame:
-    """Rows of ``plan_rows`` and ``CONTRACT_COUNTS`` that add up to each operator's figures.
+def contract_parts(plans: DataFrame, rules: Rules, *keys: str) -> DataFrame:
+    """Rows of ``plan_rows`` and ``CONTRACT_COUNTS`` to be added up per operator and ``keys``.
 
-    With ``distinct_plans`` there is one per operator and ``id_plano``.
+    With ``distinct_plans`` such a group has one row for each ``id_plano``.
     """
     if not rules.distinct_plans:
         measures = contract_measures(F.col("kind"), F.col("plan_rows"))
         return (
-            spelling_counts(plans, "de_tipo_contratacao")
+            spelling_counts(plans, *keys, "de_tipo_contratacao")
             .withColumn("kind", contract_type(rules))
-            .select("cd_operadora", "plan_rows", *named(measures))
+            .select("cd_operadora", *keys, "plan_rows", *named(measures))
         )
     measures = contract_measures(F.col("kind"), F.col("id_plano").isNotNull().cast("bigint"))
     return (
         with_operator_code(plans)
         .withColumn("kind", contract_type(rules))
-        .groupBy("cd_operadora", "id_plano")
+        .groupBy("cd_operadora", *keys, "id_plano")
         .agg(
             F.count("*").alias("plan_rows"),
             *(F.max(measure).alias(name) for name, measure in measures.items()),
@@ -139,10 +140,14 @@ def contract_mix_by_state(plans: DataFrame, rules: Rules) -> DataFrame:
     state_share = percent(
         F.sum(ratios["coletivo"]).over(state), F.sum(ratios["total_contratos"]).over(state)
     )
+    tidy_state = state_code(F.col("sg_uf")).alias("sg_uf")
+    if rules.distinct_plans:
+        # A plan must not count once for each spelling of a state.
+        plans = plans.withColumn("sg_uf", tidy_state)
     return (
-        spelling_counts(plans, "sg_uf", "de_tipo_contratacao")
-        .groupBy("cd_operadora", state_code(F.col("sg_uf")).alias("sg_uf"))
-        .agg(*summed(contract_measures(contract_type(rules), F.col("plan_rows"))))
+        contract_parts(plans, rules, "sg_uf")
+        .groupBy("cd_operadora", tidy_state)
+        .agg(*totals(*CONTRACT_COUNTS))
         .select("*", collective_share(), state_share.alias("pct_coletivo_uf"))
         .where(has_operator())
     )
@@ -193,7 +198,8 @@ def members_by_contract_type(beneficiaries: DataFrame, plans: DataFrame, rules:
         "untyped": F.when(F.col("kind").isNull(), people).otherwise(0),
     }
     return (
-        beneficiaries.where(has_operator())
+        counted(beneficiaries, rules)
+        .where(has_operator())
         .groupBy("cd_operadora", "id_plano")
         .agg(F.count("*").alias("people"))
         .join(plan_types(plans, rules), "id_plano", "left")

@@ -26,7 +26,8 @@ SELECT id_beneficiario, cd_operadora, tp_sexo, dt_nascimento FROM beneficiaries
 
 def beneficiary_ages(spark: SparkSession, data_dir: str, rules: Rules = EXTRACT_RULES) -> DataFrame:
     """Every beneficiary's age in whole years."""
-    ages = beneficiaries.with_ages(Registry(spark, data_dir).beneficiaries, rules.year)
+    people = beneficiaries.counted(Registry(spark, data_dir).beneficiaries, rules)
+    ages = beneficiaries.with_ages(people, rules.year)
     return ages.select("cd_operadora", "tp_sexo", "data_ano", "dt_nascimento", "anos")
 
 
@@ -47,9 +48,8 @@ def operator_members(
     """The beneficiaries behind one band count, for the operator at a position of the work list."""
     registry = Registry(spark, data_dir)
     operator = at_position(registry.selected_operators, position)
-    members = beneficiaries.members_in_band(
-        registry.beneficiaries, operator, rules.year, min_age, max_age
-    )
+    people = beneficiaries.counted(registry.beneficiaries, rules)
+    members = beneficiaries.members_in_band(people, operator, rules.year, min_age, max_age)
     return members.select(*PERSON, "anos")
 
 

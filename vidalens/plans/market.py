@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vidalens.jobs.operator_list import save_operator_list
 from vidalens.operators import market
+from vidalens.operators.beneficiaries import counted
 from vidalens.plans.extract import EXTRACT_RULES
 from vidalens.plans.sql_parts import ACTIVE, AGE
 from vidalens.rules import Rules
@@ -29,10 +30,12 @@ FROM beneficiaries WHERE cd_operadora IS NOT NULL GROUP BY cd_operadora QUALIFY
 """
 
 
-def largest_operators(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
+def largest_operators(
+    spark: SparkSession, data_dir: str, rules: Rules = EXTRACT_RULES, top: int = 15
+) -> DataFrame:
     """The largest operators of the country and of each state."""
     registry = Registry(spark, data_dir)
-    return market.largest_operators(registry.beneficiaries, registry.operators, top)
+    return market.largest_operators(counted(registry.beneficiaries, rules), registry.operators, top)
 
 
 LARGEST_OPERATORS_SQL = """
