@@ -177,6 +177,13 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     assert rows(job.read(), "cd_operadora", "total") == [(1, 1)]
 
 
+def test_a_job_that_has_lost_its_progress_refuses_to_go_on(tmp_path, movements):
+    finish(DailyMovements(movements, str(tmp_path / "out")))
+    (tmp_path / "out" / "progress").rename(tmp_path / "mislaid")
+    with pytest.raises(FileNotFoundError, match="progress is gone"):
+        DailyMovements(movements, str(tmp_path / "out")).catch_up()
+
+
 def test_distinct_plans_cannot_be_streamed(tmp_path, movements):
     with pytest.raises(ValueError, match="batch job"):
         IndicatorStream(movements, movements, str(tmp_path), RULES.corrected("distinct_plans"))

@@ -123,7 +123,7 @@ class DemographicsView:
 
     A refresh subtracts what the moved enrolments counted for and adds what they count for now.
     Each snapshot bears the version of the log that it includes, so a refresh that stopped after
-    logging its batch is completed by the next one.
+    logging its batch is completed by the next one. A new extract needs a new ``root``.
     """
 
     def __init__(self, extract: DataFrame, root: str, rules: Rules) -> None:

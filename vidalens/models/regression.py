@@ -25,7 +25,8 @@ PRIOR_ROWS = 25
 # The ridge penalty, in rows: it decides only where the data does not.
 RIDGE_ROWS = 1.0
 
-# Tasks finish in any order, which moves sums in their last bits; reruns agree up to these digits.
+# Tasks finish in any order, which moves the coefficients in their last bits. Cut to these digits,
+# they give the very same estimates on a rerun.
 DECIMALS = 6
 
 
@@ -50,6 +51,7 @@ class Design:
     family: Literal["gaussian", "binomial"]
 
     def numeric_features(self) -> list[Column]:
+        """The features as doubles that are never null."""
         return [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in self.features]
 
 
@@ -64,9 +66,8 @@ class Regression:
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with their estimate, which is never null, as column ``name``."""
         known = lookup(rows, self.operator_effects, ["cd_operadora"], "left")
-        return known.withColumns(dict(self.design.inputs)).select(
-            *rows.columns, F.round(self.estimate, DECIMALS).alias(name)
-        )
+        described = known.withColumns(dict(self.design.inputs))
+        return described.select(*rows.columns, self.estimate.alias(name))
 
 
 def _solve(
@@ -108,9 +109,8 @@ def fit(rows: DataFrame, target: Column, design: Design, default: float) -> Regr
 
     features = design.numeric_features()
     model = _solve(lookup(cells, effects, ["cd_operadora"], "left"), features, design.family, n)
-    score = sum(
-        (feature * float(weight) for feature, weight in zip(features, model.coefficients)),
-        F.lit(model.intercept),
-    )
+    intercept = F.lit(round(model.intercept, DECIMALS))
+    weights = model.coefficients.toArray().round(DECIMALS).tolist()
+    score = sum((feature * weight for feature, weight in zip(features, weights)), intercept)
     estimate = 1 / (1 + F.exp(-score)) if design.family == "binomial" else score
     return Regression(design, effects, estimate)

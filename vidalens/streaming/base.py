@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from vidalens.files import Files
 from vidalens.sources.schemas import ddl
 
 # Snapshots that a running job keeps, so that slow readers can finish the one they started on.
@@ -56,13 +57,23 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's stored result as it stands."""
 
+    def _progress_folder(self) -> str:
+        """Where Spark notes the batches. Without it, new ones would get numbers already stored."""
+        files = Files(self.spark, self.root)
+        progress, started = f"{self.root}/progress", f"{self.root}/_started"
+        if files.exists(started) and not files.exists(progress):
+            raise FileNotFoundError(f"{progress} is gone; restore it, or start in a new folder")
+        for folder in (progress, started):
+            files.make_folder(folder)
+        return progress
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Go on from the last batch: at an interval such as ``1 minute``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream()
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/progress")
+            .option("checkpointLocation", self._progress_folder())
             .foreachBatch(self.store)
             .trigger(**trigger)
             .start()
