@@ -3,8 +3,9 @@
 import io
 import re
 from contextlib import redirect_stdout
+from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,8 +120,17 @@ def test_intermediate_tables_lie_in_the_configured_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in as_table(spark.range(3)).inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077", "k8s://localhost"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("master", ["local[2]", "local-cluster[2,1,1024]"])
+def test_a_single_machine_gets_a_temporary_folder_unless_one_is_named(master):
+    context = Mock(master=master, getCheckpointDir=lambda: None)
+    assert Path(shared_folder(SimpleNamespace(sparkContext=context, conf={}))).is_dir()
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(named) == "hdfs:///shared"
+    context.setCheckpointDir.assert_called_with("hdfs:///shared")
