@@ -23,6 +23,7 @@ ODD_FILES = {name: lines for name, lines in odd_registry.BENEFICIARY_FILES.items
 def header_reading(request, monkeypatch):
     if request.param == "in parallel":
         monkeypatch.setattr(delivery, "SERIAL_HEADER_LIMIT", 0)
+        monkeypatch.setattr(delivery, "PARALLEL_HEADER_CORES", 0)
 
 
 @pytest.mark.usefixtures("header_reading")

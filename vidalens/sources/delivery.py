@@ -29,8 +29,10 @@ logger = logging.getLogger(__name__)
 
 DATA_SUFFIX = ".csv"
 
-# Up to this many files, opening them one by one is quicker than starting a job.
+# A task costs far more than opening a file, so a job reads the headers only beyond so many files
+# and from so many cores.
 SERIAL_HEADER_LIMIT = 256
+PARALLEL_HEADER_CORES = 64
 
 # A split size that no file reaches. Used as the cost of opening one too, it gives one task a file.
 _WHOLE_FILE_BYTES = 2**42
@@ -56,7 +58,8 @@ def read_headers(spark: SparkSession, paths: Sequence[str], encoding: str) -> di
     """Each file's header, which is its first line that is not blank; None for an empty file."""
     if not paths:
         return {}
-    if len(paths) <= SERIAL_HEADER_LIMIT:
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) <= SERIAL_HEADER_LIMIT or cores < PARALLEL_HEADER_CORES:
         first_lines = Files(spark, paths[0]).first_lines(paths)
     else:
         first_lines = _first_lines_in_parallel(spark, paths)
