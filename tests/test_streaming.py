@@ -16,7 +16,11 @@ from vidalens.sources import schemas
 from vidalens.sources.tables import Registry
 from vidalens.streaming.base import read_landing
 from vidalens.streaming.file_ingest import FileIngest
-from vidalens.streaming.indicators import ActiveDemographicsStream, IndicatorStream
+from vidalens.streaming.indicators import (
+    STATE_PARTITIONS,
+    ActiveDemographicsStream,
+    IndicatorStream,
+)
 from vidalens.streaming.movements import DailyMovements, MovementValidation
 
 RULES = Rules(year=2024)
@@ -184,6 +188,15 @@ def test_a_job_that_has_lost_its_progress_refuses_to_go_on(tmp_path, movements):
         DailyMovements(movements, str(tmp_path / "out")).catch_up()
 
 
+def test_the_indicator_state_stays_small_in_a_wide_session(spark, tmp_path, odd_tables, configure):
+    configure("spark.sql.shuffle.partitions", "500")
+    people = landed(spark, odd_tables, "beneficiaries", schemas.BENEFICIARIES, tmp_path)
+    plans = landed(spark, odd_tables, "plan_hospitals", schemas.PLAN_HOSPITALS, tmp_path)
+    finish(IndicatorStream(people, plans, str(tmp_path / "out"), RULES))
+    assert len(list(tmp_path.glob("out/progress/state/0/[0-9]*"))) == STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_distinct_plans_cannot_be_streamed(tmp_path, movements):
     with pytest.raises(ValueError, match="batch job"):
         IndicatorStream(movements, movements, str(tmp_path), RULES.corrected("distinct_plans"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vidalens.functions.measures import (
     beneficiary_measures,
@@ -19,6 +20,9 @@ from vidalens.sinks.pinned_rules import pin_rules
 from vidalens.sinks.versions import VersionedTable, no_rows
 from vidalens.streaming.base import KEPT_SNAPSHOTS, StreamJob
 
+# Every partition of the state costs files in every batch, and a few hold all operators' sums.
+STATE_PARTITIONS = 8
+
 
 class IndicatorStream(StreamJob):
     """Keeps the table ``indicators`` equal to the records of all rows that have arrived.
@@ -49,6 +53,16 @@ class IndicatorStream(StreamJob):
         )
         return combined_tallies(people, contracts)
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """A stream takes its number of state partitions from the session at the start."""
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, STATE_PARTITIONS)
+        try:
+            return super().start(every)
+        finally:
+            self.spark.conf.set(setting, usual)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._tallies.has(batch_id):
             # Spark saves a batch's state only when all of it is read, also on a repeat.
