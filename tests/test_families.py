@@ -5,11 +5,12 @@ from fractions import Fraction
 from itertools import combinations
 from math import inf
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import frame, rows
-from vidalens.operators.components import connected_components
+from vidalens.operators import components
 from vidalens.operators.families import buckets, network_families, pairs, search
 
 LINKS = {"id_plano": "bigint", "id_estabelecimento": "bigint"}
@@ -137,13 +138,27 @@ def test_a_loose_threshold_is_refused(spark):
         network_families(frame(spark, LINKS, []), Fraction(1, 2))
 
 
-@pytest.mark.parametrize("task_edges", [0, 100, 1000])
-def test_components_of_a_random_graph_with_a_hub_and_a_loop(spark, task_edges):
+def random_graph_with_a_loop():
     random = Random(4)
-    edges = [(random.randrange(900), random.randrange(900)) for _ in range(450)]
-    edges += [(-1, leaf) for leaf in range(1000, 1200)] + [(5000, 5000)]
+    return [(random.randrange(900), random.randrange(900)) for _ in range(450)] + [(5000, 5000)]
+
+
+GRAPHS = {
+    "random": random_graph_with_a_loop(),
+    "chain": [(vertex, vertex + 1) for vertex in range(3000)],
+    "hub": [(1500, leaf) for leaf in range(3000)],
+    "empty": [],
+}
+
+
+@pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
+def test_components_of_edges_scattered_over_many_tasks(spark, configure, monkeypatch, edges):
+    configure("spark.sql.adaptive.enabled", "false")
+    contract = Mock(wraps=components._contract)
+    monkeypatch.setattr(components, "_contract", contract)
     table = frame(spark, {"a": "bigint", "b": "bigint"}, [{"a": a, "b": b} for a, b in edges])
-    labels = dict(rows(connected_components(table, task_edges=task_edges)))
+    labels = dict(rows(components.connected_components(table.repartition(8))))
     expected = lowest_connected({vertex for edge in edges for vertex in edge}, edges)
     assert {vertex: expected[label] for vertex, label in labels.items()} == expected
     assert len(set(labels.values())) == len(set(expected.values()))
+    assert contract.call_count <= 12

@@ -1,9 +1,9 @@
 """Connected components by randomised contraction.
 
-After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every
-vertex merges into the neighbour with the lowest hash, which shrinks the graph by a constant factor
-per step. So a chain of any length takes a logarithmic number of steps, on ever fewer edges. Once
-the edges are counted to be few, a single task does the remaining steps in memory.
+After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
+step the tasks merge whatever their own edges connect and name each piece by its vertex with the
+lowest hash. Pieces that share a vertex are the edges of the next step, until no edge is left. The
+graph shrinks by a constant factor per step, so a chain takes a logarithmic number of them.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from vidalens.operators.lookups import lookup
 from vidalens.scratch import as_table
 
-# This many edges are 16 MB, and take one task about a second.
-TASK_EDGES = 1_000_000
+# A task merges its edges in chunks of about this many, which are 32 MB with their hashes.
+CHUNK_EDGES = 1_000_000
 
 
 def priority(vertex: Column | str, seed: int) -> Column:
@@ -27,63 +27,73 @@ def priority(vertex: Column | str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), vertex)
 
 
-def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    """For every vertex, whichever of itself and its neighbours has the lowest hash."""
-    a, b = F.col("a"), F.col("b")
-    lower = F.when(priority(a, seed) <= priority(b, seed), a).otherwise(b)
-    return (
-        edges.select(F.explode(F.array(a, b)).alias("vertex"), lower.alias("label"))
-        .groupBy("vertex")
-        .agg(F.min_by("label", priority("label", seed)).alias("label"))
-    )
+def lowest_reachable(n_vertices: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the vertices 0, 1, ..., the lowest one that the edges ``a``-``b`` connect each to."""
+    root = np.arange(n_vertices)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The edges that remain between different labels."""
-    for end in ("a", "b"):
-        edges = lookup(edges, labels.toDF(end, f"label_{end}"), [end])
-    ends = ("label_a", "label_b")
-    return (
-        edges.where(F.col("label_a") != F.col("label_b"))
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .distinct()
-    )
+def _chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += batch.num_rows
+        if n_held >= n_rows:
+            yield pa.Table.from_batches(held)
+            held, n_held = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the vertices in ``column`` by their labels; one without a label stays as it is."""
-    labelled = lookup(rows, labels.toDF(column, "_label"), [column], "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def _pieces(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``vertex`` of each chunk of edges, with the ``root`` of its piece in that chunk."""
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, CHUNK_EDGES):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in chunk.columns)
+            vertices, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+            by_hash = np.argsort(np.r_[hash_a, hash_b][first], kind="stable")
+            vertices, ends = vertices[by_hash], np.argsort(by_hash)[ends]
+            roots = lowest_reachable(len(vertices), *np.split(ends, 2))
+            yield pa.record_batch({"vertex": vertices, "root": vertices[roots]})
+
+    hashed = edges.select("*", *(priority(end, seed) for end in edges.columns))
+    return hashed.mapInArrow(merge, "vertex bigint, root bigint")
 
 
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    """Label a small graph by hooking roots to their lowest neighbours until all edges agree."""
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Every vertex's ``label``, and the edges that remain between different labels.
+
+    Merging once before the shuffle leaves a hub with one edge per chunk, whatever its degree.
+    """
+    pieces = _pieces(_pieces(edges, seed).repartition("vertex"), seed)
+    roots = as_table(pieces.groupBy("vertex").agg(F.collect_set("root").alias("roots")))
+    label = F.array_min("roots")
+    remaining = roots.select(label.alias("a"), F.explode("roots").alias("b")).where("a != b")
+    return roots.select("vertex", label.alias("label")), remaining
 
-    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = [np.column_stack(batch.columns) for batch in batches]
-        if not chunks:
-            return
-        vertices, ends = np.unique(np.concatenate(chunks).ravel(), return_inverse=True)
-        root, a, b = np.arange(len(vertices)), ends[0::2], ends[1::2]
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"vertex": vertices, "label": vertices[root]})
 
-    return edges.select("a", "b").coalesce(1).mapInArrow(label, "vertex bigint, label bigint")
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the vertices in ``column`` by their labels; one without a label stays as it is."""
+    labelled = lookup(rows, labels.toDF(column, "_label"), [column], "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Every ``vertex`` of the stored edges ``a``-``b`` with its component's ``label``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every ``vertex`` of the edges ``a``-``b`` with its component's ``label``.
 
-    The label is one of the component's vertices.
+    The label is one of the component's vertices. The edges are read once.
     """
-    steps = []
-    while edges.count() > task_edges:
-        steps.append(as_table(_choose_labels(edges, seed=len(steps))))
-        edges = as_table(_contract(edges, steps[-1]))
-    labels = as_table(_label_in_one_task(edges))
-    while steps:
-        labels = as_table(relabel(steps.pop(), "label", labels))
+    labels, edges = _contract(edges.select("a", "b"), seed=0)
+    earlier = []
+    while not edges.isEmpty():
+        earlier.append(labels)
+        labels, edges = _contract(edges, seed=len(earlier))
+    while earlier:
+        labels = as_table(relabel(earlier.pop(), "label", labels))
     return labels

@@ -51,7 +51,7 @@ def _merges(links: DataFrame, networks: DataFrame, threshold: Threshold) -> Iter
     entries, open_before = as_table(buckets.by_signature(shards, threshold)), inf
 
     def merge(compared: DataFrame) -> DataFrame:
-        return connected_components(as_table(pairs.verified_edges(compared, shards, threshold)))
+        return connected_components(pairs.verified_edges(compared, shards, threshold))
 
     for seed in count():
         unsettled = as_table(pairs.open_buckets(entries))
