@@ -33,6 +33,10 @@ class Files:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in matches)
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at exactly this path."""
         return self._fs.exists(self._path(path))

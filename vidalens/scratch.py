@@ -14,14 +14,15 @@ from vidalens.files import Files
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a folder that goes with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="vidalens-")
+        folder = f"{tempfile.gettempdir()}/vidalens-{uuid4().hex}"
+        Files(spark, folder).make_temporary_folder(folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -32,6 +33,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared one, which is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    Files(spark, folder).make_temporary_folder(folder)
+    return folder
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute an aggregate once, so that using it twice does not scan its source twice."""
     shared_folder(frame.sparkSession)
@@ -44,7 +52,6 @@ def as_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Unlike a checkpoint, the table is compressed, is read by column and has true size statistics.
     """
     spark = frame.sparkSession
-    folder = new_folder(spark, "table")
-    Files(spark, folder).make_temporary_folder(folder)
+    folder = temporary_folder(spark, "table")
     frame.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(folder)
