@@ -75,7 +75,7 @@ def _evidence(texts: pa.Array, targets: np.ndarray) -> pd.Series:
     """The hashes that get an embedding, each with how surely it marks a text as toxic, 0 to 1.
 
     That is how far the toxic share of its texts exceeds the sample's, less the part of it that
-    chance would explain for one of so many hashes.
+    chance would explain for one of so many equally common hashes.
     """
     n_texts = _texts_by_hash(texts)
     n_texts = n_texts[n_texts > 1]
@@ -83,7 +83,7 @@ def _evidence(texts: pa.Array, targets: np.ndarray) -> pd.Series:
     usual, share = (np.sum(targets >= 0.5) + 0.5) / (len(targets) + 1), n_toxic / n_texts
     surprise = n_toxic * np.log(np.maximum(share, 1e-9) / usual)
     surprise += (n_texts - n_toxic) * np.log(np.maximum(1 - share, 1e-9) / (1 - usual))
-    as_common = n_texts.rank(method="max", ascending=False)
+    as_common = n_texts.map(n_texts.value_counts())
     sureness = 1 - np.exp(np.minimum(np.log(as_common) - surprise, 0))
     evidence = sureness * np.maximum(share - usual, 0) / (1 - usual)
     telling = evidence[(evidence > 0) | (n_texts >= max(5, LEAST_TEXT_SHARE * len(targets)))]
@@ -115,7 +115,7 @@ class ConvolutionalNetwork:
         network = cls._initial(_evidence(texts, targets), targets, np.random.default_rng(seed))
         examples = []
         for part in text_portions(texts):
-            rows, bounds = network._rows(texts[part])
+            rows, bounds = network.embedding_rows(texts[part])
             examples += [rows[:, start:end].copy() for start, end in pairwise(bounds)]
         network._train(examples, targets.astype(np.float32), seed)
         network.bias += _log_odds(n_toxic, n_clean) - _log_odds(targets.sum(), np.sum(1 - targets))
@@ -123,15 +123,15 @@ class ConvolutionalNetwork:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability that each whole text is toxic."""
-        rows, bounds = self._rows(texts)
-        pooled = np.zeros((len(self.weights), len(texts)), np.float32)
+        rows, bounds = self.embedding_rows(texts)
+        pooled = np.zeros((len(self.weights), len(texts)))
         for start in range(0, bounds[-1], _WINDOWS_AT_ONCE):
             responses = self._responses(rows[:, start : start + _WINDOWS_AT_ONCE + _GAP])
             first = np.searchsorted(bounds, start, "right") - 1
             held = slice(first, np.searchsorted(bounds, start + responses.shape[1]))
             peaks = np.maximum.reduceat(responses, np.maximum(bounds[held] - start, 0), axis=1)
             pooled[:, held] = np.maximum(pooled[:, held], peaks + self.filter_biases[:, None])
-        return sigmoid(self.weights.astype(float) @ pooled + self.bias)
+        return sigmoid(self.weights @ pooled + self.bias)
 
     @classmethod
     def _initial(
@@ -150,7 +150,7 @@ class ConvolutionalNetwork:
         weights = np.abs(noise(0.5, n_filters))
         return cls(evidence.index, embeddings, filters, noise(0, n_filters), weights, bias)
 
-    def _rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def embedding_rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The embedding rows of all words, with a gap around each text, and the texts' bounds."""
         hashes, counts = _hashes(texts)
         bounds = bounds_of(counts + _GAP)
