@@ -31,7 +31,7 @@ def log_likelihood(bigrams: np.ndarray) -> float:
     return _f(bigrams).sum() - 2 * _f(bigrams.sum(1)).sum()
 
 
-class _Neighbourhood:
+class Neighbourhood:
     """How often each class comes ``after`` and ``before`` a unit, and the unit after ``itself``."""
 
     def __init__(
@@ -63,10 +63,10 @@ class _Neighbourhood:
 
 def _neighbourhoods(
     batches: Iterable[pa.RecordBatch], classes: np.ndarray, n_classes: int
-) -> Iterator[_Neighbourhood]:
+) -> Iterator[Neighbourhood]:
     for batch in batches:
         for row in zip(*batch.to_pydict().values()):
-            yield _Neighbourhood(*row, classes, n_classes)
+            yield Neighbourhood(*row, classes, n_classes)
 
 
 def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
