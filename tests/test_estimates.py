@@ -14,6 +14,7 @@ from vidalens.models.cancellation import held_out_risk
 from vidalens.models.forecast import backtest, outlook
 from vidalens.models.imputation import impute_ages
 from vidalens.models.segments import operator_segments
+from vidalens.operators import sampling
 from vidalens.operators.networks import approx_network_size
 from vidalens.operators.sampling import sample_per_operator
 from vidalens.plans.beneficiaries import PERSON, beneficiary_sample
@@ -50,16 +51,25 @@ def test_a_sample_has_the_exact_size_and_only_rows_of_the_table(spark, folder):
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_partitioning_or_margin(spark):
-    table = spark.range(5000).withColumns({"cd_operadora": F.col("id") % 3, "row": F.lit(0)})
-    drawn = rows(sample_per_operator(table, "row", 50, seed=1))
-    assert rows(sample_per_operator(table.repartition(7), "row", 50, seed=1, margin=0.1)) == drawn
-    assert rows(sample_per_operator(table, "row", 50, seed=2)) != drawn
+    table = spark.range(5000).withColumn("cd_operadora", F.col("id") % 3)
+    drawn = rows(sample_per_operator(table, 50, seed=1))
+    assert rows(sample_per_operator(table.repartition(7), 50, seed=1, margin=0.1)) == drawn
+    assert rows(sample_per_operator(table, 50, seed=2)) != drawn
 
 
-def test_copies_of_one_row_are_drawn_in_proportion(spark):
+def test_a_sample_is_the_same_from_renamed_and_differently_split_files(spark, tmp_path, sample):
+    sample.beneficiaries.repartition(5).write.parquet(f"{tmp_path}/beneficiaries.parquet")
+    drawn = (beneficiary_sample(spark, folder) for folder in (str(tmp_path), data_dir("sf0.01")))
+    assert rows(next(drawn)) == rows(next(drawn))
+
+
+def test_copies_of_one_row_are_drawn_in_proportion_however_they_are_split(spark, monkeypatch):
     person = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    table = spark.range(60_000).select("id", F.lit(1).alias("cd_operadora"), person.alias("person"))
-    assert 280 < sample_per_operator(table, "id").where("person = -1").count() < 390
+    table = spark.range(60_000).select(F.lit(1).alias("cd_operadora"), person.alias("person"))
+    drawn = rows(sample_per_operator(table), "person")
+    assert 280 < drawn.count((-1,)) < 390
+    monkeypatch.setattr(sampling, "COPIES_PER_RANGE", 777)
+    assert rows(sample_per_operator(table), "person") == drawn
 
 
 def test_sketches_are_close_to_the_exact_counts(spark, folder):
@@ -207,3 +217,14 @@ def test_the_forecast_beats_standing_still_without_seeing_the_future(sample):
 def test_last_years_outlook_is_the_forecast_that_the_backtest_measures(sample, extracted):
     tested = rows(backtest(sample.beneficiaries, UNTIL), "cd_operadora", "month_end", "forecast")
     assert_same_rows(outlook(sample.beneficiaries, extracted).collect(), tested)
+
+
+def test_a_market_that_triples_every_year_is_forecast_closely(spark):
+    entries = [
+        {"cd_operadora": 1, "dt_contratacao": date(2019 + month // 12, month % 12 + 1, 15)}
+        for month in range(6, 66)
+        for _ in range(round(6 * 3 ** (month / 12)))
+    ]
+    tested = rows(backtest(frame(spark, ENROLMENT, entries), UNTIL), "actual", "forecast")
+    actual, forecast = zip(*tested)
+    assert len(actual) == 12 and forecast == pytest.approx(actual, rel=0.05)

@@ -15,7 +15,6 @@ from vidalens.scratch import checkpointed
 
 # Added to both years' entries, so that a market with a short or thin history shows no wild growth.
 PRIOR_ENTRIES = 50
-MAX_YEARLY_GROWTH = 1.5
 
 # An operator's exit rate is blended with this many member-months at the market's rate.
 PRIOR_MEMBER_MONTHS = 600
@@ -48,7 +47,7 @@ def forecast_members(history: DataFrame, origin: date, months: int = 12) -> Data
     yearly = (F.sum("entries") + PRIOR_ENTRIES) / (F.sum("earlier_entries") + PRIOR_ENTRIES)
     market = flows.agg(
         F.struct(
-            (F.least(yearly, F.lit(MAX_YEARLY_GROWTH)) ** (1 / 12)).alias("growth"),
+            (yearly ** (1 / 12)).alias("growth"),
             F.try_divide(F.sum("exits"), F.sum("exposure")).alias("exit_rate"),
         )
     )

@@ -2,28 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidalens.functions.measures import has_operator
 from vidalens.operators.lookups import lookup
-from vidalens.scratch import checkpointed
+from vidalens.scratch import as_table, checkpointed
 
+# The copies of one row are numbered in ranges of this many, which different tasks can take.
+COPIES_PER_RANGE = 1 << 20
 
-def parquet_row_identity() -> Column:
-    """What tells two equal rows of a Parquet table apart, however the table is partitioned."""
-    return F.struct("_metadata.file_name", "_metadata.row_index")
+
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Every ``row`` with the number of its ``copy`` among those equal to it."""
+    copies, first = F.col("count"), F.col("first")
+    counted = rows.groupBy(*rows.columns).count()
+    ranges = as_table(
+        counted.select(
+            F.struct(*rows.columns).alias("row"),
+            "count",
+            F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_RANGE))).alias("first"),
+        )
+    )
+    further = ranges.where(first > 1).repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    numbers = F.sequence(first, F.least(first + COPIES_PER_RANGE - 1, copies))
+    return ranges.where(first == 1).union(further).select("row", F.explode(numbers).alias("copy"))
 
 
 def sample_per_operator(
-    rows: DataFrame, identity: str, size: int = 1000, seed: int = 0, margin: float = 1.25
+    rows: DataFrame, size: int = 1000, seed: int = 0, margin: float = 1.25
 ) -> DataFrame:
     """Draw ``min(n, size)`` of each operator's ``n`` rows without replacement, with a ``weight``.
 
-    Every row gets a lottery ticket, a hash of the seed, its values and the ``identity`` column that
-    tells copies apart, and the lowest tickets win. Only tickets low enough to expect ``margin``
-    times the sample are shuffled, so a huge operator costs no more than a small one. If that ever
-    leaves an operator short, the draw is repeated with a wider margin; the winners are the same.
+    Every row gets a lottery ticket, a hash of the seed, its values and its number among equal
+    rows, and the lowest tickets win. So the sample depends on nothing but content and seed. Only
+    tickets low enough to expect ``margin`` times the sample are ranked, so a huge operator makes
+    no larger task than a small one. If that ever leaves an operator short, the draw is repeated
+    with a wider margin; the winners are the same.
     """
     if size < 1:
         raise ValueError("the sample size must be at least 1")
@@ -32,15 +47,18 @@ def sample_per_operator(
     drawn = F.least("population", F.lit(size))
     expected = sizes.agg(F.sum(drawn)).first()[0] or 0
 
-    ticket = F.xxhash64(F.lit(seed), *rows.columns) / 2.0**64 + 0.5
-    tickets = lookup(rows.withColumn("ticket", ticket).drop(identity), sizes, ["cd_operadora"])
+    # A hash skips nulls, so their places are hashed too.
+    nulls = (F.col("row")[name].isNull() for name in rows.columns)
+    ticket = F.xxhash64(F.lit(seed), "row", "copy", *nulls) / 2.0**64 + 0.5
+    tickets = _numbered_copies(rows).select("row.*", ticket.alias("ticket"))
+    tickets = lookup(tickets, sizes, ["cd_operadora"])
     place = F.row_number().over(Window.partitionBy("cd_operadora").orderBy("ticket"))
     while True:
         sample = checkpointed(
             tickets.where(F.col("ticket") * F.col("population") <= margin * size)
             .withColumn("place", place)
             .where(F.col("place") <= size)
-            .select(*rows.drop(identity).columns, (F.col("population") / drawn).alias("weight"))
+            .select(*rows.columns, (F.col("population") / drawn).alias("weight"))
         )
         if sample.count() >= expected:
             return sample

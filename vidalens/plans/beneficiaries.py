@@ -81,7 +81,5 @@ def beneficiary_sample(
     spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 0
 ) -> DataFrame:
     """A repeatable random sample of each operator's beneficiaries, weighted back to its size."""
-    rows = Registry(spark, data_dir).beneficiaries.select(
-        *PERSON, sampling.parquet_row_identity().alias("row")
-    )
-    return sampling.sample_per_operator(rows, "row", size, seed)
+    rows = Registry(spark, data_dir).beneficiaries.select(*PERSON)
+    return sampling.sample_per_operator(rows, size, seed)
