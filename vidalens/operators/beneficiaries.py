@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 from vidalens.functions.measures import age_in, is_active
+from vidalens.functions.text import to_integer
 from vidalens.rules import Rules
 
 # What identifies a report of an enrolment, in the order that breaks ties between two of them.
@@ -21,10 +22,12 @@ REPORTED_COLUMNS = (
 
 
 def with_birth_year(beneficiaries: DataFrame) -> DataFrame:
-    """Reduce ``dt_nascimento`` to its year if it is given as a date."""
+    """Make ``dt_nascimento`` a year if it is a date or text; text that is no integer is null."""
     birth_type = beneficiaries.schema["dt_nascimento"].dataType
     if isinstance(birth_type, (DateType, TimestampType, TimestampNTZType)):
         return beneficiaries.withColumn("dt_nascimento", F.year("dt_nascimento"))
+    if isinstance(birth_type, StringType):
+        return beneficiaries.withColumn("dt_nascimento", to_integer(F.col("dt_nascimento"), "int"))
     return beneficiaries
 
 
