@@ -1,6 +1,7 @@
 """Reading and checking folders of delivered files."""
 
 import csv
+from collections import defaultdict
 from datetime import date
 from random import Random
 
@@ -8,22 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_registry
-from tests.support import frame, ordered, rows, write_files
+from tests.support import data_dir, frame, ordered, rows, write_files
 from vidalens.jobs.ingest import audit, column_types, ingest, screen
+from vidalens.plans.indicators import indicator_table
 from vidalens.sinks.versions import read_published
 from vidalens.sources import delivery
 from vidalens.sources.delivery import read_delivery
 from vidalens.sources.lines import RawDelivery
 from vidalens.sources.schemas import BENEFICIARY_FILES, PLAN_FILES
+from vidalens.sources.tables import Registry
 
 ODD_FILES = {name: lines for name, lines in odd_registry.BENEFICIARY_FILES.items() if lines[0]}
 
 
-@pytest.fixture(params=["one by one", "in parallel"])
+@pytest.fixture(params=[1, 100], ids=["a task for each header", "one task for all"])
 def header_reading(request, monkeypatch):
-    if request.param == "in parallel":
-        monkeypatch.setattr(delivery, "SERIAL_HEADER_LIMIT", 0)
-        monkeypatch.setattr(delivery, "PARALLEL_HEADER_CORES", 0)
+    monkeypatch.setattr(delivery, "HEADERS_PER_TASK", request.param)
 
 
 @pytest.mark.usefixtures("header_reading")
@@ -71,13 +72,50 @@ def test_a_large_file_is_split_over_tasks_and_loses_only_its_header(spark, tmp_p
     assert rows(table, "id_beneficiario") == [(n,) for n in range(3000)]
 
 
-@pytest.mark.parametrize("encoding", ["ISO-8859-1", "UTF-8"])
+@pytest.mark.parametrize("encoding", ["ISO-8859-1", "latin1", "UTF-8", "utf_8_sig", "cp1252"])
 def test_accents_survive_in_the_declared_encoding(spark, tmp_path, encoding):
     folder = write_files(tmp_path, {"a.csv": ["RAZÃO;CONTRATACAO", "x;Adesão"]}, encoding)
     table = read_delivery(spark, folder, PLAN_FILES.encoded_as(encoding))
     assert rows(table, "contratacao") == [("Adesão",)]
 
 
+def test_the_signs_that_only_windows_1252_has_survive(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": ["CONTRATACAO", "“Adesão” – €"]}, "cp1252")
+    source = PLAN_FILES.encoded_as("windows-1252")
+    assert rows(read_delivery(spark, folder, source), "contratacao") == [("“Adesão” – €",)]
+    lines = RawDelivery.from_folder(spark, folder, source).lines
+    assert rows(lines, "line_text") == [("“Adesão” – €",)]
+
+
+@pytest.mark.parametrize("encoding", ["UTF-16", "UTF-16LE", "UTF-32", "no such set"])
+def test_an_encoding_that_cannot_be_read_is_refused_by_name(encoding):
+    with pytest.raises(ValueError, match=f"cannot read {encoding};"):
+        PLAN_FILES.encoded_as(encoding)
+
+
+@pytest.mark.parametrize("name", ["_b.csv", "deep/down/.b.csv"])
+def test_a_hidden_data_file_is_audited_and_never_silently_left_out(spark, tmp_path, name):
+    lines = [";".join(BENEFICIARY_FILES.required), "1;F;1990;"]
+    folder = write_files(tmp_path / "in", {"a.csv": lines, name: lines, "_SUCCESS": []})
+    raw = RawDelivery.from_folder(spark, folder, BENEFICIARY_FILES)
+    statuses = dict(rows(audit([raw], f"{tmp_path}/audit"), "status", "file_name"))
+    assert statuses.keys() == {"ok", "ignored", "hidden"} and statuses["hidden"].endswith(name)
+    for load in (
+        lambda: read_delivery(spark, folder, BENEFICIARY_FILES),
+        lambda: read_delivery(spark, f"{folder}/{name}", BENEFICIARY_FILES),
+        lambda: screen([raw], f"{tmp_path}/screened"),
+        lambda: column_types([raw]),
+    ):
+        with pytest.raises(ValueError, match=name):
+            load()
+
+
+def test_a_hidden_folder_is_skipped_with_a_warning(spark, tmp_path, caplog):
+    folder = write_files(tmp_path, {"a.csv": ["SG_UF", "SP"], "_upload/b.csv": ["SG_UF", "RJ"]})
+    assert rows(read_delivery(spark, folder, BENEFICIARY_FILES), "sg_uf") == [("SP",)]
+    assert caplog.messages[0].endswith("/_upload")
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_the_reader_undoes_a_csv_writer(spark, tmp_path, quoting):
     random, columns = Random(0), ("tp_sexo", "sg_uf", "cd_bene_motiv_cancelamento")
@@ -148,6 +186,22 @@ def test_inferred_types_keep_every_delivered_column_and_value(spark, tmp_path):
     ]
 
 
+def test_inferred_tables_give_the_indicators_of_declared_ones(spark, tmp_path):
+    sample = Registry(spark, data_dir("sf0.01"))
+    for name, archive, source in (
+        ("beneficiaries", sample.beneficiary_lines, BENEFICIARY_FILES),
+        ("plan_hospitals", sample.plan_lines, PLAN_FILES),
+    ):
+        files = defaultdict(list)
+        for file_name, _, line in rows(archive):
+            files[file_name].append(line if isinstance(line, str) else line.decode(source.encoding))
+        folder = write_files(tmp_path / name, files, source.encoding)
+        for kind in ("declared", "inferred"):
+            ingest(spark, folder, source, f"{tmp_path}/{kind}/{name}", infer=kind == "inferred")
+    declared = rows(indicator_table(spark, f"{tmp_path}/declared"))
+    assert declared and rows(indicator_table(spark, f"{tmp_path}/inferred")) == declared
+
+
 def test_checks_of_a_folder_equal_those_of_its_archive(spark, tmp_path):
     folder = write_files(tmp_path / "in", ODD_FILES)
     archived = frame(spark, odd_registry.ARCHIVE, odd_registry.archive(ODD_FILES))

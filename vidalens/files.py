@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,18 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def is_hidden(path: str) -> bool:
+    """Whether the name is one that Spark's readers skip."""
+    return path.rpartition("/")[2].startswith(("_", "."))
+
+
+def task_file_system(path: str) -> tuple[FileSystem, str]:
+    """The file system of a qualified path and the path there, for a task, which has no JVM."""
+    scheme, _, rest = path.partition(":")
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    return FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+
+
 class Files:
     """The file system that holds ``location``, with the session's Hadoop settings."""
 
@@ -33,6 +47,16 @@ class Files:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in matches)
 
+    def hidden(self, pattern: str) -> tuple[list[str], list[str]]:
+        """The files, and the folders, at or below a pattern whose names begin with _ or a dot."""
+        depth, found = 0, [path for path in self.glob(pattern) if is_hidden(path)]
+        found = [path for path in found if self._fs.isFile(self._path(path))]
+        while self._fs.globStatus(self._path(f"{pattern}{'/*' * depth}/*")):
+            found += self.glob(f"{pattern}{'/[^_.]*' * depth}/[_.]*")
+            depth += 1
+        folders = {path for path in found if self._fs.isDirectory(self._path(path))}
+        return sorted(set(found) - folders), sorted(folders)
+
     def qualified(self, path: str) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()
@@ -81,20 +105,17 @@ class Files:
         elif not self._fs.rename(origin, destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def write_line(self, path: str, line: bytes) -> None:
-        """Create a file of one line. It must not exist yet."""
-        with closing(self._fs.create(self._path(path), False)) as stream:
-            stream.write(line + b"\n")
-
-    def first_lines(self, paths: Iterable[str]) -> dict[str, bytes | None]:
-        """Each file's first line that is not blank, without its line break; None if it has none."""
-        line_reader, text = self._hadoop("util.LineReader"), self._hadoop("io.Text")()
-
-        def first_line(path: str) -> bytes | None:
-            with closing(line_reader(self._fs.open(self._path(path)))) as reader:
-                while reader.readLine(text):
-                    if (line := bytes(text.copyBytes())).strip():
-                        return line
-            return None
-
-        return {path: first_line(path) for path in paths}
+    def write_line(self, path: str, line: str) -> None:
+        """Create or replace, in one step, a UTF-8 file of one line."""
+        folder, _, name = path.rpartition("/")
+        with self.staging_folder(folder) as staging:
+            with closing(self._fs.create(self._path(f"{staging}/{name}"), False)) as stream:
+                stream.write(f"{line}\n".encode())
+            self.move(f"{staging}/{name}", path)
+
+    def read_line(self, path: str) -> str:
+        """What ``write_line`` has written."""
+        text = self._hadoop("io.Text")()
+        with closing(self._hadoop("util.LineReader")(self._fs.open(self._path(path)))) as reader:
+            reader.readLine(text)
+        return text.toString()

@@ -13,6 +13,7 @@ from vidalens.functions.measures import counts_where, totals
 from vidalens.functions.text import to_date, to_type
 from vidalens.operators.lookups import lookup
 from vidalens.scratch import checkpointed
+from vidalens.sources.delivery import refuse_hidden
 from vidalens.sources.lines import RawDelivery, is_data_file
 from vidalens.sources.schemas import Source
 
@@ -24,7 +25,7 @@ def audit_files(delivery: RawDelivery) -> DataFrame:
     """One row per file: its ``status``, its columns, and its data lines and ragged lines.
 
     Lines are counted by their number of fields before they meet their header, so a huge file is
-    a handful of rows in the join.
+    a handful of rows in the join. A ``hidden`` file has to be renamed before it can be loaded.
     """
     widths = delivery.lines.groupBy(
         "file_name", count_fields(F.col("line_text")).alias("n_fields")
@@ -36,8 +37,10 @@ def audit_files(delivery: RawDelivery) -> DataFrame:
         F.array_join(missing, ",").alias("missing_columns"),
     )
     ragged = F.col("n_fields") != F.col("n_columns")
+    is_hidden = F.col("file_name").isin(*delivery.hidden)
     status = (
         F.when(~is_data_file(), "ignored")
+        .when(is_hidden, "hidden")
         .when(F.col("missing_columns") != "", "missing_columns")
         .when(F.col("data_lines") == 0, "empty")
         .otherwise("ok")
@@ -51,7 +54,7 @@ def audit_files(delivery: RawDelivery) -> DataFrame:
             F.lit(delivery.source.name).alias("source"),
             "file_name",
             status.alias("status"),
-            *(F.when(is_data_file(), F.col(name)).alias(name) for name in measures),
+            *(F.when(is_data_file() & ~is_hidden, F.col(name)).alias(name) for name in measures),
         )
     )
 
@@ -62,6 +65,7 @@ def check_lines(delivery: RawDelivery) -> DataFrame:
     The reason is the first of: ``field_count`` (not as many fields as the header),
     ``operator_code`` (missing or no integer) and ``birth_year`` (given, but no integer).
     """
+    refuse_hidden(delivery.hidden)
     declared, header_of = delivery.source.columns, delivery.source.header_of
     positions = {name: F.array_position("columns", header_of(name)) - 1 for name in declared}
     layouts = delivery.files.where(is_data_file()).select(
@@ -111,6 +115,7 @@ def _fitting_types(value: Column) -> Column:
 
 def infer_types(delivery: RawDelivery) -> DataFrame:
     """Per header name: the files that have it, its values, and the narrowest type fitting all."""
+    refuse_hidden(delivery.hidden)
     by_position = (
         delivery.lines.select(
             "file_name", F.posexplode(split_fields(F.col("line_text"))).alias("position", "value")

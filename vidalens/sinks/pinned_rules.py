@@ -21,10 +21,8 @@ def pin_rules(spark: SparkSession, root: str, rules: Rules) -> None:
     """
     files, path, given = Files(spark, root), f"{root}/{RULES_FILE}", asdict(rules)
     if not files.exists(path):
-        with files.staging_folder(root) as staging:
-            files.write_line(f"{staging}/{RULES_FILE}", json.dumps(given).encode())
-            files.move(f"{staging}/{RULES_FILE}", path)
+        files.write_line(path, json.dumps(given))
         return
-    saved = json.loads(files.first_lines([path])[path])
+    saved = json.loads(files.read_line(path))
     if differing := [f"{name}={value}" for name, value in saved.items() if given[name] != value]:
         raise ValueError(f"{root} was counted with {', '.join(differing)}; use the same rules")

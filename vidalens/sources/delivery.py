@@ -12,30 +12,28 @@ import csv
 import logging
 from codecs import BOM_UTF8
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
-from itertools import islice
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, reduce
+from io import TextIOWrapper
+from math import ceil
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidalens.files import Files, escape_glob
-from vidalens.functions.delimited import SEPARATOR, is_blank
+from vidalens.files import Files, escape_glob, is_hidden, task_file_system
+from vidalens.functions.delimited import SEPARATOR
 from vidalens.functions.text import to_type
+from vidalens.sources.encodings import LATIN_1, restored, scanned_as
 from vidalens.sources.schemas import Source, ddl
 
 logger = logging.getLogger(__name__)
 
 DATA_SUFFIX = ".csv"
 
-# A task costs far more than opening a file, so a job reads the headers only beyond so many files
-# and from so many cores.
-SERIAL_HEADER_LIMIT = 256
-PARALLEL_HEADER_CORES = 64
-
-# A split size that no file reaches. Used as the cost of opening one too, it gives one task a file.
-_WHOLE_FILE_BYTES = 2**42
+# A task costs far more than opening a file, so each reads the headers of at least this many.
+HEADERS_PER_TASK = 64
 
 
 def _plain_path(uri: str) -> str:
@@ -43,47 +41,66 @@ def _plain_path(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+def hidden_files(spark: SparkSession, folder: str, suffix: str = DATA_SUFFIX) -> list[str]:
+    """The files with that suffix that Spark's readers skip, as their names begin with _ or a dot.
+
+    A folder with such a name holds unfinished work. It is not entered, but named in a warning.
+    """
+    files, folders = Files(spark, folder).hidden(folder)
+    if folders:
+        logger.warning("%d hidden folder(s) not read, such as %s", len(folders), folders[0])
+    return [path for path in files if path.endswith(suffix)]
+
+
+def refuse_hidden(paths: Iterable[str]) -> None:
+    """Raise ValueError if any of these data files would be skipped, and so be lost unnoticed."""
+    if names := ", ".join(filter(is_hidden, paths)):
+        raise ValueError(f"cannot read files whose names begin with _ or a dot; rename {names}")
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str = DATA_SUFFIX) -> list[str]:
-    """The files with that suffix in and below ``folder``, which may be a glob pattern."""
-    paths = []
+    """The files with that suffix, hidden ones too, in and below a folder or glob pattern."""
+    paths = set()
     if Files(spark, folder).glob(folder):
         listing = spark.read.text(folder, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-        paths = sorted(map(_plain_path, listing.inputFiles()))
+        paths = {*map(_plain_path, listing.inputFiles()), *hidden_files(spark, folder, suffix)}
     if not paths:
         raise FileNotFoundError(f"no *{suffix} files in {folder}")
-    return paths
+    return sorted(paths)
 
 
-def read_headers(spark: SparkSession, paths: Sequence[str], encoding: str) -> dict[str, str | None]:
-    """Each file's header, which is its first line that is not blank; None for an empty file."""
-    if not paths:
-        return {}
-    cores = spark.sparkContext.defaultParallelism
-    if len(paths) <= SERIAL_HEADER_LIMIT or cores < PARALLEL_HEADER_CORES:
-        first_lines = Files(spark, paths[0]).first_lines(paths)
-    else:
-        first_lines = _first_lines_in_parallel(spark, paths)
-    return {
-        path: line and line.removeprefix(BOM_UTF8).decode(encoding, errors="replace")
-        for path, line in first_lines.items()
-    }
-
-
-def _first_lines_in_parallel(spark: SparkSession, paths: Sequence[str]) -> dict[str, bytes | None]:
-    """Give every file a task of its own that stops after one line."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if key.startswith("fs."):
-            session.conf.set(key, value)
-    session.conf.set("spark.sql.files.maxPartitionBytes", _WHOLE_FILE_BYTES)
-    session.conf.set("spark.sql.files.openCostInBytes", _WHOLE_FILE_BYTES)
-    session.conf.unset("spark.sql.files.maxPartitionNum")
-    files = session.read.text([escape_glob(path) for path in paths])
-    text = F.col("value")
-    lines = files.where(~is_blank(text)).select("_metadata.file_path", text.cast("binary"))
-    first_lines = lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()
-    empty = dict.fromkeys(map(_plain_path, files.inputFiles()))
-    return empty | {_plain_path(uri): bytes(line) for uri, line in first_lines}
+def _first_line(stream: pa.NativeFile, encoding: str) -> str | None:
+    with TextIOWrapper(stream, LATIN_1) as lines:
+        for line in lines:
+            if (raw := line.rstrip("\n").encode(LATIN_1)).strip():
+                return raw.removeprefix(BOM_UTF8).decode(encoding, errors="replace")
+    return None
+
+
+def read_headers(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
+    """Each ``path`` with its ``header``, the first line that is not blank, read by the executors.
+
+    The header is null for an empty file, and for one that is no data file, which is not opened.
+    """
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_folder = cache(task_file_system)
+
+        def header_of(path: str) -> str | None:
+            if not path.endswith(DATA_SUFFIX):
+                return None
+            folder, _, name = path.rpartition("/")
+            file_system, folder = open_folder(f"{folder}/")
+            stream = file_system.open_input_stream(f"{folder.rstrip('/')}/{name}")
+            return _first_line(stream, encoding)
+
+        for batch in batches:
+            headers = map(header_of, batch["path"].to_pylist())
+            yield batch.append_column("header", pa.array(headers, pa.string()))
+
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    n_tasks = max(ceil(len(paths) / HEADERS_PER_TASK), 1)
+    return listed.coalesce(n_tasks).mapInArrow(read, "path string, header string")
 
 
 def decoded_path(encoded: Column) -> Column:
@@ -116,7 +133,7 @@ def _scan(
         sep=SEPARATOR,
         escape='"',
         header=True,
-        encoding=source.encoding,
+        encoding=scanned_as(source.encoding),
     )
     return fields.selectExpr(
         "_metadata.file_name",
@@ -128,15 +145,19 @@ def read_files(spark: SparkSession, paths: Sequence[str], source: Source) -> Dat
     """One typed row per data line of the files: ``file_name`` and the source's columns.
 
     A value is null if its field is empty, is cut off, is not in the file or is not of the
-    column's type. Unknown columns, surplus fields and blank lines are ignored.
+    column's type. Unknown columns, surplus fields and blank lines are ignored. A file that Spark
+    would skip for its name is refused.
     """
+    refuse_hidden(paths)
+    headers = read_headers(spark, paths, source.encoding)
     by_layout = defaultdict(list)
-    for path, header in read_headers(spark, paths, source.encoding).items():
-        by_layout[_layout(header, source)].append(path)
-    scans = [_scan(spark, files, layout, source) for layout, files in by_layout.items()]
+    for header, files in headers.groupBy("header").agg(F.collect_list("path")).collect():
+        by_layout[_layout(header, source)] += files
+    scans = [_scan(spark, sorted(by_layout[layout]), layout, source) for layout in sorted(by_layout)]
+    texts = {name: restored(F.col(name), source.encoding) for name in source.columns}
     return reduce(DataFrame.unionByName, scans).select(
         decoded_path(F.col("file_name")).alias("file_name"),
-        *(to_type(F.col(name), kind).alias(name) for name, kind in source.columns.items()),
+        *(to_type(texts[name], kind).alias(name) for name, kind in source.columns.items()),
     )
 
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from vidalens.files import is_hidden
 from vidalens.functions.delimited import column_names, is_blank
+from vidalens.scratch import checkpointed
 from vidalens.sources.delivery import DATA_SUFFIX, decoded_path, list_files, read_headers
+from vidalens.sources.encodings import restored, scanned_as
 from vidalens.sources.schemas import Source
 
 # Control characters that no text holds in a row: with them as separator, a line is one field.
@@ -30,11 +32,13 @@ class RawDelivery:
         source: what the files should hold.
         files: ``file_name`` and the header's ``columns`` of every file, stray ones included.
         lines: ``file_name`` and ``line_text`` of the non-blank data lines of the ``.csv`` files.
+        hidden: the ``.csv`` files that Spark skips for their names, so that ``lines`` lacks them.
     """
 
     source: Source
     files: DataFrame
     lines: DataFrame
+    hidden: tuple[str, ...] = ()
 
     @classmethod
     def from_table(cls, archive: DataFrame, source: Source) -> RawDelivery:
@@ -44,7 +48,7 @@ class RawDelivery:
         """
         text = F.col("raw_line")
         if isinstance(archive.schema["raw_line"].dataType, BinaryType):
-            text = F.decode(text, source.encoding)
+            text = restored(F.decode(text, scanned_as(source.encoding)), source.encoding)
         headers = archive.where(F.col("line_no") == 0).select("file_name", text.alias("header"))
         files = archive.select("file_name").distinct().join(headers, "file_name", "left")
         lines = _spread(archive).where(is_data_file() & (F.col("line_no") > 0) & ~is_blank(text))
@@ -57,22 +61,20 @@ class RawDelivery:
         Stray files are listed, but not opened.
         """
         paths = list_files(spark, folder, suffix="")
-        data_files = [path for path in paths if path.endswith(DATA_SUFFIX)]
-        headers = dict.fromkeys(paths) | read_headers(spark, data_files, source.encoding)
-        files = spark.createDataFrame(
-            pa.table({"file_name": list(headers), "header": pa.array(headers.values(), "string")})
-        )
+        hidden = tuple(path for path in paths if path.endswith(DATA_SUFFIX) and is_hidden(path))
+        files = checkpointed(read_headers(spark, paths, source.encoding).toDF("file_name", "header"))
+        text = restored(F.col("line_text"), source.encoding).alias("line_text")
         lines = spark.read.csv(
             folder,
             schema="line_text string",
             sep=_NO_SEPARATOR,
             quote="",
             header=True,
-            encoding=source.encoding,
+            encoding=scanned_as(source.encoding),
             pathGlobFilter=f"*{DATA_SUFFIX}",
             recursiveFileLookup=True,
-        ).select(decoded_path(F.col("_metadata.file_path")).alias("file_name"), "line_text")
-        return cls(source, _with_columns(files), lines)
+        ).select(decoded_path(F.col("_metadata.file_path")).alias("file_name"), text)
+        return cls(source, _with_columns(files), lines, hidden)
 
 
 def _spread(archive: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from vidalens.sources.encodings import standard_name
+
 ENROLMENT = {
     "id_beneficiario": "bigint",
     "cd_operadora": "bigint",
@@ -56,7 +58,7 @@ class Source:
         name: how reports call the source.
         columns: the columns of the typed table, with their SQL types.
         required: header names without which a file distorts the indicators.
-        encoding: character set of the files.
+        encoding: character set of the files; one that cannot be read is refused.
         headers: the header name of each column for which that is not its name in upper case.
     """
 
@@ -66,6 +68,9 @@ class Source:
     encoding: str
     headers: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "encoding", standard_name(self.encoding))
+
     def header_of(self, column: str) -> str:
         """What the files call a column."""
         return self.headers.get(column, column.upper())

@@ -9,7 +9,7 @@ from vidalens.operators.demographics import age_tallies
 from vidalens.rules import Rules
 from vidalens.sinks.pinned_rules import pin_rules
 from vidalens.sinks.versions import VersionedTable
-from vidalens.sources.delivery import DATA_SUFFIX, read_files
+from vidalens.sources.delivery import DATA_SUFFIX, hidden_files, read_files, refuse_hidden
 from vidalens.sources.schemas import BENEFICIARY_FILES, Source, ddl
 from vidalens.streaming.base import StreamJob, landing_reader
 
@@ -21,7 +21,8 @@ class FileIngest(StreamJob):
     """Appends each new file's typed rows to the table ``rows``, and its age bands to ``counts``.
 
     The stream carries only the paths of new files. Their content goes through the batch reader,
-    which honours each file's own header and splits a large file over many tasks.
+    which honours each file's own header and splits a large file over many tasks. A data file that
+    the stream would skip for its name stops the job, at its start or its next batch.
     """
 
     def __init__(
@@ -44,12 +45,17 @@ class FileIngest(StreamJob):
             spark, f"{self.root}/counts", ddl({**_KEYS, **dict.fromkeys(BAND_COUNTS, "bigint")})
         )
 
+    def _refuse_hidden(self) -> None:
+        refuse_hidden(hidden_files(self.spark, self._landing))
+
     def stream(self) -> DataFrame:
+        self._refuse_hidden()
         reader = landing_reader(self.spark, self._files_per_batch).schema(_BINARY_FILE)
         files = reader.load(self._landing, "binaryFile", pathGlobFilter=f"*{DATA_SUFFIX}")
         return files.select("path")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._refuse_hidden()
         paths = [row.path for row in batch.collect()]
         if not paths:
             return
