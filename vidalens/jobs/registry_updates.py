@@ -1,12 +1,13 @@
 """Keeping a stored registry, and counts of it, up to date from a feed of movements.
 
-Nothing here rewrites or recounts the registry for a batch. A batch adds to a log only the
-movements that win over everything applied before, and the rest is derived from that log.
+A batch adds to a log only the movements that win over everything applied before. The merged
+registry and the corrections of the counts are derived from that log.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,15 @@ from vidalens.functions.measures import (
     totals,
 )
 from vidalens.operators.demographics import age_tallies, with_ratios
+from vidalens.operators.id_blocks import SMALL_ROW_GROUPS, clustered, in_blocks_of, with_id_block
 from vidalens.operators.lookups import lookup
-from vidalens.operators.movements import MOVEMENT_ORDER, apply_movements, is_deletion, superseding
+from vidalens.operators.movements import (
+    MOVEMENT_ORDER,
+    apply_movements,
+    is_deletion,
+    newest,
+    superseding,
+)
 from vidalens.rules import Rules
 from vidalens.scratch import as_table
 from vidalens.sinks.pinned_rules import pin_rules
@@ -30,9 +38,6 @@ from vidalens.sinks.versions import VersionedTable
 # The version of a registry to which no batch has been applied. Batches count from 1.
 EXTRACT = 0
 
-# Rewriting the registry pays off once the log holds this many movements per stored row.
-COMPACTION_SHARE = 0.25
-
 # What decides how an enrolment counts in the demographic figures.
 _COUNTED = ("cd_operadora", "dt_nascimento", "cd_bene_motiv_cancelamento")
 
@@ -50,10 +55,15 @@ class MovementLog:
 
     Each comes with the ``remembered`` columns of the one that it replaced, as ``previous``.
     Deletions stay in the log, which is what keeps a late older movement from reviving an id.
+
+    So that a batch need not look through all earlier ones, those are summed up as by the digits
+    of a binary counter: summary 12 has each enrolment's newest movement of the batches 9 to 12,
+    summary 8 of the batches 1 to 8. Of these few, a batch reads only its own blocks of ids.
     """
 
     def __init__(self, spark: SparkSession, root: str, remembered: Sequence[str] = ()) -> None:
         self._table = VersionedTable(spark, root)
+        self._summaries = VersionedTable(spark, f"{root}_summaries")
         self._remembered = remembered
 
     def version(self) -> int:
@@ -67,13 +77,33 @@ class MovementLog:
 
     def merge(self, movements: DataFrame) -> None:
         """Log a batch. Copies, outdated movements and a repeated batch add nothing."""
-        logged = self.since(EXTRACT)
-        applied = movements.limit(0) if logged is None else logged
-        self._table.write(superseding(movements, applied, self._remembered), self.version() + 1)
+        version, applied = self.version(), movements.limit(0)
+        if version > EXTRACT:
+            applied = reduce(DataFrame.union, self._covering(EXTRACT, version))
+            applied = applied.where(in_blocks_of(movements))
+        winning = superseding(movements, applied, self._remembered)
+        self._table.write(clustered(winning), version + 1, **SMALL_ROW_GROUPS)
+
+    def _covering(self, after: int, last: int) -> Iterator[DataFrame]:
+        """The summaries that together cover the batches ``after`` one number up to the ``last``."""
+        while last > after:
+            yield self._summary(last)
+            last &= last - 1
+
+    def _summary(self, last: int) -> DataFrame:
+        """The summary that ends with this batch, stored on first use. An odd batch is its own."""
+        columns = ("id_beneficiario", *MOVEMENT_ORDER, *self._remembered, "id_block")
+        if last % 2:
+            return self._table.read([last]).select(*columns)
+        if not self._summaries.has(last):
+            own = self._table.read([last]).select(*columns)
+            covered = reduce(DataFrame.union, self._covering(last & last - 1, last - 1), own)
+            self._summaries.write(clustered(newest(covered)), last, **SMALL_ROW_GROUPS)
+        return self._summaries.read([last])
 
 
 class RegistryStore:
-    """The registry as a snapshot and the movements logged since.
+    """The registry as a stored table, beside the log of the movements merged into it.
 
     Every row carries ``id_movimento``, the movement that it stems from, or null for the extract's.
     """
@@ -87,35 +117,30 @@ class RegistryStore:
         unmoved = extract.withColumn("id_movimento", F.lit(None).cast("bigint"))
         self._snapshots.write(unmoved, EXTRACT)
 
-    def merge(self, movements: DataFrame) -> None:
-        """Apply a batch; ``read`` shows its effect as soon as this returns."""
-        self._log.merge(movements)
+    def merge(self, *batches: DataFrame) -> None:
+        """Apply the batches in turn, and store the merged registry once.
 
-    def merge_by_month(self, movements: DataFrame) -> None:
-        """Apply a feed as one batch per month of arrival, then ``compact`` if that is due."""
-        for batch in monthly_batches(movements):
-            self.merge(batch)
-        self.compact()
+        That includes batches which a run has logged before it was stopped.
+        """
+        for batch in batches:
+            self._log.merge(batch)
+        if (pending := self._log.since(self._snapshots.latest() or EXTRACT)) is not None:
+            self._snapshots.write(apply_movements(self.read(), pending), self._log.version())
 
-    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
-        snapshot = self._snapshots.versions()[-1:]
-        return self._snapshots.read(snapshot), self._log.since(snapshot[0])
+    def merge_by_month(self, movements: DataFrame) -> None:
+        """Apply a feed as one batch per month of arrival."""
+        self.merge(*monthly_batches(movements))
 
     def read(self) -> DataFrame:
-        """The registry with every merged batch applied."""
-        rows, pending = self._parts()
-        return rows if pending is None else apply_movements(rows, pending)
+        """The stored registry as of the last finished merge, by a plain scan."""
+        return self._snapshots.read_latest()
 
-    def compact(self, min_share: float = COMPACTION_SHARE) -> bool:
-        """Write a new snapshot, so that reads need no join; returns whether one was written.
 
-        Nothing is done while the logged movements are fewer than ``min_share`` of the stored rows.
-        """
-        rows, pending = self._parts()
-        due = pending is not None and pending.count() >= min_share * rows.count()
-        if due:
-            self._snapshots.write(apply_movements(rows, pending), self._log.version())
-        return due
+def stored_by_id(extract: DataFrame, root: str) -> DataFrame:
+    """What a ``DemographicsView`` needs of an extract, stored once so that refreshes skip most."""
+    table = VersionedTable(extract.sparkSession, root)
+    counted = extract.select("id_beneficiario", *_COUNTED)
+    return table.read([table.write(clustered(counted), EXTRACT, **SMALL_ROW_GROUPS)])
 
 
 class DemographicsView:
@@ -127,7 +152,7 @@ class DemographicsView:
     """
 
     def __init__(self, extract: DataFrame, root: str, rules: Rules) -> None:
-        self._extract = extract.select("id_beneficiario", *_COUNTED)
+        self._extract = with_id_block(extract).select("id_beneficiario", *_COUNTED, "id_block")
         self._rules = rules
         spark = extract.sparkSession
         pin_rules(spark, root, rules)
@@ -143,7 +168,9 @@ class DemographicsView:
     def refresh(self, movements: DataFrame, keep_snapshots: int = 10) -> None:
         """Apply a batch of movements to the saved figures."""
         since, saved = self._current.latest() or EXTRACT, self.read()
-        self._log.merge(movements.select(*self._extract.columns, *MOVEMENT_ORDER, "tp_movimento"))
+        self._log.merge(
+            movements.select("id_beneficiario", *_COUNTED, *MOVEMENT_ORDER, "tp_movimento")
+        )
         measures = beneficiary_measures(self._rules, weight=F.col("sign"))
         changes = self._signed_changes(self._log.since(since))
         corrections = changes.select("cd_operadora", *named(measures))
@@ -191,7 +218,8 @@ class DemographicsView:
         movement before it.
         """
         first_moved = logged.where(F.col("previous").isNull()).select("id_beneficiario")
-        extracted = lookup(self._extract, first_moved, ["id_beneficiario"], "left_semi")
+        nearby = self._extract.where(in_blocks_of(first_moved))
+        extracted = lookup(nearby, first_moved, ["id_beneficiario"], "left_semi")
         superseded = logged.select("previous.*").where(~is_deletion())
         entered = logged.where(~is_deletion())
 

@@ -51,7 +51,7 @@ def superseding(
     """
     candidates = newest(movements)
     previous = (
-        applied.join(candidates, "id_beneficiario", "left_semi")
+        lookup(applied, movements.select("id_beneficiario"), ["id_beneficiario"], "left_semi")
         .groupBy("id_beneficiario")
         .agg(F.max(F.struct(*MOVEMENT_ORDER, *remembered)).alias("previous"))
     )

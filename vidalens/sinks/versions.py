@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +68,11 @@ class VersionedTable:
         return max(self._folders(), default=None)
 
     def write(
-        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        partition_by: Sequence[str] = (),
+        **options: str,
     ) -> int:
         """Write a version, by default the next one. A finished version is left as it is."""
         finished = self._folders()
@@ -75,7 +81,7 @@ class VersionedTable:
         if version not in finished:
             folder = f"{self.root}/v{version:06}-{uuid4().hex[:8]}"
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(folder, partitionBy=list(partition_by) or None)
+            writer.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
             self._schema = rows.schema
             self._written.append(folder)
             logger.info("saved %s", folder)
@@ -107,14 +113,22 @@ class VersionedTable:
         """All appended batches."""
         return self._scan(self._folders().values())
 
+    def _partition_folders(self) -> dict[int, dict[str, str]]:
+        def by_name(folder: str) -> dict[str, str]:
+            paths = self._files.glob(f"{escape_glob(folder)}/*=*")
+            return {path.rpartition("/")[2]: path for path in paths}
+
+        return {version: by_name(folder) for version, folder in sorted(self._folders().items())}
+
     def read_latest_partitions(self) -> DataFrame:
         """Each partition as of the newest version that has it, without the partition column."""
-        newest = {
-            partition.rpartition("/")[2]: partition
-            for _, folder in sorted(self._folders().items())
-            for partition in self._files.glob(f"{escape_glob(folder)}/*=*")
-        }
-        return self._scan(newest.values())
+        return self._scan(reduce(or_, self._partition_folders().values(), {}).values())
+
+    def read_partition_history(self, name: str) -> Iterator[tuple[list[str], DataFrame]]:
+        """For each version with the partition ``name``: all its partitions, and that one's rows."""
+        for partitions in self._partition_folders().values():
+            if name in partitions:
+                yield list(partitions), self._scan([partitions[name]])
 
 
 def publish(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
