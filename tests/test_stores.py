@@ -17,7 +17,12 @@ from tests.support import (
 )
 from vidalens import Rules
 from vidalens.jobs.indicator_store import IndicatorStore
-from vidalens.jobs.registry_updates import DemographicsView, RegistryStore, monthly_batches
+from vidalens.jobs.registry_updates import (
+    DemographicsView,
+    MovementLog,
+    RegistryStore,
+    monthly_batches,
+)
 from vidalens.jobs.state_store import StateStore
 from vidalens.operators.beneficiaries import REPORTED_COLUMNS
 from vidalens.plans.updates import BENEFICIARY_UPSERT_SQL, DEMOGRAPHICS_INCREMENTAL_REFRESH_SQL
@@ -120,28 +125,56 @@ def test_a_reload_replaces_exactly_the_delivered_states(spark, tmp_path, regroup
     assert others and others.items() <= file_states(tmp_path).items()
 
 
+def test_every_delivery_keeps_its_rows_without_a_state_once(spark, tmp_path):
+    store = StateStore(spark, str(tmp_path / "store"))
+    assert store.set_aside().isEmpty()
+    deliveries = [["1;SP", "7;", "7;"], ["1;RJ", "7;", "7;"], ["1;SP", "7;", "7;"], ["1;SP", "8;"]]
+    for number, lines in enumerate(deliveries):
+        store.reload(write_files(tmp_path / str(number), {"a.csv": ["CD_OPERADORA;SG_UF", *lines]}))
+    assert rows(store.set_aside(), "cd_operadora") == [(7,)] * 4 + [(8,)]
+
+
 def shuffled_batches(movements, seed):
     """Three batches in no order of time, of which one comes twice."""
     slot = F.pmod(F.hash("_metadata.row_index", F.lit(seed)), F.lit(3))
     return [movements.where(slot == n) for n in Random(seed).sample([0, 1, 2, 0], 4)]
 
 
-@pytest.mark.parametrize("compact_after", [None, 1])
-def test_the_registry_does_not_depend_on_batches_or_their_order(
-    spark, tmp_path, odd_tables, compact_after
+@pytest.mark.parametrize("stopped_batch", [None, 1])
+def test_the_registry_does_not_depend_on_batches_their_order_or_a_stop(
+    spark, tmp_path, odd_tables, stopped_batch
 ):
     registry = Registry(spark, odd_tables)
     for number, batch in enumerate(shuffled_batches(registry.movements, seed=3)):
         store = RegistryStore(spark, str(tmp_path))
         store.create(registry.beneficiaries)
-        store.merge(batch)
-        if number == compact_after:
-            assert not store.compact(min_share=1)
-            assert store.compact(min_share=0)
-    stored = store.read().select("id_beneficiario", *REPORTED_COLUMNS, "id_movimento")
+        if number == stopped_batch:
+            with stop_at("registry"), pytest.raises(Stopped):
+                store.merge(batch)
+        else:
+            store.merge(batch)
+    stored = read_published(spark, f"{tmp_path}/registry")
+    stored = stored.select("id_beneficiario", *REPORTED_COLUMNS, "id_movimento")
     assert_matches_sql(stored, BENEFICIARY_UPSERT_SQL, odd_tables)
 
 
+def test_even_one_movement_is_merged_into_the_stored_table(spark, tmp_path, odd_tables):
+    registry, store = Registry(spark, odd_tables), RegistryStore(spark, str(tmp_path))
+    movement = registry.movements.where("tp_movimento = 'INCLUSAO'").orderBy("id_movimento").limit(1)
+    store.create(registry.beneficiaries)
+    store.merge_by_month(movement)
+    moved = read_published(spark, f"{tmp_path}/registry").select("id_movimento").dropna()
+    assert rows(moved) == rows(movement, "id_movimento")
+
+
+def test_a_long_log_remembers_the_newest_movement_through_its_summaries(spark, tmp_path):
+    log, times = MovementLog(spark, f"{tmp_path}/log"), [5, 1, 2, 7, 6, 3, 8, 4]
+    for time in times:
+        log.merge(spark.sql(f"SELECT 1L id_beneficiario, {time} dt_movimento, 0 id_movimento"))
+    logged = rows(log.since(0), "dt_movimento", "previous.dt_movimento")
+    assert logged == [(5, None), (7, 5), (8, 7)]
+
+
 def test_monthly_batches_divide_the_feed_by_month_of_arrival(spark, odd_tables):
     movements = Registry(spark, odd_tables).movements
     batches = [batch.collect() for batch in monthly_batches(movements)]

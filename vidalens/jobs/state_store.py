@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from vidalens.sources.schemas import BENEFICIARY_FILES, ENROLMENT, Source, ddl
 # The version that holds the first extract. Deliveries count from 1.
 _EXTRACT = 0
 
+_SET_ASIDE = "set-aside"
+
 
 def _folder_key() -> Column:
     """The folder of a row's exact ``sg_uf``.
@@ -50,7 +54,7 @@ class StateStore:
         placed = rows.select(
             *(F.col(name).cast(data_type) for name, data_type in ENROLMENT.items()),
             F.lit(version != _EXTRACT).alias("reloaded"),
-        ).withColumn("state", F.when(_is_set_aside(), "set-aside").otherwise(_folder_key()))
+        ).withColumn("state", F.when(_is_set_aside(), _SET_ASIDE).otherwise(_folder_key()))
         if self._regroup:
             placed = placed.hint("rebalance", "state")
         self._table.write(placed, version, partition_by=["state"])
@@ -72,8 +76,16 @@ class StateStore:
         return self._table.read_latest_partitions().where(~_is_set_aside())
 
     def set_aside(self) -> DataFrame:
-        """The rows without a state, of the last delivery that had any."""
-        return self._table.read_latest_partitions().where(_is_set_aside()).select(*ENROLMENT)
+        """The rows without a state, of all deliveries.
+
+        A delivery of the same states with the same such rows is a repeat, and adds nothing.
+        """
+        content = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))
+        deliveries = {
+            (*states, rows.agg(content).first()): rows
+            for states, rows in self._table.read_partition_history(f"state={_SET_ASIDE}")
+        }
+        return reduce(DataFrame.union, deliveries.values(), self.read().limit(0)).select(*ENROLMENT)
 
     def band_counts(self, rules: Rules) -> DataFrame:
         """The age bands per state and operator."""
