@@ -3,15 +3,18 @@
 import csv
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import file_states, ordered, rows, write_files
+from tests.support import Stopped, file_states, ordered, rows, write_files
 from vidalens import Rules
 from vidalens.jobs.indicators import (
+    MANIFEST_FILE,
     DeliveryFolders,
     export_indicators,
     feed_dashboard,
+    read_records,
     save_indicator_table,
 )
 from vidalens.jobs.operator_list import save_operator_list
@@ -67,7 +70,27 @@ def test_a_second_export_replaces_its_records_and_nothing_else(spark, tmp_path,
     saved = export_indicators(spark, delivery, operator_list(spark, [5711]), output, Rules(2025))
     assert rows(saved, "cd_operadora", "p15", "p60") == [(5711, 0, 2)]
     left = sorted(path.name for path in Path(output).glob("[!.]*"))
-    assert left == ["notes.csv", "operadora_5711.csv", "operadora_8.csv"]
+    assert left == [MANIFEST_FILE, "notes.csv", "operadora_5711.csv", "operadora_8.csv"]
+    assert rows(read_records(spark, output), "cd_operadora", "p60") == [(5711, 2)]
+    assert export_indicators(spark, delivery, operator_list(spark, []), output, RULES).isEmpty()
+
+
+def test_the_records_of_a_stopped_export_are_not_read_as_one_run(spark, tmp_path, delivery):
+    arguments = (spark, delivery, operator_list(spark, [5711, 8]), str(tmp_path / "out"))
+    export_indicators(*arguments, RULES)
+    stopping = patch("vidalens.jobs.indicators.write_record_files", side_effect=Stopped)
+    with stopping, pytest.raises(Stopped):
+        export_indicators(*arguments, Rules(2025))
+    with pytest.raises(FileNotFoundError, match="did not finish"):
+        read_records(spark, str(tmp_path / "out"))
+
+
+def test_a_record_can_start_with_an_unnamed_index_column(spark, tmp_path, delivery):
+    arguments = (spark, delivery, operator_list(spark, [5711]), str(tmp_path / "out"), RULES)
+    plain = rows(export_indicators(*arguments))
+    assert rows(export_indicators(*arguments, index_column=True)) == plain
+    header, record = (tmp_path / "out/operadora_5711.csv").read_text("utf-8").splitlines()
+    assert header.startswith(",Beneficiários Totais,") and record.startswith("0,3,")
 
 
 def test_the_dashboard_takes_a_code_or_a_list_position(spark, tmp_path, delivery):

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidalens.files import escape_glob
+from vidalens.files import Files, escape_glob
 from vidalens.operators.cards import dashboard_figures
 from vidalens.operators.indicators import indicator_table
 from vidalens.rules import Rules
@@ -37,6 +38,7 @@ RECORD_COLUMNS = (
     ("media_anos", "IDADE MÉDIA", "double"),
 )
 RECORD_PREFIX = "operadora_"
+MANIFEST_FILE = "_last_export.json"
 DASHBOARD_FILE = "cards.jsonl"
 
 
@@ -64,25 +66,38 @@ class DeliveryFolders:
         return [RawDelivery.from_folder(spark, *delivered) for delivered in self._sources()]
 
 
-def write_records(records: DataFrame, folder: str) -> None:
-    """Save each operator's record as ``operadora_<code>.csv``, replacing an earlier one."""
-    write_record_files(
+def write_records(records: DataFrame, folder: str, index_column: bool = False) -> None:
+    """Save each operator's record as ``operadora_<code>.csv``, replacing an earlier one.
+
+    A manifest lists the files of this run, as those of other operators may be from older ones. It
+    is voided while files are replaced. With ``index_column``, a record starts with an unnamed 0,
+    for readers that take the first column as the row's label.
+    """
+    files, manifest = Files(records.sparkSession, folder), f"{folder}/{MANIFEST_FILE}"
+    if files.exists(manifest):
+        files.write_line(manifest, json.dumps(None))
+    names = write_record_files(
         records.dropDuplicates(["cd_operadora"]),
         folder,
         F.concat(F.lit(RECORD_PREFIX), F.col("cd_operadora").cast("string")),
+        *([F.lit(0).alias("")] if index_column else []),
         *(F.col(name).alias(label) for name, label, _ in RECORD_COLUMNS),
     )
+    files.write_line(manifest, json.dumps({"files": names, "index_column": index_column}))
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that ``write_records`` saved, with the operator code from the file name."""
+    """The records that the last ``write_records`` saved, with the code from the file name."""
+    manifest = json.loads(Files(spark, folder).read_line(f"{folder}/{MANIFEST_FILE}"))
+    if manifest is None:
+        raise FileNotFoundError(f"the last export to {folder} did not finish; run it again")
+    index = {"index": "int"} if manifest["index_column"] else {}
     saved = spark.read.csv(
-        escape_glob(folder),
-        schema=ddl({label: data_type for _, label, data_type in RECORD_COLUMNS}),
+        [escape_glob(f"{folder}/{name}") for name in manifest["files"]],
+        schema=ddl(index | {label: data_type for _, label, data_type in RECORD_COLUMNS}),
         header=True,
-        enforceSchema=False,
+        enforceSchema=bool(index),
         mode="FAILFAST",
-        pathGlobFilter=f"{RECORD_PREFIX}*.csv",
     )
     code = F.regexp_substr(F.col("_metadata.file_name"), F.lit("-?[0-9]+")).try_cast("bigint")
     return saved.select(
@@ -96,13 +111,14 @@ def export_indicators(
     operators: DataFrame,
     output: str,
     rules: Rules | None = None,
+    index_column: bool = False,
 ) -> DataFrame:
     """From the delivered files to one saved record per operator on the work list.
 
     Each source is read once, however long the list. Returns the list with its records as they
     were read back from the saved files.
     """
-    write_records(indicator_table(*delivery.read(spark), rules, operators), output)
+    write_records(indicator_table(*delivery.read(spark), rules, operators), output, index_column)
     saved = operators.join(read_records(spark, output), "cd_operadora")
     return saved.select(*operators.columns, *(name for name, _, _ in RECORD_COLUMNS))
 

@@ -25,13 +25,21 @@ def write_file(rows: DataFrame, path: str, file_format: str, **options: str | bo
     logger.info("saved %s", path)
 
 
-def write_record_files(records: DataFrame, folder: str, stem: Column, *columns: Column) -> None:
-    """Write ``columns`` of each record, with a header, to the UTF-8 file ``<stem>.csv``."""
+def write_record_files(
+    records: DataFrame, folder: str, stem: Column, *columns: Column
+) -> list[str]:
+    """Write ``columns`` of each record, with a header, to the UTF-8 file ``<stem>.csv``.
+
+    Returns the names of the files.
+    """
     files = Files(records.sparkSession, folder)
     by_file = records.select(stem.alias("stem"), *columns).repartition("stem")
     with files.staging_folder(folder) as staging:
-        by_file.write.partitionBy("stem").csv(staging, mode="append", header=True, encoding="UTF-8")
+        writer = by_file.write.partitionBy("stem")
+        writer.csv(staging, mode="append", header=True, encoding="UTF-8", emptyValue="")
         parts = files.glob(f"{escape_glob(staging)}/stem=*/part-*")
-        for part in parts:
-            files.move(part, f"{folder}/{part.split('/')[-2].removeprefix('stem=')}.csv")
-    logger.info("saved %d records in %s", len(parts), folder)
+        names = [f"{part.split('/')[-2].removeprefix('stem=')}.csv" for part in parts]
+        for part, name in zip(parts, names):
+            files.move(part, f"{folder}/{name}")
+    logger.info("saved %d records in %s", len(names), folder)
+    return names
