@@ -20,6 +20,7 @@ from vidalens.streaming.indicators import (
     STATE_PARTITIONS,
     ActiveDemographicsStream,
     IndicatorStream,
+    small_state_session,
 )
 from vidalens.streaming.movements import DailyMovements, MovementValidation
 
@@ -181,6 +182,12 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     assert rows(job.read(), "cd_operadora", "total") == [(1, 1)]
 
 
+def test_a_landed_file_that_spark_would_skip_stops_the_job_by_name(spark, tmp_path):
+    landing = write_files(tmp_path / "in", {"a.csv": ["CD_OPERADORA"], "_b.csv": ["CD_OPERADORA"]})
+    with pytest.raises(ValueError, match="_b.csv"):
+        FileIngest(spark, landing, str(tmp_path / "out"), RULES).catch_up()
+
+
 def test_a_job_that_has_lost_its_progress_refuses_to_go_on(tmp_path, movements):
     finish(DailyMovements(movements, str(tmp_path / "out")))
     (tmp_path / "out" / "progress").rename(tmp_path / "mislaid")
@@ -190,8 +197,9 @@ def test_a_job_that_has_lost_its_progress_refuses_to_go_on(tmp_path, movements):
 
 def test_the_indicator_state_stays_small_in_a_wide_session(spark, tmp_path, odd_tables, configure):
     configure("spark.sql.shuffle.partitions", "500")
-    people = landed(spark, odd_tables, "beneficiaries", schemas.BENEFICIARIES, tmp_path)
-    plans = landed(spark, odd_tables, "plan_hospitals", schemas.PLAN_HOSPITALS, tmp_path)
+    narrow = small_state_session(spark)
+    people = landed(narrow, odd_tables, "beneficiaries", schemas.BENEFICIARIES, tmp_path)
+    plans = landed(narrow, odd_tables, "plan_hospitals", schemas.PLAN_HOSPITALS, tmp_path)
     finish(IndicatorStream(people, plans, str(tmp_path / "out"), RULES))
     assert len(list(tmp_path.glob("out/progress/state/0/[0-9]*"))) == STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"

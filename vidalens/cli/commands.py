@@ -40,7 +40,11 @@ from vidalens.sources.operator_list import read_operator_list
 from vidalens.sources.tables import Registry
 from vidalens.streaming.base import StreamJob, read_landing
 from vidalens.streaming.file_ingest import FileIngest
-from vidalens.streaming.indicators import ActiveDemographicsStream, IndicatorStream
+from vidalens.streaming.indicators import (
+    ActiveDemographicsStream,
+    IndicatorStream,
+    small_state_session,
+)
 from vidalens.streaming.movements import DailyMovements, MovementValidation
 
 Run = Callable[[SparkSession, Namespace], DataFrame]
@@ -69,11 +73,16 @@ def command(*options: Options) -> Callable[[Run], Run]:
     return register
 
 
-@command(delivery_options, list_options, rule_options)
+@command(
+    option("--index-column", action="store_true", help="start each record with an unnamed 0"),
+    delivery_options,
+    list_options,
+    rule_options,
+)
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save one indicator record per listed operator, from the delivered files."""
-    operators = list_from(spark, args)
-    return export_indicators(spark, delivery_from(args), operators, args.output, rules_from(args))
+    delivery, operators, rules = delivery_from(args), list_from(spark, args), rules_from(args)
+    return export_indicators(spark, delivery, operators, args.output, rules, args.index_column)
 
 
 @command(
@@ -229,6 +238,7 @@ def stream_files(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def stream_indicators(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the indicator table current while beneficiary and plan rows land as Parquet files."""
+    spark = small_state_session(spark)
     people = read_landing(spark, args.landing, schemas.BENEFICIARIES, args.files_per_batch)
     plans = read_landing(spark, args.plan_landing, schemas.PLAN_HOSPITALS, args.files_per_batch)
     return _follow(IndicatorStream(people, plans, args.output, rules_from(args)), args)

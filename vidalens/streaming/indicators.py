@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from vidalens.functions.measures import (
     beneficiary_measures,
@@ -12,7 +11,7 @@ from vidalens.functions.measures import (
     contract_type,
     named,
 )
-from vidalens.jobs.registry_updates import DemographicsView
+from vidalens.jobs.registry_updates import DemographicsView, stored_by_id
 from vidalens.operators.contracts import with_operator_code
 from vidalens.operators.indicators import combined_tallies, indicator_records
 from vidalens.rules import Rules
@@ -24,10 +23,20 @@ from vidalens.streaming.base import KEPT_SNAPSHOTS, StreamJob
 STATE_PARTITIONS = 8
 
 
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session like the caller's, which is left as it is, with few partitions of stream state."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    return session
+
+
 class IndicatorStream(StreamJob):
     """Keeps the table ``indicators`` equal to the records of all rows that have arrived.
 
-    The state is one row of sums per operator, however many rows have gone by.
+    The state is one row of sums per operator, however many rows have gone by. It has as many
+    partitions as the streams' session shuffles to, so read them in a ``small_state_session``.
     """
 
     output_mode = "complete"
@@ -53,16 +62,6 @@ class IndicatorStream(StreamJob):
         )
         return combined_tallies(people, contracts)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """A stream takes its number of state partitions from the session at the start."""
-        setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, STATE_PARTITIONS)
-        try:
-            return super().start(every)
-        finally:
-            self.spark.conf.set(setting, usual)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._tallies.has(batch_id):
             # Spark saves a batch's state only when all of it is read, also on a repeat.
@@ -82,12 +81,14 @@ class ActiveDemographicsStream(StreamJob):
     """Keeps every operator's figures of active members current from a stream of movements.
 
     Which movement is an enrolment's newest is looked up in the stored log, so lateness has no
-    limit and the executors hold no state.
+    limit and the executors hold no state. Log and extract are stored by blocks of ids, of which a
+    batch reads only those that it touches.
     """
 
     def __init__(self, extract: DataFrame, movements: DataFrame, root: str, rules: Rules) -> None:
         super().__init__(extract.sparkSession, root)
         self._movements = movements
+        extract = stored_by_id(extract, f"{self.root}/extract")
         self._view = DemographicsView(extract, self.root, rules.corrected("active_only"))
         self._view.create()
 
