@@ -3,7 +3,6 @@
 import io
 import re
 from contextlib import redirect_stdout
-from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock, patch
 
@@ -12,12 +11,17 @@ from pyspark.sql import functions as F
 
 from tests.support import STATEMENTS, assert_matches_sql, data_dir, rows
 from vidalens import Rules
+from vidalens.jobs.indicator_store import IndicatorStore
+from vidalens.jobs.registry_updates import DemographicsView, stored_by_id
 from vidalens.operators import lookups
+from vidalens.operators.families.pairs import with_hospitals
 from vidalens.operators.indicators import indicator_table, operator_tallies
 from vidalens.operators.lookups import lookup
 from vidalens.plans.beneficiaries import operator_members
 from vidalens.plans.catalog import REPORTS
 from vidalens.scratch import as_table, new_folder, shared_folder
+from vidalens.sinks.versions import VersionedTable
+from vidalens.sources.operator_list import operator_list
 from vidalens.sources.tables import Registry
 
 RULES = Rules(year=2024)
@@ -44,6 +48,41 @@ def test_a_drill_down_pushes_its_limits_into_the_scan(spark):
     assert "GreaterThanOrEqual(dt_nascimento,1965), LessThanOrEqual(dt_nascimento,2009)" in plan
 
 
+def test_an_upsert_pushes_its_work_list_into_the_scan(spark, tmp_path):
+    beneficiaries = Registry(spark, data_dir("sf0.001")).beneficiaries
+    store = IndicatorStore(spark, str(tmp_path))
+    with patch.object(VersionedTable, "write") as write:
+        store.upsert(beneficiaries, operator_list(spark, [3, 4]), RULES)
+    assert re.search(r"PushedFilters: .*In\(cd_operadora, \[3,4]", plan_of(write.call_args.args[0]))
+
+
+def bytes_read(spark):
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    return statistics.get("file").getLong("bytesRead")
+
+
+def test_a_small_batch_reads_little_of_a_large_extract_and_log(spark, tmp_path, configure):
+    configure("parquet.hadoop.vectored.io.enabled", "false")
+    enrolments = spark.range(2_000_000).selectExpr(
+        "id id_beneficiario",
+        "pmod(hash(id), 300) cd_operadora",
+        "1930 + pmod(hash(id, 1), 90) dt_nascimento",
+        "string(null) cd_bene_motiv_cancelamento",
+    )
+
+    def moved(condition, time):
+        order = f"{time} dt_movimento", "0 id_movimento"
+        return enrolments.where(condition).selectExpr("*", *order, "'EXCLUSAO' tp_movimento")
+
+    view = DemographicsView(stored_by_id(enrolments, f"{tmp_path}/extract"), str(tmp_path), RULES)
+    view.create()
+    view.refresh(moved("id_beneficiario % 3 = 0", time=1))
+    stored, before = sum(path.stat().st_size for path in tmp_path.rglob("part-*")), bytes_read(spark)
+    view.refresh(moved("id_beneficiario IN (3, 4, 1999998)", time=2))
+    assert 0 < bytes_read(spark) - before < stored / 5
+    assert rows(view.read().agg(F.sum("total"))) == [(1_333_332,)]
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 7 and a third have none."""
@@ -90,6 +129,18 @@ def test_a_large_table_is_not_broadcast_and_hot_keys_are_spread(configure, skewe
     assert largest < 24_000 / 6
 
 
+@pytest.mark.usefixtures("too_large_to_broadcast")
+@pytest.mark.parametrize("sides", [("network_a", "network_b"), ("network_b", "network_a")])
+def test_the_pairs_of_one_pivot_are_verified_in_many_tasks(spark, configure, sides):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "32")
+    networks = spark.range(12_000)
+    shards = networks.selectExpr("8 n_parts", "0 shard", "id network", "array(id) hospitals")
+    paired = with_hospitals(networks.selectExpr("id", "7L", "8").toDF(*sides, "n_parts"), shards)
+    per_task = [n for (n,) in rows(paired.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 12_000 and max(per_task) < 12_000 / 5
+
+
 @pytest.mark.usefixtures("too_large_to_broadcast")
 @pytest.mark.parametrize("how", ["left_semi", "left_anti"])
 def test_rows_without_a_partner_are_hardly_ever_shuffled(spark, table, how):
@@ -130,7 +181,9 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
 @pytest.mark.parametrize("master", ["local[2]", "local-cluster[2,1,1024]"])
 def test_a_single_machine_gets_a_temporary_folder_unless_one_is_named(master):
     context = Mock(master=master, getCheckpointDir=lambda: None)
-    assert Path(shared_folder(SimpleNamespace(sparkContext=context, conf={}))).is_dir()
+    with patch("vidalens.scratch.Files") as files:
+        folder = shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    files().make_temporary_folder.assert_called_once_with(folder)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(named) == "hdfs:///shared"
     context.setCheckpointDir.assert_called_with("hdfs:///shared")

@@ -33,9 +33,14 @@ class IndicatorStore:
         self._table.write(_records(age_tallies(beneficiaries.where(has_operator()), rules), rules))
 
     def upsert(self, beneficiaries: DataFrame, operators: DataFrame, rules: Rules) -> None:
-        """Replace or add the records of the listed operators, and keep all others."""
+        """Replace or add the records of the listed operators, and keep all others.
+
+        A work list has no more codes than there are operators, so they go into the scan's filter.
+        """
         codes = operators.select("cd_operadora").distinct()
-        tallies = codes.join(age_tallies(beneficiaries, rules), "cd_operadora", "left")
+        is_listed = F.col("cd_operadora").isin([code for (code,) in codes.dropna().collect()])
+        listed = beneficiaries.where(is_listed)
+        tallies = codes.join(age_tallies(listed, rules), "cd_operadora", "left")
         records = _records(tallies.fillna(0, BAND_COUNTS), rules)
         if self._table.latest() is not None:
             records = self.read().join(codes, "cd_operadora", "left_anti").unionByName(records)

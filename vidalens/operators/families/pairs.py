@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vidalens.operators.components import priority
 from vidalens.operators.families.buckets import ENTRY, part_count
 from vidalens.operators.families.threshold import Threshold
-from vidalens.operators.lookups import lookup
+from vidalens.operators.lookups import lookup, wide_lookup
 from vidalens.scratch import as_table
 
 PIVOTS = 4
@@ -106,6 +106,21 @@ def representative_pairs(placed: DataFrame, chosen: DataFrame) -> DataFrame:
     return _outsiders_with(placed, chosen, "kinds").select(*_PAIR)
 
 
+def with_hospitals(candidates: DataFrame, shards: DataFrame) -> DataFrame:
+    """The stored pairs with the hospitals of both networks, shard by shard.
+
+    A pivot is paired with its whole bucket, so networks that are in many pairs are salted.
+    """
+    listed = shards.select("n_parts", "shard", "network", "hospitals")
+    n_tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paired = candidates.repartition(n_tasks, "network_a", "network_b")
+    for side, keys in (("a", ["n_parts"]), ("b", ["n_parts", "shard"])):
+        network = f"network_{side}"
+        table = listed.toDF("n_parts", "shard", network, f"hospitals_{side}")
+        paired = wide_lookup(paired, table, [network, *keys], candidates.select(network))
+    return paired
+
+
 def verified_edges(pairs: DataFrame, shards: DataFrame, threshold: Threshold) -> DataFrame:
     """The families ``a`` and ``b`` of those pairs that are really linked.
 
@@ -121,12 +136,8 @@ def verified_edges(pairs: DataFrame, shards: DataFrame, threshold: Threshold) ->
         .distinct()
         .withColumn("n_parts", part_count(F.greatest(size_a, size_b)))
     )
-    listed = shards.select("n_parts", "shard", "network", "hospitals")
-    first = listed.toDF("n_parts", "shard", "network_a", "hospitals_a")
-    second = listed.toDF("n_parts", "shard", "network_b", "hospitals_b")
     return (
-        candidates.join(first, ["network_a", "n_parts"])
-        .join(second, ["network_b", "n_parts", "shard"])
+        with_hospitals(as_table(candidates), shards)
         .groupBy(*pair)
         .agg(F.sum(F.size(F.array_intersect("hospitals_a", "hospitals_b"))).alias("shared"))
         .where(threshold.allows(size_a + size_b - 2 * F.col("shared")))

@@ -54,6 +54,21 @@ def _sift(
     return probed.where(maybe).select(*rows.columns), probed.where(~maybe).select(*rows.columns)
 
 
+def _key_hash(table: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
+
+
+def wide_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], key_sample: DataFrame
+) -> DataFrame:
+    """An inner join to a table whose rows are too wide to be broadcast by their number.
+
+    ``key_sample`` is stored and has some of the keys, as skewed as in the rows; hot ones are salted.
+    """
+    hot = _is_hot(key_sample, _key_hash(table, key_sample.columns))
+    return _salted_join(rows, table, keys, hot, "inner")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(table, keys, how)`` for an inner, left, semi or anti join.
 
@@ -64,7 +79,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     n_keys = table.count()
     if n_keys <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
-    key_hash = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(table, keys)
     hot = _is_hot(rows, key_hash)
     if how not in ("left_semi", "left_anti") or n_keys > FILTER_KEYS:
         return _salted_join(rows, table, keys, hot, how)
