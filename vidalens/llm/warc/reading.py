@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from vidalens.files import Files, escape_glob
+from vidalens.files import Files, escape_glob, task_file_system
 from vidalens.llm.warc import records
 from vidalens.operators.lookups import lookup
 from vidalens.scratch import as_table
@@ -59,7 +59,7 @@ def _fetch(wanted: DataFrame, archives: str) -> DataFrame:
     """
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, folder = records.open_folder(archives)
+        file_system, folder = task_file_system(archives)
         for batch in batches:
             places = zip(*batch.select(_RANGE).to_pydict().values())
             for name, in_file in groupby(places, itemgetter(0)):

@@ -10,8 +10,6 @@ from hashlib import sha1
 from urllib.parse import quote, unquote
 from uuid import NAMESPACE_OID, uuid5
 
-from pyarrow.fs import FileSystem
-
 ARCHIVES, INDEX = "archives", "index"
 RESPONSE, REVISIT = "response", "revisit"
 
@@ -38,12 +36,6 @@ class Record:
     payload: bytes | None
 
 
-def open_folder(uri: str) -> tuple[FileSystem, str]:
-    """The file system of a qualified folder, for use inside a task, and the folder's path there."""
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
-
-
 def _labelled(digest: bytes) -> str:
     return f"sha1:{b32encode(digest).decode()}"
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from vidalens.files import Files, escape_glob
+from vidalens.files import Files, escape_glob, task_file_system
 from vidalens.llm.warc import records
 from vidalens.llm.warc.reading import read_index
 from vidalens.operators.lookups import lookup
@@ -37,7 +37,7 @@ class _ArchiveFiles:
     """The files of one attempt of one task, each closed once it has reached ``file_bytes``."""
 
     def __init__(self, folder: str, file_bytes: int) -> None:
-        self._file_system, self._folder = records.open_folder(folder)
+        self._file_system, self._folder = task_file_system(folder)
         self._file_bytes = file_bytes
         self._name, self._stream, self._size = "", None, 0
 
