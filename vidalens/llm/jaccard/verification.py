@@ -100,14 +100,14 @@ def _stray_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     marked = lookup(members, core, ["group", "doc_id"], "left")
     is_stray, weight = F.col("root").isNull(), F.col("weight")
     blocks = marked.groupBy("group").agg(
-        _n_blocks(F.when(is_stray, weight)).alias("n_stray"),
-        _n_blocks(F.when(~is_stray, weight)).alias("n_core"),
+        _n_blocks(F.when(is_stray, weight).otherwise(0)).alias("n_stray"),
+        _n_blocks(F.when(is_stray, 0).otherwise(weight)).alias("n_core"),
     )
     core_block = F.col("n_stray") + _own_block("n_core")
     block = F.when(is_stray, _own_block("n_stray")).otherwise(core_block)
     placed = lookup(marked, as_table(blocks.where(F.col("n_stray") > 0)), ["group"])
     placed = placed.withColumns({"block": block, "is_anchor": F.lit(False)})
-    return in_tiles(placed, F.col("n_stray"))
+    return in_tiles(placed, F.col("n_stray") + F.when(is_stray, F.col("n_core")).otherwise(0))
 
 
 def _groups(candidates: DataFrame) -> DataFrame:
