@@ -6,7 +6,8 @@ segments. Linked sets differ in few shingles, so among enough segments they have
 in one, or subsets that differ by a single deletion.
 
 1. Equal texts are reduced to one.
-2. Every subset is indexed. Most sets have enough rare ones, and those name all their candidates.
+2. Every subset is indexed. Most sets have enough of their own to rule out any partner. Most others
+   have enough rare ones, and those name all their candidates.
 3. The other sets are crowded, by near copies or by shared passages. They are indexed with the
    one-deletion neighbourhoods too, and each takes the probes that bring in the fewest others.
 4. Candidates are verified on their words, in groups and tiles. Pairs are never listed.

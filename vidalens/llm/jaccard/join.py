@@ -72,15 +72,16 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     profiles = as_table(_profiles(texts, similarity))
     copies = as_table(_copies(profiles))
-
-    def originals(rows: DataFrame) -> DataFrame:
-        return lookup(rows, copies, ["doc_id", "digest"], "left_anti").select("doc_id", "text")
-
-    distinct = originals(texts.dropna(subset="doc_id"))
-    candidates, crowded = search_rare_subsets(distinct, profiles, similarity)
-    crowd = originals(as_table(lookup(texts, crowded, ["doc_id"], "left_semi").distinct()))
-    candidates = candidates.unionByName(search_cheapest_probes(crowd, similarity))
-    links = verified_links(candidates, texts.drop("digest"), similarity)
+    originals = lookup(texts.dropna(subset="doc_id"), copies, ["doc_id", "digest"], "left_anti")
+    originals = originals.drop("digest")
+    candidates, contested = search_rare_subsets(originals, profiles, similarity)
+    contested = as_table(
+        lookup(originals, contested, ["doc_id"])
+        .groupBy("doc_id", "text")
+        .agg(F.bool_or("is_crowded").alias("is_crowded"))
+    )
+    in_crowds = search_cheapest_probes(contested.where("is_crowded"), similarity)
+    links = verified_links(candidates.unionByName(in_crowds), contested, similarity)
     links = links.union(copies.select("doc_id", "original"))
     return with_component_id(profiles.select("doc_id", "n_shingles"), "doc_id", links)
 

@@ -62,7 +62,7 @@ class Similarity:
     def links(self, shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
         """Whether sets of these sizes are linked if they share so many shingles."""
         low, high = self.threshold.as_integer_ratio()
-        return high * shared >= low * (size_a + size_b - shared)
+        return (high + low) * shared >= low * size_a + low * size_b
 
     def _most_differences(self, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
         low, high = self.threshold.as_integer_ratio()

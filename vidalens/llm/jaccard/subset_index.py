@@ -1,4 +1,4 @@
-"""The index of all sets' subsets: who shares a rare one, and who has too few rare ones.
+"""The index of all sets' subsets: who has enough of its own, and who has too few rare ones.
 
 Nearly every subset is held by one set only. So the postings cross the one large shuffle of the
 join as packed arrays, a parcel per range of hashes, and only the shared ones ever become rows.
@@ -18,6 +18,7 @@ from vidalens.llm.arrays import as_binary, ranges, run_bounds, scramble
 from vidalens.llm.jaccard.segments import Similarity
 from vidalens.llm.jaccard.shingles import ShingleSets
 from vidalens.llm.words import in_portions
+from vidalens.operators.lookups import lookup
 from vidalens.scratch import as_table
 
 # A subset is rare if it has shingles and at most this many sets hold it, and otherwise common.
@@ -30,7 +31,7 @@ PARCEL_TEXT_BYTES = 8 << 20
 # Stands in for the hash of a subset that is already known to be common.
 _COMMON = 0
 
-_FINDINGS = "doc_id bigint, pivot bigint, parity bigint, n_common bigint"
+_FINDINGS = "doc_id bigint, pivot bigint, parity bigint, n_shared bigint, n_common bigint"
 
 
 def _postings(batch: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +63,7 @@ def _parcels(subsets: np.ndarray, doc_ids: np.ndarray, n_shards: int) -> pa.Reco
 
 
 def _findings(parcels: pa.Table) -> pa.Table:
-    """Holders of shared rare subsets with the lowest holder, and counts of common subsets."""
+    """Holders of shared rare subsets with the lowest holder, and counts of shared subsets."""
     subsets, doc_ids = (
         np.frombuffer(b"".join(parcels[name].to_pylist()), np.int64)
         for name in ("subsets", "doc_ids")
@@ -73,23 +74,27 @@ def _findings(parcels: pa.Table) -> pa.Table:
     holders = np.repeat(np.diff(bounds), np.diff(bounds))
     pivots = np.repeat(np.minimum.reduceat(doc_ids, bounds[:-1]), np.diff(bounds))
     common = (holders > RARE_HOLDERS) | (subsets & ~1 == _COMMON)
-    shared = ~common & (doc_ids != pivots)
+    shared, paired = common | (holders > 1), ~common & (doc_ids != pivots)
 
-    sharing = pa.table({"doc_id": doc_ids[shared], "pivot": pivots[shared]})
+    sharing = pa.table({"doc_id": doc_ids[paired], "pivot": pivots[paired]})
     sharing = sharing.group_by(sharing.column_names, use_threads=False).aggregate([])
-    losses = pa.table({"doc_id": doc_ids[common], "parity": subsets[common] & 1})
-    losses = losses.group_by(losses.column_names, use_threads=False).aggregate([([], "count_all")])
-    losses = losses.rename_columns({"count_all": "n_common"})
+    losses = (
+        pa.table({"doc_id": doc_ids[shared], "parity": subsets[shared] & 1, "n": 1 * common[shared]})
+        .group_by(["doc_id", "parity"], use_threads=False)
+        .aggregate([("n", "count"), ("n", "sum")])
+        .rename_columns({"n_count": "n_shared", "n_sum": "n_common"})
+    )
     return pa.concat_tables([sharing, losses], promote_options="default")
 
 
 def search_rare_subsets(
     texts: DataFrame, profiles: DataFrame, similarity: Similarity
 ) -> tuple[DataFrame, DataFrame]:
-    """The candidates that rare subsets give, as (pivot, doc_id), and the ids of crowded texts.
+    """The candidates that rare subsets give, as (pivot, doc_id), and the contested documents.
 
-    A text is crowded if it has more common subsets in a band than its profile can ``spare``.
-    Two linked texts share a rare subset unless both are crowded.
+    A text is contested if it shares more subsets in a band than its profile can ``spare``; any
+    other has no partner. It ``is_crowded`` if even the common ones are too many. Two linked texts
+    share a rare subset unless both are crowded.
     """
     n_shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     n_postings = 3 * (1 - similarity.threshold) * n_shingles + 4 * profiles.count()
@@ -105,16 +110,18 @@ def search_rare_subsets(
     losses = (
         findings.where(F.col("pivot").isNull())
         .groupBy("doc_id", "parity")
-        .agg(F.sum("n_common").alias("n_common"))
+        .agg(F.sum("n_shared").alias("n_shared"), F.sum("n_common").alias("n_common"))
     )
     spare = (
         profiles.select("doc_id", F.posexplode("spare").alias("parity", "spare"))
         .groupBy("doc_id", F.col("parity").cast("bigint").alias("parity"))
         .agg(F.min("spare").alias("spare"))
     )
-    crowded = (
+    contested = as_table(
         spare.join(losses, ["doc_id", "parity"], "left")
-        .where(F.coalesce("n_common", F.lit(0)) > F.col("spare"))
-        .select("doc_id")
+        .fillna(0, ["n_shared", "n_common"])
+        .where(F.col("n_shared") > F.col("spare"))
+        .select("doc_id", (F.col("n_common") > F.col("spare")).alias("is_crowded"))
     )
-    return findings.select("pivot", "doc_id").dropna(), as_table(crowded)
+    candidates = findings.select("pivot", "doc_id").dropna()
+    return lookup(candidates, contested, ["doc_id"], "left_semi"), contested

@@ -124,14 +124,17 @@ def _groups(candidates: DataFrame) -> DataFrame:
 def verified_links(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a``-``b`` that connect whatever is linked among a pivot and its candidates.
 
+    ``texts`` is stored and has no repeated rows.
+
     Each block of a group is first compared within itself and with the anchors. That settles a
     group of one block, and a family of near copies of any size in linear time. Only the texts
     that it leaves outside the largest class are then compared with the other blocks.
     """
     groups = as_table(_groups(as_table(candidates.where("pivot != doc_id").distinct())))
     weight = F.greatest(F.octet_length("text"), F.lit(LEAST_TEXT_BYTES))
-    members = as_table(lookup(texts, groups, ["doc_id"]).distinct().withColumn("weight", weight))
-    blocks = as_table(members.groupBy("group").agg(_n_blocks(F.col("weight")).alias("n_blocks")))
+    members = lookup(texts, groups, ["doc_id"]).withColumn("weight", weight)
+    sizes = _n_blocks(F.col("weight")).alias("n_blocks"), F.count("*").alias("n_texts")
+    blocks = as_table(members.groupBy("group").agg(*sizes).where(F.col("n_texts") > 1))
     roots = as_table(_connect(_anchored_blocks(lookup(members, blocks, ["group"])), similarity))
 
     large = blocks.where(F.col("n_blocks") > 1).select("group")
