@@ -140,5 +140,5 @@ def verified_links(candidates: DataFrame, texts: DataFrame, similarity: Similari
     large = blocks.where(F.col("n_blocks") > 1).select("group")
     if not large.isEmpty():
         strays = _stray_tiles(*(lookup(side, large, ["group"]) for side in (members, roots)))
-        roots = roots.unionByName(_connect(strays, similarity))
+        roots = roots.unionByName(as_table(_connect(strays, similarity)))
     return roots.where("doc_id != root").select("doc_id", "root").toDF("a", "b")

@@ -39,10 +39,14 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
 def in_portions(
     batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches of about ``limit`` bytes of ``text``."""
+    """The same rows, in batches of about ``limit`` bytes of ``text``.
+
+    A Python worker outlives its task, so what Arrow has cached for it is given back at the end.
+    """
     for batch in batches:
         for rows in text_portions(batch["text"], limit):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
