@@ -62,7 +62,7 @@ def train_quality(
     posteriors = tally.append_column("target", pa.array(label_model.posterior(patterns)))
     labelled = voted.join(F.broadcast(docs.sparkSession.createDataFrame(posteriors)), "votes")
     sample = sample_texts(docs, [labelled], max_rows, max_bytes)
-    scorer = LinearScorer.fit(sample["text"].combine_chunks(), sample["target"].to_numpy(), seed)
+    scorer = LinearScorer.fit(sample["text"], sample["target"].to_numpy(), seed)
     names = [labeller.name for labeller in labellers]
     return QualityModel(scorer, dict(zip(names, label_model.accuracies.tolist())))
 

@@ -53,7 +53,7 @@ def _fit(labelled: DataFrame, max_rows: int, max_bytes: int, seed: int) -> Convo
     listed = as_table(labelled.where(~_calibrates()).select(ticket(), n_bytes, "target").distinct())
     strata = [listed.where(F.col("target") == target) for target in (0, 1)]
     sample = sample_texts(labelled, strata, max_rows, max_bytes)
-    texts, targets = sample["text"].combine_chunks(), sample["target"].to_numpy()
+    texts, targets = sample["text"], sample["target"].to_numpy()
     n_clean, n_toxic = (stratum.count() for stratum in strata)
     return ConvolutionalNetwork.fit(texts, targets, n_toxic, n_clean, seed)
 

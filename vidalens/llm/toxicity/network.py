@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -25,7 +25,7 @@ STEM_BYTES = (4, 6)
 
 # Only the hashes that tell most get an embedding. All others are zero, so that the endless rare
 # words of a corpus neither collide with insults nor help to learn the sample by heart.
-MAX_EMBEDDINGS = 1 << 16
+MAX_EMBEDDINGS = np.iinfo(np.uint16).max
 LEAST_TEXT_SHARE = 0.01
 
 EPOCHS, LEAST_STEPS, BATCH_TEXTS = 3, 300, 32
@@ -61,25 +61,35 @@ def _log_odds(n_toxic: float, n_clean: float) -> float:
     return np.log((n_toxic + 0.01) / (n_clean + 1))
 
 
-def _texts_by_hash(texts: pa.Array) -> pd.Series:
-    """How many of the texts have each hash."""
-    distinct = [np.zeros(0, np.uint64)]
-    for rows in text_portions(texts):
-        hashes, counts = _hashes(texts[rows])
-        distinct += [pd.unique(hashes[:, a:b].ravel()) for a, b in pairwise(bounds_of(counts))]
-    hashes, counts = np.unique(np.concatenate(distinct), return_counts=True)
-    return pd.Series(counts, hashes)
+def _chosen(texts: pa.Array, is_chosen: np.ndarray) -> Iterator[pa.Array]:
+    """Some of the texts, a portion at a time, so that they are never all copied."""
+    return (texts[rows].filter(is_chosen[rows]) for rows in text_portions(texts))
 
 
-def _evidence(texts: pa.Array, targets: np.ndarray) -> pd.Series:
+def _texts_by_hash(portions: Iterable[pa.Array]) -> pd.Series:
+    """How many of the texts have each hash."""
+    known, totals = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+    for hashes, n_words in map(_hashes, filter(len, portions)):
+        per_text = [pd.unique(hashes[:, a:b].ravel()) for a, b in pairwise(bounds_of(n_words))]
+        distinct, counts = np.unique(np.concatenate(per_text), return_counts=True)
+        places = np.searchsorted(known, distinct)
+        is_new = places == np.searchsorted(known, distinct, "right")
+        totals[places[~is_new]] += counts[~is_new]
+        known = np.insert(known, places[is_new], distinct[is_new])
+        totals = np.insert(totals, places[is_new], counts[is_new])
+    return pd.Series(totals, known)
+
+
+def _evidence(texts: pa.Array, targets: np.ndarray, is_used: np.ndarray) -> pd.Series:
     """The hashes that get an embedding, each with how surely it marks a text as toxic, 0 to 1.
 
     That is how far the toxic share of its texts exceeds the sample's, less the part of it that
     chance would explain for one of so many equally common hashes.
     """
-    n_texts = _texts_by_hash(texts)
+    n_texts = _texts_by_hash(_chosen(texts, is_used))
     n_texts = n_texts[n_texts > 1]
-    n_toxic = _texts_by_hash(texts.filter(targets >= 0.5)).reindex(n_texts.index, fill_value=0)
+    n_toxic = _texts_by_hash(_chosen(texts, is_used & (targets >= 0.5)))
+    n_toxic, targets = n_toxic.reindex(n_texts.index, fill_value=0), targets[is_used]
     usual, share = (np.sum(targets >= 0.5) + 0.5) / (len(targets) + 1), n_toxic / n_texts
     surprise = n_toxic * np.log(np.maximum(share, 1e-9) / usual)
     surprise += (n_texts - n_toxic) * np.log(np.maximum(1 - share, 1e-9) / (1 - usual))
@@ -110,12 +120,10 @@ class ConvolutionalNetwork:
         One dimension of the embeddings starts as the evidence. The sample may favour the rarer
         label; the bias is corrected for that.
         """
-        is_original = _is_original(texts, targets)
-        texts, targets = texts.filter(is_original), targets[is_original]
-        network = cls._initial(_evidence(texts, targets), targets, np.random.default_rng(seed))
-        examples = []
-        for part in text_portions(texts):
-            rows, bounds = network.embedding_rows(texts[part])
+        is_used = _is_original(texts, targets)
+        evidence, targets = _evidence(texts, targets, is_used), targets[is_used]
+        network, examples = cls._initial(evidence, targets, np.random.default_rng(seed)), []
+        for rows, bounds in map(network.embedding_rows, _chosen(texts, is_used)):
             examples += [rows[:, start:end].copy() for start, end in pairwise(bounds)]
         network._train(examples, targets.astype(np.float32), seed)
         network.bias += _log_odds(n_toxic, n_clean) - _log_odds(targets.sum(), np.sum(1 - targets))
@@ -154,7 +162,7 @@ class ConvolutionalNetwork:
         """The embedding rows of all words, with a gap around each text, and the texts' bounds."""
         hashes, counts = _hashes(texts)
         bounds = bounds_of(counts + _GAP)
-        rows = np.zeros((_HASHES_PER_WORD, bounds[-1] + _GAP), np.int32)
+        rows = np.zeros((_HASHES_PER_WORD, bounds[-1] + _GAP), np.uint16)
         found = self.hashes.get_indexer(hashes.ravel()).reshape(hashes.shape) + 1
         rows[:, ranges(bounds[:-1] + _GAP, counts)] = found
         return rows, bounds
@@ -176,7 +184,7 @@ class ConvolutionalNetwork:
         dense = [*self.filters, self.filter_biases, self.weights, self.bias]
         optimisers = [Adagrad(parameters, rate=0.1, caution=1) for parameters in dense]
         sparse_optimiser = Adagrad(self.embeddings, rate=0.05, caution=10)
-        gap = np.zeros((_HASHES_PER_WORD, _GAP), np.int32)
+        gap = np.zeros((_HASHES_PER_WORD, _GAP), np.uint16)
         for batch in batches(len(examples), BATCH_TEXTS, EPOCHS, LEAST_STEPS, seed):
             rows = np.hstack([*(examples[text] for text in batch), gap])
             bounds = bounds_of(np.array([examples[text].shape[1] for text in batch]))

@@ -61,11 +61,9 @@ def sample_texts(
         lowest = fitting.agg(F.avg("target").alias("target")).orderBy("ticket").limit(max_rows)
         drawn = lowest.toArrow()
         chosen.append(drawn.filter(np.cumsum(drawn["n_bytes"].to_numpy()) <= max_bytes))
-    drawn = pa.concat_tables(chosen)
-    tickets = F.broadcast(docs.sparkSession.createDataFrame(drawn.select(["ticket"])))
-    texts = docs.select(ticket(), whole_text()).join(tickets, "ticket", "left_semi").distinct()
-    sample = drawn.join(texts.toArrow(), "ticket", join_type="inner", use_threads=False)
-    return sample.sort_by([("ticket", "ascending"), ("target", "ascending")])
+    drawn = docs.sparkSession.createDataFrame(pa.concat_tables(chosen).drop_columns("n_bytes"))
+    sample = docs.select(ticket(), whole_text()).join(F.broadcast(drawn), "ticket").distinct()
+    return sample.orderBy("ticket", "target").toArrow()
 
 
 def batches(n_rows: int, size: int, epochs: int, least_steps: int, seed: int) -> Iterator[np.ndarray]:
