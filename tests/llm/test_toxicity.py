@@ -41,6 +41,11 @@ def test_held_out_texts_are_told_apart_and_keep_their_columns(spark, model):
     assert rows(drop_toxic(docs, model)) == rows(docs.where("doc_id % 7 != 0"))
 
 
+def test_filtering_scores_each_text_once(spark, model, capsys):
+    drop_toxic(documents(spark, corpus(range(3))), model).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_odd_texts_are_clean_and_one_insult_at_the_very_end_is_found(spark, model):
     long = prose(Random(0), 100_000)
     texts = [*ODD_TEXTS, long, f"{long} {INSULTS[0].upper()}!!"]

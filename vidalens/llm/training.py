@@ -39,7 +39,8 @@ def score_column(spark: SparkSession, model: TextModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(predict_in_portions(shared.value, texts))
 
-    return score(whole_text())
+    # Unmarked, the optimiser would copy the call into every filter that it pushes down.
+    return score.asNondeterministic()(whole_text())
 
 
 def ticket() -> Column:
