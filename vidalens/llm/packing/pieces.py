@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidalens.llm.arrays import as_binary, bounds_of, owners_of, ranges
-from vidalens.llm.tokenization import IdEncoder
+from vidalens.llm.tokenization import worker_encoder
 from vidalens.llm.words import in_portions, whole_text
 
 _PORTION_BYTES = 4 << 20
@@ -54,9 +54,8 @@ def cut_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary).read_bytes())
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
         for batch in in_portions(batches, _PORTION_BYTES):
-            encode = encode or IdEncoder(definition.value, by_word)
+            encode = worker_encoder(definition.value, by_word)
             yield _cut(batch["doc_id"], encode(batch["text"]), capacity, end_id)
 
     return docs.select(F.col("doc_id").cast("bigint"), whole_text()).mapInArrow(cut, _PIECES)

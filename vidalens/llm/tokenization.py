@@ -9,7 +9,7 @@ import base64
 import os
 import string
 from collections.abc import Callable
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +26,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
 )
 
-# A task remembers the ids of this many bytes of words, the first it meets and so the commonest.
+# An encoder remembers the ids of this many bytes of words, the first it meets and so the commonest.
 REMEMBERED_BYTES = 8 << 20
 
 _WORD_BYTES_PER_CALL = 4096
@@ -112,6 +112,12 @@ class IdEncoder:
         return encoded
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: bytes, by_word: bool) -> IdEncoder:
+    """One encoder for all tasks of a Python worker, so that they share the words it remembers."""
+    return IdEncoder(definition, by_word)
+
+
 def _spans_by_offsets(definition: bytes) -> SpanEncoder:
     tokenizer = _tokenizer(definition)
 
