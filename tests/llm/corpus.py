@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 DOCS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
-VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
+VECTORS = pa.schema(
+    {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+)
 
 WORDS = ["".join(parts) for parts in product("bdklmnrst", "aeiou", "lmnrs", ["", *"aeiou"])]
 INSULTS = ["zogwit", "fuxnub", "wazzock", "gryphlet"]
@@ -46,7 +48,8 @@ def documents(spark, records):
 
 
 def with_clashing_columns(frame):
-    return frame.withColumns({name: F.lit("extra") for name in CLASHING if name not in frame.columns})
+    names = [name for name in CLASHING if name not in frame.columns]
+    return frame.withColumns(dict.fromkeys(names, F.lit("extra")))
 
 
 def words(random: Random, n: int) -> list[str]:

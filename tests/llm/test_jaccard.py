@@ -82,7 +82,7 @@ def test_an_empty_table(spark):
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = " ".join(words(Random(0), 80))
-    records = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (4, ""), (5, None), (None, text)]
+    records = [(3, text), *[(2, f"{text} more")] * 2, (4, ""), (5, None), (None, text)]
     docs = documents(spark, records)
     assert rows(drop_near_duplicates(docs)) == rows(docs.where("not doc_id <=> 3").distinct())
 
@@ -104,4 +104,5 @@ def test_intersections_are_counted_exactly(width):
     texts = [text for _, text in crowded_corpus(1)[:150]]
     sets = [shingles(text, width) for text in texts]
     counted = verification.shared_counts(ShingleSets.exact(pa.array(texts), width))
-    assert np.array_equal(np.triu(counted, 1), np.triu([[len(a & b) for b in sets] for a in sets], 1))
+    expected = [[len(a & b) for b in sets] for a in sets]
+    assert np.array_equal(np.triu(counted, 1), np.triu(expected, 1))

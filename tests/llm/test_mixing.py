@@ -14,7 +14,8 @@ from vidalens.llm.mixing import capped_targets, plan_mixture, repeating
 
 def test_the_excess_of_capped_sources_is_reshared_until_none_is_above():
     sizes, weights = {"a": 10, "b": 100, "c": 890, "d": 0}, {"a": 5, "b": 2, "c": 1, "d": 5}
-    assert capped_targets(sizes, weights, Fraction(1000), 3) == {"a": 30, "b": 300, "c": 670, "d": 0}
+    targets = capped_targets(sizes, weights, Fraction(1000), 3)
+    assert targets == {"a": 30, "b": 300, "c": 670, "d": 0}
 
 
 def test_a_budget_beyond_all_caps_takes_the_caps_and_nothing_unweighted():
@@ -24,9 +25,8 @@ def test_a_budget_beyond_all_caps_takes_the_caps_and_nothing_unweighted():
 def test_thresholds_take_what_sorting_would_and_budgets_are_nested(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BUCKET_BITS", 4)
     random, sources = Random(1), ["hot", "hot", "hot", "B", "a", "é", None]
-    docs = documents(
-        spark, [(n, "w " * random.randint(1, 40), None, random.choice(sources)) for n in range(3000)]
-    )
+    texts = ["w " * random.randint(1, 40) for _ in range(3000)]
+    docs = documents(spark, [(*each, None, random.choice(sources)) for each in enumerate(texts)])
     mixture = plan_mixture(docs, repeating(5, 2, 1), budgets=(0.3, 1.0))
     tickets = dict(rows(mixture.sizes, "doc_id", "ticket"))
     small, large = (

@@ -24,10 +24,13 @@ JUNK = [
 def corpus(ids):
     """Every sixth document is junk."""
     random = Random(ids[0])
-    return [
-        (n, prose(random, random.randint(30, 300)) if n % 6 else JUNK[n // 6 % 4](words(random, 70)))
-        for n in ids
-    ]
+
+    def text(n):
+        if n % 6:
+            return prose(random, random.randint(30, 300))
+        return JUNK[n // 6 % 4](words(random, 70))
+
+    return [(n, text(n)) for n in ids]
 
 
 @pytest.fixture(scope="module")

@@ -69,7 +69,8 @@ def test_a_very_long_blank_text_and_repeated_rows_are_counted(spark):
 
 
 @pytest.mark.parametrize(
-    ("rule", "expected"), [("first", [1, 0, 1]), ("last", [0, 0, 2]), ("proportional", [0.6, 0, 1.4])]
+    ("rule", "expected"),
+    [("first", [1, 0, 1]), ("last", [0, 0, 2]), ("proportional", [0.6, 0, 1.4])],
 )
 def test_a_token_across_two_fields(spark, rule, expected):
     records = spark.sql("SELECT 1 doc_id, 'hel' title, string(NULL) note, 'lo world' text")

@@ -23,9 +23,9 @@ def with_phrase(random, phrase, n_words):
 
 def corpus(ids):
     """Every seventh document is toxic."""
-    random = Random(ids[0])
+    random, languages = Random(ids[0]), ["en", "de", None]
     phrases = {n: random.choice(INSULTS) if n % 7 == 0 else "fine" for n in ids}
-    return [(n, with_phrase(random, phrases[n], 80), random.choice(["en", "de", None])) for n in ids]
+    return [(n, with_phrase(random, phrases[n], 80), random.choice(languages)) for n in ids]
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +74,8 @@ def test_each_language_gets_the_threshold_that_its_labels_call_for(spark):
 def word_order():
     """Texts that differ only in the order of two words, and a network trained on most of them."""
     random, targets = Random(0), np.arange(8000) % 2
-    texts = pa.array([with_phrase(random, ["off buzz", "buzz off"][toxic], 20) for toxic in targets])
+    phrases = ["off buzz", "buzz off"]
+    texts = pa.array([with_phrase(random, phrases[toxic], 20) for toxic in targets])
     network = ConvolutionalNetwork.fit(texts[200:], targets[200:], n_toxic=1, n_clean=1)
     return network, texts[:200], targets[:200]
 

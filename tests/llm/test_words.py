@@ -22,7 +22,8 @@ def test_words_have_equal_hashes_just_where_they_are_equal(texts):
 
 
 def test_the_order_of_a_long_words_blocks_matters():
-    hashes = Words.of(pa.array([f"{'a' * 8}{'b' * 8}{'c' * 8} {'a' * 8}{'c' * 8}{'b' * 8}"])).hashes()
+    a, b, c = (letter * 8 for letter in "abc")
+    hashes = Words.of(pa.array([a + b + c, a + c + b])).hashes()
     assert hashes[0] != hashes[1]
 
 

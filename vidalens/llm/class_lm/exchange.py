@@ -44,7 +44,7 @@ class Neighbourhood:
         self.after, self.before = np.bincount(slots, times * ~is_own, 2 * n_classes).reshape(2, -1)
 
     def enter(self, bigrams: np.ndarray, home: int, sign: int = 1) -> None:
-        """Add the unit's bigrams to those of the class ``home``, or with ``sign`` -1 remove them."""
+        """Add the unit's bigrams to those of the class ``home``; a ``sign`` of -1 removes them."""
         bigrams[home] += sign * self.after
         bigrams[:, home] += sign * self.before
         bigrams[home, home] += sign * self.itself

@@ -90,7 +90,7 @@ def train_language_model(
         raise ValueError("n_classes must be at least 2, as the end of a text takes one")
     texts = docs.select(whole_text())
     counts = as_table(word_counts(texts))
-    by_pool = counts.groupBy("pool").agg(F.count("*").alias("types"), F.sum("count").alias("tokens"))
+    by_pool = counts.groupBy("pool").agg(F.count("*"), F.sum("count"))
     pools, n_types, n_tokens = (column.to_numpy() for column in by_pool.toArrow().columns)
     top = counts.orderBy(F.desc("count"), "token").limit(max(n_broadcast, n_clustered + 1))
     tokens, token_pools, token_counts = (column.to_numpy() for column in top.toArrow().columns)

@@ -80,7 +80,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in in_portions(batches):
             yield _score_head(batch, tables.value)
 
-    scored = docs.select(F.col("doc_id").cast("bigint"), whole_text()).mapInArrow(score_head, _PARTIAL)
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
+    scored = texts.mapInArrow(score_head, _PARTIAL)
     partial = as_table(scored.withColumn("row", F.monotonically_increasing_id()))
     parts = partial.drop("rare").unionByName(_corrections(partial, model), allowMissingColumns=True)
     sums = parts.groupBy("row").agg(

@@ -31,7 +31,7 @@ def _segmented(
 
 
 def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every ``subset`` of every ``entry``, with the number of steps that the entry can ``spare``."""
+    """Every ``subset`` of every ``entry``, with the steps that the entry can ``spare``."""
 
     def enter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, cut in _segmented(batches, similarity):

@@ -25,7 +25,7 @@ _PROFILE = "doc_id bigint, digest binary, n_shingles bigint, spare array<bigint>
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's set size, and how many filled segments it can spare in an even and an odd band."""
+    """Each text's set size, and the filled segments it can spare in an even and an odd band."""
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):

@@ -79,7 +79,8 @@ def _findings(parcels: pa.Table) -> pa.Table:
     sharing = pa.table({"doc_id": doc_ids[paired], "pivot": pivots[paired]})
     sharing = sharing.group_by(sharing.column_names, use_threads=False).aggregate([])
     losses = (
-        pa.table({"doc_id": doc_ids[shared], "parity": subsets[shared] & 1, "n": 1 * common[shared]})
+        pa.table({"doc_id": doc_ids, "parity": subsets & 1, "n": common.view(np.int8)})
+        .filter(shared)
         .group_by(["doc_id", "parity"], use_threads=False)
         .aggregate([("n", "count"), ("n", "sum")])
         .rename_columns({"n_count": "n_shared", "n_sum": "n_common"})

@@ -95,7 +95,8 @@ def _anchored_blocks(members: DataFrame) -> DataFrame:
 def _stray_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Tiles that pair the texts outside their group's largest class with all texts of the group."""
     classes = roots.groupBy("group", "root").count()
-    largest = classes.groupBy("group").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
+    commonest = F.max_by("root", F.struct("count", "root"))
+    largest = classes.groupBy("group").agg(commonest.alias("root"))
     core = as_table(lookup(roots, as_table(largest), ["group", "root"]).distinct())
     marked = lookup(members, core, ["group", "doc_id"], "left")
     is_stray, weight = F.col("root").isNull(), F.col("weight")

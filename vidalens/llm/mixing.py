@@ -68,7 +68,7 @@ def repeating(*weights: float) -> Callable[[Sequence[str | None]], Weights]:
 def capped_targets(
     sizes: Mapping[str | None, int], weights: Weights, total: Fraction, max_epochs: float
 ) -> dict[str | None, Fraction]:
-    """``total`` shared by weight, with what exceeds ``max_epochs`` of a source going to the rest."""
+    """``total`` shared by weight, where what exceeds ``max_epochs`` of a source is reshared."""
     weight = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
     targets, open_weight = dict.fromkeys(sizes, Fraction(0)), sum(weight.values())
     for source in sorted(weight, key=lambda source: sizes[source] / weight[source]):

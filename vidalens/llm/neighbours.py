@@ -87,7 +87,7 @@ class PrefixForest:
     def nearest(
         self, query: np.ndarray, keys: np.ndarray, k: int, recall: float, barred: range
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` nearest rows found outside ``barred``, lower rows first, and their distances."""
+        """The ``k`` nearest rows found outside ``barred``, ties by row, and their distances."""
         best, distances = np.zeros(0, np.int64), np.zeros(0)
         query_radius = np.linalg.norm(query - self._centre)
         reach = inf

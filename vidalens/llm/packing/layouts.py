@@ -72,7 +72,9 @@ def _pack_large(groups: Mapping[int, Counter], capacity: int) -> list[Layout]:
     return layouts
 
 
-def best_fit(layouts: Sequence[Layout], histogram: Mapping[int, int], capacity: int) -> list[Layout]:
+def best_fit(
+    layouts: Sequence[Layout], histogram: Mapping[int, int], capacity: int
+) -> list[Layout]:
     """Put each piece, longest first, into the fullest sequence that has room, or into a new one."""
     free = attrgetter("free")
     layouts = sorted(layouts, key=free)
@@ -96,7 +98,8 @@ def plan_layouts(
 
     Large pieces that only fractions of sequences were to hold are fitted with the small ones.
     """
-    large = Counter({length: n for length, n in histogram.items() if length > small_share * capacity})
+    longest_small = small_share * capacity
+    large = Counter({length: n for length, n in histogram.items() if length > longest_small})
     groups = linear_groups(large, n_groups)
     layouts = _pack_large(groups, capacity) if groups else []
     return best_fit(layouts, sum(groups.values(), Counter(histogram) - large), capacity)

@@ -94,7 +94,7 @@ class Reading:
 
 @dataclass(frozen=True)
 class Labeller:
-    """Calls a text good from the ``good`` value of its measure on, and poor from the ``poor`` one."""
+    """Votes where its measure reaches the value ``poor`` or ``good``, and abstains between."""
 
     name: str
     measure: Callable[[Reading], np.ndarray]

@@ -29,7 +29,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     of_words = np.column_stack([reading.hashes, scramble(contexts)]).ravel()
     of_lengths = scramble(-1 - np.frexp(reading.words.counts)[1].astype(np.int64))
     hashes = np.insert(of_words, 2 * bounds[:-1], of_lengths)
-    return (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int32), 2 * bounds + np.arange(len(bounds))
+    buckets = (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int32)
+    return buckets, 2 * bounds + np.arange(len(bounds))
 
 
 @dataclass(frozen=True)

@@ -164,7 +164,9 @@ def packed_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, as one row per piece."""
     return packed_digests(read_table(spark, data_dir, "documents"), tokenizer_dir)
 

@@ -196,5 +196,6 @@ def count_field_tokens(
         F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end"))
         for field, start, end in zip(fields, bounds, bounds[1:])
     ]
-    docs = records.select("doc_id", F.concat(*parts).alias("text"), F.array(sections).alias("fields"))
+    text = F.concat(*parts).alias("text")
+    docs = records.select("doc_id", text, F.array(sections).alias("fields"))
     return count_tokens(docs, vocabulary, rule, sections="fields")

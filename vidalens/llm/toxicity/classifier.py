@@ -102,7 +102,8 @@ def train_toxicity(
 
 def _judged(docs: DataFrame, model: ToxicityModel, carried: Column) -> DataFrame:
     score = score_column(docs.sparkSession, model.network).alias("score")
-    scored = lookup(docs.select(carried, score, _language()), model.thresholds, ["language"], "left")
+    scored = docs.select(carried, score, _language())
+    scored = lookup(scored, model.thresholds, ["language"], "left")
     scored = scored.fillna(DEFAULT_THRESHOLD, "threshold").drop("language")
     return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))
 

@@ -67,7 +67,9 @@ def sample_texts(
     return sample.orderBy("ticket", "target").toArrow()
 
 
-def batches(n_rows: int, size: int, epochs: int, least_steps: int, seed: int) -> Iterator[np.ndarray]:
+def batches(
+    n_rows: int, size: int, epochs: int, least_steps: int, seed: int
+) -> Iterator[np.ndarray]:
     """Row numbers in random batches, for more than ``epochs`` if few rows give too few steps."""
     random, per_epoch = np.random.default_rng(seed), ceil(n_rows / size)
     for _ in range(max(epochs, ceil(least_steps / per_epoch)) if n_rows else 0):
