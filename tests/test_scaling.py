@@ -77,7 +77,8 @@ def test_a_small_batch_reads_little_of_a_large_extract_and_log(spark, tmp_path,
     view = DemographicsView(stored_by_id(enrolments, f"{tmp_path}/extract"), str(tmp_path), RULES)
     view.create()
     view.refresh(moved("id_beneficiario % 3 = 0", time=1))
-    stored, before = sum(path.stat().st_size for path in tmp_path.rglob("part-*")), bytes_read(spark)
+    stored = sum(path.stat().st_size for path in tmp_path.rglob("part-*"))
+    before = bytes_read(spark)
     view.refresh(moved("id_beneficiario IN (3, 4, 1999998)", time=2))
     assert 0 < bytes_read(spark) - before < stored / 5
     assert rows(view.read().agg(F.sum("total"))) == [(1_333_332,)]

@@ -160,7 +160,8 @@ def test_the_registry_does_not_depend_on_batches_their_order_or_a_stop(
 
 def test_even_one_movement_is_merged_into_the_stored_table(spark, tmp_path, odd_tables):
     registry, store = Registry(spark, odd_tables), RegistryStore(spark, str(tmp_path))
-    movement = registry.movements.where("tp_movimento = 'INCLUSAO'").orderBy("id_movimento").limit(1)
+    inclusions = registry.movements.where("tp_movimento = 'INCLUSAO'")
+    movement = inclusions.orderBy("id_movimento").limit(1)
     store.create(registry.beneficiaries)
     store.merge_by_month(movement)
     moved = read_published(spark, f"{tmp_path}/registry").select("id_movimento").dropna()

@@ -25,7 +25,7 @@ def table(spark):
         def typed(name, value):
             return name, value and PARSERS.get(columns[name], lambda same: same)(value)
 
-        return frame(spark, columns, [dict(map(typed, names.split(), record)) for record in records])
+        return frame(spark, columns, [dict(map(typed, names.split(), each)) for each in records])
 
     return build
 
@@ -50,7 +50,8 @@ def test_retention_keeps_those_still_there_at_risk_only_as_long_as_they_were_see
         (3, "2020-01-01", None),
         (None, "2024-01-01", "2024-02-01"),
     )
-    check(membership.retention(spells, UNTIL), (1, 1, 5, 2, 60.0), (1, 3, 2, 1, 30.0), (2, 0, 1, 1, 0.0))
+    curves = membership.retention(spells, UNTIL)
+    check(curves, (1, 1, 5, 2, 60.0), (1, 3, 2, 1, 30.0), (2, 0, 1, 1, 0.0))
 
 
 def test_turnover_tells_lost_members_from_those_who_came_and_went(table):

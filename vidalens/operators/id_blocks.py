@@ -19,7 +19,7 @@ SMALL_ROW_GROUPS = {"parquet.block.size": str(256 << 10)}
 
 
 def with_id_block(rows: DataFrame) -> DataFrame:
-    """The rows with their ``id_block``. A stored one stays, so that filters on it reach the scan."""
+    """The rows with their ``id_block``. A stored one stays, so that filters reach the scan."""
     if "id_block" in rows.columns:
         return rows
     block = F.pmod(F.shiftright("id_beneficiario", BLOCK_BITS), F.lit(N_BLOCKS))

@@ -63,7 +63,7 @@ def wide_lookup(
 ) -> DataFrame:
     """An inner join to a table whose rows are too wide to be broadcast by their number.
 
-    ``key_sample`` is stored and has some of the keys, as skewed as in the rows; hot ones are salted.
+    Hot keys are salted. They are found in ``key_sample``, a stored table of some key columns.
     """
     hot = _is_hot(key_sample, _key_hash(table, key_sample.columns))
     return _salted_join(rows, table, keys, hot, "inner")

@@ -153,7 +153,7 @@ def read_files(spark: SparkSession, paths: Sequence[str], source: Source) -> Dat
     by_layout = defaultdict(list)
     for header, files in headers.groupBy("header").agg(F.collect_list("path")).collect():
         by_layout[_layout(header, source)] += files
-    scans = [_scan(spark, sorted(by_layout[layout]), layout, source) for layout in sorted(by_layout)]
+    scans = [_scan(spark, sorted(files), layout, source) for layout, files in by_layout.items()]
     texts = {name: restored(F.col(name), source.encoding) for name in source.columns}
     return reduce(DataFrame.unionByName, scans).select(
         decoded_path(F.col("file_name")).alias("file_name"),

@@ -32,7 +32,7 @@ def standard_name(encoding: str) -> str:
         return _NAMES[codecs.lookup(encoding).name]
     except LookupError:
         readable = ", ".join(sorted(set(_NAMES.values())))
-        raise ValueError(f"cannot read {encoding}; convert the files to one of {readable}") from None
+        raise ValueError(f"cannot read {encoding}; convert it to one of {readable}") from None
 
 
 def scanned_as(encoding: str) -> str:

@@ -62,7 +62,8 @@ class RawDelivery:
         """
         paths = list_files(spark, folder, suffix="")
         hidden = tuple(path for path in paths if path.endswith(DATA_SUFFIX) and is_hidden(path))
-        files = checkpointed(read_headers(spark, paths, source.encoding).toDF("file_name", "header"))
+        headers = read_headers(spark, paths, source.encoding)
+        files = checkpointed(headers.toDF("file_name", "header"))
         text = restored(F.col("line_text"), source.encoding).alias("line_text")
         lines = spark.read.csv(
             folder,
