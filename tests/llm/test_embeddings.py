@@ -1,6 +1,7 @@
 """Near duplicates and nearest neighbours against comparing all vectors."""
 
 from math import inf, nan
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from tests.support import rows
 from vidalens.llm import neighbours
 from vidalens.llm.embedding_dedup import links, near_duplicate_vectors
 from vidalens.llm.embedding_dedup.forest import Forest
+from vidalens.llm.embedding_dedup.sketches import Sketcher, may_be_linked
 from vidalens.llm.neighbours import PrefixForest, nearest_neighbours
 from vidalens.llm.vectors import unit_rows
 
@@ -48,6 +50,28 @@ def test_deep_trees_still_bring_barely_linked_pairs_together():
     assert len(a) < 2000 * 8 * 3
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.98, 0.9999])
+@pytest.mark.parametrize("dimension", [2, 16, 200])
+@pytest.mark.parametrize("n_sampled", [0, 3, 500])
+def test_sketches_never_rule_out_a_barely_linked_pair(threshold, dimension, n_sampled):
+    random = np.random.default_rng(2)
+    first, sideways = (unit_rows(random.normal(size=(500, dimension))) for _ in range(2))
+    sideways = unit_rows(sideways - first * (first * sideways).sum(1, keepdims=True))
+    second = threshold * first + np.sqrt(1 - threshold**2) * sideways
+    sketches = Sketcher.fit(first[:n_sampled], threshold).sketch(np.vstack([first, second]))
+    assert may_be_linked(sketches).diagonal(500).all()
+
+
+def test_only_vectors_with_a_partner_are_verified_and_each_in_one_leaf(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    scattered = random.normal(size=(1500, 64))
+    vectors = np.vstack([scattered, scattered[:50] + random.normal(scale=0.05, size=(50, 64))])
+    monkeypatch.setattr(links, "_verified", verified := Mock(wraps=links._verified))
+    records = [(n, vector, 1) for n, vector in enumerate(vectors.tolist())]
+    found = near_duplicate_vectors(embeddings(spark, records), leaf_size=64)
+    assert found.where("n_links = 1").count() == verified.call_args.args[0].count() == 100
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     records = [(n, vector, 1) for n, vector in enumerate(UNUSABLE * 2)]
     records += [(20, [1, 2], None), (21, [1, 2], None), (None, [1, 2], 1)]

@@ -2,8 +2,9 @@
 
 After Dasgupta and Freund (STOC 2008) and Liu, Moore, Gray and Yang (NIPS 2004). Each tree splits
 the vectors again and again along random directions, and those near a cut go to both sides. Near
-duplicates are then very likely to share a leaf in some tree. Vectors are compared within leaves,
-in double precision, and the verified links are united into components.
+duplicates are then very likely to share a leaf in some tree. Within leaves, short sketches are
+compared first. Only the vectors that they cannot clear are fetched and verified, in double
+precision, and the links are united into components.
 """
 
 from vidalens.llm.embedding_dedup.links import near_duplicate_vectors

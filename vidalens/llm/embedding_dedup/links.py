@@ -1,4 +1,4 @@
-"""Comparing vectors within leaves, and counting each link in one leaf only."""
+"""Bringing the vectors of each leaf together, and uniting the links that are found there."""
 
 from __future__ import annotations
 
@@ -6,15 +6,15 @@ from math import ceil, log2, sqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidalens.llm.arrays import bounds_of
+from vidalens.llm.arrays import as_binary, bounds_of
 from vidalens.llm.embedding_dedup.forest import Forest
+from vidalens.llm.embedding_dedup.sketches import Sketcher
+from vidalens.llm.embedding_dedup.tiles import VERIFIED, screen, verify
 from vidalens.llm.linking import TILE, in_tiles, with_component_id
 from vidalens.llm.vectors import as_matrix, common_dimension, is_usable, unit_rows
-from vidalens.operators.components import lowest_reachable
 from vidalens.operators.lookups import lookup
 from vidalens.scratch import as_table
 
@@ -24,95 +24,82 @@ BLOCK_VECTORS = 1024
 # The margin of a cut, as a share of how far apart the projections of a barely linked pair lie.
 SPILL = 0.3
 
-_LEAVES_PER_PRODUCT = 1024
+_LEAF = ("label", "leaf")
 
 
 def _with_digests(embeddings: DataFrame, within: str | None) -> DataFrame:
-    """The rows with a ``digest`` of label and vector, which is null if they take no part."""
+    """The rows with a ``number``, and a ``digest`` of label and vector unless they take no part."""
     label = F.col(within) if within else F.lit(0)
     rows = embeddings.select(F.col("vec_id").cast("bigint"), label.alias("label"), "embedding")
     takes_part = is_usable("embedding") & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
-    digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
-    return rows.withColumn("digest", F.when(takes_part, digest))
+    digest = F.when(takes_part, F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256)))
+    return rows.withColumns({"digest": digest, "number": F.monotonically_increasing_id()})
 
 
-def _distinct_vectors(rows: DataFrame) -> DataFrame:
-    """Each digest once, with a ``number``, its ``copies`` and their lowest id as ``original``."""
-    return (
-        rows.dropna(subset="digest")
-        .groupBy("digest", "label", "embedding")
-        .agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
-        .withColumn("number", F.monotonically_increasing_id())
+def _representatives(vectors: DataFrame) -> DataFrame:
+    """One ``number`` for each digest, with its ``copies`` and their lowest id as ``original``."""
+    return vectors.groupBy("digest").agg(
+        F.min("number").alias("number"),
+        F.min("vec_id").alias("original"),
+        F.count("*").alias("copies"),
     )
 
 
-def _with_leaves(vectors: DataFrame, forest: Forest) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast(forest)
-
-    @F.arrow_udf("array<bigint>")
-    def leaves_of(embeddings: pa.Array) -> pa.Array:
-        rows, leaves = shared.value.leaves(unit_rows(as_matrix(embeddings)))
-        return pa.ListArray.from_arrays(bounds_of(np.bincount(rows)).astype(np.int32), leaves)
-
-    return vectors.withColumn("leaves", leaves_of("embedding"))
-
-
-def _leaf_tiles(vectors: DataFrame) -> DataFrame:
-    """The stored vectors in each leaf that they share with others of their label, by tile."""
-    placed = vectors.withColumn("leaf", F.explode("leaves"))
-    sizes = placed.groupBy("label", "leaf").count().where(F.col("count") > 1)
-    blocks = sizes.select("label", "leaf", F.ceil(F.col("count") / BLOCK_VECTORS).alias("n_blocks"))
-    blocked = lookup(placed, as_table(blocks), ["label", "leaf"])
+def _sample(vectors: DataFrame, representatives: DataFrame, size: int) -> np.ndarray:
+    """At most so many different vectors, chosen by their digests and scaled to length 1."""
+    dimension = common_dimension(vectors)
+    chosen = F.broadcast(representatives.orderBy("digest").select("number").limit(size))
+    sampled = vectors.join(chosen, "number").select("digest", "embedding").toArrow()
+    if not sampled:
+        return np.zeros((0, dimension))
+    return unit_rows(as_matrix(sampled.sort_by("digest")["embedding"]))
+
+
+def _sketched(vectors: DataFrame, forest: Forest, sketcher: Sketcher) -> DataFrame:
+    """Each vector's number and label, with its ``leaves`` and its ``sketch``."""
+    shared = vectors.sparkSession.sparkContext.broadcast((forest, sketcher))
+
+    @F.arrow_udf("leaves array<bigint>, sketch binary")
+    def describe(embeddings: pa.Array) -> pa.Array:
+        forest, sketcher = shared.value
+        unit = unit_rows(as_matrix(embeddings))
+        (rows, leaves), sketches = forest.leaves(unit), sketcher.sketch(unit)
+        columns = [
+            pa.ListArray.from_arrays(bounds_of(np.bincount(rows)).astype(np.int32), leaves),
+            as_binary(sketches, np.arange(len(unit) + 1) * sketches.shape[1]),
+        ]
+        return pa.StructArray.from_arrays(columns, ["leaves", "sketch"])
+
+    described = vectors.withColumn("described", describe("embedding"))
+    return described.select("number", "label", "described.*")
+
+
+def _candidates(sketched: DataFrame) -> DataFrame:
+    """The stored rows, once for each tile of a leaf in which they may have a link."""
+    placed = sketched.withColumn("leaf", F.explode("leaves"))
+    sizes = placed.groupBy(*_LEAF).count().where(F.col("count") > 1)
+    blocks = sizes.select(*_LEAF, F.ceil(F.col("count") / BLOCK_VECTORS).alias("n_blocks"))
+    blocked = lookup(placed, as_table(blocks), _LEAF)
     blocked = blocked.withColumn("block", F.pmod(F.xxhash64("number"), "n_blocks"))
-    return in_tiles(blocked, F.col("n_blocks"))
-
-
-def _met_before(leaves: pa.ListArray, leaf: int) -> np.ndarray:
-    """For every two of these lists, whether they have a leaf in common that is below this one."""
-    rows, listed = pc.list_parent_indices(leaves).to_numpy(), leaves.flatten().to_numpy()
-    rows, columns = rows[listed < leaf], np.unique(listed[listed < leaf], return_inverse=True)[1]
-    met = np.zeros((len(leaves), len(leaves)), bool)
-    products, columns = np.divmod(columns, _LEAVES_PER_PRODUCT)
-    for part in (products == product for product in np.unique(products)):
-        incidence = np.zeros((len(leaves), columns[part].max() + 1), np.float32)
-        incidence[rows[part], columns[part]] = 1
-        met |= incidence @ incidence.T > 0
-    return met
+    earlier = F.filter("leaves", lambda leaf: leaf < F.col("leaf")).alias("earlier")
+    tiles = in_tiles(blocked, F.col("n_blocks"))
+    tiles = tiles.select(*_LEAF, *TILE, "block", "number", "sketch", earlier)
+    screened = tiles.drop("sketch").schema.toNullable()
+    return tiles.groupBy(*_LEAF, *TILE).applyInArrow(screen, screened)
 
 
-def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    """The vectors that have links to be counted in this tile: how many, and a ``root`` they reach.
-
-    A link is counted in the lowest leaf that has both its ends, in the tile of their two blocks.
-    """
-    unit = unit_rows(as_matrix(tile["embedding"]))
-    linked = unit @ unit.T >= threshold
-    np.fill_diagonal(linked, False)
-    if tile[TILE[0]][0] != tile[TILE[1]][0]:
-        linked &= np.not_equal.outer(*[tile["block"].to_numpy()] * 2)
-
-    active = np.flatnonzero(linked.any(1))
-    leaf, tile = tile["leaf"][0].as_py(), tile.take(active)
-    linked = linked[np.ix_(active, active)] & ~_met_before(tile["leaves"].combine_chunks(), leaf)
-    roots = lowest_reachable(len(active), *np.nonzero(np.triu(linked)))
-    found = {
-        "number": tile["number"],
-        "original": tile["original"],
-        "root": tile["original"].take(roots),
-        "n_others": linked @ tile["copies"].to_numpy(),
-    }
-    return pa.table(found).filter(linked.any(1))
-
-
-def _fit_forest(
-    vectors: DataFrame, threshold: float, n_trees: int, leaf_size: int, sample_size: int, seed: int
-) -> Forest:
-    dimension = common_dimension(vectors)
-    sampled = vectors.orderBy("digest").select("embedding").limit(sample_size).toArrow()
-    sample = unit_rows(as_matrix(sampled["embedding"])) if sampled else np.zeros((0, dimension))
-    depth = ceil(log2(max(vectors.count() / leaf_size, 1)))
-    margin = SPILL * sqrt(2 * (1 - threshold) / dimension)
-    return Forest.fit(sample, n_trees if depth else 1, depth, margin, seed)
+def _verified(
+    candidates: DataFrame, vectors: DataFrame, representatives: DataFrame, threshold: float
+) -> DataFrame:
+    """The links in the tiles of the stored candidates. No other vectors are shuffled."""
+    wanted = lookup(vectors, candidates.select("number"), ["number"], "left_semi")
+    return (
+        wanted.select("number", "embedding")
+        .join(representatives.drop("digest"), "number")
+        .join(candidates, "number")
+        .groupBy(*_LEAF, *TILE)
+        .applyInArrow(lambda tile: verify(tile, threshold), VERIFIED)
+    )
 
 
 def near_duplicate_vectors(
@@ -140,15 +127,16 @@ def near_duplicate_vectors(
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
     rows = as_table(_with_digests(embeddings, within))
-    distinct = as_table(_distinct_vectors(rows))
-    forest = _fit_forest(distinct, threshold, n_trees, leaf_size, sample_size, seed)
-    tiles = _leaf_tiles(as_table(_with_leaves(distinct.drop("digest"), forest)))
-    found = as_table(
-        tiles.groupBy("label", "leaf", *TILE).applyInArrow(
-            lambda tile: _compare(tile, threshold),
-            "number bigint, original bigint, root bigint, n_others bigint",
-        )
-    )
+    vectors = rows.dropna(subset="digest")
+    distinct = as_table(_representatives(vectors))
+
+    sample = _sample(vectors, distinct, sample_size)
+    depth = ceil(log2(max(distinct.count() / leaf_size, 1)))
+    margin = SPILL * sqrt(2 * (1 - threshold) / sample.shape[1])
+    forest = Forest.fit(sample, n_trees if depth else 1, depth, margin, seed)
+    sketched = _sketched(vectors, forest, Sketcher.fit(sample, threshold))
+    candidates = as_table(_candidates(as_table(sketched.join(distinct.select("number"), "number"))))
+    found = as_table(_verified(candidates, vectors, distinct, threshold))
 
     others = found.groupBy("number").agg(F.sum("n_others").alias("n_others"))
     n_links = (F.coalesce("n_others", F.lit(0)) + F.col("copies") - 1).alias("n_links")
