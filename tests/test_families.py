@@ -12,6 +12,7 @@ import pytest
 from tests.support import frame, rows
 from vidalens.operators import components
 from vidalens.operators.families import buckets, network_families, pairs, search
+from vidalens.operators.families.threshold import Threshold
 
 LINKS = {"id_plano": "bigint", "id_estabelecimento": "bigint"}
 
@@ -133,6 +134,20 @@ def test_representatives_connect_what_all_pairs_would(spark, monkeypatch, seed):
     check(spark, [*mutated_networks(seed), *around_a_core])
 
 
+def test_a_long_network_sorted_in_stretches_has_the_same_entries(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    links = spark.range(6000).selectExpr("id % 3 network", "pmod(hash(id), 3000) + 0L hospital")
+    links = links.distinct()
+    crowd = buckets.describe(links).selectExpr("network", "network family", "size", "sketch")
+    threshold = Threshold(Fraction(4, 5))
+    sorted_at_once = rows(buckets.by_rare_hospital(links, crowd, threshold))
+
+    monkeypatch.setattr(buckets, "SORTED_AT_ONCE", 100)
+    assert rows(buckets.by_rare_hospital(links, crowd, threshold)) == sorted_at_once
+    stretches = buckets._tails(links.join(crowd, "network")).groupBy("network", "size", "stretch")
+    assert stretches.count().where("count > size / 3").isEmpty()
+
+
 def test_a_loose_threshold_is_refused(spark):
     with pytest.raises(ValueError, match="min_shared"):
         network_families(frame(spark, LINKS, []), Fraction(1, 2))

@@ -18,6 +18,9 @@ MIN_PARTS = 8
 # A network is only ever listed in shards of this many parts, about 2,000 hospitals.
 PARTS_PER_SHARD = 1024
 
+# A network of more hospitals is put in order by several tasks, each taking a stretch of it.
+SORTED_AT_ONCE = 2048
+
 FINGERPRINT = ("size", "hash_1", "hash_2")
 ENTRY = ("network", "family", "size", "sketch")
 
@@ -99,6 +102,38 @@ def by_signature(shards: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
+def _tails(held: DataFrame) -> DataFrame:
+    """The stored links, each with the ``length`` and the two hashes of its tail.
+
+    All hospitals are cut into stretches, from common to rare. A tail is summed up within its last
+    stretch, and the totals of the network's earlier ones are added.
+    """
+    order, keys = (F.desc("holders"), "hospital"), ("network", "stretch")
+    holders = held.groupBy("hospital").agg(F.count("*").alias("holders"))
+    holders = holders.repartitionByRange(*order).withColumn("stretch", F.spark_partition_id())
+    is_long = F.col("size") > SORTED_AT_ONCE
+    placed = lookup(held, as_table(holders), ["hospital"])
+    placed = placed.withColumn("stretch", F.when(is_long, F.col("stretch")).otherwise(0))
+
+    sums = {"length": F.count("*"), **{f"hash_{n}": F.bit_xor(_hashed(n)) for n in (1, 2)}}
+    stretches = placed.where(is_long).groupBy(*keys)
+    totals = stretches.agg(*(total.alias(name) for name, total in sums.items()))
+    earlier = Window.partitionBy("network").orderBy("stretch")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carried = {
+        "earlier_length": F.sum("length").over(earlier),
+        **{f"earlier_{n}": F.bit_xor(f"hash_{n}").over(earlier) for n in (1, 2)},
+    }
+    within = Window.partitionBy(*keys).orderBy(*order)
+    return (
+        lookup(placed, as_table(totals.withColumns(carried).drop(*sums)), keys, "left")
+        .fillna(0, list(carried))
+        .withColumns({name: total.over(within) for name, total in sums.items()})
+        .withColumn("length", F.col("length") + F.col("earlier_length"))
+        .withColumns({f"hash_{n}": F.expr(f"hash_{n} ^ earlier_{n}") for n in (1, 2)})
+    )
+
+
 def by_rare_hospital(links: DataFrame, crowd: DataFrame, threshold: Threshold) -> DataFrame:
     """Entries under each hospital that can be the rarest one a network shares with a partner.
 
@@ -106,13 +141,8 @@ def by_rare_hospital(links: DataFrame, crowd: DataFrame, threshold: Threshold) -
     of equal size and tail are of one ``kind``. A crowd made of one common core and hospitals of
     its own has only a few kinds, however many networks.
     """
-    held = as_table(lookup(links, crowd, ["network"]))
-    holders = as_table(held.groupBy("hospital").agg(F.count("*").alias("holders")))
-    tail = Window.partitionBy("network").orderBy(F.desc("holders"), "hospital")
-    kind = F.struct("size", *(F.bit_xor(_hashed(n)).over(tail).alias(f"hash_{n}") for n in (1, 2)))
     return (
-        lookup(held, holders, ["hospital"])
-        .withColumns({"kind": kind, "length": F.row_number().over(tail).cast("bigint")})
+        _tails(as_table(lookup(links, crowd, ["network"])))
         .where(threshold.largest_partner(F.col("length")) >= F.col("size"))
-        .select(F.col("hospital").alias("bucket"), "kind", *ENTRY)
+        .select(F.col("hospital").alias("bucket"), F.struct(*FINGERPRINT).alias("kind"), *ENTRY)
     )
