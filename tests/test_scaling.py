@@ -43,6 +43,12 @@ def test_the_indicator_table_reads_two_columns_of_each_source_once(spark):
     assert not re.search("Scan parquet|Join|Window", plan_of(indicator_table(*tables, RULES)))
 
 
+@pytest.mark.parametrize(("name", "n_scans"), [("plan_key_check", 1), ("network_gaps", 0)])
+def test_plan_rows_are_scanned_once_or_not_again_after_they_were_reduced(spark, name, n_scans):
+    plan = plan_of(REPORTS[name](spark, data_dir("sf0.001")))
+    assert len(re.findall(r"Location: .*plan_hospitals", plan)) == n_scans
+
+
 def test_a_drill_down_pushes_its_limits_into_the_scan(spark):
     plan = plan_of(operator_members(spark, data_dir("sf0.001")))
     assert "GreaterThanOrEqual(dt_nascimento,1965), LessThanOrEqual(dt_nascimento,2009)" in plan

@@ -62,12 +62,12 @@ def network_gaps(beneficiaries: DataFrame, plans: DataFrame) -> DataFrame:
 
     Members are matched by town, then by state, then by plan alone. Before each step they are
     counted by just the columns that are still needed, so every join key has few rows, however
-    popular its plan.
+    popular its plan. The plan rows are read once, for the distinct places of each plan.
     """
-    links = current_links(plans)
+    places = as_table(current_links(plans).select("id_plano", "sg_uf", "cd_municipio").distinct())
 
     def match(members: DataFrame, *keys: str) -> DataFrame:
-        served = links.select(*keys).distinct().withColumn("served", F.lit(True))
+        served = places.select(*keys).distinct().withColumn("served", F.lit(True))
         return members.join(served, list(keys), "left")
 
     def served(people: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidalens.functions.measures import has_operator, summed, totals
-from vidalens.operators.contracts import spelling_counts
+from vidalens.operators.contracts import spelling_counts, with_operator_code
 from vidalens.rules import MAX_PLAUSIBLE_AGE
 
 
@@ -67,27 +67,26 @@ def operator_coverage(beneficiaries: DataFrame, plans: DataFrame, register: Data
 def plan_key_check(plans: DataFrame) -> DataFrame:
     """Per plan, its rows and its distinct hospitals, operators and contract types.
 
-    Three distinct counts in one aggregate would multiply every row. Hospitals are counted apart
-    instead; operators and types hardly vary within a plan and collapse before the shuffle.
+    The rows are read once and counted twice: by hospital, and by operator and type, which hardly
+    vary within a plan. So no text is shuffled with the hospitals, and the distinct counts,
+    which multiply their input, see only a few rows of each plan.
     """
-    keyed = plans.where(F.col("id_plano").isNotNull())
-    hospitals = keyed.groupBy("id_plano").agg(
-        F.count_distinct("id_estabelecimento").alias("n_hospitals")
+    description = ("id_plano", "cd_operadora", "de_tipo_contratacao")
+    hospital = "id_estabelecimento"
+    counted = (
+        plans.where(F.col("id_plano").isNotNull())
+        .groupingSets([("id_plano", hospital), description], *description, hospital)
+        .agg((F.count("*") * F.grouping(hospital)).alias("n_rows"))
     )
-    descriptions = (
-        spelling_counts(keyed, "id_plano", "de_tipo_contratacao")
+    return (
+        with_operator_code(counted)
+        .groupBy(*description)
+        .agg(*totals("n_rows"), F.count(hospital).alias("n_hospitals"))
         .groupBy("id_plano")
         .agg(
-            F.sum("plan_rows").alias("n_rows"),
+            *totals("n_rows", "n_hospitals"),
             F.count_distinct("cd_operadora").alias("n_operators"),
             F.count_distinct("de_tipo_contratacao").alias("n_types"),
         )
-    )
-    return descriptions.join(hospitals, "id_plano").select(
-        "id_plano",
-        "n_rows",
-        "n_hospitals",
-        "n_operators",
-        "n_types",
-        (F.greatest("n_operators", "n_types") > 1).alias("conflicting"),
+        .withColumn("conflicting", F.greatest("n_operators", "n_types") > 1)
     )
