@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from math import ceil
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import ordered, rows
-from vidalens.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from vidalens.llm.packing import assemble_sequences, cut_pieces, pack_pieces, placement
 from vidalens.llm.packing.layouts import best_fit, linear_groups, plan_layouts
 from vidalens.llm.tokenization import IdEncoder, vocabulary_file
 
@@ -119,3 +120,16 @@ def test_an_empty_table_stays_empty_and_impossible_lengths_are_refused(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), BY_WORD)).isEmpty()
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(spark.sql("SELECT * FROM VALUES (NULL), (0), (5), (11) t(length)"), 10)
+
+
+def test_places_depend_on_the_rows_alone_and_a_much_repeated_row_is_split(spark, monkeypatch):
+    monkeypatch.setattr(placement, "SHARD_PIECES", 40)
+    monkeypatch.setattr(placement, "_ranked", ranked := Mock(wraps=placement._ranked))
+    doc_ids = spark.range(1500).selectExpr("if(id % 3 = 0, 0, id % 700) doc_id")
+    pieces = doc_ids.selectExpr("*", "20 + 15 * (doc_id % 4) length", "map('a', 1) ticket")
+    reordered = pieces.repartition(5).sortWithinPartitions(-pieces.doc_id)
+    columns = "sequence_id", "offset", "doc_id"
+    packed = rows(pack_pieces(pieces, 100), *columns)
+    assert rows(pack_pieces(reordered, 100), *columns) == packed
+    assert len({piece[:2] for piece in packed}) == 1500
+    assert ranked.call_args.args[0].groupBy(*placement._SHARD).count().where("count > 80").isEmpty()

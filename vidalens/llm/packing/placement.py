@@ -17,6 +17,8 @@ from vidalens.scratch import as_table
 # The pieces of one length are numbered in shards of about this many, however common the length.
 SHARD_PIECES = 256
 
+_SHARD = ("length", "crowd", "shard")
+
 
 def _place(layouts: Sequence[Layout], length: Column, rank: Column) -> Column:
     """The ``sequence_id`` and ``offset`` of the piece with this rank among those of its length."""
@@ -41,17 +43,31 @@ def _place(layouts: Sequence[Layout], length: Column, rank: Column) -> Column:
     return place(length, rank)
 
 
-def _ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """The stored pieces with their ``rank`` from 0 among those of the same ``length``."""
-    counts = np.array(list(histogram.items()), np.int64).reshape(-1, 2)
-    n_shards = np.ceil(np.minimum(counts[:, 1] / SHARD_PIECES, np.sqrt(counts[:, 1])))
-    shards = pa.table({"length": counts[:, 0], "n_shards": n_shards.astype(np.int64)})
-    sharded = pieces.join(F.broadcast(pieces.sparkSession.createDataFrame(shards)), "length")
-    sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("number"), "n_shards"))
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    firsts = sharded.groupBy("length", "shard").count().withColumn("first_rank", before)
-    in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("number"))
-    ranked = lookup(sharded, as_table(firsts), ["length", "shard"])
+def _sharded(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
+    """The stored pieces, each in the ``_SHARD`` that its ``ticket`` picks.
+
+    A row with more copies than a shard holds is a ``crowd`` and gets shards of its own. These lie
+    side by side, so the copies get the same ranks between them however they are dealt.
+    """
+    lengths, counts = np.array(list(histogram.items()), np.int64).reshape(-1, 2).T
+    sizes = np.maximum(SHARD_PIECES, np.sqrt(counts))
+    n_shards = np.ceil(counts / sizes).astype(np.int64)
+    shards = pa.table({"length": lengths, "shard_size": sizes, "n_shards": n_shards})
+    sized = pieces.join(F.broadcast(pieces.sparkSession.createDataFrame(shards)), "length")
+    n_filled = F.ceil(F.count("*") / F.max("shard_size")).alias("n_filled")
+    crowds = sized.groupBy("length", "ticket").agg(n_filled).where("n_filled > 1")
+    crowd = F.when(F.col("n_filled").isNotNull(), F.col("ticket")).otherwise(0)
+    shard = F.coalesce(F.pmod(F.xxhash64("number"), "n_filled"), F.pmod("ticket", "n_shards"))
+    marked = lookup(sized, as_table(crowds), ["length", "ticket"], "left")
+    return marked.select("row", "length", "ticket", crowd.alias("crowd"), shard.alias("shard"))
+
+
+def _ranked(sharded: DataFrame) -> DataFrame:
+    """The pieces with their ``rank`` from 0 among those of the same ``length``."""
+    before = F.sum("count").over(Window.partitionBy("length").orderBy(*_SHARD)) - F.col("count")
+    firsts = sharded.groupBy(*_SHARD).count().select(*_SHARD, before.alias("first_rank"))
+    in_shard = F.row_number().over(Window.partitionBy(*_SHARD).orderBy("ticket"))
+    ranked = lookup(sharded, as_table(firsts), _SHARD)
     return ranked.withColumn("rank", F.col("first_rank") + in_shard - 1)
 
 
@@ -63,13 +79,14 @@ def pack_pieces(
     Pieces longer than ``small_share`` of the capacity are rounded to ``n_groups`` sizes. Every row
     is placed, repeated ones too, and an empty table stays empty. A ``length`` that is null or not
     from 1 to ``capacity`` is refused. All other columns are carried along, but earlier
-    ``sequence_id`` and ``offset`` are replaced. Which of two equally long pieces gets which place
-    follows the order of the input.
+    ``sequence_id`` and ``offset`` are replaced. The result depends on the rows alone, not on their
+    order or partitions.
     """
     stored = as_table(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"),
             F.col("length").cast("bigint"),
+            F.xxhash64(F.to_json(F.struct("*"))).alias("ticket"),
             F.monotonically_increasing_id().alias("number"),
         )
     )
@@ -79,7 +96,8 @@ def pack_pieces(
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     layouts = plan_layouts(histogram, capacity, small_share, n_groups)
     place = _place(layouts, F.col("length"), F.col("rank"))
-    return _ranked(stored, histogram).withColumn("place", place).select("row.*", "place.*")
+    ranked = _ranked(_sharded(stored, histogram))
+    return ranked.withColumn("place", place).select("row.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
