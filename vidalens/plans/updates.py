@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vidalens.jobs.history_store import HistoryStore
 from vidalens.jobs.indicator_store import IndicatorStore
 from vidalens.jobs.registry_updates import DemographicsView, RegistryStore
 from vidalens.operators.beneficiaries import REPORTED_COLUMNS
@@ -74,3 +75,43 @@ SELECT cd_operadora, coalesce(old.total, 0) AS total_before, coalesce(new.total,
        (new.idosos - old.idosos) / nullif(old.idosos, 0) AS delta_rel
 FROM old FULL JOIN new USING (cd_operadora) WHERE cd_operadora IS NOT NULL
 """
+
+
+def enrolment_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version of every enrolment with the days on which it was valid."""
+    registry = Registry(spark, data_dir)
+    store = HistoryStore(spark, output or new_folder(spark, "history"))
+    store.create(registry.beneficiaries)
+    store.merge(registry.movements)
+    return store.read()
+
+
+ENROLMENT_HISTORY_SQL = """
+WITH events AS (
+    (SELECT *, true AS present FROM beneficiaries
+     QUALIFY row_number() OVER (
+         PARTITION BY id_beneficiario
+         ORDER BY dt_carga DESC, cd_operadora DESC NULLS LAST, tp_sexo DESC NULLS LAST,
+                  dt_nascimento DESC NULLS LAST, cd_bene_motiv_cancelamento DESC NULLS LAST) = 1)
+    UNION ALL BY NAME
+    (SELECT *, dt_movimento::DATE AS valid_from, tp_movimento <> 'EXCLUSAO' AS present
+     FROM beneficiary_updates
+     QUALIFY row_number() OVER (
+         PARTITION BY id_beneficiario, valid_from
+         ORDER BY dt_movimento DESC, id_movimento DESC) = 1)
+), states AS (
+    SELECT *, if(present, json_array(cd_operadora, tp_sexo, dt_nascimento,
+                                     cd_bene_motiv_cancelamento)::VARCHAR, 'absent') AS state
+    FROM events
+), changes AS (
+    FROM states
+    QUALIFY state <> lag(state, 1, 'absent') OVER (
+        PARTITION BY id_beneficiario ORDER BY valid_from NULLS FIRST)
+)
+SELECT id_beneficiario, (count(*) FILTER (present) OVER in_order)::INT AS version_no, valid_from,
+       lead(valid_from) OVER in_order AS valid_to, cd_operadora, tp_sexo, dt_nascimento,
+       cd_bene_motiv_cancelamento
+FROM changes
+WINDOW in_order AS (PARTITION BY id_beneficiario ORDER BY valid_from NULLS FIRST)
+QUALIFY present
+"""
