@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from vidalens.cli.options import (
     tables_option,
 )
 from vidalens.jobs import ingest as intake
+from vidalens.jobs.history_store import HistoryStore
 from vidalens.jobs.indicator_store import IndicatorStore
 from vidalens.jobs.indicators import export_indicators, feed_dashboard, save_indicator_table
 from vidalens.jobs.operator_list import save_operator_list
@@ -75,14 +77,23 @@ def command(*options: Options) -> Callable[[Run], Run]:
 
 @command(
     option("--index-column", action="store_true", help="start each record with an unnamed 0"),
+    option("--infer-types", action="store_true", help="type the columns as they are found"),
+    option("--all-operators", action="store_true", help="all of them, if no work list is given"),
     delivery_options,
     list_options,
     rule_options,
 )
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save one indicator record per listed operator, from the delivered files."""
-    delivery, operators, rules = delivery_from(args), list_from(spark, args), rules_from(args)
-    return export_indicators(spark, delivery, operators, args.output, rules, args.index_column)
+    return export_indicators(
+        spark,
+        delivery_from(args),
+        given_list(spark, args) if args.all_operators else list_from(spark, args),
+        args.output,
+        rules_from(args),
+        index_column=args.index_column,
+        infer=args.infer_types,
+    )
 
 
 @command(
@@ -150,6 +161,24 @@ def merge_movements(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.read()
 
 
+@command(tables_option, movements_option)
+def record_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge movements into the stored history of versions, which the first run creates."""
+    store = HistoryStore(spark, args.output)
+    store.create(Registry(spark, args.tables).beneficiaries)
+    store.merge(movements_from(spark, args))
+    return store.read()
+
+
+@command(
+    option("--history", required=True, help="folder that record-history has saved"),
+    option("--day", required=True, type=date.fromisoformat, help="as yyyy-mm-dd"),
+)
+def registry_as_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save the enrolments as they stood at the end of a day, for the age reports to run on."""
+    return publish(HistoryStore(spark, args.history).as_of(args.day), args.output)
+
+
 @command(tables_option, movements_option, rule_options)
 def refresh_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply movements to the saved counts per operator, without recounting the extract."""
@@ -190,6 +219,18 @@ def infer_types(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish(intake.column_types(delivery_from(args).read_raw(spark)), args.output)
 
 
+@command(
+    option("--folder", required=True, help="folder of the delivered plan and hospital files"),
+    tables_option,
+    encoding_option,
+)
+def compare_plans(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report the links of plan and hospital that a delivery would add, remove or change."""
+    stored = Registry(spark, args.tables).plan_hospitals
+    source = schemas.PLAN_FILES.encoded_as(args.encoding)
+    return intake.compare_plans(stored, args.folder, args.output, source)
+
+
 @command(
     option("--folder", required=True, help="folder of the delivered beneficiary files"),
     option("--tables", help="folder of Parquet tables from which to create the store first"),

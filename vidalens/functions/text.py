@@ -25,6 +25,12 @@ def to_integer(text: Column, data_type: str = "bigint") -> Column:
     return F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast(data_type))
 
 
+def whole_part(text: Column, data_type: str = "bigint") -> Column:
+    """Like ``to_integer``, but a point and further digits are allowed, and cut off."""
+    is_number = text.rlike(r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z")
+    return F.when(is_number, F.substring_index(text, ".", 1).try_cast(data_type))
+
+
 def to_date(text: Column) -> Column:
     """A valid ``yyyy-MM-dd`` as a date; otherwise null."""
     return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidalens.files import Files, escape_glob
+from vidalens.jobs.ingest import read_inferred
 from vidalens.operators.cards import dashboard_figures
 from vidalens.operators.indicators import indicator_table
+from vidalens.operators.inferred_tables import as_declared
 from vidalens.rules import Rules
 from vidalens.sinks.named_files import write_file, write_record_files
 from vidalens.sinks.versions import publish
@@ -51,19 +53,29 @@ class DeliveryFolders:
     beneficiary_encoding: str = BENEFICIARY_FILES.encoding
     plan_encoding: str = PLAN_FILES.encoding
 
-    def _sources(self) -> list[tuple[str, Source]]:
+    def sources(self) -> list[tuple[str, Source]]:
+        """Each folder with what it holds."""
         return [
             (self.beneficiaries, BENEFICIARY_FILES.encoded_as(self.beneficiary_encoding)),
             (self.plans, PLAN_FILES.encoded_as(self.plan_encoding)),
         ]
 
-    def read(self, spark: SparkSession) -> list[DataFrame]:
-        """The typed beneficiary rows and the typed plan rows."""
-        return [read_delivery(spark, *delivered) for delivered in self._sources()]
+    def read(self, spark: SparkSession, infer: bool = False) -> list[DataFrame]:
+        """The typed beneficiary rows and the typed plan rows.
+
+        With ``infer`` they go through the types found in the files, which takes a second pass, but
+        also reads codes with decimal fractions and a column of whole birth dates.
+        """
+        if infer:
+            return [
+                as_declared(read_inferred(spark, folder, source), source)
+                for folder, source in self.sources()
+            ]
+        return [read_delivery(spark, *delivered) for delivered in self.sources()]
 
     def read_raw(self, spark: SparkSession) -> list[RawDelivery]:
         """The unparsed lines of both sources."""
-        return [RawDelivery.from_folder(spark, *delivered) for delivered in self._sources()]
+        return [RawDelivery.from_folder(spark, *delivered) for delivered in self.sources()]
 
 
 def write_records(records: DataFrame, folder: str, index_column: bool = False) -> None:
@@ -108,19 +120,23 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def export_indicators(
     spark: SparkSession,
     delivery: DeliveryFolders,
-    operators: DataFrame,
+    operators: DataFrame | None,
     output: str,
     rules: Rules | None = None,
     index_column: bool = False,
+    infer: bool = False,
 ) -> DataFrame:
-    """From the delivered files to one saved record per operator on the work list.
+    """From the delivered files to one saved record per operator on the work list, if there is one.
 
-    Each source is read once, however long the list. Returns the list with its records as they
-    were read back from the saved files.
+    Without a list, every operator in either source gets a record. Each source is read once, or
+    twice to ``infer`` its types. Returns the records as they were read back from the saved files.
     """
-    write_records(indicator_table(*delivery.read(spark), rules, operators), output, index_column)
-    saved = operators.join(read_records(spark, output), "cd_operadora")
-    return saved.select(*operators.columns, *(name for name, _, _ in RECORD_COLUMNS))
+    records = indicator_table(*delivery.read(spark, infer), rules, operators)
+    write_records(records, output, index_column)
+    saved = read_records(spark, output)
+    if operators is None:
+        return saved
+    return operators.join(saved, "cd_operadora").select(*records.columns)
 
 
 def feed_dashboard(

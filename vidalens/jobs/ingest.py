@@ -1,4 +1,4 @@
-"""Taking in a delivery: load it, audit it, or split it into good and bad lines."""
+"""Taking in a delivery: load it, audit it, compare it, or split it into good and bad lines."""
 
 from __future__ import annotations
 
@@ -14,10 +14,12 @@ from vidalens.operators.delivery_checks import (
     infer_types,
     inferred_source,
 )
+from vidalens.operators.inferred_tables import cells, with_headers
+from vidalens.operators.link_changes import link_changes
 from vidalens.sinks.versions import VersionedTable, publish
 from vidalens.sources.delivery import read_delivery
 from vidalens.sources.lines import RawDelivery
-from vidalens.sources.schemas import SOURCES, Source, ddl
+from vidalens.sources.schemas import PLAN_FILES, SOURCES, Source, ddl
 
 PASSED, QUARANTINED = "passed", "quarantined"
 
@@ -26,6 +28,12 @@ def _united(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def read_inferred(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    """All delivered columns, each in the narrowest type that a first pass over all lines allows."""
+    found = inferred_source(RawDelivery.from_folder(spark, folder, source))
+    return with_headers(read_delivery(spark, folder, found), found)
+
+
 def ingest(
     spark: SparkSession, folder: str, source: Source, output: str, infer: bool = False
 ) -> DataFrame:
@@ -34,9 +42,28 @@ def ingest(
     The table has the source's declared columns. With ``infer`` it has all delivered ones instead,
     typed as their values are, at the price of a second pass over the files.
     """
-    if infer:
-        source = inferred_source(RawDelivery.from_folder(spark, folder, source))
-    return publish(read_delivery(spark, folder, source), output)
+    read = read_inferred if infer else read_delivery
+    return publish(read(spark, folder, source), output)
+
+
+def ingest_inferred(
+    spark: SparkSession, folders: Iterable[tuple[str, Source]], registry: str
+) -> DataFrame:
+    """Load each source's folder, with inferred types, as its table in the folder ``registry``.
+
+    Reports can then run on that registry. Returns the ``cells`` of the written tables.
+    """
+    return _united(
+        cells(ingest(spark, folder, source, f"{registry}/{source.table}", infer=True), source)
+        for folder, source in folders
+    )
+
+
+def compare_plans(
+    stored: DataFrame, folder: str, output: str, source: Source = PLAN_FILES
+) -> DataFrame:
+    """Save and return the links that a folder of plan files would change in the stored table."""
+    return publish(link_changes(stored, read_delivery(stored.sparkSession, folder, source)), output)
 
 
 def audit(deliveries: Sequence[RawDelivery], output: str) -> DataFrame:

@@ -148,13 +148,16 @@ def inferred_source(delivery: RawDelivery) -> Source:
     """The source as it was delivered: every column of any header, with its ``infer_types`` type.
 
     Columns are named by their headers in lower case, with underscores for other characters and
-    at the end of a name that is taken.
+    at the end of a name that is taken. A declared column's name goes only to its exact header.
     """
+    declared = {delivery.source.header_of(name): name for name in delivery.source.columns}
+    reserved = {"", "file_name", "_metadata", *declared.values()}
     columns, headers = {}, {}
     found = infer_types(delivery).select("column_name", "inferred_type").collect()
     for header, data_type in sorted(found):
         name = re.sub(r"\W", "_", header.lower())
-        while name in ("", "file_name", *columns):
+        while name in reserved or name in columns:
             name += "_"
+        name = declared.get(header, name)
         columns[name], headers[name] = data_type, header
     return replace(delivery.source, columns=columns, headers=headers)

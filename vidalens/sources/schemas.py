@@ -56,13 +56,15 @@ class Source:
 
     Attributes:
         name: how reports call the source.
-        columns: the columns of the typed table, with their SQL types.
+        table: the name of its typed table in a registry.
+        columns: the columns of that table, with their SQL types.
         required: header names without which a file distorts the indicators.
         encoding: character set of the files; one that cannot be read is refused.
         headers: the header name of each column for which that is not its name in upper case.
     """
 
     name: str
+    table: str
     columns: Mapping[str, str]
     required: tuple[str, ...]
     encoding: str
@@ -82,6 +84,7 @@ class Source:
 
 BENEFICIARY_FILES = Source(
     name="beneficiaries",
+    table="beneficiaries",
     columns=ENROLMENT,
     required=("CD_OPERADORA", "TP_SEXO", "DT_NASCIMENTO", "CD_BENE_MOTIV_CANCELAMENTO"),
     encoding="UTF-8",
@@ -89,6 +92,7 @@ BENEFICIARY_FILES = Source(
 
 PLAN_FILES = Source(
     name="plans",
+    table="plan_hospitals",
     columns={**PLAN_HOSPITALS, "cd_operadora": "bigint"},
     required=("ID_PLANO", "CD_OPERADORA", "CONTRATACAO", "DE_TIPO_CONTRATACAO", "SG_UF"),
     encoding="ISO-8859-1",

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from vidalens.files import Files, escape_glob
 from vidalens.operators.beneficiaries import with_birth_year
+from vidalens.operators.inferred_tables import as_declared
 from vidalens.sinks.versions import read_published
-from vidalens.sources.schemas import BENEFICIARIES
+from vidalens.sources.schemas import BENEFICIARIES, SOURCES
+
+_SOURCE_OF = {source.table: source for source in SOURCES}
 
 
 class Registry:
     """The tables of a folder, each opened when it is first used.
 
     A table is either plain Parquet, ``<name>.parquet``, or what ``ingest`` has saved as ``<name>``.
+    One that was saved with inferred types is read in the declared ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -29,7 +33,8 @@ class Registry:
         if files.exists(plain):
             return self._spark.read.parquet(escape_glob(plain))
         if files.exists(saved):
-            return read_published(self._spark, saved)
+            rows = read_published(self._spark, saved)
+            return as_declared(rows, _SOURCE_OF[name]) if name in _SOURCE_OF else rows
         raise FileNotFoundError(f"no table {name} in {self._folder}")
 
     @cached_property
