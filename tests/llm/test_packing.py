@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import ordered, rows
+from vidalens.llm import tokenization
 from vidalens.llm.packing import assemble_sequences, cut_pieces, pack_pieces, placement
 from vidalens.llm.packing.layouts import best_fit, linear_groups, plan_layouts
 from vidalens.llm.tokenization import IdEncoder, vocabulary_file
@@ -44,6 +45,19 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(texts):
     assert by_word == whole
 
 
+@pytest.mark.parametrize(
+    "name, value",
+    [("REMEMBERED_BYTES", 2000), ("_word_hashes", lambda words: np.zeros(len(words), np.uint64))],
+    ids=["full memory", "colliding hashes"],
+)
+def test_what_an_encoder_remembers_never_changes_the_ids(monkeypatch, name, value):
+    monkeypatch.setattr(tokenization, name, value)
+    by_word, random = IdEncoder(Path(BY_WORD).read_bytes(), by_word=True), Random(0)
+    for _ in range(5):
+        texts = pa.array([prose(random, 100), "", " "])
+        assert by_word(texts).to_pylist() == ENCODERS[1](texts).to_pylist()
+
+
 def test_a_tokenizer_that_keeps_white_space_cannot_go_by_word():
     with pytest.raises(ValueError, match="by word"):
         IdEncoder(Path(BY_BYTE).read_bytes(), by_word=True)

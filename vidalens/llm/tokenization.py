@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from vidalens.llm.arrays import as_binary, bounds_of, portions
+from vidalens.llm.arrays import as_binary, bounds_of, portions, row_sums
+from vidalens.llm.words import Words
 
 # How byte-level vocabularies split a text before merging. A run of white space is matched 65,536
 # characters at a time, which changes nothing for shorter runs; longer ones overflow the matcher.
@@ -29,6 +30,7 @@ SPLIT_PATTERN = (
 # An encoder remembers the ids of this many bytes of words, the first it meets and so the commonest.
 REMEMBERED_BYTES = 8 << 20
 
+_IDS = pa.list_(pa.uint32())
 _WORD_BYTES_PER_CALL = 4096
 _PROBE = "It's  ONE,\ttwo-way!!\n\n 3 \u0301é J\u030c ΟΔΟΣ a_b."
 _IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
@@ -68,6 +70,39 @@ def _respelled(texts: pa.Array) -> pa.Array:
     return spaced.view(pa.string())
 
 
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word, which is 0 for the empty one."""
+    spelled = Words.of(words)
+    return row_sums(spelled.hashes(), spelled.bounds)
+
+
+class _WordMemory:
+    """The ids of words met before. A word is found by its hash and confirmed by its letters."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([""]), pa.array([[]], _IDS)
+        self._sorted_hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct words, of which only the unknown ones are given to ``encode``."""
+        hashes = _word_hashes(words)
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        places = np.searchsorted(self._sorted_hashes, hashes, "right")
+        rows = self._rows[places - 1]
+        is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
+        new_words = words.filter(is_new)
+        new_ids = encode(new_words)
+        if self._words.nbytes + new_words.nbytes <= REMEMBERED_BYTES:
+            new_rows = len(self._words) + np.arange(len(new_words))
+            self._rows = np.insert(self._rows, places[is_new], new_rows)
+            self._sorted_hashes = np.insert(self._sorted_hashes, places[is_new], hashes[is_new])
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        known_then_new = pa.concat_arrays([self._ids.take(rows[~is_new]), new_ids])
+        return known_then_new.take(np.argsort(np.r_[order[~is_new], order[is_new]]))
+
+
 class IdEncoder:
     """Token ids of texts, by a ``tokenizers`` definition.
 
@@ -78,8 +113,7 @@ class IdEncoder:
     def __init__(self, definition: bytes, by_word: bool) -> None:
         self._tokenizer = _tokenizer(definition)
         self._by_word = by_word
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._memory = _WordMemory()
         probe = pa.array([_PROBE])
         if by_word and self._encode_by_word(probe) != self._encode_whole(probe):
             raise ValueError("this tokenizer looks at case or across words: it cannot go by word")
@@ -89,27 +123,23 @@ class IdEncoder:
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return pa.array([encode(text).ids for text in texts.to_pylist()], self._ids.type)
+        return pa.array([encode(text).ids for text in texts.to_pylist()], _IDS)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(_respelled(texts))
-        n_known = len(self._words)
-        words = pa.concat_arrays([self._words, split.values]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, *self._encode_words(words.dictionary[n_known:])])
-        if words.dictionary.nbytes <= REMEMBERED_BYTES:
-            self._words, self._ids = words.dictionary, ids
-        per_word = ids.take(words.indices[n_known:])
+        words = split.values.dictionary_encode()
+        per_word = self._memory.ids_of(words.dictionary, self._encode_words).take(words.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
 
-    def _encode_words(self, words: pa.Array) -> list[pa.ListArray]:
-        encoded = []
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        encoded = [pa.array([], _IDS)]
         for part in portions(pc.binary_length(words).to_numpy() + 1, _WORD_BYTES_PER_CALL):
             some = words[part].to_pylist()
             tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(some))
             ids = pa.array(tokens.ids, pa.uint32())
             encoded.append(pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), ids))
-        return encoded
+        return pa.concat_arrays(encoded)
 
 
 @lru_cache(maxsize=1)
