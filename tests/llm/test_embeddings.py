@@ -115,10 +115,9 @@ def test_recall_over_several_shards_and_blocks(spark, monkeypatch, shape):
     assert hits >= 0.95 * 5000
 
 
-def test_a_query_among_clusters_measures_few_of_the_vectors(monkeypatch):
-    random, met = np.random.default_rng(3), []
-    vectors = random.choice(random.normal(size=(100, 32)), 4000) + random.normal(0, 0.2, (4000, 32))
-    forest = PrefixForest(vectors, n_trees=64, seed=0)
+def watched_forest(vectors):
+    """A forest, and the list in which it notes the rows that queries meet."""
+    forest, met = PrefixForest(vectors, n_trees=64, seed=0), []
     ascend = forest.ascend
 
     def counting_ascend(keys):
@@ -126,11 +125,33 @@ def test_a_query_among_clusters_measures_few_of_the_vectors(monkeypatch):
             met.extend(candidates)
             yield length, candidates
 
-    monkeypatch.setattr(forest, "ascend", counting_ascend)
+    forest.ascend = counting_ascend
+    return forest, met
+
+
+def test_a_query_among_clusters_measures_few_of_the_vectors():
+    random = np.random.default_rng(3)
+    vectors = random.choice(random.normal(size=(100, 32)), 4000) + random.normal(0, 0.2, (4000, 32))
+    forest, met = watched_forest(vectors)
     forest.nearest(vectors[0], forest.keys(vectors[:1])[0], 10, 0.95, barred=range(1))
     assert 10 < len(met) == len(set(met)) < 200
 
 
+def test_a_query_that_has_near_neighbours_elsewhere_leaves_a_shard_early():
+    query, *strangers = np.random.default_rng(4).normal(size=(4001, 32))
+    forest, met = watched_forest(np.array(strangers))
+    search = query, forest.keys(query[None])[0], 10, 0.95, range(0)
+    assert len(forest.nearest(*search, reach=1.5)[0]) == 0 and len(met) < 40
+    assert len(forest.nearest(*search)[0]) == 10 and len(met) > 400
+
+
+def test_ties_go_to_the_smaller_id_across_rounds(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 20)
+    copies = embeddings(spark, [(n, [1, 2]) for n in range(120)])
+    found = nearest_neighbours(copies, copies.where("vec_id = 1"), k=3)
+    assert rows(found) == [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (1, 3, 3, 0.0)]
+
+
 def test_ties_go_to_the_smaller_id_and_odd_vectors_take_no_part(spark):
     records = [(n, vector) for n, vector in enumerate(UNUSABLE, start=50)] + [(None, [1, 1])]
     records += [(4, [1, 1]), (3, [1, 1]), (3, [1, 1]), (2, [4, 5]), (1, [-2, -3])]

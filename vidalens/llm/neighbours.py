@@ -8,7 +8,9 @@ its present k-th would have been met with the wanted probability (Aumüller, Chr
 Vesterli, ESA 2019). So recall does not depend on the data; only the work does.
 
 The vectors are dealt to shards by id, each with its own forest, and the queries visit all shards in
-blocks. A vector is shuffled once per block of queries, not once per tree.
+blocks. A vector is shuffled once per block of queries, not once per tree. The shards are visited in
+rounds of growing size, and a query takes the distance of its k-th along from round to round. So in
+the many shards that hold nothing near it, it stops after a short ascent and returns nothing.
 """
 
 from __future__ import annotations
@@ -18,11 +20,13 @@ from math import acos, ceil, inf, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from vidalens.llm.arrays import ranges
 from vidalens.llm.vectors import as_matrix, common_dimension, is_usable
+from vidalens.operators.lookups import lookup
 from vidalens.scratch import as_table
 
 # A key is the number of its tree, followed by the hash string.
@@ -32,7 +36,11 @@ HASH_BITS = 48
 SHARD_VECTORS = 16_384
 SHARD_COMPONENTS = 4_000_000
 
+# Each round multiplies the number of visited shards by this.
+ROUND_GROWTH = 4
+
 _ROWS_PER_PRODUCT = 512
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 class PrefixForest:
@@ -85,12 +93,20 @@ class PrefixForest:
         return 1 - (1 - same_bit**length) ** self._n_trees
 
     def nearest(
-        self, query: np.ndarray, keys: np.ndarray, k: int, recall: float, barred: range
+        self,
+        query: np.ndarray,
+        keys: np.ndarray,
+        k: int,
+        recall: float,
+        barred: range,
+        reach: float = inf,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` nearest rows found outside ``barred``, ties by row, and their distances."""
+        """The ``k`` nearest rows found, ties by row, and their distances.
+
+        Rows that are ``barred`` or farther away than ``reach`` do not count.
+        """
         best, distances = np.zeros(0, np.int64), np.zeros(0)
         query_radius = np.linalg.norm(query - self._centre)
-        reach = inf
         for length, rows in self.ascend(keys):
             rows = rows[(rows < barred.start) | (rows >= barred.stop)]
             differences = self._vectors[rows] - query
@@ -101,8 +117,8 @@ class PrefixForest:
             best, distances = best[order], distances[order]
             if len(best) == k:
                 reach = distances[-1]
-                if self._chance_to_meet(query_radius, reach, length) >= recall:
-                    break
+            if reach < inf and self._chance_to_meet(query_radius, reach, length) >= recall:
+                break
         return best, distances
 
 
@@ -111,13 +127,51 @@ def _stored_vectors(rows: DataFrame) -> DataFrame:
     return as_table(usable.dropna(subset="vec_id").distinct())
 
 
-def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """The vectors in one of their ``own`` parts, once for each of the ``other`` side's parts."""
-    return vectors.select(
-        "*",
-        F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_own)).alias(own),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_other - 1))).alias(other),
-    )
+def _part(n_parts: int) -> Column:
+    """The shard or block that a vector is dealt to."""
+    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_parts))
+
+
+def _each_of(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]).cast("bigint"), F.lit(parts[-1])))
+
+
+def _rounds(n_shards: int) -> Iterator[range]:
+    """The shards of each round."""
+    start, end = 0, 1
+    while start < n_shards:
+        yield range(start, min(end, n_shards))
+        start, end = end, end * ROUND_GROWTH
+
+
+def _search(
+    shards: DataFrame, blocks: DataFrame, k: int, recall: float, n_trees: int, seed: int
+) -> DataFrame:
+    """What each query of each ``block`` finds within its ``reach`` in each ``shard``."""
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not (shard and block):
+            return _FOUND.empty_table()
+        shard = shard.sort_by("vec_id")
+        ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
+        forest = PrefixForest(as_matrix(shard["embedding"]), n_trees, seed)
+        vectors, reaches = as_matrix(block["embedding"]), block["reach"].fill_null(inf).to_numpy()
+        own_rows = map(range, *(np.searchsorted(ids, query_ids, end) for end in ("left", "right")))
+        answers = [
+            forest.nearest(query, keys, k, recall, barred, reach)
+            for query, keys, barred, reach in zip(vectors, forest.keys(vectors), own_rows, reaches)
+        ]
+        askers = np.repeat(query_ids, [len(rows) for rows, _ in answers])
+        rows, distances = map(np.concatenate, zip(*answers))
+        return pa.table([askers, ids[rows], distances], _FOUND)
+
+    paired = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
+    return paired.applyInArrow(search, from_arrow_schema(_FOUND))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def nearest_neighbours(
@@ -143,30 +197,19 @@ def nearest_neighbours(
     indexed, asking = _stored_vectors(embeddings), _stored_vectors(queries)
     per_part = min(SHARD_VECTORS, ceil(SHARD_COMPONENTS / common_dimension(indexed.union(asking))))
     n_shards, n_blocks = (max(ceil(side.count() / per_part), 1) for side in (indexed, asking))
-    found = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (shard and block):
-            return found.empty_table()
-        shard = shard.sort_by("vec_id")
-        ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        forest = PrefixForest(as_matrix(shard["embedding"]), n_trees, seed)
-        vectors = as_matrix(block["embedding"])
-        own_rows = map(range, *(np.searchsorted(ids, query_ids, end) for end in ("left", "right")))
-        answers = [
-            forest.nearest(query, keys, k, recall, barred)
-            for query, keys, barred in zip(vectors, forest.keys(vectors), own_rows)
-        ]
-        askers = np.repeat(query_ids, [len(rows) for rows, _ in answers])
-        rows, distances = map(np.concatenate, zip(*answers))
-        return pa.table([askers, ids[rows], distances], found)
-
-    shards = _dealt(indexed, "shard", n_shards, "block", n_blocks).groupBy("shard", "block")
-    blocks = _dealt(asking, "block", n_blocks, "shard", n_shards).groupBy("shard", "block")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return (
-        shards.cogroup(blocks)
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    best = _ranked(embeddings.sparkSession.createDataFrame(_FOUND.empty_table()), k)
+    for visited in _rounds(n_shards):
+        reaches = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "reach")
+        blocks = (
+            lookup(asking, reaches, ["vec_id"], "left")
+            .withColumn("block", _part(n_blocks))
+            .withColumn("shard", _each_of(visited))
+        )
+        shards = (
+            indexed.withColumn("shard", _part(n_shards))
+            .where(F.col("shard").between(visited[0], visited[-1]))
+            .withColumn("block", _each_of(range(n_blocks)))
+        )
+        found = _search(shards, blocks, k, recall, n_trees, seed)
+        best = as_table(_ranked(found.unionByName(best.drop("rank")), k))
+    return best
