@@ -78,9 +78,9 @@ class PrefixForest:
             width = 1 << HASH_BITS - length
             start, end = np.searchsorted(self._keys, [keys & -width, (keys & -width) + width])
             rows = self._rows[ranges(np.r_[start, high], np.r_[low - start, end - high])]
-            rows = np.unique(rows[~is_met[rows]])
+            was_met = is_met.copy()
             is_met[rows], low, high = True, start, end
-            yield length, rows
+            yield length, np.flatnonzero(is_met != was_met)
 
     def _chance_to_meet(self, query_radius: float, distance: float, length: int) -> float:
         """At least how likely a vector within ``distance`` shares such a prefix in some tree."""
@@ -92,6 +92,16 @@ class PrefixForest:
         same_bit = 1 - acos(min(max(cosine, -1), 1)) / pi
         return 1 - (1 - same_bit**length) ** self._n_trees
 
+    def _distances(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Exact distances, of few enough rows at a time to stay in the processor's cache."""
+        squares = np.empty(len(rows))
+        for start in range(0, len(rows), _ROWS_PER_PRODUCT):
+            some = slice(start, start + _ROWS_PER_PRODUCT)
+            differences = self._vectors.take(rows[some], 0)
+            differences -= query
+            squares[some] = np.einsum("ij,ij->i", differences, differences)
+        return np.sqrt(squares)
+
     def nearest(
         self,
         query: np.ndarray,
@@ -109,8 +119,7 @@ class PrefixForest:
         query_radius = np.linalg.norm(query - self._centre)
         for length, rows in self.ascend(keys):
             rows = rows[(rows < barred.start) | (rows >= barred.stop)]
-            differences = self._vectors[rows] - query
-            found = np.sqrt(np.einsum("ij,ij->i", differences, differences))
+            found = self._distances(query, rows)
             is_near = found <= reach
             best, distances = np.r_[best, rows[is_near]], np.r_[distances, found[is_near]]
             order = np.lexsort((best, distances))[:k]
