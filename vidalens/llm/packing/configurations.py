@@ -51,8 +51,8 @@ def best_configurations(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Configurations, each a row of counts by size, and how often to use each; by the simplex."""
     basis = np.diag(capacity // sizes)
+    inverse, costs = np.diag(1 / basis.diagonal()), _cost(basis @ sizes, capacity)
     for _ in range(MAX_KNAPSACKS):
-        inverse, costs = np.linalg.inv(basis.T), _cost(basis @ sizes, capacity)
         candidates = list(_promising(sizes, costs @ inverse, capacity))
         if not candidates:
             break
@@ -66,4 +66,7 @@ def best_configurations(
             pivot_row = inverse[leaving] / direction[leaving]
             inverse -= np.outer(direction, pivot_row)
             inverse[leaving], basis[leaving], costs[leaving] = pivot_row, candidate, cost
-    return basis, np.maximum(np.linalg.solve(basis.T, demands), 0)
+        # A Newton step clears the pivots' rounding errors. Inverting anew is no option: numpy's
+        # threaded factorisation can hang in a process that has forked, as starting Spark does.
+        inverse += inverse @ (np.eye(len(sizes)) - basis.T @ inverse)
+    return basis, np.maximum(inverse @ demands, 0)
