@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tests.support import STATEMENTS, assert_matches_sql, data_dir, rows
 from vidalens import Rules
 from vidalens.jobs.indicator_store import IndicatorStore
-from vidalens.jobs.registry_updates import DemographicsView, stored_by_id
+from vidalens.jobs.registry_updates import DemographicsView, MovementLog, stored_by_id
 from vidalens.operators import lookups
 from vidalens.operators.families.pairs import with_hospitals
 from vidalens.operators.indicators import indicator_table, operator_tallies
 from vidalens.operators.lookups import lookup
+from vidalens.operators.movements import apply_movements
 from vidalens.plans.beneficiaries import operator_members
 from vidalens.plans.catalog import REPORTS
 from vidalens.scratch import as_table, new_folder, shared_folder
@@ -90,6 +91,30 @@ def test_a_small_batch_reads_little_of_a_large_extract_and_log(spark, tmp_path,
     assert rows(view.read().agg(F.sum("total"))) == [(1_333_332,)]
 
 
+def deletions(spark, n_ids, time=0):
+    order = f"{time} dt_movimento", "0 id_movimento"
+    return spark.range(n_ids).selectExpr("id id_beneficiario", *order, "'EXCLUSAO' tp_movimento")
+
+
+def test_a_few_batches_are_logged_without_counting_or_rewriting_them(spark, tmp_path):
+    log = MovementLog(spark, f"{tmp_path}/log")
+    with patch.object(type(spark.range(0)), "count", side_effect=AssertionError("counted")):
+        for time in range(3):
+            log.merge(deletions(spark, 10, time))
+    assert [path.name for path in tmp_path.iterdir()] == ["log"]
+    assert log.since(0).count() == 30
+
+
+@pytest.mark.parametrize(("n_ids", "shuffled"), [(10, False), (11, True)])
+def test_the_ids_of_a_large_batch_are_not_broadcast(spark, tmp_path, monkeypatch, n_ids, shuffled):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 10)
+    log = MovementLog(spark, f"{tmp_path}/log")
+    log.merge(deletions(spark, 1))
+    with patch.object(lookups, "_salted_join", wraps=lookups._salted_join) as shuffle:
+        log.merge(deletions(spark, n_ids, time=1))
+    assert shuffle.called == shuffled
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 7 and a third have none."""
@@ -156,6 +181,27 @@ def test_rows_without_a_partner_are_hardly_ever_shuffled(spark, table, how):
     assert 12_000 <= shuffle.call_args.args[0].count() < 12_000 + 500_000 / 100
 
 
+@pytest.mark.usefixtures("too_large_to_broadcast")
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_storing_the_undecided_rows_keeps_null_and_repeated_keys(skewed, table, how):
+    for known in (table, table.limit(0)):
+        found = lookup(skewed, known, ["key"], how, few_match=True)
+        assert rows(found) == rows(skewed.join(known, "key", how))
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_a_merge_finds_a_hot_enrolment_without_a_pass_over_the_registry(spark):
+    registry = spark.range(50_000).selectExpr("if(id < 500, 7, id) id_beneficiario")
+    with (
+        patch.object(lookups, "_is_hot", wraps=lookups._is_hot) as search,
+        patch.object(lookups, "_salted_join", wraps=lookups._salted_join) as shuffle,
+    ):
+        merged = apply_movements(registry, deletions(spark, 100))
+    assert search.call_args.args[0].count() < 1_000
+    assert registry.where("id_beneficiario = 7").where(shuffle.call_args.args[3]).count() == 500
+    assert merged.count() == 49_500
+
+
 @pytest.mark.usefixtures("too_large_to_broadcast")
 @pytest.mark.parametrize(
     "name",

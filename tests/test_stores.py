@@ -176,6 +176,32 @@ def test_a_long_log_remembers_the_newest_movement_through_its_summaries(spark, t
     assert logged == [(5, None), (7, 5), (8, 7)]
 
 
+def test_summaries_and_later_batches_agree_on_copies_null_ids_and_empty_batches(spark, tmp_path):
+    columns = dict.fromkeys(["id_beneficiario", "dt_movimento", "id_movimento"], "bigint")
+    batches = {
+        1: [(1, 5), (1, 5), (None, 3), (3, None)],
+        8: [(2, 4)],
+        9: [(1, 4), (2, 6), (None, 1)],
+        12: [(2, 5), (3, None)],
+        17: [(1, 7), (2, 6), (3, 1)],
+    }
+    log = MovementLog(spark, f"{tmp_path}/log")
+    for number in range(1, 18):
+        records = [dict(zip(columns, (*moved, 0))) for moved in batches.get(number, [])]
+        log.merge(frame(spark, columns, records))
+    assert VersionedTable(spark, f"{tmp_path}/log_summaries").has(16)
+    assert rows(log.since(0), "id_beneficiario", "dt_movimento", "previous.dt_movimento") == [
+        (None, 1, None),
+        (None, 3, None),
+        (1, 5, None),
+        (1, 7, 5),
+        (2, 4, None),
+        (2, 6, 4),
+        (3, None, None),
+        (3, 1, None),
+    ]
+
+
 def test_monthly_batches_divide_the_feed_by_month_of_arrival(spark, odd_tables):
     movements = Registry(spark, odd_tables).movements
     batches = [batch.collect() for batch in monthly_batches(movements)]

@@ -38,6 +38,10 @@ from vidalens.sinks.versions import VersionedTable
 # The version of a registry to which no batch has been applied. Batches count from 1.
 EXTRACT = 0
 
+# The fewest batches of a stored summary, a power of two. Storing one shuffles its rows twice, which
+# costs more than reading a few batches where they lie.
+SUMMED_BATCHES = 8
+
 # What decides how an enrolment counts in the demographic figures.
 _COUNTED = ("cd_operadora", "dt_nascimento", "cd_bene_motiv_cancelamento")
 
@@ -57,8 +61,9 @@ class MovementLog:
     Deletions stay in the log, which is what keeps a late older movement from reviving an id.
 
     So that a batch need not look through all earlier ones, those are summed up as by the digits
-    of a binary counter: summary 12 has each enrolment's newest movement of the batches 9 to 12,
-    summary 8 of the batches 1 to 8. Of these few, a batch reads only its own blocks of ids.
+    of a binary counter: summary 24 has each enrolment's newest movement of the batches 17 to 24,
+    summary 16 of the batches 1 to 16. Of these few and the batches after them, a batch reads only
+    its own blocks of ids.
     """
 
     def __init__(self, spark: SparkSession, root: str, remembered: Sequence[str] = ()) -> None:
@@ -77,11 +82,11 @@ class MovementLog:
 
     def merge(self, movements: DataFrame) -> None:
         """Log a batch. Copies, outdated movements and a repeated batch add nothing."""
-        version, applied = self.version(), movements.limit(0)
+        version, applied, n_movements = self.version(), None, None
         if version > EXTRACT:
-            applied = reduce(DataFrame.union, self._covering(EXTRACT, version))
-            applied = applied.where(in_blocks_of(movements))
-        winning = superseding(movements, applied, self._remembered)
+            nearby, n_movements = in_blocks_of(movements)
+            applied = reduce(DataFrame.union, self._covering(EXTRACT, version)).where(nearby)
+        winning = superseding(movements, applied, self._remembered, n_movements)
         self._table.write(clustered(winning), version + 1, **SMALL_ROW_GROUPS)
 
     def _covering(self, after: int, last: int) -> Iterator[DataFrame]:
@@ -91,13 +96,14 @@ class MovementLog:
             last &= last - 1
 
     def _summary(self, last: int) -> DataFrame:
-        """The summary that ends with this batch, stored on first use. An odd batch is its own."""
+        """The summary that ends with this batch, stored on first use, or its batches if few."""
         columns = ("id_beneficiario", *MOVEMENT_ORDER, *self._remembered, "id_block")
-        if last % 2:
-            return self._table.read([last]).select(*columns)
+        after = last & last - 1
+        if last - after < SUMMED_BATCHES:
+            return self._table.read(range(after + 1, last + 1)).select(*columns)
         if not self._summaries.has(last):
             own = self._table.read([last]).select(*columns)
-            covered = reduce(DataFrame.union, self._covering(last & last - 1, last - 1), own)
+            covered = reduce(DataFrame.union, self._covering(after, last - 1), own)
             self._summaries.write(clustered(newest(covered)), last, **SMALL_ROW_GROUPS)
         return self._summaries.read([last])
 
@@ -218,7 +224,8 @@ class DemographicsView:
         movement before it.
         """
         first_moved = logged.where(F.col("previous").isNull()).select("id_beneficiario")
-        nearby = self._extract.where(in_blocks_of(first_moved))
+        in_blocks, _ = in_blocks_of(first_moved)
+        nearby = self._extract.where(in_blocks)
         extracted = lookup(nearby, first_moved, ["id_beneficiario"], "left_semi")
         superseded = logged.select("previous.*").where(~is_deletion())
         entered = logged.where(~is_deletion())

@@ -31,7 +31,11 @@ def clustered(rows: DataFrame) -> DataFrame:
     return with_id_block(rows).hint("rebalance", "id_block").sortWithinPartitions("id_block")
 
 
-def in_blocks_of(batch: DataFrame) -> Column:
-    """A condition that all rows of the batch's enrolments meet, and few others if it is small."""
-    blocks = with_id_block(batch).select("id_block").distinct().toArrow()["id_block"].drop_null()
-    return F.expr(f"id_block IN ({', '.join(map(str, blocks.to_pylist())) or 'NULL'})")
+def in_blocks_of(batch: DataFrame) -> tuple[Column, int]:
+    """A condition that all rows of the batch's enrolments meet, and few others if it is small.
+
+    The batch's number of rows comes with it, from the same pass.
+    """
+    sizes = with_id_block(batch).groupBy("id_block").count().toArrow()
+    blocks, n_rows = sizes["id_block"].drop_null().to_pylist(), sum(sizes["count"].to_pylist())
+    return F.expr(f"id_block IN ({', '.join(map(str, blocks)) or 'NULL'})"), n_rows

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidalens.functions.bitmaps import bit_of
+from vidalens.scratch import as_table
 
 # A million rows of a few numbers or a file name stay far below what an executor can hold.
 BROADCAST_ROWS = 1_000_000
@@ -40,15 +41,18 @@ def _salted_join(
 
 
 def _sift(
-    rows: DataFrame, table: DataFrame, key_hash: Column, n_keys: int
+    rows: DataFrame, table: DataFrame, key_hash: Column, n_keys: int, reused: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in the table, and those whose key surely is not.
 
-    A broadcast Bloom filter decides, in which each key sets four bits of one word.
+    A broadcast Bloom filter decides, in which each key sets four bits of one word. It is stored if
+    it is ``reused``, that is, if the two parts go to separate queries.
     """
     word = F.pmod(F.shiftright(key_hash, 24), F.lit(min(n_keys // 4 + 1, FILTER_WORDS)))
     bits = reduce(Column.bitwiseOR, (bit_of(F.shiftright(key_hash, by)) for by in (0, 6, 12, 18)))
     words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    if reused:
+        words = as_table(words)
     probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
     maybe = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
     return probed.where(maybe).select(*rows.columns), probed.where(~maybe).select(*rows.columns)
@@ -69,20 +73,35 @@ def wide_lookup(
     return _salted_join(rows, table, keys, hot, "inner")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    n_keys: int | None = None,
+    few_match: bool = False,
+) -> DataFrame:
     """``rows.join(table, keys, how)`` for an inner, left, semi or anti join.
 
     The table is counted and broadcast if it is small. Otherwise both sides are shuffled, with hot
     keys salted; a semi or anti join shuffles only the rows that a Bloom filter cannot decide.
     Either side may be read more than once, so pass stored data rather than a long computation.
+
+    Two options save a pass each and never change the result. ``n_keys`` is the table's number of
+    rows, if it is known. With ``few_match``, the rows that the filter cannot decide are stored, and
+    hot keys are sought among those alone; that pays if most rows have no partner.
     """
-    n_keys = table.count()
+    if n_keys is None:
+        n_keys = table.count()
     if n_keys <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
     key_hash = _key_hash(table, keys)
-    hot = _is_hot(rows, key_hash)
     if how not in ("left_semi", "left_anti") or n_keys > FILTER_KEYS:
-        return _salted_join(rows, table, keys, hot, how)
-    undecided, absent = _sift(rows, table, key_hash, n_keys)
+        return _salted_join(rows, table, keys, _is_hot(rows, key_hash), how)
+    undecided, absent = _sift(rows, table, key_hash, n_keys, few_match and how == "left_anti")
+    if few_match:
+        undecided = as_table(undecided)
+    hot = _is_hot(undecided if few_match else rows, key_hash)
     joined = _salted_join(undecided, table, keys, hot, how)
     return joined if how == "left_semi" else joined.unionByName(absent)

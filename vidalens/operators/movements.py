@@ -41,19 +41,27 @@ def newest(movements: DataFrame) -> DataFrame:
 
 
 def superseding(
-    movements: DataFrame, applied: DataFrame, remembered: Sequence[str] = ()
+    movements: DataFrame,
+    applied: DataFrame | None,
+    remembered: Sequence[str] = (),
+    n_movements: int | None = None,
 ) -> DataFrame:
     """Each enrolment's newest movement, if that is newer than all of its ``applied`` ones.
 
     The struct ``previous`` has the order and the ``remembered`` columns of the movement that it
     replaces, and is null for an enrolment's first. Only the moved enrolments' part of the applied
-    movements is aggregated, so a small batch does not shuffle a long history.
+    movements is aggregated, so a small batch does not shuffle a long history. ``applied`` is None
+    for the first batch. The movements are counted unless ``n_movements`` is given.
     """
-    candidates = newest(movements)
+    candidates, recalled = newest(movements), F.struct(*MOVEMENT_ORDER, *remembered)
+    if applied is None:
+        recalled_type = movements.select(recalled).schema[0].dataType
+        return candidates.withColumn("previous", F.lit(None).cast(recalled_type))
+    moved = movements.select("id_beneficiario")
     previous = (
-        lookup(applied, movements.select("id_beneficiario"), ["id_beneficiario"], "left_semi")
+        lookup(applied, moved, ["id_beneficiario"], "left_semi", n_keys=n_movements)
         .groupBy("id_beneficiario")
-        .agg(F.max(F.struct(*MOVEMENT_ORDER, *remembered)).alias("previous"))
+        .agg(F.max(recalled).alias("previous"))
     )
     newer = F.struct(*MOVEMENT_ORDER) > F.struct(*(f"previous.{name}" for name in MOVEMENT_ORDER))
     return candidates.join(previous, "id_beneficiario", "left").where(
@@ -68,7 +76,7 @@ def apply_movements(registry: DataFrame, movements: DataFrame) -> DataFrame:
     is a deletion. Other rows stay as they are, repeats included.
     """
     moved = movements.select("id_beneficiario")
-    untouched = lookup(registry, moved, ["id_beneficiario"], "left_anti")
+    untouched = lookup(registry, moved, ["id_beneficiario"], "left_anti", few_match=True)
     needed = dict.fromkeys([*registry.columns, *MOVEMENT_ORDER, "tp_movimento"])
     replacements = newest(movements.select(*needed)).where(~is_deletion())
     return untouched.select(*registry.columns).unionByName(replacements.select(*registry.columns))
