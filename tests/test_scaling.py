@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 from types import SimpleNamespace
 from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +116,34 @@ def test_the_ids_of_a_large_batch_are_not_broadcast(spark, tmp_path, monkeypatch
     assert shuffle.called == shuffled
 
 
+def test_a_refresh_scans_its_logged_batch_once_for_ids_and_once_for_changes(
+    spark, tmp_path, odd_tables
+):
+    registry = Registry(spark, odd_tables)
+    view = DemographicsView(registry.beneficiaries, str(tmp_path), RULES)
+    view.create()
+    write = VersionedTable.write
+    with (
+        patch.object(type(spark.range(0)), "count", side_effect=AssertionError("counted")),
+        patch.object(VersionedTable, "write", autospec=True, side_effect=write) as written,
+    ):
+        view.refresh(registry.movements)
+    assert len(re.findall(r"Location: .*/movements/v", plan_of(written.call_args.args[1]))) == 2
+
+
+def test_a_view_of_active_members_can_skip_the_stored_cancelled_rows(spark, tmp_path):
+    extract = Registry(spark, data_dir("sf0.001")).beneficiaries
+    stored = stored_by_id(extract, f"{tmp_path}/extract")
+    assert stored.count() == extract.count()
+    for path in tmp_path.rglob("part-*"):
+        records = pq.read_table(path).to_pylist()
+        order = [(r["cd_bene_motiv_cancelamento"] is not None, r["id_block"]) for r in records]
+        assert order == sorted(order)
+    with patch.object(VersionedTable, "write") as write:
+        DemographicsView(stored, str(tmp_path), RULES.corrected("active_only")).create()
+    assert re.search(r"PushedFilters: .*IsNull\(cd_bene_motiv", plan_of(write.call_args.args[0]))
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 7 and a third have none."""

@@ -2,13 +2,22 @@
 
 import os
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Stopped, assert_matches_sql, ordered, rows, stop_at, write_files
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    frame,
+    ordered,
+    rows,
+    stop_at,
+    write_files,
+)
 from vidalens import Rules
 from vidalens.plans.indicators import INDICATOR_TABLE_SQL
 from vidalens.plans.sql_parts import ACTIVE, BANDS, RATIOS, UPDATED_REGISTRY
@@ -116,6 +125,27 @@ def test_active_demographics_equal_a_recount(spark, tmp_path, odd_tables, moveme
     assert_matches_sql(finish(ActiveDemographicsStream(*arguments)).read(), recount, odd_tables)
 
 
+def test_extract_rows_that_count_nowhere_can_still_move(spark, tmp_path):
+    # Enrolments and movements made up for this test.
+    names = ("id_beneficiario", "cd_operadora", "cd_bene_motiv_cancelamento", "tp_movimento")
+    counted = [(None, 10, None), (1, 10, None), (1, 10, None), (4, 10, None)]
+    uncounted = [(1, 20, "41"), (2, 10, ""), (3, None, None)]
+    waves = [
+        ([(2, 10, None, "ALTERACAO"), (3, 20, None, "ALTERACAO")], [(10, 5), (20, 1)]),
+        ([], [(10, 5), (20, 1)]),
+        ([(1, None, None, "EXCLUSAO"), (3, 20, "41", "ALTERACAO"), (4, 10, None, None)], [(10, 2)]),
+    ]
+    records = [dict(zip(names, row)) for row in counted + uncounted]
+    extract, landing = frame(spark, schemas.BENEFICIARIES, records), tmp_path / "landing"
+    landing.mkdir()
+    stream = read_landing(spark, str(landing), schemas.MOVEMENTS)
+    for day, (moved, totals) in enumerate(waves, start=1):
+        records = [dict(zip(names, row), dt_movimento=datetime(2024, 7, day)) for row in moved]
+        pq.write_table(arrow_table(schemas.MOVEMENTS, records), landing / f"{day}.parquet")
+        job = finish(ActiveDemographicsStream(extract, stream, f"{tmp_path}/out", RULES))
+        assert rows(job.read(), "cd_operadora", "total") == totals
+
+
 @pytest.mark.parametrize("before_table", ["days", None])
 def test_each_movement_counts_once_on_its_day(
     tmp_path, movements, distinct_movements, before_table

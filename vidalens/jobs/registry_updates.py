stream_active_demographics: read less in each refresh

Symptom: The first count and every batch read the extract's cancelled rows, which are in no figure, and each logged batch was scanned up to five times.
Evidence: On 3.57 M enrolment rows and three batches: 21,614,432 rows read, 43 scans, 61 stages, 106 MB shuffled. Four scans of the stored extract made up 14.3 M of those rows.
Fix: A refresh reads only what counts. Cancelled rows are stored after the active ones and skipped by a pushed filter, the moved ids are counted in the pass that lists their blocks, and one scan of the log gives both the replaced and the new rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 890 -> 781 s, shuffle 1.05 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.30 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3527 -> 2422 s, shuffle 6.84 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 25.82 -> 13.97 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 402 -> 369 MB; with hot keys, at 1 GB of input CPU 949 -> 885 s, shuffle 1.04 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.30 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -16,10 +16,12 @@ from vidalens.functions.measures import (
     BAND_COUNTS,
     beneficiary_measures,
     has_operator,
+    is_active,
     named,
     percent,
     totals,
 )
+from vidalens.operators.beneficiaries import counted
 from vidalens.operators.demographics import age_tallies, with_ratios
 from vidalens.operators.id_blocks import SMALL_ROW_GROUPS, clustered, in_blocks_of, with_id_block
 from vidalens.operators.lookups import lookup
@@ -143,10 +145,13 @@ class RegistryStore:
 
 
 def stored_by_id(extract: DataFrame, root: str) -> DataFrame:
-    """What a ``DemographicsView`` needs of an extract, stored once so that refreshes skip most."""
+    """What a ``DemographicsView`` needs of an extract, stored once so that refreshes skip most.
+
+    Cancelled rows lie apart, where a view of the active members does not read them.
+    """
     table = VersionedTable(extract.sparkSession, root)
-    counted = extract.select("id_beneficiario", *_COUNTED)
-    return table.read([table.write(clustered(counted), EXTRACT, **SMALL_ROW_GROUPS)])
+    ordered = clustered(extract.select("id_beneficiario", *_COUNTED), last=~is_active())
+    return table.read([table.write(ordered, EXTRACT, **SMALL_ROW_GROUPS)])
 
 
 class DemographicsView:
@@ -158,7 +163,8 @@ class DemographicsView:
     """
 
     def __init__(self, extract: DataFrame, root: str, rules: Rules) -> None:
-        self._extract = with_id_block(extract).select("id_beneficiario", *_COUNTED, "id_block")
+        members = with_id_block(counted(extract, rules))
+        self._extract = members.select("id_beneficiario", *_COUNTED, "id_block")
         self._rules = rules
         spark = extract.sparkSession
         pin_rules(spark, root, rules)
@@ -224,13 +230,15 @@ class DemographicsView:
         movement before it.
         """
         first_moved = logged.where(F.col("previous").isNull()).select("id_beneficiario")
-        in_blocks, _ = in_blocks_of(first_moved)
+        in_blocks, n_moved = in_blocks_of(first_moved)
         nearby = self._extract.where(in_blocks)
-        extracted = lookup(nearby, first_moved, ["id_beneficiario"], "left_semi")
-        superseded = logged.select("previous.*").where(~is_deletion())
-        entered = logged.where(~is_deletion())
-
-        def signed(rows: DataFrame, sign: int) -> DataFrame:
-            return rows.select(*_COUNTED, F.lit(sign).alias("sign"))
-
-        return signed(extracted, -1).union(signed(superseded, -1)).union(signed(entered, 1))
+        extracted = lookup(
+            nearby, first_moved, ["id_beneficiario"], "left_semi", n_keys=n_moved, few_match=True
+        )
+        names = ("tp_movimento", *_COUNTED)
+        superseded = (F.lit(-1), *(f"previous.{name}" for name in names))
+        entered = (F.lit(1), *names)
+        moves = logged.select(F.stack(F.lit(2), *superseded, *entered).alias("sign", *names))
+        return extracted.select(*_COUNTED, F.lit(-1).alias("sign")).union(
+            moves.where(~is_deletion()).select(*_COUNTED, "sign")
+        )

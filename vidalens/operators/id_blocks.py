@@ -26,9 +26,16 @@ def with_id_block(rows: DataFrame) -> DataFrame:
     return rows.withColumn("id_block", block.cast("int"))
 
 
-def clustered(rows: DataFrame) -> DataFrame:
-    """The rows in the order in which to store them. A crowded block is split over tasks."""
-    return with_id_block(rows).hint("rebalance", "id_block").sortWithinPartitions("id_block")
+def clustered(rows: DataFrame, last: Column | None = None) -> DataFrame:
+    """The rows in the order in which to store them. A crowded block is split over tasks.
+
+    Rows that meet ``last`` follow the others in each file, so that a scan can skip them.
+    """
+    order = F.col("id_block")
+    if last is not None:
+        # With a single sort key Spark keeps to its radix sort.
+        order += F.when(last, N_BLOCKS).otherwise(0)
+    return with_id_block(rows).hint("rebalance", "id_block").sortWithinPartitions(order)
 
 
 def in_blocks_of(batch: DataFrame) -> tuple[Column, int]:
