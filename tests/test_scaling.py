@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import datetime
 from types import SimpleNamespace
 from unittest.mock import Mock, patch
 
@@ -10,20 +11,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import STATEMENTS, assert_matches_sql, data_dir, rows
+from tests.support import STATEMENTS, assert_matches_sql, data_dir, frame, rows
 from vidalens import Rules
 from vidalens.jobs.indicator_store import IndicatorStore
 from vidalens.jobs.registry_updates import DemographicsView, MovementLog, stored_by_id
 from vidalens.operators import lookups
+from vidalens.operators.beneficiaries import _latest_of_each, latest_reports
 from vidalens.operators.families.pairs import with_hospitals
 from vidalens.operators.indicators import indicator_table, operator_tallies
 from vidalens.operators.lookups import lookup
 from vidalens.operators.movements import apply_movements
-from vidalens.plans.beneficiaries import operator_members
+from vidalens.plans.beneficiaries import beneficiary_dedup, operator_members
 from vidalens.plans.catalog import REPORTS
-from vidalens.scratch import as_table, new_folder, shared_folder
+from vidalens.scratch import as_table, checkpointed, new_folder, shared_folder
 from vidalens.sinks.versions import VersionedTable
 from vidalens.sources.operator_list import operator_list
+from vidalens.sources.schemas import BENEFICIARIES
 from vidalens.sources.tables import Registry
 
 RULES = Rules(year=2024)
@@ -64,6 +67,44 @@ def test_an_upsert_pushes_its_work_list_into_the_scan(spark, tmp_path):
     assert re.search(r"PushedFilters: .*In\(cd_operadora, \[3,4]", plan_of(write.call_args.args[0]))
 
 
+def test_enrolments_with_a_single_report_are_hardly_ever_shuffled_whole(spark):
+    with patch("vidalens.operators.beneficiaries._latest_of_each", wraps=_latest_of_each) as group:
+        counts = [n for (n,) in rows(beneficiary_dedup(spark, data_dir("sf0.001")), "n_rows")]
+    repeats = sum(n for n in counts if n > 1)
+    assert 0 < repeats <= group.call_args.args[0].count() < repeats + len(counts) / 50
+
+
+def test_ids_are_counted_in_one_shuffle_whose_partitions_are_not_merged(spark):
+    with patch("vidalens.operators.beneficiaries.checkpointed", wraps=checkpointed) as keep:
+        beneficiary_dedup(spark, data_dir("sf0.001"))
+    final, found, _ = plan_of(keep.call_args.args[0]).partition("== Initial Plan ==")
+    assert found and final.count("Exchange") == 1 and "AQEShuffleRead" not in final
+
+
+@pytest.mark.parametrize("sift_keys", [lookups.SIFT_KEYS, 0], ids=["roomy filter", "full filter"])
+def test_counting_ids_first_changes_no_latest_report(spark, monkeypatch, sift_keys):
+    monkeypatch.setattr(lookups, "SIFT_KEYS", sift_keys)
+    # Reports made up for this test.
+    names = ("id_beneficiario", "dt_carga", "cd_operadora", "sg_uf")
+    may, june = datetime(2024, 5, 1), datetime(2024, 6, 1)
+    single = [(None, may, 1, "SP"), (-(2**63), None, None, None)]
+    single += [(n, may, n, "") for n in range(100)]
+    again = [(None, june, None, None), (1, may, 1, ""), (2, may, 2, "é"), (3, None, 9, "RJ")]
+    for reports in ([], single, single + again, single * 2 + [(100, may, 1, "SP")]):
+        given = frame(spark, BENEFICIARIES, [dict(zip(names, report)) for report in reports])
+        latest, expected = latest_reports(given, stored=True), latest_reports(given)
+        assert latest.schema == expected.schema
+        assert rows(latest) == rows(expected)
+
+
+def test_the_filter_that_sifts_rows_stops_growing(spark, monkeypatch, table):
+    monkeypatch.setattr(lookups, "SIFT_KEYS", 400)
+    with patch.object(F, "broadcast", wraps=F.broadcast) as broadcast:
+        _, absent = lookups.sift(spark.range(12_000).toDF("key"), table, ["key"])
+    assert broadcast.call_args.args[0].count() <= 101
+    assert absent.isEmpty()
+
+
 def bytes_read(spark):
     statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
     return statistics.get("file").getLong("bytesRead")

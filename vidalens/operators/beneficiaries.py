beneficiary_dedup: shuffle whole rows only for repeated ids

Symptom: Every report was sorted and shuffled whole, also when its enrolment had no second report to compare it with.
Evidence: On 3.57 M rows (0.05 GB): 117 MB of shuffle written and read for 3,532,941 whole rows, and 101 MB peak task memory.
Fix: Count the ids alone, put the repeated ones in a Bloom filter of at most a million words, and group only the rows that it lets through. All others go straight to the result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 410 -> 428 s, shuffle 1.19 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.84 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 1285 -> 1220 s, shuffle 7.07 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 5.15 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 324 -> 424 s, shuffle 1.18 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.84 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -8,7 +8,9 @@ from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampT
 
 from vidalens.functions.measures import age_in, is_active
 from vidalens.functions.text import to_integer
+from vidalens.operators.lookups import sift
 from vidalens.rules import Rules
+from vidalens.scratch import checkpointed
 
 # What identifies a report of an enrolment, in the order that breaks ties between two of them.
 REPORTED_COLUMNS = (
@@ -63,12 +65,35 @@ def members_in_band(
     return with_ages(matching, year)
 
 
-def latest_reports(beneficiaries: DataFrame) -> DataFrame:
+def latest_reports(beneficiaries: DataFrame, stored: bool = False) -> DataFrame:
     """Each enrolment's most recently loaded row, and ``n_rows``, how often it was reported.
 
     Rows of the same load are ordered by ``REPORTED_COLUMNS``, so row order never matters. Being
     an aggregate, this reduces an often repeated enrolment before the shuffle.
+
+    A ``stored`` table is cheap to read again. Its ids are counted first, in a pass over that column
+    alone, so that enrolments with a single report can bypass the shuffle of whole rows.
+    """
+    if not stored:
+        return _latest_of_each(beneficiaries)
+    maybe_repeated, single = sift(beneficiaries, _repeated_ids(beneficiaries), ["id_beneficiario"])
+    return _latest_of_each(maybe_repeated).unionByName(
+        single.select("id_beneficiario", *REPORTED_COLUMNS, F.lit(1).cast("bigint").alias("n_rows"))
+    )
+
+
+def _repeated_ids(beneficiaries: DataFrame) -> DataFrame:
+    """The ids with more than one row, computed once.
+
+    Ids compress so well that Spark would merge their partitions into tasks with large hash tables.
+    Asking for the partitions that the aggregate has anyway prevents that, and adds no shuffle.
     """
+    n_partitions = int(beneficiaries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = beneficiaries.groupBy("id_beneficiario").count().where(F.col("count") > 1)
+    return checkpointed(repeated.drop("count").repartition(n_partitions, "id_beneficiario"))
+
+
+def _latest_of_each(beneficiaries: DataFrame) -> DataFrame:
     return (
         beneficiaries.groupBy("id_beneficiario")
         .agg(

@@ -18,6 +18,10 @@ BROADCAST_ROWS = 1_000_000
 FILTER_WORDS = 4_000_000
 FILTER_KEYS = 16 * FILTER_WORDS
 
+# The filter of ``sift`` stops growing at this many keys, a million words. It still holds any
+# further ones, and then lets more rows through.
+SIFT_KEYS = 4_000_000
+
 # A key with this share of the rows is hot, so there are never more than a thousand of them.
 HOT_KEY_SHARE = 0.001
 
@@ -62,6 +66,15 @@ def _key_hash(table: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
 
 
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in a stored table, and those whose key surely is not.
+
+    All rows of a key are in the same part, and null is a key like any other. No row is shuffled,
+    and only a Bloom filter of bounded size is broadcast.
+    """
+    return _sift(rows, table, _key_hash(table, keys), min(table.count(), SIFT_KEYS))
+
+
 def wide_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], key_sample: DataFrame
 ) -> DataFrame:

@@ -62,7 +62,7 @@ WHERE pos = 14 AND {AGE} BETWEEN 15 AND 59
 
 def beneficiary_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per enrolment: its latest report, and how often it was reported."""
-    return beneficiaries.latest_reports(Registry(spark, data_dir).beneficiaries)
+    return beneficiaries.latest_reports(Registry(spark, data_dir).beneficiaries, stored=True)
 
 
 BENEFICIARY_DEDUP_SQL = """
